@@ -1,8 +1,8 @@
-"""Half-to-even rounding of ratios, decided on whole numbers instead of floating point.
+"""Half-to-even rounding of ratios that is right even when the value is exactly a half.
 
-Published shares and indices often land exactly on a half (1/8 is 12.5%). Doubles miss such ties by a hair
-in either direction, and Spark's decimal division keeps as few as six places, so both can round the wrong
-way. Here a value stays a fraction of two whole numbers until its single, final rounding.
+Published shares and indices often land on a half (1/8 is 12.5%). Doubles miss such ties by a hair in either
+direction, and Spark's decimal division keeps as few as six places, so both can round the wrong way. Here a
+double decides when it is clearly off a tie, and whole-number arithmetic decides the rest.
 
 Operands are column names or SQL expressions over decimal columns.
 """
@@ -14,23 +14,28 @@ from pyspark.sql import functions as F
 
 _WHOLE = "decimal(38,0)"
 _LIMB = 10**19
+# Far more than the relative error of the few double operations behind an estimate.
+_ESTIMATE_ERROR = 1e-12
 
 
 class Ratio(NamedTuple):
-    """SQL for a whole-number numerator and denominator. It is null when the denominator is zero."""
+    """SQL for a value: as a fraction of two whole numbers, and as a double that is null on a zero divisor."""
 
     num: str
     den: str
+    estimate: str
 
 
 def quotient(dividend: str, divisor: str = "1", places: int = 2) -> Ratio:
     """dividend / divisor, for decimals with at most `places` places."""
-    return Ratio(_whole(dividend, places), _whole(divisor, places))
+    num, den = (f"cast(({number}) * {10**places}BD as {_WHOLE})" for number in (dividend, divisor))
+    return Ratio(num, den, f"try_divide(double({dividend}), double({divisor}))")
 
 
 def percent(part: str, total: str, places: int = 2) -> Ratio:
     """part / total * 100."""
-    return Ratio(f"{_whole(part, places)} * 100", _whole(total, places))
+    fraction = quotient(part, total, places)
+    return Ratio(f"{fraction.num} * 100", fraction.den, f"{fraction.estimate} * 100")
 
 
 def percent_change(current: str, base: str, places: int = 2) -> Ratio:
@@ -39,28 +44,28 @@ def percent_change(current: str, base: str, places: int = 2) -> Ratio:
 
 
 def index_of(top: Ratio, bottom: Ratio) -> Ratio:
-    """top / bottom * 100, null if either is null or bottom is zero."""
-    return Ratio(f"({top.num}) * nullif({bottom.den}, 0) * 100", f"({top.den}) * ({bottom.num})")
+    """top / bottom * 100."""
+    return Ratio(
+        f"{top.num} * {bottom.den} * 100",
+        f"{top.den} * {bottom.num}",
+        f"try_divide({top.estimate}, {bottom.estimate}) * 100",
+    )
 
 
 def steps(value: Ratio, digits: int, minus: Ratio | None = None) -> Column:
-    """`value - minus` rounded half to even, as a whole number of steps of 10 ** -digits.
-
-    Rounding depends only on which multiple of a half the value lies at or next to. That is found by
-    integer division, and a stand-in a quarter step to the same side is what gets rounded.
-    """
-    if minus is None:
-        quarters = _let("a", _in_halves(value, digits), "2 * a.halves + int(sign(a.rest))")
-    else:
-        side = _sign_of_products("a.rest", "b.den", "b.rest", "a.den")
-        gap = _let("b", _in_halves(minus, digits), f"2 * (a.halves - b.halves) + {side}")
-        quarters = _let("a", _in_halves(value, digits), gap)
-    return F.expr(f"bround({quarters} / 4)")
+    """`value - minus` rounded half to even, as a whole number of steps of 10 ** -digits in a double."""
+    estimates = f"named_struct('value', {value.estimate}, 'minus', {minus.estimate if minus else '0D'})"
+    scaled = f"(e.value - e.minus) * {10**digits}"
+    margin = f"{_ESTIMATE_ERROR * 10**digits}D * (abs(e.value) + abs(e.minus))"
+    is_near_tie = f"abs(abs({scaled}) % 1 - 0.5D) <= {margin}"
+    # Adding zero turns a negative zero into a plain one.
+    choice = f"if({is_near_tie}, double({_exact_steps(value, digits, minus)}), rint({scaled}) + 0D)"
+    return F.expr(_let("e", estimates, choice))
 
 
 def rounded(value: Ratio, digits: int, minus: Ratio | None = None) -> Column:
     """`value - minus` rounded half to even at `digits` decimals, as a double."""
-    return steps(value, digits, minus).cast("double") / 10**digits
+    return steps(value, digits, minus) / 10**digits
 
 
 def rounded_whole(value: Ratio, minus: Ratio | None = None) -> Column:
@@ -68,42 +73,46 @@ def rounded_whole(value: Ratio, minus: Ratio | None = None) -> Column:
     return steps(value, 0, minus).try_cast("bigint")
 
 
-def _whole(number: str, places: int) -> str:
-    return f"cast(({number}) * {10**places}BD as {_WHOLE})"
-
-
 def _let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and use it in `body` under `name`."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _exact_steps(value: Ratio, digits: int, minus: Ratio | None) -> str:
+    """Rounding depends only on which multiple of a half the value lies at or next to.
+
+    Integer division finds that, and a stand-in a quarter step to the same side is what gets rounded.
+    """
+    if minus is None:
+        quarters = "2 * a.halves + int(sign(a.rest))"
+    else:
+        side = _sign_of_products("a.rest", "b.den", "b.rest", "a.den")
+        quarters = _let("b", _in_halves(minus, digits), f"2 * (a.halves - b.halves) + {side}")
+    return f"bround({_let('a', _in_halves(value, digits), quarters)} / 4)"
+
+
 def _in_halves(value: Ratio, digits: int) -> str:
     """A struct with 2 * value * 10 ** digits = halves + rest / den and 0 <= rest < den."""
-    signed = f"named_struct('num', ({value.num}) * {2 * 10**digits}, 'den', {value.den})"
-    positive = "named_struct('num', if(s.den < 0, -s.num, s.num), 'den', if(s.den = 0, null, abs(s.den)))"
+    signed = f"named_struct('num', {value.num} * {2 * 10**digits}, 'den', {value.den})"
+    positive = "named_struct('num', if(s.den < 0, 0 - s.num, s.num), 'den', if(s.den < 0, 0 - s.den, s.den))"
     halves = f"cast((p.num - pmod(p.num, p.den)) / p.den as {_WHOLE})"
     divided = f"named_struct('halves', {halves}, 'rest', pmod(p.num, p.den), 'den', p.den)"
     return _let("p", _let("s", signed, positive), divided)
 
 
 def _sign_of_products(a: str, b: str, c: str, d: str) -> str:
-    """The sign of a * b - c * d, for non-negative operands whose products may pass 38 digits.
-
-    Doubles settle all but near ties; those are multiplied out in two limbs per operand.
-    """
+    """The sign of a * b - c * d. The products may pass 38 digits, so each operand is cut into two limbs."""
 
     def low(number: str) -> str:
-        return f"(({number}) % {_LIMB})"
+        return f"({number} % {_LIMB})"
 
     def high(number: str) -> str:
-        return f"cast((({number}) - {low(number)}) / {_LIMB} as {_WHOLE})"
+        return f"cast(({number} - {low(number)}) / {_LIMB} as {_WHOLE})"
 
     def difference(first, second) -> str:
         return f"({first(a)} * {second(b)} - {first(c)} * {second(d)})"
 
     middle = f"{difference(high, low)} + {difference(low, high)} + {high('lo')}"
     top = f"{difference(high, high)} + {high('mid')}"
-    leading = f"4 * sign({top}) + 2 * sign({low('mid')}) + sign({low('lo')})"
-    exact = _let("lo", difference(low, low), _let("mid", middle, leading))
-    left, right = f"double({a}) * double({b})", f"double({c}) * double({d})"
-    return f"int(sign(if(abs({left} - {right}) > 1e-12 * {left}, {left} - {right}, {exact})))"
+    leading = f"int(sign(4 * sign({top}) + 2 * sign({low('mid')}) + sign({low('lo')})))"
+    return _let("lo", difference(low, low), _let("mid", middle, leading))

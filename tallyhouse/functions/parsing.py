@@ -20,7 +20,16 @@ def matching(text: Column | str, pattern: str) -> Column:
 
 def parse_amount(text: Column | str) -> Column:
     """Accounting text as money: `$4,000 ` is 4000.00 and `($1,000.50)` is -1000.50."""
-    return matching(F.translate(text, "()$, ", "-"), r"-?[0-9]{1,12}(?:\.[0-9]{1,2})?").cast(MONEY)
+    return _bare_amount(text).cast(MONEY)
+
+
+def parse_hundredths(text: Column | str) -> Column:
+    """Accounting text as a whole number of hundredths. Its at most 14 digits pass a double unharmed."""
+    return F.rint(_bare_amount(text).cast("double") * 100).cast("bigint")
+
+
+def _bare_amount(text: Column | str) -> Column:
+    return matching(F.translate(text, "()$, ", "-"), r"-?[0-9]{1,12}(?:\.[0-9]{1,2})?")
 
 
 def parse_figure(text: Column | str) -> Column:
@@ -34,9 +43,10 @@ def parse_week_end(label: Column | str) -> Column:
     return F.try_to_date(F.nullif(ending, F.lit("")), "MMM d yyyy")
 
 
-def parse_timestamp(text: Column | str) -> Column:
+def parse_timestamp(column: str) -> Column:
     """A zone-less time written exactly as `yyyy-MM-dd HH:mm:ss`."""
-    return matching(text, rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d").try_cast("timestamp_ntz")
+    text = F.col(column)
+    return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
 
 
 def flag_is_set(text: Column | str) -> Column:

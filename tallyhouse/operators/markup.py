@@ -6,17 +6,23 @@ Python in tasks, and it does no more than cut out raw text; all interpretation i
 """
 
 import re
+import sys
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
 # Splitting on this leaves text and tags in turn, with None for comments, scripts, styles and declarations.
 _MARKUP = re.compile(
@@ -111,16 +117,18 @@ class BlockReader:
         An end tag closes the nearest open element of its name and everything left open inside that.
         """
         starts = {selector: [] for selector in self._selectors}
-        ends, open_names, open_selected = {}, [], []
+        ends, open_names, open_selected, n_open = {}, [], [], defaultdict(int)
         for position, (name, opens, closes, selectors) in enumerate(map(self._describe_cached, tags)):
             if opens:
                 for selector in selectors:
                     starts[selector].append(position)
                     open_selected.append((len(open_names), position))
                 open_names.append(name)
-            if closes and open_names and (open_names[-1] == name or name in open_names):
-                while open_names.pop() != name:
-                    pass
+                n_open[name] += 1
+            if closes and n_open[name]:
+                while (innermost := open_names.pop()) != name:
+                    n_open[innermost] -= 1
+                n_open[name] -= 1
                 while open_selected and open_selected[-1][0] >= len(open_names):
                     ends[open_selected.pop()[1]] = position
         ends.update((start, len(tags)) for _, start in open_selected)

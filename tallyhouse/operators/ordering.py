@@ -8,29 +8,32 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.scratch import materialize
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add `name`, counting all rows from 1 by `order`, which must leave no ties."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return number_runs(ordered, F.spark_partition_id(), name)
 
 
-def number_runs(df: DataFrame, run: Column, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add `name`, counting from 1 in each `within` group, to rows that already lie in order.
+def number_runs(df: DataFrame, run: Column, name: str, skip: Column | int = 0) -> DataFrame:
+    """Add `name`, counting from 1, to rows that already lie in order; drop the first `skip` of each run.
 
     A run is a stretch of rows that one task reads in order, such as a sorted partition or a file split,
     and the runs follow one another by the value of `run`. Each row's place in its run is written down
-    once, so a retried task cannot change it. Only the length of each run goes through a window.
+    once, so a retried task cannot change it. Only the lengths of the runs go through a window.
     """
-    placed = materialize(df.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}), "runs")
-    keys = [*within, "_run"]
-    runs = placed.groupBy(*keys).agg(F.count("*").alias("length"), F.max("_place").alias("last"))
-    through_run = F.sum("length").over(Window.partitionBy(*within).orderBy("_run"))
-    # One row per task or file split of the input: no more than Spark itself holds to plan the scan.
-    shifts = F.broadcast(runs.select(*keys, (through_run - F.col("last")).alias("_shift")))
-    return placed.join(shifts, keys).select(*df.columns, F.expr("_place + _shift").alias(name))
+    marks = {"_run": run, "_skip": F.lit(skip), "_place": F.monotonically_increasing_id()}
+    placed = materialize(df.withColumns(marks), "runs")
+    runs = (
+        placed.groupBy("_run")
+        .agg(F.expr("greatest(count(*) - max(_skip), 0) as length"), F.expr("max(_place) as last"))
+        .selectExpr("_run", "last - length as _last_skipped", "sum(length) over (order by _run) - last as _shift")
+    )
+    # There is one run per task or file split of the input: no more than Spark holds to plan the scan.
+    kept = placed.join(F.broadcast(runs), "_run").where("_place > _last_skipped")
+    return kept.select(*df.columns, F.expr("_place + _shift").alias(name))
 
 
-def cut_shards(df: DataFrame, order: Sequence[Column | str], n_shards: int) -> DataFrame:
+def cut_shards(df: DataFrame, order: Sequence[str], n_shards: int) -> DataFrame:
     """Add `shard` and `shard_row`: consecutive shards of equal size, the last taking the remainder."""
     numbered = number_rows(df, order, "_position")
     size = numbered.count() // n_shards

@@ -16,16 +16,20 @@ def two_proportion_ztest(counts: DataFrame, alpha: float = ALPHA) -> DataFrame:
     and `reject`. A test needs trials on both sides and a pooled rate strictly between 0 and 1; without
     them the last four are null.
     """
+    testable = "n1 > 0 and n2 > 0 and pooled > 0 and pooled < 1"
+    rates = counts.selectExpr(
+        "*", "try_divide(x1, n1) as p1", "try_divide(x2, n2) as p2", "try_divide(x1 + x2, n1 + n2) as pooled"
+    )
+    errors = rates.selectExpr("*", f"if({testable}, sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2)), null) se")
+    return with_verdict(errors.selectExpr("*", "(p1 - p2) / se as z"), alpha)
+
+
+def with_verdict(scores: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Add the two-sided `p_value` of `z`, reported as 0 when negligible, and whether to `reject` at alpha."""
     if not 0 < alpha < 1:
         raise ValueError(f"the significance level must lie between 0 and 1, not {alpha}")
-    testable = "n1 > 0 and n2 > 0 and pooled > 0 and pooled < 1"
     return (
-        counts.selectExpr(
-            "*", "try_divide(x1, n1) as p1", "try_divide(x2, n2) as p2", "try_divide(x1 + x2, n1 + n2) as pooled"
-        )
-        .selectExpr("*", f"if({testable}, sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2)), null) as se")
-        .selectExpr("*", "(p1 - p2) / se as z")
-        .withColumn("p_value", two_sided_tail("z"))
-        .withColumn("p_value", F.expr(f"if(p_value < {SMALLEST_P_VALUE}, 0D, p_value)"))
+        scores.withColumn("p_value", two_sided_tail("z"))
         .withColumn("reject", F.col("p_value") < alpha)
+        .withColumn("p_value", F.expr(f"if(p_value < {SMALLEST_P_VALUE}, 0D, p_value)"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import estimated_bytes
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALL_BYTES = 32 * 2**20
 
 
 def keep_computed(df: DataFrame, condition: Column | str) -> DataFrame:
@@ -55,7 +55,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input over all cores ahead of heavy per-row work. A large one has splits enough."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) >= cores * _SMALLEST_SPLIT_BYTES:
-        return df
-    return df.repartition(cores)
+    return df.repartition(_cores(df)) if _is_small(df) else df
+
+
+def gather(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring equal keys together for a partitioned write, so that each key gets few files.
+
+    Rebalancing splits a hot key over several tasks, but would leave all files of a small frame to one.
+    """
+    return df.repartition(_cores(df), *keys) if _is_small(df) else df.hint("rebalance", *keys)
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(df: DataFrame) -> bool:
+    return not df.isStreaming and estimated_bytes(df) < _SMALL_BYTES

@@ -9,7 +9,7 @@ from tallyhouse.plans.forum import activity, links, vote
 from tallyhouse.plans.forum.activity import CUTOFF
 from tallyhouse.plans.forum.gazetteer import skipped_communities
 from tallyhouse.sources import folders
-from tallyhouse.sources.csv_files import LATIN_1, read_csv, read_ordered_csv
+from tallyhouse.sources.csv_files import LATIN_1, read_csv, read_lookup
 from tallyhouse.sources.dumps import list_dumps, read_dumps
 from tallyhouse.sources.outputs import Output, write_keyed, write_table
 from tallyhouse.sources.stored_table import StoredTable
@@ -42,7 +42,6 @@ def publish_author_locations(
     *,
     cutoff: datetime = CUTOFF,
     recount: bool = False,
-    numbered: bool = True,
     encoding: str = LATIN_1,
     multiline: bool = False,
 ) -> Output:
@@ -56,7 +55,7 @@ def publish_author_locations(
         posts = read_dumps(spark, dumps, encoding=encoding, multiline=multiline)
         write_table(activity.post_counts(activity.clean_posts(posts, cutoff)), output, counts_name)
     counts = spark.read.parquet(f"{output}/{counts_name}")
-    places = read_ordered_csv(spark, gazetteer, SCHEMAS["gazetteer"], numbered=numbered, multiline=True)
+    places = read_lookup(spark, gazetteer, SCHEMAS["gazetteer"])
 
     dumped = activity.with_community(list_dumps(spark, dumps))
     write_table(skipped_communities(dumped, counts, places), output, "skipped_communities", "csv")

@@ -75,6 +75,8 @@ def approx_top_urls(comments: DataFrame, min_share: float = 0.002) -> DataFrame:
         .selectExpr("explode(urls) as url", f"spark_partition_id() % {_SKETCH_GROUPS} as task_group")
         .groupBy("task_group")
         .agg(F.expr(f"approx_top_k_accumulate(url, {tracked}) as sketch"), F.expr("count(*) as n_links"))
+        # Without a key, a task that gets no sketch would emit an empty one, which Spark cannot serialise.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"{merged} as top"), F.expr("sum(n_links) as total_links"))
         .selectExpr("inline(top) as (url, approx_links)", "total_links")
         .where(f"approx_links >= {0.75 * min_share} * total_links")

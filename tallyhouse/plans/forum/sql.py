@@ -40,7 +40,7 @@ SELECT ['community_month', 'community', 'month', 'total'][grouping(name, month)
        count(*) AS n_posts, count(DISTINCT author) AS n_authors
 FROM (SELECT author, lower(subreddit) AS name, coalesce(strftime(posted, '%Y-%m'), 'unknown') AS month
       FROM {_POSTS} WHERE subreddit IS NOT NULL AND author != '[deleted]')
-GROUP BY CUBE (name, month)"""
+GROUP BY CUBE (name, month) HAVING count(*) > 0"""
 
 
 def _is_set(flag: str) -> str:

@@ -1,4 +1,4 @@
-"""The weekly brief: each workbook's movements as English and Chinese sentences."""
+"""The weekly brief: the market's movements as English and Chinese sentences."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import display
 from tallyhouse.functions.parsing import recode
+from tallyhouse.functions.weeks import brief_week
 from tallyhouse.operators.rows import union_all
+from tallyhouse.plans.market import trends
+from tallyhouse.plans.market.sales import weekly_totals
 from tallyhouse.plans.market.settings import BRANDS, INDUSTRY
 from tallyhouse.plans.market.workbooks import summary_movement, tier_movement, with_week_no
+from tallyhouse.sources.scratch import materialize
 
 MISSING = "n/a"
 
@@ -38,6 +42,19 @@ def weekly_brief(sheets: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame
     return narrate(movement, tiers)
 
 
+def sales_brief(lines: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
+    """The same sentences for every week of the sales lines, so that the brief needs no workbook."""
+    totals = materialize(weekly_totals(lines, "price_cluster", "brand"), "weekly-totals")
+    is_reported = F.col("entity").isin(*brands)
+    shares, tiers = (
+        metrics.withColumnRenamed("brand", "entity").where(is_reported)
+        for metrics in (trends.share_movement(totals), trends.premium_share(totals))
+    )
+    growth = trends.sales_growth(totals).where(F.col("is_industry") | is_reported)
+    movement = growth.join(shares, ["week_end", "entity"], "left")
+    return narrate(*(rows.withColumn("week_no", brief_week("week_end")) for rows in (movement, tiers)), "week_end")
+
+
 def narrate(movement: DataFrame, tiers: DataFrame, report: str = "workbook_id") -> DataFrame:
     """Word the rows of two metric tables, each keyed by `report` and `entity` and carrying `week_no`."""
     growth = _changes("dollars_yoy", "dollars_wow", "units_yoy", "units_wow")

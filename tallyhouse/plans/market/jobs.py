@@ -33,13 +33,14 @@ def publish_value_map(
     run_date: date,
     *,
     as_of: date | None = None,
-    numbered: bool = True,
+    year_size: int | None = None,
+    export_date: date | None = None,
     encoding: str = WINDOWS_1252,
     multiline: bool = False,
 ) -> Output:
     """Publish the seven value map tables from a point-of-sale CSV export, under the run date."""
-    lines = _read_export(spark, export, numbered, encoding, multiline)
-    report = value_map(lines, Scope(as_of=as_of))
+    lines = read_export(spark, export, export_date, encoding, multiline)
+    report = value_map(lines, Scope(as_of=as_of, year_size=year_size))
     return write_partitioned(report, output, dated("value_map", run_date), "report", keep_others=False)
 
 
@@ -48,12 +49,12 @@ def load_sales_facts(
     export: str,
     output: str,
     *,
-    numbered: bool = True,
+    export_date: date | None = None,
     encoding: str = WINDOWS_1252,
     multiline: bool = False,
 ) -> Output:
     """Load a whole point-of-sale CSV export into a fact table by week, quarantining the bad lines."""
-    lines = _read_export(spark, export, numbered, encoding, multiline)
+    lines = read_export(spark, export, export_date, encoding, multiline)
     facts = write_partitioned(sales.sales_facts(lines), output, "sales_facts", "week_end", keep_others=False)
     quarantine = write_table(sales.rejected_lines(lines), output, "sales_quarantine")
     signed = [lines.selectExpr("1 as n"), *(part.read().selectExpr("-1 as n") for part in (facts, quarantine))]
@@ -107,12 +108,12 @@ def load_report_grid(spark: SparkSession, sheets: str, table: str) -> StoredTabl
         return others.unionByName(workbooks.unpivot_period_blocks(rows).withColumn("shelf", shelf))
 
     load = f"load-{len(grid.applied) + 1}"
-    grid.merge([load], read_sheets(spark, sheets).withColumn("shelf", shelf), replace_workbooks)
+    grid.merge([load], read_sheets(spark, sheets).withColumn("shelf", shelf), replace_workbooks, deletes=True)
     return grid
 
 
 def publish_outlet_summary(
-    spark: SparkSession, sheet: str, output: str, *, numbered: bool = True, multiline: bool = False
+    spark: SparkSession, sheet: str, output: str, *, numbered: bool = False, multiline: bool = False
 ) -> Output:
     """Publish units per week and outlet, in the order of an exported sheet that starts with a title line."""
     schema = SCHEMAS["outlet_units"]
@@ -120,6 +121,20 @@ def publish_outlet_summary(
     return write_table(consolidate(units).orderBy("report_order"), output, "outlet_summary", "csv")
 
 
-def _read_export(spark: SparkSession, path: str, numbered: bool, encoding: str, multiline: bool) -> DataFrame:
-    schema = SCHEMAS["pos_weekly"]
-    return read_ordered_csv(spark, path, schema, numbered=numbered, encoding=encoding, multiline=multiline)
+def read_export(
+    spark: SparkSession, path: str, export_date: date | None, encoding: str, multiline: bool
+) -> DataFrame:
+    """The lines of a headed export.
+
+    Given an `export_date`, the files are as the panel delivers them, with ten columns. Without one they are
+    an archive, whose lines start with their `line_id` and `export_date`.
+    """
+    return read_ordered_csv(
+        spark,
+        path,
+        SCHEMAS["pos_weekly"],
+        numbered=export_date is None,
+        constants={"export_date": export_date},
+        encoding=encoding,
+        multiline=multiline,
+    )

@@ -28,6 +28,6 @@ def consolidate(units: DataFrame, aliases: Mapping[str, str] = OUTLET_ALIASES) -
             F.expr("sum(cast(row_id as decimal(28,0))) as row_id_sum"),
             F.count("*").alias("n_rows"),
         )
+        .select(*keys, "units_total", *traits, mean_sort_key("row_id_sum", "n_rows").alias("mean_row_id"))
     )
-    numbered = number_rows(groups, [mean_sort_key("row_id_sum", "n_rows"), *keys], "report_order")
-    return numbered.drop("row_id_sum", "n_rows")
+    return number_rows(groups, ["mean_row_id", *keys], "report_order").drop("mean_row_id")

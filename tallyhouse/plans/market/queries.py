@@ -11,6 +11,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pos_weekly")
 
 
+def _brand_totals(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return sales.weekly_totals(_lines(spark, data_dir), "brand", *keys)
+
+
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_sheets")
 
@@ -67,32 +71,42 @@ def volume_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly growth of every brand and the industry."""
-    return trends.sales_growth(_lines(spark, data_dir))
+    return trends.sales_growth(_brand_totals(spark, data_dir))
 
 
 def share_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly brand shares and their changes in points."""
-    return trends.share_movement(_lines(spark, data_dir))
+    return trends.share_movement(_brand_totals(spark, data_dir))
 
 
 def premium_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly brand shares of the 500 and 1,000 dollar tiers."""
-    return trends.premium_share(_lines(spark, data_dir))
+    return trends.premium_share(_brand_totals(spark, data_dir, "price_cluster"))
 
 
 def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly price index of every brand against the market."""
-    return trends.brand_price_index(_lines(spark, data_dir))
+    return trends.brand_price_index(_brand_totals(spark, data_dir))
 
 
 def size_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly price index of every brand within each screen size, with the annual targets."""
-    return trends.size_price_index(_lines(spark, data_dir))
+    return trends.size_price_index(_brand_totals(spark, data_dir, "size_cluster"))
 
 
 def monthly_share_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly brand shares of each outlet and their changes in points."""
-    return trends.monthly_share_growth(_lines(spark, data_dir))
+    return trends.monthly_share_growth(_brand_totals(spark, data_dir, "outlet"))
+
+
+def weekly_sales_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every week's movements as English and Chinese sentences, straight from the sales lines."""
+    return brief.sales_brief(_lines(spark, data_dir))
+
+
+def workbook_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report workbooks that lack a sheet or a readable week."""
+    return workbooks.workbook_problems(_sheets(spark, data_dir))
 
 
 def report_grid_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ A line is usable if none of its columns is null and its week, dollars and units
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import parse_amount, parse_week_end, recode
+from tallyhouse.functions.parsing import parse_amount, parse_hundredths, parse_week_end, recode
 from tallyhouse.functions.weeks import brief_week
 from tallyhouse.operators.rows import keep_computed
 from tallyhouse.plans.market.settings import BAND_MERGES, SIZE_MERGES
@@ -62,24 +62,26 @@ def merge_clusters(df: DataFrame) -> DataFrame:
 
 
 def weekly_totals(lines: DataFrame, *keys: str) -> DataFrame:
-    """`dollars`, `units`, `n_lines` and `first_line` of the usable lines, by `week_end` and the keys.
+    """`week_end`, `dollars`, `units`, `n_lines` and `first_line` of the usable lines, by week label and keys.
 
-    Lines are summed by their week label first, so a date is parsed once per group, not once per line.
+    Summing by label means that a date is parsed once per group, not once per line. A week that is labelled
+    in two ways has two rows, which the caller's own aggregation adds up.
     """
-    priced = lines.where(_IS_COMPLETE).withColumns({name: parse_amount(name) for name in ("dollars", "units")})
+    amounts = ("dollars", "units")
+    priced = lines.where(_IS_COMPLETE).withColumns({name: parse_hundredths(name) for name in amounts})
     by_label = (
         keep_computed(priced, "dollars is not null and units is not null")
         .groupBy("time_period", *keys)
-        .agg(total("dollars"), total("units"), F.expr("count(*) n_lines"), F.expr("min(line_id) first_line"))
+        .agg(*map(_total_of_hundredths, amounts), F.expr("count(*) n_lines"), F.expr("min(line_id) first_line"))
         .withColumn("week_end", parse_week_end("time_period"))
     )
-    return (
-        keep_computed(by_label, "week_end is not null")
-        .groupBy("week_end", *keys)
-        .agg(
-            total("dollars"), total("units"), F.expr("sum(n_lines) n_lines"), F.expr("min(first_line) first_line")
-        )
-    )
+    return keep_computed(by_label, "week_end is not null").drop("time_period")
+
+
+def _total_of_hundredths(name: str) -> Column:
+    """Wide decimals are slow to add and one bigint could overflow, so high and low digits are summed apart."""
+    hundredths = f"sum({name} div 10000000) * 10000000BD + sum({name} % 10000000)"
+    return F.expr(f"cast(({hundredths}) * 0.01 as {TOTAL_TYPE}) as {name}")
 
 
 def export_audit(lines: DataFrame) -> DataFrame:
@@ -108,6 +110,8 @@ def period_calendar(lines: DataFrame, year_size: int = 52, recent: int = 4) -> D
     """
     return (
         weekly_totals(lines)
+        .groupBy("week_end")
+        .agg(F.sum("n_lines").alias("n_lines"), F.min("first_line").alias("first_line"))
         .selectExpr("*", "row_number() over (order by first_line) as seen_order", "count(*) over () as n_weeks")
         .selectExpr(
             "week_end",

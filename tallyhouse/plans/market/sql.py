@@ -339,41 +339,66 @@ def _shown(*names: str) -> str:
     return ", ".join(f"coalesce(if({name} = 0, '0.0', printf('{style}', {name})), 'n/a')" for style, name in styles)
 
 
-def _sentences(source: str, topic: str, values: str, english: str, chinese: str) -> str:
+def _sentences(report: str, source: str, topic: str, values: str, english: str, chinese: str) -> str:
     week = "coalesce(week_no::VARCHAR, 'n/a')"
     return f"""
-    SELECT workbook_id, entity, {topic} AS topic, unnest(['en', 'zh']) AS language,
+    SELECT {report}, entity, {topic} AS topic, unnest(['en', 'zh']) AS language,
            unnest([format('{english}', {week}, entity, {values}),
                    format('{chinese}', {week}, if(entity = 'Industry', '行业', entity), {values})]) AS sentence
     FROM {source}"""
 
 
-WEEKLY_MARKET_BRIEF = " UNION ALL ".join(
-    [
-        _sentences(
-            f"({GRID_MOVEMENT})",
+def _brief(report: str, growth: str, shares: str, tiers: str) -> str:
+    share_figures = (f"{kind}_share{change}" for kind in ("dollar", "unit") for change in ("", "_yoy", "_wow"))
+    topics = [
+        (
+            growth,
             "'growth'",
             _shown("dollars_yoy", "dollars_wow", "units_yoy", "units_wow"),
             "At Week {0}, {1} dollar sales YOY: {2}%, WOW: {3}%; {1} unit sales YOY: {4}%, WOW: {5}%.",
             "第{0}周{1}销售额同比: {2}%，环比: {3}%；{1}销售量同比: {4}%，环比: {5}%",
         ),
-        _sentences(
-            f"({GRID_MOVEMENT}) WHERE entity != 'Industry'",
+        (
+            f"{shares} WHERE entity IN ({_BRANDS})",
             "'share'",
-            _shown(*(f"{measure}_share{change}" for measure in ("dollar", "unit") for change in ("", "_yoy", "_wow"))),
+            _shown(*share_figures),
             "At Week {}, {} dollar share: {}%, YoY: {}, WoW: {}; Unit Share: {}%, YoY: {}, WoW: {}.",
             "第{}周{}额占有率: {}%，同比: {}，环比: {}；量占有率: {}%，同比: {}，环比: {}。",
         ),
-        _sentences(
-            f"(SELECT *, brand AS entity FROM ({GRID_PREMIUM_SHARE})) LEFT JOIN {_WEEKS} USING (workbook_id)",
+        (
+            f"{tiers} WHERE entity IN ({_BRANDS})",
             "tier",
             "tier, " + _shown("dollar_share", "share_yoy", "share_wow"),
             "At Week {}, {} {} Dollar share: {}%, YoY: {}, WoW: {}.",
             "第{}周{} {} 额占率: {}%，同比: {}，环比: {}。",
         ),
     ]
+    return " UNION ALL ".join(_sentences(report, *topic) for topic in topics)
+
+
+WEEKLY_MARKET_BRIEF = _brief(
+    "workbook_id",
+    f"({GRID_MOVEMENT})",
+    f"({GRID_MOVEMENT})",
+    f"(SELECT *, brand AS entity FROM ({GRID_PREMIUM_SHARE})) LEFT JOIN {_WEEKS} USING (workbook_id)",
 )
 
+_WEEK_NO = "dayofyear(week_end) // 7 AS week_no"
+WEEKLY_SALES_BRIEF = _brief(
+    "week_end",
+    f"(SELECT *, {_WEEK_NO} FROM ({SALES_GROWTH}) WHERE is_industry OR entity IN ({_BRANDS}))",
+    f"(SELECT *, {_WEEK_NO}, brand AS entity FROM ({SHARE_MOVEMENT}))",
+    f"(SELECT *, {_WEEK_NO}, brand AS entity FROM ({PREMIUM_SHARE}))",
+)
+
+WORKBOOK_PROBLEMS = f"""
+SELECT workbook_id,
+       [name FOR name IN ['summary', 'by_size', '500+', '1000+'] IF name NOT IN present] AS missing_sheets,
+       week_no IS NOT NULL AS has_week
+FROM (SELECT workbook_id, list(DISTINCT sheet) AS present FROM report_sheets GROUP BY workbook_id)
+LEFT JOIN {_WEEKS} USING (workbook_id)
+WHERE len(missing_sheets) > 0 OR NOT has_week"""
+
 
 def _chart_side(side: str, brand: str) -> str:
     now = ("dcw * 100", "ucw")

@@ -1,6 +1,7 @@
 """Growth, share and price index against last week and last year, computed from the sales lines.
 
-Windows here run over totals, with one row per period, market and brand, never over lines.
+Each function takes `sales.weekly_totals` by brand and by whichever of size, price cluster and outlet it
+reports on; totals by more keys do as well. Windows therefore run over one row per period, market and brand.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.exact import Ratio, index_of, percent, percent_change, rounded, rounded_whole, steps
 from tallyhouse.functions.parsing import mapped, recode
 from tallyhouse.operators.periods import MONTH_LAGS, WEEK_LAGS, with_earlier
-from tallyhouse.plans.market.sales import TOTAL_TYPE, merge_clusters, weekly_totals
+from tallyhouse.plans.market.sales import TOTAL_TYPE, merge_clusters
 from tallyhouse.plans.market.settings import INDUSTRY, OUTLET_ALIASES, OWN_BRAND, SIZE_TARGETS, TIERS
 
 _MEASURES = ("dollars", "units")
 
 
-def sales_growth(lines: DataFrame) -> DataFrame:
+def sales_growth(totals: DataFrame) -> DataFrame:
     """Each brand's and the industry's weekly sales, with percent growth on last week and last year."""
-    entities = weekly_totals(lines, "brand").selectExpr(
+    entities = totals.selectExpr(
         "week_end", *_MEASURES, f"stack(2, false, brand, true, '{INDUSTRY}') as (is_industry, entity)"
     )
     return (
@@ -39,9 +40,9 @@ def sales_growth(lines: DataFrame) -> DataFrame:
     )
 
 
-def share_movement(lines: DataFrame) -> DataFrame:
+def share_movement(totals: DataFrame) -> DataFrame:
     """Each brand's weekly dollar and unit share, with changes in points."""
-    return _against_market(weekly_totals(lines, "brand")).select(
+    return _against_market(totals).select(
         "week_end",
         "brand",
         *_share_columns("dollars", "dollar_share", lw="dollar_share_wow", ly="dollar_share_yoy"),
@@ -49,19 +50,18 @@ def share_movement(lines: DataFrame) -> DataFrame:
     )
 
 
-def premium_share(lines: DataFrame, tiers: Mapping[str, Sequence[str]] = TIERS) -> DataFrame:
+def premium_share(totals: DataFrame, tiers: Mapping[str, Sequence[str]] = TIERS) -> DataFrame:
     """Each brand's weekly dollar share of each premium tier, with changes in points."""
     in_tiers = (F.when(F.col("price_cluster").isin(list(bands)), tier) for tier, bands in tiers.items())
-    totals = merge_clusters(weekly_totals(lines, "price_cluster", "brand"))
-    totals = totals.withColumn("tier", F.explode(F.array_compact(F.array(*in_tiers))))
+    totals = merge_clusters(totals).withColumn("tier", F.explode(F.array_compact(F.array(*in_tiers))))
     return _against_market(totals, ["tier"]).select(
         "week_end", "tier", "brand", *_share_columns("dollars", "dollar_share", lw="share_wow", ly="share_yoy")
     )
 
 
-def monthly_share_growth(lines: DataFrame, aliases: Mapping[str, str] = OUTLET_ALIASES) -> DataFrame:
+def monthly_share_growth(totals: DataFrame, aliases: Mapping[str, str] = OUTLET_ALIASES) -> DataFrame:
     """Each brand's monthly dollar share of each outlet. A week belongs to the month in which it ends."""
-    totals = weekly_totals(lines, "outlet", "brand").withColumns(
+    totals = totals.withColumns(
         {"sales_month": F.trunc("week_end", "month"), "outlet": recode("outlet", aliases)}
     )
     return _against_market(totals, ["outlet"], "sales_month", MONTH_LAGS).select(
@@ -73,21 +73,21 @@ def monthly_share_growth(lines: DataFrame, aliases: Mapping[str, str] = OUTLET_A
     )
 
 
-def brand_price_index(lines: DataFrame) -> DataFrame:
+def brand_price_index(totals: DataFrame) -> DataFrame:
     """Each brand's weekly dollar share over its unit share, times 100: above 100 it is dearer than average.
 
     The week's own index comes from the shares as published, at one decimal; the others are unrounded.
     """
     published = {f"{measure}_tenths": steps(_share(measure), 1) for measure in _MEASURES}
-    brands = _against_market(weekly_totals(lines, "brand")).withColumns(published)
+    brands = _against_market(totals).withColumns(published)
     return brands.select("week_end", "brand", *_index_columns(percent(*published, places=0)))
 
 
 def size_price_index(
-    lines: DataFrame, own_brand: str = OWN_BRAND, targets: Mapping[str, int] = SIZE_TARGETS
+    totals: DataFrame, own_brand: str = OWN_BRAND, targets: Mapping[str, int] = SIZE_TARGETS
 ) -> DataFrame:
     """Each brand's weekly price index within each exported size, beside the own brand's annual target."""
-    brands = _against_market(weekly_totals(lines, "size_cluster", "brand"), ["size_cluster"])
+    brands = _against_market(totals, ["size_cluster"])
     target = F.when(F.col("brand") == own_brand, mapped("size_cluster", targets)).cast("int")
     return brands.select(
         "week_end", "brand", "size_cluster", *_index_columns(_price_index("")), target.alias("annual_target")

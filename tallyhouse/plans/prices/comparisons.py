@@ -78,11 +78,11 @@ def shelf_vs_market_price(priced: DataFrame, lines: DataFrame) -> DataFrame:
     keys = ["week_end", "brand", "size_cluster"]
     size = f"if(size_inch > {LARGEST_NAMED_SIZE}, '>{LARGEST_NAMED_SIZE}', string(size_inch))"
     shelf = (
-        priced.withColumns({"week_end": week_ending("crawl_date"), "size_cluster": F.expr(size)})
+        priced.where("size_inch is not null")
+        .withColumns({"week_end": week_ending("crawl_date"), "size_cluster": F.expr(size)})
         .groupBy(*keys)
         .agg(F.expr("count(*) as n_offers"), F.expr("double(sum(price)) / count(*) as shelf_price"))
     )
-    market = weekly_totals(lines, "brand", "size_cluster").selectExpr(
-        *keys, "try_divide(double(dollars), double(units)) as market_price"
-    )
+    paid = F.expr("try_divide(double(sum(dollars)), double(sum(units))) as market_price")
+    market = weekly_totals(lines, "brand", "size_cluster").groupBy(*keys).agg(paid)
     return shelf.join(market, keys, "left").selectExpr("*", "try_divide(shelf_price, market_price) * 100 shelf_index")

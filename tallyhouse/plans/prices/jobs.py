@@ -4,22 +4,20 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.plans.prices import history, listings
 from tallyhouse.plans.prices.watchlist import price_monitor
-from tallyhouse.sources.csv_files import read_ordered_csv
+from tallyhouse.sources.csv_files import read_lookup
 from tallyhouse.sources.outputs import Output, write_partitioned
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored_table import BUCKETS, StoredTable
 from tallyhouse.sources.tables import SCHEMAS, read_parquet
 
 
-def publish_price_monitor(
-    spark: SparkSession, pages: str, watchlist: str, output: str, *, numbered: bool = True
-) -> Output:
+def publish_price_monitor(spark: SparkSession, pages: str, watchlist: str, output: str) -> Output:
     """Publish each watched model's price per crawl, from a Parquet table of pages and a CSV watchlist.
 
     The report and the counts of tiles without a model replace only the crawl dates that the pages cover.
     """
     stored = read_parquet(spark, pages, "listing_pages")
-    watched = read_ordered_csv(spark, watchlist, SCHEMAS["watchlist"], numbered=numbered, multiline=True)
+    watched = read_lookup(spark, watchlist, SCHEMAS["watchlist"])
     tiles = materialize(listings.tiles(stored), "tiles")
     write_partitioned(listings.tile_counts(tiles), output, "tile_counts", "crawl_date", keep_others=True)
     report = price_monitor(stored, tiles.where("model is not null"), watched)

@@ -50,6 +50,11 @@ def unwatched_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.unwatched_models(_sightings(spark, data_dir), read_table(spark, data_dir, "watchlist"))
 
 
+def stale_watchlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched models that were never found, with the spelling on the pages if they are mistyped."""
+    return watchlist.stale_entries(_sightings(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rise or cut of a price from one crawl to the next."""
     return comparisons.price_changes(listings.offers(_sightings(spark, data_dir)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import add_missing, lookup
-from tallyhouse.operators.rows import keep_first
+from tallyhouse.operators.rows import keep_first, union_all
 from tallyhouse.plans.prices.listings import CLEARANCE, LISTING, TERMS, offers
 
 CRAWL = ("area_id", "crawl_date")
@@ -76,3 +76,26 @@ def unwatched_models(seen: DataFrame, watchlist: DataFrame) -> DataFrame:
             F.max("price").alias("max_price"),
         )
     )
+
+
+def stale_entries(seen: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The watched models that no crawl ever found, and so only ever give placeholders.
+
+    Where the pages show the entry but for case or stray spaces, `seen_as` is that model and `n_sightings`
+    is what correcting it would recover. The others are presumably no longer sold.
+    """
+    loose = F.array(*(F.upper(F.trim(name)) for name in MODEL)).alias("loose")
+    sold = seen.groupBy(*MODEL).agg(F.count("*").alias("n_sightings"))
+    spellings = (
+        union_all([sold, watched_models(watchlist).select(*MODEL, "row_order")])
+        .groupBy(*MODEL, loose)
+        .agg(F.max("row_order").alias("row_order"), F.max("n_sightings").alias("n_exact"))
+    )
+    alike = "over (partition by loose)"
+    return (
+        spellings.selectExpr(
+            "*", f"min(nvl2(n_exact, model, null)) {alike} seen_as", f"coalesce(sum(n_exact) {alike}, 0) n_sightings"
+        )
+        .where("n_exact is null")
+        .select(*MODEL, "row_order", "seen_as", "n_sightings")
+    )

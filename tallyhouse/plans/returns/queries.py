@@ -20,6 +20,11 @@ def return_cause_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.cause_screen(_records(spark, data_dir))
 
 
+def return_stratified_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term of sale as a cause of returns across all products, with the product mix held fixed."""
+    return rates.stratified_test(_records(spark, data_dir))
+
+
 def return_batch_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each production batch's return rate against the product's other batches."""
     return rates.batch_test(_records(spark, data_dir))

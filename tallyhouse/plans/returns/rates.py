@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.proportions import ALPHA, two_proportion_ztest
+from tallyhouse.operators.proportions import ALPHA, two_proportion_ztest, with_verdict
 
 COUNTS = ("x1", "n1", "x2", "n2")
 VERDICT = ("z", "p_value", "reject")
@@ -47,6 +47,28 @@ def cause_screen(records: DataFrame, factors: Sequence[str] = FACTORS, alpha: fl
     return two_proportion_ztest(counts, alpha).select(*counts.columns, *VERDICT)
 
 
+def stratified_test(records: DataFrame, factors: Sequence[str] = FACTORS, alpha: float = ALPHA) -> DataFrame:
+    """One test per term of sale across all products, comparing cohorts only within a product.
+
+    A pooled test can blame a term for the products it happens to be sold with. Cochran's test instead adds
+    up each product's `excess_returns`: cohort 1's returns beyond what the product's own rate predicts.
+    """
+    named = counted(records).dropna(subset=["product"])
+    strata = two_proportion_ztest(_counts_by_rule(named, ["product"], dict(zip(factors, factors)), "factor"))
+    sums = (
+        strata.where("se is not null")
+        .selectExpr("*", "double(n1) * n2 / (n1 + n2) as weight")
+        .groupBy("factor")
+        .agg(
+            F.expr("count(*) as n_products"),
+            F.expr("sum(weight * (p1 - p2)) as excess_returns"),
+            F.expr("sum(weight * (p1 - p2)) / sum(weight) as rate_difference"),
+            F.expr("sum(weight * (p1 - p2)) / sqrt(sum(pow(weight * se, 2))) as z"),
+        )
+    )
+    return with_verdict(sums, alpha)
+
+
 def batch_test(records: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Each production batch against the product's other batches. A positive `z` marks a worse batch."""
     others = (f"sum({letter}1) over (partition by product) - {letter}1 as {letter}2" for letter in "xn")

@@ -1,6 +1,6 @@
 """The return rate tests restated in DuckDB SQL over the raw table."""
 
-from tallyhouse.plans.sql_fragments import z_tested
+from tallyhouse.plans.sql_fragments import with_verdict, z_tested
 
 _RECORDS = "(SELECT * FROM product_returns WHERE units_returned IS NOT NULL)"
 
@@ -23,7 +23,7 @@ def _against_own_product(part: str, others: str) -> str:
 _BY_RULE = f"""
 SELECT 'threshold' AS cohort_rule, {_counts("units_returned > -50", "units_returned < -50")} FROM {_RECORDS}
 UNION ALL SELECT 'install_support', {_counts("install_support", "NOT install_support")} FROM {_RECORDS}"""
-RETURN_RATE_TEST = f"SELECT * EXCLUDE (tail) FROM ({z_tested(_BY_RULE)})"
+RETURN_RATE_TEST = z_tested(_BY_RULE)
 
 _BY_FACTOR = " UNION ALL ".join(
     f"""SELECT product, '{factor}' AS factor, {_counts(factor, f"NOT {factor}")}
@@ -32,6 +32,14 @@ _BY_FACTOR = " UNION ALL ".join(
 )
 RETURN_CAUSE_SCREEN = f"SELECT product, factor, x1, n1, x2, n2, z, p_value, reject FROM ({z_tested(_BY_FACTOR)})"
 
+_STRATIFIED = f"""
+SELECT factor, count(*) AS n_products, sum(x1 - n1 * p) AS excess_returns,
+       excess_returns / sum(n1 / (n1 + n2) * n2) AS rate_difference,
+       excess_returns / sqrt(sum(p * (1 - p) * n1 * n2 / (n1 + n2))) AS z
+FROM (SELECT *, (x1 + x2) / (n1 + n2) AS p FROM ({_BY_FACTOR}))
+WHERE n1 > 0 AND n2 > 0 AND p > 0 AND p < 1 GROUP BY factor"""
+RETURN_STRATIFIED_TEST = with_verdict(_STRATIFIED)
+
 RETURN_BATCH_TEST = f"""
 SELECT product, batch_code, x1, n1, x2, n2, z, p_value, reject
 FROM ({z_tested(_against_own_product("batch_code", "!="))})"""

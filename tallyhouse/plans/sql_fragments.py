@@ -13,21 +13,22 @@ def rounded(num: str, den: str, digits: int) -> str:
 
 
 def z_tested(counts: str) -> str:
-    """Add the two-proportion test to a query with x1, n1, x2 and n2.
+    """Add the two-proportion test to a query with x1, n1, x2 and n2."""
+    return with_verdict(f"""
+    SELECT *, x1 / nullif(n1, 0) AS p1, x2 / nullif(n2, 0) AS p2, (x1 + x2) / nullif(n1 + n2, 0) AS pooled,
+           sqrt(CASE WHEN n1 > 0 AND n2 > 0 AND pooled > 0 AND pooled < 1
+                     THEN pooled * (1 - pooled) * (1 / n1 + 1 / n2) END) AS se,
+           (p1 - p2) / se AS z
+    FROM ({counts})""")
+
+
+def with_verdict(scores: str) -> str:
+    """Add p_value and reject to a query with z.
 
     The normal tail is Craig's integral by the midpoint rule, or its Taylor series very close to zero.
     """
+    series = "1 - sqrt(2 / pi()) * abs(z - z ** 3 / 6 + z ** 5 / 40)"
+    integral = "list_avg([exp(-z * z / 2 / sin((k + 0.5) * pi() / 4000) ** 2) FOR k IN range(2000)])"
     return f"""
-    SELECT *, p_value < 0.05 AS reject
-    FROM (
-        SELECT *, if(tail < 1e-12, 0, tail) AS p_value
-        FROM (
-            SELECT *, if(abs(z) < 0.05, 1 - sqrt(2 / pi()) * abs(z - z ** 3 / 6 + z ** 5 / 40),
-                         list_avg([exp(-z * z / 2 / sin((k + 0.5) * pi() / 4000) ** 2) FOR k IN range(2000)])) AS tail
-            FROM (
-                SELECT *, x1 / nullif(n1, 0) AS p1, x2 / nullif(n2, 0) AS p2,
-                       (x1 + x2) / nullif(n1 + n2, 0) AS pooled,
-                       sqrt(CASE WHEN n1 > 0 AND n2 > 0 AND pooled > 0 AND pooled < 1
-                                 THEN pooled * (1 - pooled) * (1 / n1 + 1 / n2) END) AS se,
-                       (p1 - p2) / se AS z
-                FROM ({counts}))))"""
+    SELECT * EXCLUDE (tail), if(tail < 1e-12, 0, tail) AS p_value, tail < 0.05 AS reject
+    FROM (SELECT *, if(abs(z) < 0.05, {series}, {integral}) AS tail FROM ({scores}))"""

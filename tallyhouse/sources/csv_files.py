@@ -1,10 +1,13 @@
 """CSV input with declared schemas, legacy encodings and file order."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.operators.ordering import number_runs
+from tallyhouse.sources.scratch import materialize
 
 UTF_8 = "utf-8"
 LATIN_1 = "iso-8859-1"
@@ -60,35 +63,31 @@ def read_ordered_csv(
     schema: str,
     *,
     numbered: bool = False,
+    constants: Mapping[str, object] | None = None,
     skip_lines: int = 1,
     encoding: str = UTF_8,
     multiline: bool = False,
 ) -> DataFrame:
     """Read files whose row order matters; the first column of `schema` is the row's position.
 
-    `numbered` files hold that column themselves. Others lack it, and their rows are counted from 1, file
-    after file by name. The first `skip_lines` non-empty lines of each file are titles and header.
+    Files as their source delivers them lack that column and any `constants`. Their rows are counted from
+    1, file after file by name, past the first `skip_lines` non-empty lines of each. `numbered` files hold
+    all columns, and their titles and header are the lines without a position.
     """
-    position, *fields = StructType.fromDDL(schema).fields
-    names = [field.name for field in fields]
-    in_file = StructType([position, *fields] if numbered else fields)
-    rows = read_csv(spark, path, in_file, header=skip_lines == 1, encoding=encoding, multiline=multiline)
-    if numbered and skip_lines <= 1:
-        return rows
-    rows = number_runs(
-        rows.withColumn("_file", F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start"),
-        "_line",
-        within=["_file"],
-    )
-    preamble = skip_lines if skip_lines > 1 else 0
-    rows = rows.withColumn("_line", F.col("_line") - preamble).where("_line > 0")
+    position, *fields = declared = StructType.fromDDL(schema)
+    options = {"header": False, "encoding": encoding, "multiline": multiline}
     if numbered:
-        return rows.select(position.name, *names)
-    lengths = rows.groupBy("_file").agg(F.max("_line").alias("length"))
-    # One row per input file.
-    starts = F.broadcast(lengths.selectExpr("_file", "sum(length) over (order by _file) - length as _start"))
-    return rows.join(starts, "_file").select(F.expr("_start + _line").alias(position.name), *names)
+        return read_csv(spark, path, declared, **options).where(F.isnotnull(position.name))
+    constants = {name: F.lit(value).cast(declared[name].dataType) for name, value in (constants or {}).items()}
+    rows = read_csv(spark, path, StructType([field for field in fields if field.name not in constants]), **options)
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    preamble = F.when(split.file_block_start == 0, skip_lines).otherwise(0)
+    return number_runs(rows, split, position.name, preamble).withColumns(constants).select(*declared.names)
+
+
+def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A hand-kept headed list with its rows numbered, stored so that joins can tell its size."""
+    return materialize(read_ordered_csv(spark, path, schema, multiline=True), "lookup")
 
 
 def file_name(encoded: Column | str) -> Column:

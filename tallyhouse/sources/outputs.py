@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.rows import gather
 from tallyhouse.sources.csv_files import TIME_FORMAT, csv_reader
 
 CSV_OPTIONS = {
@@ -60,7 +61,7 @@ def write_keyed(
     path = f"{folder}/{name}"
     partitions = [f"by_{key}" for key in keys]
     rows = df.withColumns({partition: F.col(key) for partition, key in zip(partitions, keys)})
-    rows = rows.orderBy(*partitions, *order) if order else rows.hint("rebalance", *partitions)
+    rows = rows.orderBy(*partitions, *order) if order else gather(rows, partitions)
     rows.write.save(path, "csv", "overwrite", partitions, **CSV_OPTIONS)
     return Output(df.sparkSession, path, df.schema, "csv")
 
@@ -68,7 +69,7 @@ def write_keyed(
 def write_partitioned(df: DataFrame, folder: str, name: str, column: str, *, keep_others: bool) -> Output:
     """Write Parquet partitioned by `column`. With `keep_others`, partitions that `df` lacks are left alone."""
     path = f"{folder}/{name}"
-    writer = df.hint("rebalance", column).write
+    writer = gather(df, [column]).write
     writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.parquet(path, "overwrite", column)
     return Output(df.sparkSession, path, df.schema)

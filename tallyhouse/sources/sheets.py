@@ -16,12 +16,12 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     Cells are addressed by position, so blank rows must keep their place and rows may have any length.
     Spark's CSV source allows neither; each sheet, being small, is read whole and cut up instead.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     name = file_name("_metadata.file_name")
     sheets = files.select(
         F.regexp_extract(name, _NAME, 1).try_cast("bigint").alias("workbook_id"),
         F.regexp_extract(name, _NAME, 2).alias("sheet"),
-        F.ltrim("value", F.lit("\ufeff")).alias("text"),
+        F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")).alias("text"),
     ).dropna(subset=["workbook_id"])
     rows = sheets.select("workbook_id", "sheet", F.posexplode(F.regexp_extract_all("text", F.lit(_ROW), 1)))
     cells = F.regexp_extract_all(F.concat(F.lit(","), "col"), F.lit(_CELL), 1)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.rows import gather
 from tallyhouse.sources import folders
 from tallyhouse.sources.outputs import write_partitioned
 from tallyhouse.sources.tables import local_frame
@@ -46,9 +47,7 @@ class StoredTable:
         self._publish_pending()
 
     def read(self) -> DataFrame:
-        if not folders.exists(self.spark, self._rows):
-            return local_frame(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(self._rows).select(*self.schema.names)
+        return self._read([self._rows] if folders.exists(self.spark, self._rows) else [])
 
     def pending_batches(self, deliveries: DataFrame, per_batch: int) -> list[list]:
         """The distinct values of a one-column frame that are not applied yet, rising, cut into batches."""
@@ -56,9 +55,17 @@ class StoredTable:
         return [values[start : start + per_batch] for start in range(0, len(values), per_batch)]
 
     def merge(
-        self, batch: Sequence[object], changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        batch: Sequence[object],
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        *,
+        deletes: bool = False,
     ) -> None:
-        """Replace the partitions that `changes` touches by `combine(their stored rows, changes)`."""
+        """Replace the partitions that `changes` touches by `combine(their stored rows, changes)`.
+
+        Pass `deletes` if that may leave a partition without any row.
+        """
         self._publish_pending()
         ids = self._unapplied(batch)
         if not ids:
@@ -67,15 +74,11 @@ class StoredTable:
             touched = distinct_values(changes.select(self.partition_by))
             merged = combine(self._partitions(touched), changes)
             merged.to(self.schema).write.parquet(self._pending, "overwrite")
-        emptied = set(touched) - set(distinct_values(self._read_pending().select(self.partition_by)))
-        note = {"ids": ids, "emptied": [str(value) for value in emptied]}
+        filled = distinct_values(self._read_pending().select(self.partition_by)) if deletes else touched
+        note = {"ids": ids, "emptied": [str(value) for value in set(touched) - set(filled)]}
         folders.write_note(self.spark, self._pending, _NOTE, json.dumps(note))
         self._publish_pending()
 
-    def upsert(self, batch: Sequence[object], rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows of each key that `rows` holds, and add the new keys."""
-        self.merge(batch, rows, lambda stored, changes: replace_keys(stored, changes, keys))
-
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored, checked against their own partitions only."""
         stored = self._partitions(distinct_values(rows.select(self.partition_by)))
@@ -87,7 +90,7 @@ class StoredTable:
         if not ids:
             return
         unseen = self.unseen(rows, keys).dropDuplicates(list(keys)).to(self.schema)
-        unseen.hint("rebalance", self.partition_by).write.parquet(self._rows, "append", self.partition_by)
+        gather(unseen, [self.partition_by]).write.parquet(self._rows, "append", self.partition_by)
         folders.write_note(self.spark, self._ledger, _new_note_name(), json.dumps({"ids": ids}))
         self.applied.update(ids)
 
@@ -99,7 +102,17 @@ class StoredTable:
         return [] if done else ids
 
     def _partitions(self, values: list) -> DataFrame:
-        return self.read().where(F.col(self.partition_by).isin(values))
+        """The rows of some partitions, without listing the files of the others."""
+        stored = set(folders.partition_values(self.spark, self._rows, self.partition_by))
+        return self._read([self._partition_path(value) for value in map(str, values) if value in stored])
+
+    def _partition_path(self, value: str) -> str:
+        return f"{self._rows}/{self.partition_by}={value}"
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return local_frame(self.spark, [], self.schema.toDDL())
+        return self.spark.read.load(paths, "parquet", self.schema, basePath=self._rows).select(*self.schema.names)
 
     def _read_pending(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._pending)
@@ -112,16 +125,11 @@ class StoredTable:
         write_partitioned(pending, self.folder, "rows", self.partition_by, keep_others=True)
         for value in note["emptied"]:
             nothing = pending.drop(self.partition_by).where("false")
-            nothing.write.parquet(f"{self._rows}/{self.partition_by}={value}", "overwrite")
+            nothing.write.parquet(self._partition_path(value), "overwrite")
         folders.move(self.spark, f"{self._pending}/{_NOTE}", f"{self._ledger}/{_new_note_name()}")
         self.applied.update(note["ids"])
 
 
-def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`changes`, and the stored rows of all other keys."""
-    return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-
 def bucket_of(key: str, buckets: int) -> Column:
     """A partition number for tables with no natural one. A table must keep its number of buckets."""
     return F.pmod(F.hash(key), F.lit(buckets))

@@ -56,8 +56,9 @@ def _sum_votes(votes: DataFrame) -> DataFrame:
 
 
 def _restand(stored: DataFrame, votes: DataFrame) -> DataFrame:
+    all_votes = stored.selectExpr("bucket", "author", "inline(places)").unionByName(votes)
     return (
-        _sum_votes(stored.selectExpr("bucket", "author", "inline(places)").unionByName(votes))
+        _sum_votes(all_votes.repartition("author"))
         .groupBy("bucket", "author")
         .agg(
             F.sum("n_posts").alias("local_posts"),

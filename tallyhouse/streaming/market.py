@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import percent, rounded
 from tallyhouse.plans.market.sales import TOTAL_TYPE, total, usable_lines
-from tallyhouse.sources.stored_table import StoredTable, replace_keys
+from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.runner import run_upserts
 
 _KEYS = ("week_end", "brand")
 _SCHEMA = (
@@ -30,15 +30,11 @@ def stream_brand_share(
         .agg(F.count("*").alias("n_lines"), total("dollars"), total("units"))
         .withColumn("sales_year", F.year("week_end"))
     )
-    writer = totals.writeStream.outputMode("update")
-    run_stream(writer.foreachBatch(lambda changed, batch: shares.merge([batch], changed, _reshare)), table, every)
+    run_upserts(totals, _KEYS, shares, every, finish=_with_shares)
     return shares
 
 
-def _reshare(stored: DataFrame, changed: DataFrame) -> DataFrame:
+def _with_shares(totals: DataFrame) -> DataFrame:
     """One brand's new total moves the share of every brand in its week."""
-    return (
-        replace_keys(stored.drop("dollar_share"), changed, _KEYS)
-        .selectExpr("*", "sum(dollars) over (partition by week_end) as market_dollars")
-        .withColumn("dollar_share", rounded(percent("dollars", "market_dollars"), 1))
-    )
+    weeks = totals.selectExpr("*", "sum(dollars) over (partition by week_end) as market_dollars")
+    return weeks.withColumn("dollar_share", rounded(percent("dollars", "market_dollars"), 1))

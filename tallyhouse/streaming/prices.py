@@ -8,7 +8,7 @@ from tallyhouse.plans.prices.listings import SIGHTING_ORDER, TERMS, sightings
 from tallyhouse.plans.prices.watchlist import MODEL, watched_sightings
 from tallyhouse.sources.stored_table import BUCKETS, StoredTable, bucket_of
 from tallyhouse.sources.tables import read_parquet, stream_table
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.runner import run_upserts
 
 _KEYS = ("area_id", *MODEL)
 _SCHEMA = (
@@ -41,6 +41,5 @@ def stream_price_board(
         .select(*_KEYS, "latest.*", "n_sightings", bucket_of("area_id", buckets).alias("bucket"))
         .select(*board.schema.names)
     )
-    writer = latest.writeStream.outputMode("update")
-    run_stream(writer.foreachBatch(lambda changed, batch: board.upsert([batch], changed, _KEYS)), table, every)
+    run_upserts(latest, _KEYS, board, every)
     return board

@@ -7,7 +7,7 @@ from tallyhouse.operators.proportions import ALPHA, two_proportion_ztest
 from tallyhouse.plans.returns.rates import cohort_counts, counted
 from tallyhouse.sources.stored_table import BUCKETS, StoredTable, bucket_of
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.runner import run_upserts
 
 _KEYS = ("product", "outlet")
 _SCHEMA = (
@@ -38,6 +38,5 @@ def stream_return_monitor(
         .agg(*cohort_counts("install_support"), F.max("week_end").alias("last_week"))
         .withColumn("bucket", bucket_of("product", buckets))
     )
-    writer = two_proportion_ztest(counts, alpha).select(*monitor.schema.names).writeStream.outputMode("update")
-    run_stream(writer.foreachBatch(lambda changed, batch: monitor.upsert([batch], changed, _KEYS)), table, every)
+    run_upserts(two_proportion_ztest(counts, alpha).select(*monitor.schema.names), _KEYS, monitor, every)
     return monitor

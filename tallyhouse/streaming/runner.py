@@ -1,7 +1,12 @@
 """Running a stream into a table folder."""
 
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.stored_table import StoredTable
+
 
 def run_stream(writer: DataStreamWriter, table: str, every: str | None) -> None:
     """Process the files that have arrived and return or, given an interval like '5 minutes', keep going.
@@ -15,3 +20,25 @@ def run_stream(writer: DataStreamWriter, table: str, every: str | None) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_upserts(
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    table: StoredTable,
+    every: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Upsert the changed rows of a streaming aggregate; `finish` then adds any columns that span keys."""
+
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        others = stored.select(*changed.columns).join(changed, list(keys), "left_anti")
+        return finish(others.unionByName(changed))
+
+    def apply(changed: DataFrame, batch: int) -> None:
+        if str(batch) in table.applied:
+            # The table already has a batch that is replayed after a stop, but Spark's own state does not.
+            changed.write.format("noop").mode("append").save()
+        table.merge([batch], changed, upsert)
+
+    run_stream(aggregate.writeStream.outputMode("update").foreachBatch(apply), table.folder, every)
