@@ -1,11 +1,18 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
+from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.sources.tables import SCHEMAS, local_frame, table_path
 
@@ -15,6 +22,12 @@ def table(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFra
     return local_frame(spark, list(records), SCHEMAS[name])
 
 
+def assert_maps(spark: SparkSession, column: Column, cases: Mapping, kind: str = "string") -> None:
+    """An expression over the column `value` turns each key of `cases` into its value."""
+    values = local_frame(spark, [{"value": value} for value in cases], f"value {kind}")
+    assert dict(values.select("value", column).collect()) == cases
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as database:
@@ -33,6 +46,11 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(df.collect(), expected)
 
 
+def assert_has_records(df: DataFrame, records: Iterable[Mapping]) -> None:
+    """The frame holds the records, which may have further fields."""
+    assert_same_rows(df.collect(), map(itemgetter(*df.columns), records))
+
+
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     """The same rows in any order, with doubles equal to nine significant digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
@@ -49,6 +67,32 @@ def by_key(df: DataFrame, *keys: str) -> dict:
     return keyed
 
 
+def csv_records(folder: Path) -> list[dict]:
+    """The records of the headed UTF-8 files in a folder, in the order of the files' names."""
+    texts = (path.read_text("utf-8") for path in sorted(folder.glob("*.csv")))
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text))]
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue()
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short, as by a crash, just before the given call of `owner.name`."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_continue(*args, **kwargs):
+        if next(calls) == call:
+            raise InterruptedError("stopped for the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stop_or_continue), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [f"{value + 0.0:.6g}" if isinstance(value, float) else str(value) for value in row]
 
