@@ -1,13 +1,13 @@
 """Following parent links to any depth by pointer jumping.
 
-Each pass doubles the distance covered, so a chain of depth d takes about log2(d) joins. Both sides of
-every join are stored tables, which lets adaptive execution split the rows of a hot parent. Parents may be
-absent and may form loops.
+Each pass doubles the distance covered, so a chain of depth d takes about log2(d) joins, and is stored, so
+lineage stays short. Parents may be absent, may form loops, and may have a large part of all nodes below them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ def nearest_marked_ancestors(nodes: DataFrame) -> DataFrame:
     `nodes` has a unique `node`, its `parent`, and `is_marked`; it should be cheap to read twice.
     """
     parents = nodes.selectExpr("node as ancestor", "is_marked as has_arrived")
-    pointers = nodes.selectExpr("node", "parent as ancestor", "1 as steps").join(parents, "ancestor")
+    pointers = skew_join(nodes.selectExpr("node", "parent as ancestor", "1 as steps"), parents, "ancestor")
     arrived = []
     while True:
         pointers = materialize(pointers, "pointers")
@@ -48,5 +48,5 @@ def all_ancestors(links: DataFrame) -> DataFrame:
 def _jump(pointers: DataFrame, targets: DataFrame) -> DataFrame:
     """Move each pointer on to wherever its ancestor points in `targets`."""
     climbs = pointers.selectExpr("node as start", "ancestor as node", "steps as climbed")
-    moved = climbs.join(targets, "node").withColumns({"node": F.col("start"), "steps": F.expr("climbed + steps")})
-    return moved.select(*targets.columns)
+    moved = {"node": F.col("start"), "steps": F.expr("climbed + steps")}
+    return skew_join(climbs, targets, "node").withColumns(moved).select(*targets.columns)

@@ -1,12 +1,13 @@
-"""Joins against lookup tables of unknown size, with fact keys that may be very uneven."""
+"""Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 2**20
 SALTS = 32
+HOT_SHARE = 0.01
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -15,16 +16,25 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts to a much smaller table; `how` is inner, left, left_semi or left_anti.
+    """Join facts, which may be a stream, to a much smaller table; `how` is inner or any kind of left.
 
-    The table is broadcast if it measures at most `BROADCAST_BYTES`. Otherwise the join is salted, so
-    that a hot key's facts spread over many tasks. The salt hashes the whole fact row, which keeps it
-    the same when a task is retried; select the needed columns first.
+    The table is broadcast if it measures at most `BROADCAST_BYTES`. Otherwise every key is salted.
     """
     if estimated_bytes(table) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(table), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(SALTS)))
-    return salted.join(_copies(table, "_salt"), [*on, "_salt"], how).drop("_salt")
+    return _salted_join(facts, table, on, how, F.lit(SALTS))
+
+
+def skew_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like `lookup`, for a table too large to copy. `facts` should be cheap to read twice.
+
+    A pass over the facts finds their hot keys, at most 1 / `HOT_SHARE` of them, and only those are salted.
+    """
+    if estimated_bytes(table) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(table), key, how)
+    [hot_keys] = facts.dropna(subset=[key]).freqItems([key], HOT_SHARE).first()
+    salts = max(SALTS, facts.sparkSession.sparkContext.defaultParallelism)
+    return _salted_join(facts, table, [key], how, F.when(F.col(key).isin(hot_keys), salts).otherwise(1))
 
 
 def add_missing(found: DataFrame, groups: DataFrame, expected: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -33,10 +43,19 @@ def add_missing(found: DataFrame, groups: DataFrame, expected: DataFrame, on: Se
     `found` holds at most one row per group and `on`, the columns that identify an item. The items are
     dealt into blocks and each group asks for every block, so the work is that of the output.
     """
-    blocks = expected.withColumn("_block", F.pmod(F.xxhash64(*on), F.lit(SALTS)))
-    slots = lookup(_copies(groups, "_block"), blocks, ["_block"]).drop("_block")
+    blocks = expected.withColumn("_block", F.pmod(F.hash(*on), F.lit(SALTS)))
+    slots = lookup(groups.withColumn("_block", _each_below(F.lit(SALTS))), blocks, ["_block"]).drop("_block")
     return slots.join(found, [*groups.columns, *on], "left")
 
 
-def _copies(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn(name, F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
+def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: Column) -> DataFrame:
+    """Deal each key's facts over `salts` tasks, each of which gets a copy of the key's table rows.
+
+    The salt hashes the whole fact row, so it is the same when a task is retried.
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    return salted.join(table.withColumn("_salt", _each_below(salts)), [*on, "_salt"], how).drop("_salt")
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

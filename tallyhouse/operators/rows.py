@@ -58,12 +58,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(_cores(df)) if _is_small(df) else df
 
 
-def gather(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring equal keys together for a partitioned write, so that each key gets few files.
+def gather(df: DataFrame, key: str) -> DataFrame:
+    """Bring equal keys together before a write with many partitions, so that each gets few files.
 
     Rebalancing splits a hot key over several tasks, but would leave all files of a small frame to one.
     """
-    return df.repartition(_cores(df), *keys) if _is_small(df) else df.hint("rebalance", *keys)
+    return df.repartition(_cores(df), key) if _is_small(df) else df.hint("rebalance", key)
 
 
 def _cores(df: DataFrame) -> int:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.rows import gather
 from tallyhouse.plans.forum import activity, links, vote
 from tallyhouse.plans.forum.activity import CUTOFF
 from tallyhouse.plans.forum.gazetteer import skipped_communities
@@ -31,7 +32,7 @@ def publish_author_activity(
     """
     posts = read_dumps(spark, dumps, encoding=encoding, multiline=multiline)
     counts = activity.author_activity(activity.clean_posts(posts, cutoff))
-    return write_keyed(counts, output, "author_activity", ["community"])
+    return write_keyed(gather(counts, "community"), output, "author_activity", ["community"])
 
 
 def publish_author_locations(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.urls import distinct_terms
 from tallyhouse.operators.ancestry import all_ancestors, nearest_marked_ancestors
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.proportions import two_proportion_ztest
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.forum.activity import named_author
@@ -96,7 +97,8 @@ def reply_cascades(comments: DataFrame, sites: DataFrame) -> DataFrame:
     passed further up, to sharing comments that stand above other sharing comments.
     """
     shares = news_shares(comments, sites).groupBy("comment_id").agg(F.bool_or("is_low").alias("has_low_link"))
-    parent = F.when(F.col("parent_id").startswith(COMMENT_PREFIX), F.substr("parent_id", F.lit(len(COMMENT_PREFIX) + 1)))
+    parent = F.when(F.col("parent_id").startswith(COMMENT_PREFIX), F.col("parent_id"))
+    parent = F.substr(parent, F.lit(len(COMMENT_PREFIX) + 1))
     nodes = materialize(
         comments.select("comment_id", parent.alias("parent"), named_author().alias("author"))
         .dropDuplicates(["comment_id"])
@@ -115,7 +117,7 @@ def reply_cascades(comments: DataFrame, sites: DataFrame) -> DataFrame:
     sharers = nodes.where("is_marked")
     links = branches.where("sharer is not null").selectExpr("sharer as node", "node as ancestor", "depth as steps")
     above = union_all([sharers.selectExpr("node", "node as ancestor", "0 as steps"), all_ancestors(links)])
-    below = branches.join(above, "node").where("not sharer <=> ancestor")
+    below = skew_join(branches, above, "node").where("not sharer <=> ancestor")
     return (
         union_all([below, sharers.selectExpr("node as ancestor", "has_low_link")])
         .groupBy(F.col("ancestor").alias("comment_id"))

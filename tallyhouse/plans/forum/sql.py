@@ -21,7 +21,8 @@ SELECT file_name, coalesce(kind, 'stray') AS kind, community, count(*) AS n_rows
        {", ".join(f"count(*) FILTER (outcome = '{outcome}') AS n_{outcome}" for outcome in _OUTCOMES)}
 FROM {_POSTS} GROUP BY ALL"""
 
-_ID_COUNTS = f"(SELECT community, author, subreddit_id, count(*) AS n FROM {_POSTS} WHERE outcome = 'kept' GROUP BY ALL)"
+_ID_COUNTS = f"""(
+SELECT community, author, subreddit_id, count(*) AS n FROM {_POSTS} WHERE outcome = 'kept' GROUP BY ALL)"""
 
 AUTHOR_ACTIVITY = f"""
 SELECT community, author, sum(n)::BIGINT AS n_posts,
@@ -65,7 +66,8 @@ LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY community) AS n_local_rows,
 
 _PLACE_POSTS = f"""(
 SELECT author, place_name, state_name, sum(activity.n_posts)::BIGINT AS n_posts
-FROM ({AUTHOR_ACTIVITY}) activity JOIN ({COMMUNITY_PLACES}) USING (community) WHERE vote_status = 'votes' GROUP BY ALL)"""
+FROM ({AUTHOR_ACTIVITY}) activity JOIN ({COMMUNITY_PLACES}) USING (community)
+WHERE vote_status = 'votes' GROUP BY ALL)"""
 
 LOCATION_FIRST_VOTE = f"""
 SELECT author, place_name, state_name, n_posts, count(*) OVER own AS n_tied, local_posts,
@@ -113,7 +115,8 @@ FROM (SELECT place_name, state_name, count(*) AS n_posters, sum(n_posts)::BIGINT
 LEADING_PLACES = f"""
 SELECT author, local_posts, n_places, n_posts AS top_posts, n_tied,
        if(n_tied = 1, min(place_name), NULL) AS place_name, if(n_tied = 1, min(state_name), NULL) AS state_name
-FROM ({LOCATION_FIRST_VOTE}) JOIN (SELECT author, count(*) AS n_places FROM {_PLACE_POSTS} GROUP BY author) USING (author)
+FROM ({LOCATION_FIRST_VOTE})
+JOIN (SELECT author, count(*) AS n_places FROM {_PLACE_POSTS} GROUP BY author) USING (author)
 GROUP BY author, local_posts, n_places, n_posts, n_tied"""
 
 _URL = "'https?://[!$-_a-z]+'"

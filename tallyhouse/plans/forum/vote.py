@@ -10,7 +10,7 @@ share a state. Otherwise the author's posts in the candidate states' own communi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, skew_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.forum.gazetteer import PLACE, listed_communities, state_communities, voting_communities
 from tallyhouse.sources.scratch import materialize
@@ -127,10 +127,10 @@ def spread_states(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     listed = listed_communities(gazetteer).select("community")
     edges = lookup(counts.select("community", "author", "n_posts"), listed, ["community"], "left_anti")
     placed = [materialize(residents(counts, gazetteer), "residents")]
-    open_edges = materialize(edges.join(placed[0], "author", "left_anti"), "unplaced-posts")
+    open_edges = materialize(skew_join(edges, placed[0], "author", "left_anti"), "unplaced-posts")
     communities, authors = _Tally("community"), _Tally("author")
     while not placed[-1].isEmpty():
-        decided = communities.add(edges.join(placed[-1], "author").withColumn("votes", F.lit(1)))
+        decided = communities.add(skew_join(edges, placed[-1], "author").withColumn("votes", F.lit(1)))
         placed.append(authors.add(lookup(open_edges, decided, ["community"]).withColumnRenamed("n_posts", "votes")))
     numbered = union_all(batch.withColumn("round_no", F.lit(number)) for number, batch in enumerate(placed))
     return counts.select("author").distinct().join(numbered, "author", "left")

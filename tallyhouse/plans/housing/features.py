@@ -21,7 +21,11 @@ CATEGORIES = (TOWN, *BUILDING)
 # Everything about a sale that its feature vector depends on.
 TRAITS = (*CATEGORIES, "location", "transfer_month")
 
-_NUMBERS = {"location_frequency": "location_frequency", "month": "month(transfer_month)", "year": "year(transfer_month)"}
+_NUMBERS = {
+    "location_frequency": "location_frequency",
+    "month": "month(transfer_month)",
+    "year": "year(transfer_month)",
+}
 
 
 def category_index(rows: DataFrame) -> DataFrame:

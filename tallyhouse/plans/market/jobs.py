@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.rows import gather, union_all
 from tallyhouse.plans.market import history, sales, workbooks
 from tallyhouse.plans.market.brief import weekly_brief
 from tallyhouse.plans.market.outlets import consolidate
@@ -55,7 +55,8 @@ def load_sales_facts(
 ) -> Output:
     """Load a whole point-of-sale CSV export into a fact table by week, quarantining the bad lines."""
     lines = read_export(spark, export, export_date, encoding, multiline)
-    facts = write_partitioned(sales.sales_facts(lines), output, "sales_facts", "week_end", keep_others=False)
+    by_week = gather(sales.sales_facts(lines), "week_end")
+    facts = write_partitioned(by_week, output, "sales_facts", "week_end", keep_others=False)
     quarantine = write_table(sales.rejected_lines(lines), output, "sales_quarantine")
     signed = [lines.selectExpr("1 as n"), *(part.read().selectExpr("-1 as n") for part in (facts, quarantine))]
     unaccounted = union_all(signed).agg(F.sum("n")).first()[0]
@@ -77,7 +78,7 @@ def backfill_share_reports(spark: SparkSession, lines: str, output: str, *, rebu
     written = {date.fromisoformat(day) for day in folders.partition_values(spark, f"{output}/{name}", "run_date")}
     reports = history.share_report_history(read_parquet(spark, lines, "pos_weekly"))
     missing = reports.where(~F.col("run_date").isin(sorted(written - {rebuild})))
-    return write_partitioned(missing, output, name, "run_date", keep_others=True)
+    return write_partitioned(gather(missing, "run_date"), output, name, "run_date", keep_others=True)
 
 
 def publish_weekly_brief(spark: SparkSession, sheets: str, output: str, run_date: date) -> Output:

@@ -15,8 +15,8 @@ TOTAL_TYPE = "decimal(28,2)"
 TRAITS = ("size_cluster", "quantum_dot", "tv_series", "brand", "outlet", "price_cluster", "software_service")
 LATE_AFTER_DAYS = 7
 
-_CONTENT = ("time_period", *TRAITS, "dollars", "units")
-_IS_COMPLETE = " and ".join(f"{name} is not null" for name in _CONTENT)
+_CONTENT = ("export_date", "time_period", *TRAITS, "dollars", "units")
+_IS_COMPLETE = " and ".join(f"{name} is not null" for name in ("line_id", *_CONTENT))
 
 
 def total(amount: str, name: str | None = None) -> Column:
@@ -86,7 +86,7 @@ def _total_of_hundredths(name: str) -> Column:
 
 def export_audit(lines: DataFrame) -> DataFrame:
     """Per export: how many lines were lost and why, how many came late or twice, and their dollars."""
-    copies = classify_lines(lines.groupBy("export_date", *_CONTENT).agg(F.count("*").alias("copies")))
+    copies = classify_lines(lines.groupBy(*_CONTENT).agg(F.expr("min(line_id) line_id"), F.expr("count(*) copies")))
     loaded = "reject_reason is null"
 
     def count(condition: str, name: str, each: str = "copies") -> Column:

@@ -156,7 +156,8 @@ _WIDE_COLUMNS = ", ".join(
 )
 VALUE_MAP_WIDE = f"""
 SELECT report, segment, report_no, row_order, {_WIDE_COLUMNS}
-FROM (SELECT *, dense_rank() OVER (ORDER BY try_cast(split_part(period, 'W', 2) AS INTEGER) DESC NULLS FIRST) - 1 AS slot,
+FROM (SELECT *, try_cast(split_part(period, 'W', 2) AS INTEGER) AS week_no,
+             dense_rank() OVER (ORDER BY week_no DESC NULLS FIRST) - 1 AS slot,
              CASE WHEN report LIKE '%share' THEN cell_value || '%'
                   WHEN report = 'average_price' THEN '$' || cell_value::BIGINT
                   ELSE regexp_replace(cell_value::VARCHAR, '[.]0$', '') END AS shown
@@ -168,8 +169,10 @@ WITH totals AS (
     SELECT week_end, grouping(brand) = 1 AS is_industry, coalesce(brand, 'Industry') AS entity, sum(d) AS d, sum(u) AS u
     FROM {_SALES} GROUP BY GROUPING SETS ((week_end, brand), (week_end)))
 SELECT t.week_end, t.is_industry, t.entity, {_money("t.d")} AS dollars, {_money("t.u")} AS units,
-       {rounded("(t.d - lw.d) * 100", "lw.d", 1)} AS dollars_wow, {rounded("(t.d - ly.d) * 100", "ly.d", 1)} AS dollars_yoy,
-       {rounded("(t.u - lw.u) * 100", "lw.u", 1)} AS units_wow, {rounded("(t.u - ly.u) * 100", "ly.u", 1)} AS units_yoy
+       {rounded("(t.d - lw.d) * 100", "lw.d", 1)} AS dollars_wow,
+       {rounded("(t.d - ly.d) * 100", "ly.d", 1)} AS dollars_yoy,
+       {rounded("(t.u - lw.u) * 100", "lw.u", 1)} AS units_wow,
+       {rounded("(t.u - ly.u) * 100", "ly.u", 1)} AS units_yoy
 FROM totals t
 LEFT JOIN totals lw ON (lw.is_industry, lw.entity, lw.week_end) = (t.is_industry, t.entity, t.week_end - 7)
 LEFT JOIN totals ly ON (ly.is_industry, ly.entity, ly.week_end) = (t.is_industry, t.entity, t.week_end - 364)"""
@@ -258,7 +261,8 @@ reports AS (
     SELECT run_date, brand, as_of_week, sum(d) FILTER (export_date <= run_date) AS known, sum(d) AS revised
     FROM runs JOIN sales ON year(week_end) = year(as_of_week) AND week_end <= as_of_week GROUP BY ALL)
 SELECT run_date, brand, as_of_week, {_money("known")} AS known_dollars, {_money("revised")} AS final_dollars,
-       {rounded("known * 100", "all_known", 2)} AS known_share, {rounded("revised * 100", "all_revised", 2)} AS final_share
+       {rounded("known * 100", "all_known", 2)} AS known_share,
+       {rounded("revised * 100", "all_revised", 2)} AS final_share
 FROM (SELECT *, sum(known) OVER run AS all_known, sum(revised) OVER run AS all_revised
       FROM reports WINDOW run AS (PARTITION BY run_date))
 WHERE known IS NOT NULL"""

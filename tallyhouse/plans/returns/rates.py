@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.proportions import ALPHA, two_proportion_ztest, with_verdict
 
-COUNTS = ("x1", "n1", "x2", "n2")
 VERDICT = ("z", "p_value", "reject")
 FACTORS = ("install_support", "on_promotion", "home_delivery")
 

@@ -72,14 +72,15 @@ def read_ordered_csv(
 
     Files as their source delivers them lack that column and any `constants`. Their rows are counted from
     1, file after file by name, past the first `skip_lines` non-empty lines of each. `numbered` files hold
-    all columns, and their titles and header are the lines without a position.
+    all columns; where they have titles above the header, all lines without a position are dropped.
     """
     position, *fields = declared = StructType.fromDDL(schema)
-    options = {"header": False, "encoding": encoding, "multiline": multiline}
     if numbered:
-        return read_csv(spark, path, declared, **options).where(F.isnotnull(position.name))
+        rows = read_csv(spark, path, declared, header=skip_lines > 0, encoding=encoding, multiline=multiline)
+        return rows.where(F.isnotnull(position.name)) if skip_lines > 1 else rows
     constants = {name: F.lit(value).cast(declared[name].dataType) for name, value in (constants or {}).items()}
-    rows = read_csv(spark, path, StructType([field for field in fields if field.name not in constants]), **options)
+    in_file = StructType([field for field in fields if field.name not in constants])
+    rows = read_csv(spark, path, in_file, header=False, encoding=encoding, multiline=multiline)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     preamble = F.when(split.file_block_start == 0, skip_lines).otherwise(0)
     return number_runs(rows, split, position.name, preamble).withColumns(constants).select(*declared.names)

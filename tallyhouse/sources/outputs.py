@@ -1,23 +1,18 @@
-"""Publishing results. Every writer replaces a dataset of its own naming inside the output folder."""
+"""Publishing results. Every writer replaces a dataset of its own naming inside the output folder.
+
+The writers do not shuffle, so each task writes a file for every partition it has rows of. Where there are
+many partitions, `rows.gather` the frame first.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.rows import gather
-from tallyhouse.sources.csv_files import TIME_FORMAT, csv_reader
-
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": TIME_FORMAT,
-}
+from tallyhouse.sources.csv_files import csv_reader
 
 
 @dataclass(frozen=True)
@@ -34,10 +29,18 @@ class Output:
         return reader.load(self.path, self.file_format, self.schema).select(*self.schema.names)
 
 
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer of headed CSV that changes no value. Times are `yyyy-MM-dd HH:mm:ss` plus any fraction."""
+    times = {name: F.col(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
+    writer = df.withColumns(times).write.format("csv")
+    return writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def write_table(df: DataFrame, folder: str, name: str, file_format: str = "parquet") -> Output:
     """Replace `<folder>/<name>`. The files of a sorted frame, taken by name, keep its order."""
     path = f"{folder}/{name}"
-    df.write.save(path, file_format, "overwrite", **_options(file_format))
+    writer = csv_writer(df) if file_format == "csv" else df.write.format(file_format)
+    writer.mode("overwrite").save(path)
     return Output(df.sparkSession, path, df.schema, file_format)
 
 
@@ -50,30 +53,23 @@ def dated(name: str, run_date: date) -> str:
     return f"{name}/run_date={run_date.isoformat()}"
 
 
-def write_keyed(
-    df: DataFrame, folder: str, name: str, keys: Sequence[str], order: Sequence[str] = ()
-) -> Output:
+def write_keyed(df: DataFrame, folder: str, name: str, keys: Sequence[str], order: Sequence[str] = ()) -> Output:
     """Replace `<folder>/<name>` with one folder of headed CSV per key, named `by_<key>=<value>`.
 
-    The files keep the key columns, so each can be handed on alone. A large key is cut into several files,
-    which follow `order` when taken by name.
+    The files keep the key columns, so each can be handed on alone. Given an `order`, the rows are sorted
+    first, and a key's files follow that order when taken by name.
     """
     path = f"{folder}/{name}"
-    partitions = [f"by_{key}" for key in keys]
-    rows = df.withColumns({partition: F.col(key) for partition, key in zip(partitions, keys)})
-    rows = rows.orderBy(*partitions, *order) if order else gather(rows, partitions)
-    rows.write.save(path, "csv", "overwrite", partitions, **CSV_OPTIONS)
+    partitions = {f"by_{key}": F.col(key) for key in keys}
+    rows = df.withColumns(partitions)
+    writer = csv_writer(rows.orderBy(*partitions, *order) if order else rows).partitionBy(*partitions)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     return Output(df.sparkSession, path, df.schema, "csv")
 
 
 def write_partitioned(df: DataFrame, folder: str, name: str, column: str, *, keep_others: bool) -> Output:
     """Write Parquet partitioned by `column`. With `keep_others`, partitions that `df` lacks are left alone."""
     path = f"{folder}/{name}"
-    writer = gather(df, [column]).write
-    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, "overwrite", column)
+    writer = df.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.mode("overwrite").partitionBy(column).parquet(path)
     return Output(df.sparkSession, path, df.schema)
-
-
-def _options(file_format: str) -> dict:
-    return CSV_OPTIONS if file_format == "csv" else {}

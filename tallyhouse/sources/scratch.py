@@ -1,6 +1,5 @@
 """Intermediate tables on shared storage, which outlive any lost executor."""
 
-import re
 import tempfile
 import uuid
 
@@ -32,6 +31,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()

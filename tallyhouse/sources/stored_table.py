@@ -80,17 +80,17 @@ class StoredTable:
         self._publish_pending()
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored, checked against their own partitions only."""
+        """One row for each key that is not stored, checked against the rows' own partitions only."""
         stored = self._partitions(distinct_values(rows.select(self.partition_by)))
-        return rows.join(stored, list(keys), "left_anti")
+        return rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
 
     def insert_unseen(self, batch: Sequence[object], rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key not stored yet. Repeating this is harmless, so nothing is staged."""
         ids = self._unapplied(batch)
         if not ids:
             return
-        unseen = self.unseen(rows, keys).dropDuplicates(list(keys)).to(self.schema)
-        gather(unseen, [self.partition_by]).write.parquet(self._rows, "append", self.partition_by)
+        unseen = self.unseen(rows, keys).to(self.schema)
+        gather(unseen, self.partition_by).write.parquet(self._rows, "append", self.partition_by)
         folders.write_note(self.spark, self._ledger, _new_note_name(), json.dumps({"ids": ids}))
         self.applied.update(ids)
 
@@ -122,7 +122,7 @@ class StoredTable:
             return
         note = json.loads(folders.read_note(self.spark, self._pending, _NOTE))
         pending = self._read_pending()
-        write_partitioned(pending, self.folder, "rows", self.partition_by, keep_others=True)
+        write_partitioned(gather(pending, self.partition_by), self.folder, "rows", self.partition_by, keep_others=True)
         for value in note["emptied"]:
             nothing = pending.drop(self.partition_by).where("false")
             nothing.write.parquet(self._partition_path(value), "overwrite")

@@ -23,7 +23,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
-STRANGE = ["", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "Émile", "#hash", "null"]
+STRANGE = ["", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "cr\r", "a\\b\\", "Émile", "#hash", "null"]
 BRANDS = ["Aurvex", "Aurvex", "Brelio", "Brelio", "Cyndor", "Gavrix", "AURVEX", "Industry"]
 
 
@@ -172,7 +172,8 @@ class _Maker(random.Random):
                 element("div", "price", *prices),
                 element("p", "stock_status_msg", "<span>Delivery</span> Available", "Delivery Available", "Gone"),
             ]
-            return element("div", "col-xs-6 col-lg-4 col-xl-3 product", "<div><img src=x><p>Note</div>" + "".join(fields))
+            photo = "<div><img src=x><p>Note</div>"
+            return element("div", "col-xs-6 col-lg-4 col-xl-3 product", photo + "".join(fields))
 
         counts = ["1-18 of 40", "1-18 of <b>19</b>", "none of 0", "1-18 of 1,000", "Nothing", ""]
         count = element("div", "left-side" if channel == "Voltiqua" else "wide results", *counts)
@@ -254,7 +255,8 @@ class _Maker(random.Random):
         for row in rows:
             community = self.choice(communities)
             row["subreddit"] = self.choice([community, community.upper()] * 10 + ["other", None])
-            row["file_name"] = community + self.choice(["_comments.csv", "_submissions.csv"] * 9 + ["_comments.csv.bak"])
+            suffix = self.choice(["_comments.csv", "_submissions.csv"] * 9 + ["_comments.csv.bak"])
+            row["file_name"] = community + suffix
             row["has_time"] = self.random() < 0.9
         return rows + [{**row, "subreddit_id": self.choice(["t5_a", "t5_c"])} for row in self.choices(rows[:60], k=90)]
 
@@ -283,7 +285,7 @@ class _Maker(random.Random):
         )[: len(ids)]
         for number, row in enumerate(rows):
             # Mostly long chains; a parent drawn from anywhere now and then closes a loop.
-            parents = [f"t1_{ids[number - 1]}"] * 12 + [f"t1_{self.choice(ids)}"] * 4 + [f"t3_{ids[0]}", "t1_gone", None]
+            parents = [f"t1_{ids[number - 1]}"] * 12 + [f"t1_{self.choice(ids)}"] * 4 + ["t3_c0", "t1_gone", None]
             row["comment_id"], row["parent_id"] = ids[number], self.choice(parents)
             row["body"] = self.choice([" ".join(self.choices(words, k=4))] * 15 + [None, ""])
             row["created_utc"] = datetime(2022, 11, 1, 23, 59, 59) + timedelta(days=self.randrange(35))
@@ -297,7 +299,11 @@ class _Maker(random.Random):
             "line_id",
             0.02,
             price=[1, 90_000, 150_000, 150_000, 400_000, 9_000_000],
-            transfer_date=[datetime(year, month, 28) for year in (2018, 2020, 2021, 2022) for month in (1, 12)],
+            transfer_date=[
+                datetime(year, month, 28, microsecond=month - 1)
+                for year in (2018, 2020, 2021, 2022)
+                for month in (1, 12)
+            ],
             postcode=["AB1 2CD", "AB1 9ZZ", "AB2", "ab1 2CD", " AB1", ""],
             property_type=["F", "T", "S", "f", "D ", ""],
             old_new=["N"],

@@ -25,7 +25,8 @@ def test_a_tiny_negative_value_rounds_to_plain_zero(spark):
 
 
 def test_zero_divisors_and_nulls_give_null(spark):
-    assert evaluate(spark, rounded(percent_change("a", "b", 0), 1), [(1, 0), (0, 0), (None, 1), (1, None)]) == [None] * 4
+    change = rounded(percent_change("a", "b", 0), 1)
+    assert evaluate(spark, change, [(1, 0), (0, 0), (None, 1), (1, None)]) == [None] * 4
     index = rounded_whole(index_of(percent("a", "b", 0), percent("c", "d", 0)))
     assert evaluate(spark, index, [(1, 0, 1, 1), (1, 1, 0, 1), (1, 1, 1, 0), (2, 5, 1, 2)]) == [None, None, None, 80]
 
@@ -35,7 +36,8 @@ def test_small_ratios_and_their_differences_round_like_fractions(spark, digits):
     draw = random.Random(digits)
     divisors = [sign * value for sign in (1, -1) for value in (3, 6, 7, 8, 16, 48, 80, 160, 800)]
     operands = [
-        (draw.randint(-99, 99), draw.choice(divisors), draw.randint(-99, 99), draw.choice(divisors)) for _ in range(2000)
+        (draw.randint(-99, 99), draw.choice(divisors), draw.randint(-99, 99), draw.choice(divisors))
+        for _ in range(2000)
     ]
     first, second = percent("a", "b", 0), percent("c", "d", 0)
     assert evaluate(spark, rounded(first, digits), operands) == [

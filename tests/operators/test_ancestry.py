@@ -16,7 +16,8 @@ def climb(parents, node):
 def tangled_parents():
     """A long chain, a random graph with loops and absent parents, and a node that is its own parent."""
     draw = random.Random(3)
-    return {**{n: n - 1 for n in range(150)}, **{n: draw.randrange(200, 283) for n in range(200, 280)}, 300: 300, 301: 300}
+    chain = {n: n - 1 for n in range(150)}
+    return chain | {n: draw.randrange(200, 283) for n in range(200, 280)} | {300: 300, 301: 300}
 
 
 def test_nearest_marked_ancestors(spark):
@@ -32,5 +33,5 @@ def test_all_ancestors(spark):
     parents = tangled_parents() | {400: 401, 401: 402, 402: 400, 403: 401}
     links = [{"node": node, "ancestor": parent, "steps": 2} for node, parent in parents.items() if parent in parents]
     found = all_ancestors(local_frame(spark, links, "node int, ancestor int, steps int"))
-    pairs = [(node, ancestor, 2 * hops) for node in parents for ancestor, hops in climb(parents, node) if ancestor != node]
+    pairs = [(node, above, 2 * hops) for node in parents for above, hops in climb(parents, node) if above != node]
     assert_same_rows(found.collect(), pairs)

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import joins
 from tests.helpers import assert_same_rows, physical_plan
 
+SALTING_JOINS = [(joins.lookup, ["key"]), (joins.skew_join, "key")]
+
 
 @pytest.fixture
 def facts(spark):
@@ -29,15 +31,17 @@ def test_a_small_table_is_broadcast(facts, names, set_conf):
     assert "BroadcastHashJoin" in physical_plan(joins.lookup(facts, names, ["key"]))
 
 
+@pytest.mark.parametrize(("join", "on"), SALTING_JOINS)
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row(facts, names, nothing_is_small, how):
-    salted = joins.lookup(facts, names, ["key"], how)
+def test_salting_changes_no_row(facts, names, nothing_is_small, join, on, how):
+    salted = join(facts, names, on, how)
     assert "Broadcast" not in physical_plan(salted)
     assert_same_rows(salted.collect(), facts.join(names, "key", how).collect())
 
 
-def test_salting_spreads_a_hot_key(facts, names, nothing_is_small):
-    placed = joins.lookup(facts, names, ["key"]).select("key", F.spark_partition_id()).collect()
+@pytest.mark.parametrize(("join", "on"), SALTING_JOINS)
+def test_salting_spreads_a_hot_key(facts, names, nothing_is_small, join, on):
+    placed = join(facts, names, on).select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in placed if key == 0}) > 4
 
 

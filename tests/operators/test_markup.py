@@ -8,7 +8,8 @@ from tallyhouse.operators.markup import BlockReader, Layout, Selector, extract_b
 from tallyhouse.sources.tables import local_frame
 from tests import html_tree
 
-LAYOUT = Layout(Selector("li", "tile"), {"all": None, "name": Selector("span", "name"), "note": Selector("div", "note")})
+FIELDS = {"all": None, "name": Selector("span", "name"), "note": Selector("div", "note")}
+LAYOUT = Layout(Selector("li", "tile"), FIELDS)
 
 # Pieces of deliberately broken pages, made up for the test.
 PIECES = [
@@ -44,4 +45,5 @@ def test_each_page_is_read_with_its_own_layout(spark):
     pages = [{"site": site, "html": html} for site in ("x", "y", "unknown")] + [{"site": "x"}]
     layouts = {"x": LAYOUT, "y": Layout(Selector("p", "a b", exact=True), {"name": None})}
     blocks = extract_blocks(local_frame(spark, pages, "site string, html string"), layouts, by="site")
-    assert sorted(blocks.select("site", "block_pos", "name").collect()) == [("x", 1, "A"), ("x", 2, None), ("y", 1, "B")]
+    names = sorted(blocks.select("site", "block_pos", "name").collect())
+    assert names == [("x", 1, "A"), ("x", 2, None), ("y", 1, "B")]

@@ -20,7 +20,8 @@ def test_the_normal_tail_keeps_its_relative_accuracy_far_out(spark):
 
 def test_a_worked_example(spark):
     [test] = run_tests(spark, (30, 1000, 140, 2000))
-    assert (test.p1, test.p2, test.pooled, test.se, test.z) == pytest.approx((0.03, 0.07, 0.056667, 0.008955, -4.467), 1e-4)
+    assert (test.p1, test.p2, test.pooled) == pytest.approx((0.03, 0.07, 0.056667), rel=1e-4)
+    assert (test.se, test.z) == pytest.approx((0.008955, -4.467), rel=1e-4)
     assert test.p_value == pytest.approx(7.9e-6, rel=0.01) and test.reject
     assert not run_tests(spark, (30, 1000, 140, 2000), alpha=1e-6)[0].reject
 

@@ -5,7 +5,7 @@ from tests.helpers import assert_same_rows, physical_plan
 
 
 def test_a_kept_row_stays_whole_with_its_nulls(spark):
-    rows = spark.sql("select * from values (2, 'k', 'late', null), (1, 'k', null, 'early') as rows(position, key, a, b)")
+    rows = spark.createDataFrame([(2, "k", "late", None), (1, "k", None, "early")], ["position", "key", "a", "b"])
     assert keep_first(rows, ["key"], ["position"]).collect() == [(1, "k", None, "early")]
     assert keep_last(rows, ["key"], ["position"]).collect() == [(2, "k", "late", None)]
 

@@ -14,8 +14,11 @@ from tests.helpers import assert_matches_sql, assert_same_rows, by_key, csv_reco
 
 # Towns a and b lie in state X and town c in Y; x and y are the states' own communities.
 GAZETTEER = [
-    *({"subreddit": town, "place_name": town, "state_name": state, "is_city": "1"} for town, state in ("aX", "bX", "cY")),
-    *({"subreddit": state, "state_name": state, "is_state": "1"} for state in "XY"),
+    {"subreddit": "a", "place_name": "a", "state_name": "X", "is_city": "1"},
+    {"subreddit": "b", "place_name": "b", "state_name": "X", "is_city": "1"},
+    {"subreddit": "c", "place_name": "c", "state_name": "Y", "is_city": "1"},
+    {"subreddit": "X", "state_name": "X", "is_state": "1"},
+    {"subreddit": "Y", "state_name": "Y", "is_state": "1"},
 ]
 
 
@@ -26,7 +29,9 @@ def gazetteer(spark):
 
 def post_counts(spark, posts):
     records = [
-        {"author": author, "community": community, "n_posts": n} for author in posts for community, n in posts[author].items()
+        {"author": author, "community": community, "n_posts": n}
+        for author, counts in posts.items()
+        for community, n in counts.items()
     ]
     return local_frame(spark, records, "community string, author string, n_posts bigint")
 
@@ -111,7 +116,8 @@ def test_an_author_counts_once_across_large_communities(spark):
     posts = spark.range(400_000).selectExpr(
         "string(id % 150000) author", "string(id div 100000) subreddit", "'' utc_datetime_str"
     )
-    estimates = dict(activity.approx_authors(posts).where("post_month = 'all'").select("community", "approx_authors").collect())
+    all_months = activity.approx_authors(posts).where("post_month = 'all'")
+    estimates = dict(all_months.select("community", "approx_authors").collect())
     assert estimates == pytest.approx({**dict.fromkeys("0123", 100_000), "all": 150_000}, rel=0.05)
 
 
@@ -173,7 +179,7 @@ def test_activity_is_written_per_community_and_the_dumps_stay(spark, dumps, tmp_
 
 
 def test_a_restarted_vote_reuses_its_counts(spark, dumps, tmp_path, monkeypatch):
-    entries = ["header", "new_town,New Town,X,1,0,0", "new_town,Ignored,Y,1,0,0", "port,Port,Y,0,1,0", "lost,null,Y,1,0,0"]
+    entries = ["header", "new_town,New Town,X,1,,", "new_town,Ignored,Y,1,,", "port,Port,Y,0,1,0", "lost,null,Y,1,,"]
     (tmp_path / "gazetteer.csv").write_text("\n".join(entries))
     arguments = (spark, str(dumps), str(tmp_path / "gazetteer.csv"), str(tmp_path))
     with stopping_at(jobs, "write_keyed"):
@@ -191,11 +197,13 @@ def test_a_restarted_vote_reuses_its_counts(spark, dumps, tmp_path, monkeypatch)
 
 
 def test_links_are_found_in_bodies_with_quotes_and_line_breaks(spark, tmp_path):
-    (tmp_path / "comments.csv").write_text('header\nc1,,,,"said ""so"",\nat http://a.example/x",3,,,2022-11-01 10:00:00\n')
+    quoted_body = '"said ""so"",\nat http://a.example/x"'
+    (tmp_path / "comments.csv").write_text(f"header\nc1,,,,{quoted_body},3,,,2022-11-01 10:00:00\n")
     (tmp_path / "sites.csv").write_text("header\na.example,A,left,low\n")
     for _ in range(2):
         found = jobs.publish_news_links(spark, f"{tmp_path}/comments.csv", f"{tmp_path}/sites.csv", str(tmp_path))
-    assert found.read().select("body", "score", "site_name").collect() == [('said "so",\nat http://a.example/x', 3, "A")]
+    [link] = found.read().collect()
+    assert (link.body, link.score, link.site_name) == ('said "so",\nat http://a.example/x', 3, "A")
 
 
 def test_overlapping_extracts_store_each_comment_once(spark, awkward_dir, tmp_path):

@@ -24,7 +24,8 @@ def test_quantiles_lie_within_a_percent_of_their_rank(spark, data_dir):
 
 def test_shards_keep_the_first_line_and_the_file_order(spark, tmp_path):
     towns = ["LEEDS", "YORK", "LONDON"] * 5
-    lines = (f'"{{T{n}}}",{n},2020-01-31 00:00,AB1 2CD,F,N,L,1,,"A ST, B",,{town},D,C,A,A\n' for n, town in enumerate(towns))
+    same = '2020-01-31 00:00,AB1 2CD,F,N,L,1,,"A ST, B",'
+    lines = (f'"{{T{n}}}",{n},{same},{town},D,C,A,A\n' for n, town in enumerate(towns))
     (tmp_path / "register.csv").write_text("".join(lines))
     for n_shards in (5, 3):
         jobs.publish_screening_shards(spark, f"{tmp_path}/register.csv", str(tmp_path), n_shards=n_shards)
@@ -41,7 +42,8 @@ def test_model_input_quarantines_what_it_leaves_out_and_reports_type_drift(spark
     quarantine = spark.read.parquet(f"{tmp_path}/model_input_quarantine").collect()
     assert quarantine and all(row[name] is None for row in quarantine for name in row.missing.split())
     assert written.read().count() + len(quarantine) == len(run_sql(sql.PROPERTY_SCREENING_SHARDS, awkward_dir)[1])
-    assert csv_records(tmp_path / "model_input/by_region=London")[0]["transfer_date"].endswith("-28 00:00:00")
+    times = {record["transfer_date"][5:] for record in csv_records(tmp_path / "model_input/by_region=London")}
+    assert times == {"01-28 00:00:00", "12-28 00:00:00.000011"}
     differences = csv_records(tmp_path / "model_input_type_differences")
     assert {"column_name": "price", "declared": "bigint", "inferred": "int"} in differences
 
@@ -63,7 +65,7 @@ def test_releases_are_counted_and_applied_once_despite_a_stop(spark, tmp_path):
     (tmp_path / "stored/register/as_of=2023-05-01").mkdir()
     for _ in range(2):
         stored = jobs.merge_register_releases(spark, lines, folder)
-    assert sorted(stored.read().select("transaction_id", "line_id").collect()) == [("a", 6), ("b", 11), ("c", 10), ("e", 8)]
+    assert sorted(stored.read().select("line_id", "transaction_id").collect()) == list(zip([6, 8, 10, 11], "aecb"))
     counts = stored.release_counts().selectExpr("month(release_month)", "n_inserted", "n_updated", "n_deleted")
     assert sorted(counts.collect()) == [(4, 3, 0, 0), (5, 1, 2, 1), (6, 1, 0, 0)]
     with pytest.raises(ValueError, match="older"):

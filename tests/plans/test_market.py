@@ -161,7 +161,7 @@ def test_the_brief_words_its_figures(spark):
 
 def test_outlets_are_ordered_by_their_mean_position(spark, tmp_path):
     header = ["time_period", "outlet", "units_total", "brand", "software_service"]
-    rows = [["w", "martovia.example", 5, None, "os"], ["w", "Club", 3, "A", "os"], ["w", None], ["w", "Martovia", 7, "B"]]
+    rows = [["w", "martovia.example", 5, None, "os"], ["w", "Club", 3, "A", "os"], ["w"], ["w", "Martovia", 7, "B"]]
     jobs.publish_outlet_summary(spark, write_csv(tmp_path / "in.csv", [["Title"], header, *rows]), str(tmp_path))
     written = [list(record.values()) for record in csv_records(tmp_path / "outlet_summary")]
     assert written == [["w", "Club", "3.0", "A", "os", "1"], ["w", "Martovia", "12.0", "B", "os", "2"]]

@@ -36,7 +36,8 @@ def rows_of(spark, data_dir):
 @pytest.fixture(scope="module")
 def sales(spark, sample_dir):
     """The sample's model rows with their draws, as pandas."""
-    return rows_of(spark, sample_dir).join(queries.nested_sample_split(spark, sample_dir), ["line_id", "region"]).toPandas()
+    draws = queries.nested_sample_split(spark, sample_dir)
+    return rows_of(spark, sample_dir).join(draws, ["line_id", "region"]).toPandas()
 
 
 def rms(errors):
@@ -137,7 +138,8 @@ def test_a_region_without_training_rows_gets_no_price_even_from_an_older_model(s
     for training in (rows, rows.where("region = 'London'")):
         Valuer.fit(training, LASSO, str(tmp_path)).save_models(str(tmp_path))
     valued = Valuer.load(spark, str(tmp_path)).value(rows)
-    assert dict(valued.select("region", "predicted_price").collect()) == {"London": pytest.approx(1), "Non_London": None}
+    prices = dict(valued.select("region", "predicted_price").collect())
+    assert prices == {"London": pytest.approx(1), "Non_London": None}
 
 
 def test_predictions_beat_the_mean_and_ignore_test_prices(spark, sample_dir, sales, tmp_path):

@@ -120,7 +120,15 @@ def test_channel_price_gap(spark, data_dir):
         if len(prices) == 2:
             gaps.setdefault(tuple(key), []).append(prices["Voltiqua"] - prices["Bulkhaven"])
     expected = [
-        (*key, len(each), sum(gap < 0 for gap in each), sum(gap > 0 for gap in each), min(each), max(each), float(mean(each)))
+        (
+            *key,
+            len(each),
+            sum(gap < 0 for gap in each),
+            sum(gap > 0 for gap in each),
+            min(each),
+            max(each),
+            float(mean(each)),
+        )
         for key, each in gaps.items()
     ]
     assert_same_rows(queries.channel_price_gap(spark, data_dir).collect(), expected)
@@ -138,7 +146,8 @@ def test_competitor_price_match(spark, data_dir):
 
 
 def test_shelf_vs_market_price(spark, data_dir):
-    paid = f"SELECT week_end, brand, size_cluster, sum(dollars) / nullif(sum(units), 0) FROM ({MARKET_TOTALS}) GROUP BY ALL"
+    paid = f"""SELECT week_end, brand, size_cluster, sum(dollars) / nullif(sum(units), 0)
+               FROM ({MARKET_TOTALS}) GROUP BY ALL"""
     market = {row[:3]: row[3] for row in run_sql(paid, data_dir)[1]}
     shelves = {}
     for line in priced(rules.report(data_dir)):
@@ -147,8 +156,8 @@ def test_shelf_vs_market_price(spark, data_dir):
             size = ">75" if line["size_inch"] > 75 else str(line["size_inch"])
             shelves.setdefault((saturday, line["brand"], size), []).append(float(line["price"]))
     expected = [
-        (*key, len(prices), mean(prices), market.get(key), mean(prices) / market[key] * 100 if market.get(key) else None)
-        for key, prices in shelves.items()
+        (*key, len(each), mean(each), market.get(key), mean(each) / market[key] * 100 if market.get(key) else None)
+        for key, each in shelves.items()
     ]
     assert_same_rows(queries.shelf_vs_market_price(spark, data_dir).collect(), expected)
 
@@ -184,14 +193,16 @@ def test_late_crawls_and_restarts_leave_the_same_history(spark, awkward_dir, tmp
 def test_the_monitor_job_replaces_only_the_dates_it_covers(spark, tmp_path):
     def publish(*days, price):
         tile = f'<li class="sku-item"><span class="sku-value">65A1</span><span class="sr-only">Now ${price}</span></li>'
-        page = {"area_id": 1, "channel": "Voltiqua", "brand": "Aurvex", "page_no": 1, "html": f'{tile}<li class="sku-item">'}
+        html = tile + '<li class="sku-item">A tile without a model'
+        page = {"area_id": 1, "channel": "Voltiqua", "brand": "Aurvex", "page_no": 1, "html": html}
         records = [{**page, "page_id": day, "crawl_date": date(2023, 6, day)} for day in days]
         pages = write_parquet(tmp_path / f"{price}.parquet", "listing_pages", records)
         return jobs.publish_price_monitor(spark, pages, str(watchlist), str(tmp_path)).read()
 
     watchlist = tmp_path / "watchlist.csv"
-    watchlist.write_text("channel,brand,model,category,year,series,size\nVoltiqua,Aurvex,99Z,,,,\nVoltiqua,Aurvex,65A1,,,,\n")
+    watchlist.write_text("header\nVoltiqua,Aurvex,99Z,,,,\nVoltiqua,Aurvex,65A1,,,,\n")
     publish(12, 19, price=500)
     report = publish(19, price=450).selectExpr("day(crawl_date)", "row_order", "model", "price")
-    assert sorted(report.collect()) == [(12, 1, "99Z", None), (12, 2, "65A1", 500), (19, 1, "99Z", None), (19, 2, "65A1", 450)]
+    expected = [(12, 1, "99Z", None), (12, 2, "65A1", 500), (19, 1, "99Z", None), (19, 2, "65A1", 450)]
+    assert sorted(report.collect()) == expected
     assert spark.read.parquet(f"{tmp_path}/tile_counts").select("n_tiles", "n_without_model").collect() == [(2, 1)] * 2

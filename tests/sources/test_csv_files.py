@@ -35,7 +35,7 @@ def test_a_lookup_keeps_blank_entries_in_their_place(spark, tmp_path):
 
 
 def test_sheets_keep_blank_rows_and_uneven_lengths(spark, tmp_path):
-    (tmp_path / "12_500+.csv").write_bytes('﻿Title\r\n\r\n,"$1,200","say ""hi""\nagain","",\r\n行业'.encode())
+    (tmp_path / "12_500+.csv").write_bytes('Title\r\n\r\n,"$1,200","say ""hi""\nagain","",\r\n行业'.encode("utf-8-sig"))
     (tmp_path / "12_by size_2.csv").write_text("," * 5000 + "end\n")
     (tmp_path / "readme.csv").write_text("not a sheet")
     expected = [

@@ -43,7 +43,9 @@ def test_untouched_partitions_keep_their_files(open_table, rows, tmp_path):
     assert content(open_table()) == [("a", 5), ("bb", 1), ("c", 1)]
 
 
-@pytest.mark.parametrize(("owner", "step"), [(folders, "write_note"), (stored_table, "write_partitioned"), (folders, "move")])
+@pytest.mark.parametrize(
+    ("owner", "step"), [(folders, "write_note"), (stored_table, "write_partitioned"), (folders, "move")]
+)
 def test_a_stop_at_any_step_neither_loses_nor_doubles(open_table, rows, owner, step):
     open_table().merge([1], rows(a=1), add)
     with stopping_at(owner, step):
