@@ -56,7 +56,7 @@ def publish_author_locations(
         posts = read_dumps(spark, dumps, encoding=encoding, multiline=multiline)
         write_table(activity.post_counts(activity.clean_posts(posts, cutoff)), output, counts_name)
     counts = spark.read.parquet(f"{output}/{counts_name}")
-    places = read_lookup(spark, gazetteer, SCHEMAS["gazetteer"])
+    places = read_lookup(spark, gazetteer, "gazetteer")
 
     dumped = activity.with_community(list_dumps(spark, dumps))
     write_table(skipped_communities(dumped, counts, places), output, "skipped_communities", "csv")
@@ -65,12 +65,12 @@ def publish_author_locations(
     return write_keyed(located, output, "author_locations", ["outcome"])
 
 
-def publish_news_links(spark: SparkSession, comments: str, sites: str, output: str) -> Output:
-    """Publish every link to a listed news site, from CSV comment files and a CSV site list."""
-    found = links.locate_links(
-        read_csv(spark, comments, SCHEMAS["forum_comments"], multiline=True),
-        read_csv(spark, sites, SCHEMAS["news_sites"], multiline=True),
-    )
+def publish_news_links(
+    spark: SparkSession, comments: str, sites: str, output: str, *, normalize: bool = False
+) -> Output:
+    """Publish every link to a listed news site, from CSV comment files and a site list."""
+    rows = read_csv(spark, comments, SCHEMAS["forum_comments"], multiline=True)
+    found = links.locate_links(rows, read_lookup(spark, sites, "news_sites"), normalize)
     return write_table(found, output, "news_links")
 
 

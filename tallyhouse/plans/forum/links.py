@@ -17,10 +17,15 @@ LEANINGS = ("left", "center", "right")
 _SKETCH_GROUPS = 512
 
 
-def locate_links(comments: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per comment row, URL and site entry of the URL's domain. Nothing is merged."""
+def locate_links(comments: DataFrame, sites: DataFrame, normalize: bool = False) -> DataFrame:
+    """One row per comment row, URL and site entry of the URL's domain. Nothing is merged.
+
+    With `normalize`, domains are compared in their normal form, which takes in the `near_miss_domains`.
+    """
     fields = [name for name in comments.columns if name != "created_utc"]
     links = _each_url(_with_urls(comments).select(*fields, "urls"))
+    if normalize:
+        links, sites = (side.withColumn("site_domain", normal_domain("site_domain")) for side in (links, sites))
     return lookup(links, sites, ["site_domain"]).select(*fields, "url_pos", "url", *sites.columns)
 
 

@@ -7,14 +7,18 @@ training rows alone, and every test row is scored, whatever its categories or lo
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import mapped
 from tallyhouse.functions.sampling import random_group, smallest_sample, train_or_test
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.housing.features import Encodings
-from tallyhouse.plans.housing.register import CAPITAL_REGION, OTHER_REGION
+from tallyhouse.plans.housing.register import REGIONS
 from tallyhouse.plans.housing.training import (
     BOOSTED,
     FOREST,
@@ -38,6 +42,15 @@ CANDIDATES = (
 )
 MIN_TUNING_ROWS = 30
 
+_CURVE_SCHEMA = (
+    "region string, dataset_size string, region_rows bigint, n_train bigint, n_test bigint, rmse double, "
+    "baseline_rmse double, duration_s double"
+)
+_BACKTEST_SCHEMA = (
+    "region string, model string, test_year int, n_train bigint, n_test bigint, baseline_rmse double, rmse double"
+)
+_FOLD_SCHEMA = "region string, model string, setting string, n_train bigint, n_test bigint, rmse double"
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -51,17 +64,33 @@ class Trial:
     n_train_cells: int = 0
     train_mean: float | None = None
 
-    def run(self, spec: ModelSpec, seed: int) -> dict:
-        """Fit and score a model, beside the error of predicting the training mean. It takes both sides."""
-        result = {"region": self.region, "model": spec.name, "n_train": self.n_train, "n_test": self.n_test}
+    def fit(self, spec: ModelSpec, seed: int) -> "Fit":
+        """Fit and time a model, unless there is nothing to train or nothing to test it on."""
         if not (self.n_train and self.n_test):
-            return {**result, "duration_s": 0.0}
+            return Fit(self, spec.name, None, 0.0)
         started = time.perf_counter()
         model = fit_model(spec, self.cells.where("is_train"), self.n_train_cells, seed)
-        seconds = time.perf_counter() - started
-        scored = predict(model, self.cells.where("not is_train")).withColumn("train_mean", F.lit(self.train_mean))
-        errors = scored.agg(rmse("predicted_price").alias("rmse"), rmse("train_mean").alias("baseline_rmse"))
-        return {**result, **errors.first().asDict(), "duration_s": seconds}
+        return Fit(self, spec.name, model, time.perf_counter() - started)
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A model fitted on a trial's training cells."""
+
+    trial: Trial
+    name: str
+    model: Model | None
+    seconds: float
+
+    def score(self, **labels: object) -> dict:
+        """A result record: the labels, the test error, and the error of predicting the training mean."""
+        trial = self.trial
+        record = {"region": trial.region, "n_train": trial.n_train, "n_test": trial.n_test}
+        if self.model is not None:
+            test = trial.cells.where("not is_train").withColumn("train_mean", F.lit(trial.train_mean))
+            errors = rmse("predicted_price").alias("rmse"), rmse("train_mean").alias("baseline_rmse")
+            record |= predict(self.model, test).agg(*errors).first().asDict()
+        return {**record, "model": self.name, "duration_s": self.seconds, **labels}
 
 
 def sample_splits(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -80,63 +109,48 @@ def learning_curve(
 ) -> DataFrame:
     """Test error and fitting time by region and sample size. Fits take turns, so none slows another's clock."""
     is_train = train_or_test("line_id", seed, spec.test_share) == "train"
-    cells = materialize(
-        pool_sales(rows, seed, sample=smallest_sample("line_id", seed, percents), is_train=is_train), "cells"
-    )
+    cells = pool_sales(rows, seed, sample=smallest_sample("line_id", seed, percents), is_train=is_train)
     region_rows = dict(cells.groupBy("region").agg(F.sum("n_rows")).collect())
     samples = cells.withColumn("label", F.explode(F.lit(list(percents)))).where("sample <= label")
     trials = {(trial.region, trial.label): trial for trial in _prepare_trials(samples)}
-    results = [
-        {
-            **trials.get((region, percent), Trial(region, percent)).run(spec, seed),
-            "dataset_size": f"{percent}%",
-            "region_rows": region_rows.get(region, 0),
-        }
-        for region in (CAPITAL_REGION, OTHER_REGION)
-        for percent in percents
+    fits = [trials.get(key, Trial(*key)).fit(spec, seed) for key in product(REGIONS, percents)]
+    scores = [
+        partial(fit.score, dataset_size=f"{fit.trial.label}%", region_rows=region_rows.get(fit.trial.region, 0))
+        for fit in fits
     ]
-    schema = (
-        "region string, dataset_size string, region_rows bigint, n_train bigint, n_test bigint, rmse double, "
-        "baseline_rmse double, duration_s double"
-    )
-    return local_frame(rows.sparkSession, results, schema)
+    return local_frame(rows.sparkSession, run_together(rows.sparkSession, scores), _CURVE_SCHEMA)
 
 
 def forecast_backtest(rows: DataFrame, models: Mapping[str, ModelSpec] = MODELS, seed: int = SEED) -> DataFrame:
     """Each model's error on a region's latest year after training on all years before it."""
-    cells = materialize(pool_sales(rows, seed), "cells")
-    latest = materialize(cells.groupBy("region").agg(F.expr("year(max(transfer_month)) as label")), "test-years")
-    trials = _prepare_trials(
-        lookup(cells, latest, ["region"]).withColumn("is_train", F.expr("year(transfer_month) < label"))
-    )
-    runs = [(trial, spec) for trial in trials if trial.n_train for spec in models.values()]
-    results = run_together(rows.sparkSession, lambda run: run[0].run(run[1], seed), runs)
-    schema = (
-        "region string, model string, test_year int, n_train bigint, n_test bigint, baseline_rmse double, "
-        "rmse double"
-    )
-    labelled = [{**result, "test_year": trial.label} for (trial, _), result in zip(runs, results)]
-    return local_frame(rows.sparkSession, labelled, schema)
+    cells = pool_sales(rows, seed).withColumn("transfer_year", F.year("transfer_month"))
+    latest = dict(cells.groupBy("region").agg(F.max("transfer_year")).collect())
+    cells = cells.withColumn("label", mapped("region", latest).cast("int"))
+    trials = _prepare_trials(cells.withColumn("is_train", F.expr("transfer_year < label")))
+
+    def run(trial: Trial, spec: ModelSpec) -> dict:
+        return trial.fit(spec, seed).score(test_year=trial.label)
+
+    runs = [partial(run, trial, spec) for trial in trials if trial.n_train for spec in models.values()]
+    return local_frame(rows.sparkSession, run_together(rows.sparkSession, runs), _BACKTEST_SCHEMA)
 
 
 def tune_models(
     rows: DataFrame, candidates: Sequence[tuple[str, ModelSpec]] = CANDIDATES, n_folds: int = 3, seed: int = SEED
 ) -> DataFrame:
     """Each named candidate's cross-validated error per region, on folds that all candidates share."""
-    cells = materialize(pool_sales(rows, seed, fold=random_group("line_id", seed, "fold", n_folds)), "cells")
+    cells = pool_sales(rows, seed, fold=random_group("line_id", seed, "fold", n_folds))
     folds = cells.withColumn("label", F.explode(F.lit(list(range(n_folds)))))
     trials = _prepare_trials(folds.withColumn("is_train", F.expr("fold != label")))
-    runs = [
-        (trial, spec, setting)
-        for setting, spec in candidates
-        for trial in trials
-        if trial.n_train + trial.n_test >= MIN_TUNING_ROWS
-    ]
-    results = run_together(rows.sparkSession, lambda run: {**run[0].run(run[1], seed), "setting": run[2]}, runs)
-    schema = "region string, model string, setting string, n_train bigint, n_test bigint, rmse double"
+
+    def run(trial: Trial, setting: str, spec: ModelSpec) -> dict:
+        return trial.fit(spec, seed).score(setting=setting)
+
+    large_enough = [trial for trial in trials if trial.n_train + trial.n_test >= MIN_TUNING_ROWS]
+    runs = [partial(run, trial, *candidate) for trial in large_enough for candidate in candidates]
     rank = "row_number() over (partition by region order by cv_rmse nulls last, model, setting)"
     return (
-        local_frame(rows.sparkSession, results, schema)
+        local_frame(rows.sparkSession, run_together(rows.sparkSession, runs), _FOLD_SCHEMA)
         .groupBy("region", "model", "setting")
         .agg(F.expr("max(n_train + n_test) as n_rows"), F.expr("avg(rmse) as cv_rmse"))
         .selectExpr("*", f"{rank} = 1 as is_best")

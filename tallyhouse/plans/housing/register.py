@@ -12,6 +12,7 @@ CAPITAL = "LONDON"
 CITIES = ("LONDON", "BIRMINGHAM", "MANCHESTER", "LIVERPOOL", "LEEDS")
 CAPITAL_REGION = "London"
 OTHER_REGION = "Non_London"
+REGIONS = (CAPITAL_REGION, OTHER_REGION)
 N_SHARDS = 25
 
 # Columns that say where a line came from; the other sixteen are the register's own.

@@ -10,7 +10,6 @@ import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Model
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sampling import random_group
 from tallyhouse.plans.housing.features import TRAITS
+from tallyhouse.sources.scratch import materialize
 
 SEED = 2023
 
@@ -29,9 +29,6 @@ _CELLS_PER_KIND = 8
 _CELLS_PER_TASK = 2_000
 _CONCURRENT_FITS = 8
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -53,15 +50,15 @@ MODELS = {spec.name: spec for spec in (LASSO, FOREST, BOOSTED)}
 
 
 def pool_sales(rows: DataFrame, seed: int, **strata: Column) -> DataFrame:
-    """Cells of `n_rows` sales with mean `price` and `variance`, kept apart by region and by the strata."""
+    """A stored table of cells: `n_rows` sales with mean `price` and `variance`, apart by region and strata."""
     hand = random_group("line_id", seed, "cell", _CELLS_PER_KIND)
-    return (
+    cells = (
         rows.withColumns({"hand": hand, **strata})
         .groupBy("region", *TRAITS, "hand", *strata)
         .agg(F.count("*").alias("n_rows"), F.avg("price").alias("price"), F.var_pop("price").alias("variance"))
         .withColumn("cell_id", F.xxhash64(*TRAITS, "hand", *strata))
-        .drop("hand")
     )
+    return materialize(cells.drop("hand"), "cells")
 
 
 def fit_model(spec: ModelSpec, cells: DataFrame, n_cells: int, seed: int) -> Model:
@@ -76,11 +73,7 @@ def fit_model(spec: ModelSpec, cells: DataFrame, n_cells: int, seed: int) -> Mod
     )
     if regressor.hasParam("seed"):
         regressor.setSeed(seed)
-    training = _with_vector(laid_out).select("vector", "price", "n_rows").persist()
-    try:
-        return regressor.fit(training)
-    finally:
-        training.unpersist()
+    return regressor.fit(_with_vector(laid_out))
 
 
 def predict(model: Model, encoded: DataFrame) -> DataFrame:
@@ -93,10 +86,10 @@ def rmse(prediction: str) -> Column:
     return F.expr(f"sqrt(sum(n_rows * (variance + pow(price - {prediction}, 2))) / sum(n_rows))")
 
 
-def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent fits side by side; each is a chain of short jobs that leaves cores idle alone."""
+def run_together[Result](spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps side by side. A fit is a chain of short jobs that alone leaves cores idle."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in started]
 
 

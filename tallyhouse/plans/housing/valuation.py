@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.housing.features import Encodings
 from tallyhouse.plans.housing.training import LASSO, SEED, ModelSpec, fit_model, pool_sales, predict, run_together
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import local_frame
 
 # A regression needs two sales to have anything to fit.
@@ -27,30 +28,31 @@ class Valuer:
     @classmethod
     def fit(cls, rows: DataFrame, spec: ModelSpec, folder: str, seed: int = SEED, min_rows: int = 1) -> "Valuer":
         """Train on all of `rows`. The encodings are stored in `folder`; `save_models` adds the models."""
-        cells = materialize(pool_sales(rows, seed), "cells")
+        cells = pool_sales(rows, seed)
         sizes = cells.groupBy("region").agg(F.count("*").alias("n_cells"), F.sum("n_rows").alias("n_rows"))
         n_cells = {size.region: size.n_cells for size in sizes.collect() if size.n_rows >= min_rows}
         cells = cells.where(F.col("region").isin(list(n_cells)))
         encodings = Encodings.fit(cells, ["region"], folder, weight="n_rows")
         encoded = encodings.apply(cells)
-
-        def fit_region(region: str) -> Model:
-            return fit_model(spec, encoded.where(F.col("region") == region), n_cells[region], seed)
-
-        return cls(encodings, dict(zip(n_cells, run_together(rows.sparkSession, fit_region, n_cells))))
+        fits = [
+            partial(fit_model, spec, encoded.where(F.col("region") == region), size, seed)
+            for region, size in n_cells.items()
+        ]
+        return cls(encodings, dict(zip(n_cells, run_together(rows.sparkSession, fits))))
 
     def save_models(self, folder: str) -> None:
-        def save(region: str) -> None:
-            PipelineModel([self.models[region]]).write().overwrite().save(f"{folder}/models/{region}")
-
-        run_together(self.encodings.slots.sparkSession, save, self.models)
+        saves = [
+            partial(PipelineModel([model]).write().overwrite().save, f"{folder}/models/{region}")
+            for region, model in self.models.items()
+        ]
+        run_together(self.encodings.slots.sparkSession, saves)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Valuer":
         encodings = Encodings.load(spark, folder)
         regions = [row.region for row in encodings.slots.select("region").collect()]
-        models = run_together(spark, lambda region: PipelineModel.load(f"{folder}/models/{region}"), regions)
-        return cls(encodings, dict(zip(regions, models)))
+        loads = [partial(PipelineModel.load, f"{folder}/models/{region}") for region in regions]
+        return cls(encodings, dict(zip(regions, run_together(spark, loads))))
 
     def value(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_price` to a batch or stream of model rows; it is null in a region without a model."""

@@ -9,7 +9,7 @@ from tallyhouse.operators.rows import gather, union_all
 from tallyhouse.plans.market import history, sales, workbooks
 from tallyhouse.plans.market.brief import weekly_brief
 from tallyhouse.plans.market.outlets import consolidate
-from tallyhouse.plans.market.value_map import Scope, value_map
+from tallyhouse.plans.market.value_map import Scope, to_wide, value_map
 from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import WINDOWS_1252, read_ordered_csv
 from tallyhouse.sources.outputs import Output, dated, write_dated, write_partitioned, write_table
@@ -34,14 +34,22 @@ def publish_value_map(
     *,
     as_of: date | None = None,
     year_size: int | None = None,
+    wide: bool = False,
     export_date: date | None = None,
     encoding: str = WINDOWS_1252,
     multiline: bool = False,
 ) -> Output:
-    """Publish the seven value map tables from a point-of-sale CSV export, under the run date."""
+    """Publish the seven value map tables from a point-of-sale CSV export, under the run date.
+
+    With `wide`, they are also laid out for readers in one CSV file.
+    """
     lines = read_export(spark, export, export_date, encoding, multiline)
     report = value_map(lines, Scope(as_of=as_of, year_size=year_size))
-    return write_partitioned(report, output, dated("value_map", run_date), "report", keep_others=False)
+    tables = write_partitioned(report, output, dated("value_map", run_date), "report", keep_others=False)
+    if wide:
+        layout = to_wide(tables.read()).coalesce(1).sortWithinPartitions("report_no", "row_order")
+        write_dated(layout, output, "value_map_wide", run_date, "csv")
+    return tables
 
 
 def load_sales_facts(

@@ -8,7 +8,7 @@ from tallyhouse.sources.csv_files import read_lookup
 from tallyhouse.sources.outputs import Output, write_partitioned
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored_table import BUCKETS, StoredTable
-from tallyhouse.sources.tables import SCHEMAS, read_parquet
+from tallyhouse.sources.tables import read_parquet
 
 
 def publish_price_monitor(spark: SparkSession, pages: str, watchlist: str, output: str) -> Output:
@@ -17,7 +17,7 @@ def publish_price_monitor(spark: SparkSession, pages: str, watchlist: str, outpu
     The report and the counts of tiles without a model replace only the crawl dates that the pages cover.
     """
     stored = read_parquet(spark, pages, "listing_pages")
-    watched = read_lookup(spark, watchlist, SCHEMAS["watchlist"])
+    watched = read_lookup(spark, watchlist, "watchlist")
     tiles = materialize(listings.tiles(stored), "tiles")
     write_partitioned(listings.tile_counts(tiles), output, "tile_counts", "crawl_date", keep_others=True)
     report = price_monitor(stored, tiles.where("model is not null"), watched)

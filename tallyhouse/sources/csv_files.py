@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.operators.ordering import number_runs
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import SCHEMAS, read_parquet
 
 UTF_8 = "utf-8"
 LATIN_1 = "iso-8859-1"
@@ -51,10 +52,12 @@ def read_csv(
     return rows.withColumns({name: _latin_to_windows(F.col(name)) for name in texts})
 
 
-def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, *, time_format: str = TIME_FORMAT, multiline: bool = False
+) -> DataFrame:
     """Read all headed files below a folder with the types Spark infers, at the cost of an extra scan."""
     reader = csv_reader(spark, multiline=multiline)
-    return reader.load(path, inferSchema=True, timestampFormat=TIME_FORMAT, recursiveFileLookup=True)
+    return reader.load(path, inferSchema=True, timestampFormat=time_format, recursiveFileLookup=True)
 
 
 def read_ordered_csv(
@@ -86,9 +89,16 @@ def read_ordered_csv(
     return number_runs(rows, split, position.name, preamble).withColumns(constants).select(*declared.names)
 
 
-def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A hand-kept headed list with its rows numbered, stored so that joins can tell its size."""
-    return materialize(read_ordered_csv(spark, path, schema, multiline=True), "lookup")
+def read_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One of the hand-kept lists, from headed CSV unless the path ends in `.parquet`.
+
+    A CSV list has no `ordinal` column; its rows are numbered, and stored so that joins can tell their size.
+    """
+    if path.endswith(".parquet"):
+        return read_parquet(spark, path, name)
+    if not SCHEMAS[name].startswith("ordinal"):
+        return read_csv(spark, path, SCHEMAS[name], multiline=True)
+    return materialize(read_ordered_csv(spark, path, SCHEMAS[name], multiline=True), name)
 
 
 def file_name(encoded: Column | str) -> Column:

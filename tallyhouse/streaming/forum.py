@@ -4,22 +4,25 @@ Authors and comments never stop growing and nothing is ever too late, so no wate
 store. These streams keep their memory in the stored tables instead.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.forum.activity import clean_posts
+from tallyhouse.plans.forum.activity import CUTOFF, clean_posts
 from tallyhouse.plans.forum.gazetteer import PLACE, voting_communities
 from tallyhouse.plans.forum.links import news_shares
+from tallyhouse.sources.csv_files import read_lookup
 from tallyhouse.sources.stored_table import BUCKETS, StoredTable, bucket_of, cached
-from tallyhouse.sources.tables import read_parquet, stream_table
+from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import run_stream
 
 _STANDING_SCHEMA = (
     "author string, local_posts bigint, n_places bigint, top_posts bigint, n_tied bigint, place_name string, "
     "state_name string, places array<struct<n_posts bigint, place_name string, state_name string>>, bucket int"
 )
-_SHARE_SCHEMA = "comment_id string, site_domain string, n_links bigint, score bigint, link_date date, link_month date"
+_SHARE_SCHEMA = "comment_id string, site_domain string, n_links bigint, score bigint, link_date date"
 _COUNT_SCHEMA = (
     "link_date date, site_domain string, n_links bigint, n_comments bigint, total_score bigint, link_month date"
 )
@@ -31,6 +34,7 @@ def stream_location_vote(
     gazetteer: str,
     table: str,
     *,
+    cutoff: datetime = CUTOFF,
     buckets: int = BUCKETS,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -40,8 +44,8 @@ def stream_location_vote(
     An author's row carries their posts per place, a list that is never longer than the gazetteer.
     """
     standings = StoredTable(spark, table, _STANDING_SCHEMA, "bucket")
-    posts = clean_posts(stream_table(spark, inbox, "community_posts", files_per_batch))
-    votes = lookup(posts, voting_communities(read_parquet(spark, gazetteer, "gazetteer")), ["community"])
+    posts = clean_posts(stream_table(spark, inbox, "community_posts", files_per_batch), cutoff)
+    votes = lookup(posts, voting_communities(read_lookup(spark, gazetteer, "gazetteer")), ["community"])
 
     def add_votes(batch_votes: DataFrame, batch: int) -> None:
         bucketed = batch_votes.withColumn("bucket", bucket_of("author", buckets))
@@ -82,12 +86,12 @@ def stream_news_link_counts(
 ) -> StoredTable:
     """Keep each news site's daily link counts current, counting a comment once however often it comes.
 
-    A second table, `<table>/shares`, remembers the comments already counted. A batch joins it only after
-    its counts are stored, so one that is repeated after a stop still finds its comments unseen.
+    A second table, `<table>/shares`, remembers by day the comments already counted. A batch is added to it
+    only after its counts are stored, so one that is repeated after a stop still finds its comments unseen.
     """
     counts = StoredTable(spark, table, _COUNT_SCHEMA, "link_month")
-    seen = StoredTable(spark, f"{table}/shares", _SHARE_SCHEMA, "link_month")
-    listed = read_parquet(spark, sites, "news_sites")
+    seen = StoredTable(spark, f"{table}/shares", _SHARE_SCHEMA, "link_date")
+    listed = read_lookup(spark, sites, "news_sites")
     keys = ["comment_id", "site_domain"]
 
     def add_unseen(stored: DataFrame, shares: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import MONEY
 from tallyhouse.plans.prices.listings import SIGHTING_ORDER, TERMS, sightings
 from tallyhouse.plans.prices.watchlist import MODEL, watched_sightings
+from tallyhouse.sources.csv_files import read_lookup
 from tallyhouse.sources.stored_table import BUCKETS, StoredTable, bucket_of
-from tallyhouse.sources.tables import read_parquet, stream_table
+from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import run_upserts
 
 _KEYS = ("area_id", *MODEL)
@@ -35,7 +36,7 @@ def stream_price_board(
     priced = sightings(stream_table(spark, inbox, "listing_pages", files_per_batch)).where("price is not null")
     newest_first = F.struct(F.expr("-unix_date(crawl_date) as age"), *SIGHTING_ORDER, "crawl_date", *TERMS)
     latest = (
-        watched_sightings(priced, read_parquet(spark, watchlist, "watchlist"))
+        watched_sightings(priced, read_lookup(spark, watchlist, "watchlist"))
         .groupBy(*_KEYS)
         .agg(F.min(newest_first).alias("latest"), F.count("*").alias("n_sightings"))
         .select(*_KEYS, "latest.*", "n_sightings", bucket_of("area_id", buckets).alias("bucket"))

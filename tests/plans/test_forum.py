@@ -206,6 +206,13 @@ def test_links_are_found_in_bodies_with_quotes_and_line_breaks(spark, tmp_path):
     assert (link.body, link.score, link.site_name) == ('said "so",\nat http://a.example/x', 3, "A")
 
 
+def test_normalizing_domains_recovers_near_misses(spark):
+    comments = table(spark, "forum_comments", [{"body": "http://WWW.A.example:80/x and http://blog.a.example"}])
+    sites = table(spark, "news_sites", [{"site_domain": "a.example "}])
+    assert links.locate_links(comments, sites).isEmpty()
+    assert [row.url_pos for row in links.locate_links(comments, sites, normalize=True).collect()] == [1]
+
+
 def test_overlapping_extracts_store_each_comment_once(spark, awkward_dir, tmp_path):
     comments, folder = read_records(awkward_dir, "forum_comments"), str(tmp_path / "archive")
     for name, part in {"c": comments[:80], "b": comments[50:140], "a": comments[120:]}.items():

@@ -175,9 +175,11 @@ def test_outlet_aliases_can_be_replaced(spark):
 def test_the_value_map_job_replaces_only_its_run_date(spark, tmp_path):
     def publish(lines, run_date):
         path = write_export(tmp_path / "export.csv", lines)
-        return jobs.publish_value_map(spark, path, str(tmp_path), run_date, export_date=run_date)
+        return jobs.publish_value_map(spark, path, str(tmp_path), run_date, export_date=run_date, wide=True)
 
     earlier = publish(ONE_WEEK, WEEK)
+    layout = csv_records(tmp_path / f"value_map_wide/run_date={WEEK}")
+    assert [record["segment"] for record in layout[:2]] == ["Total", "77+"] and layout[0]["aurvex_w4"] == "75.0%"
     publish(ONE_WEEK, RUN_DATE)
     assert publish([], RUN_DATE).read().isEmpty()
     assert_same_rows(earlier.read().collect(), value_map.value_map(export(spark, ONE_WEEK)).collect())

@@ -30,7 +30,7 @@ def test_numbered_files_keep_their_own_positions(spark, tmp_path):
 
 def test_a_lookup_keeps_blank_entries_in_their_place(spark, tmp_path):
     (tmp_path / "list.csv").write_text('a,b\n"two\nlines",""\n,\nlast,x\n')
-    rows = read_lookup(spark, str(tmp_path / "list.csv"), "ordinal bigint, a string, b string")
+    rows = read_lookup(spark, str(tmp_path / "list.csv"), "gazetteer").select("ordinal", "subreddit", "place_name")
     assert sorted(rows.collect()) == [(1, "two\nlines", ""), (2, None, None), (3, "last", "x")]
 
 
