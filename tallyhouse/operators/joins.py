@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 10 * 2**20
 SALTS = 32
 HOT_SHARE = 0.01
 

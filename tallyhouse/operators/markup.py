@@ -23,7 +23,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
+# Up to the first `>` outside a quoted value; the first two branches are short cuts for the commonest tags.
+_TAG_REST = r"""[^>=]*+(?:>|="[^"]*+">|(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>?)"""
 # Splitting on this leaves text and tags in turn, with None for comments, scripts, styles and declarations.
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -98,15 +99,13 @@ class BlockReader:
         pieces = _MARKUP.split(html)
         texts = pieces[::2]
         starts, ends = self._locate(pieces[1::2])
+        fields = [(name, selector and starts[selector]) for name, selector in self.layout.fields.items()]
         blocks = []
         for block in starts[self.layout.block]:
             found = {}
-            for name, selector in self.layout.fields.items():
-                start = block
-                if selector:
-                    later = bisect_right(starts[selector], block)
-                    start = starts[selector][later] if later < len(starts[selector]) else len(texts)
-                if start == block or start < ends[block]:
+            for name, candidates in fields:
+                start = block if candidates is None else _first_between(candidates, block, ends[block])
+                if start is not None:
                     found[name] = "".join(map(unescape, texts[start + 1 : ends[start] + 1])).strip()
             blocks.append(found)
         return blocks
@@ -149,3 +148,8 @@ class BlockReader:
                 classes = unescape(attribute[2] or attribute[3] or attribute[4] or "").split()
         is_empty = name in _VOID_TAGS or tag[end:].endswith("/>")
         return name, True, is_empty, [selector for selector in self._selectors if selector.accepts(name, classes)]
+
+
+def _first_between(positions: list[int], after: int, before: int) -> int | None:
+    index = bisect_right(positions, after)
+    return positions[index] if index < len(positions) and positions[index] < before else None

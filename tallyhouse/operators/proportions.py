@@ -20,7 +20,7 @@ def two_proportion_ztest(counts: DataFrame, alpha: float = ALPHA) -> DataFrame:
     rates = counts.selectExpr(
         "*", "try_divide(x1, n1) as p1", "try_divide(x2, n2) as p2", "try_divide(x1 + x2, n1 + n2) as pooled"
     )
-    errors = rates.selectExpr("*", f"if({testable}, sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2)), null) se")
+    errors = rates.selectExpr("*", f"if({testable}, sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2)), null) as se")
     return with_verdict(errors.selectExpr("*", "(p1 - p2) / se as z"), alpha)
 
 

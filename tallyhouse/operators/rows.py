@@ -39,10 +39,13 @@ def _keep_extreme(df: DataFrame, keys: Sequence[str], order: Sequence[str], extr
 
 def modes_by(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group: `n_values` distinct non-null values, and the sorted `modes` that occur `top_count` times."""
-    counts = df.dropna(subset=[column]).groupBy(*keys, column).agg(F.count("*").alias("top_count"))
-    tops = counts.groupBy(*keys).agg(F.count("*").alias("n_values"), F.max("top_count").alias("top_count"))
+    of_group = f"over (partition by {', '.join(keys)})"
     return (
-        counts.join(tops, [*keys, "top_count"])
+        df.dropna(subset=[column])
+        .groupBy(*keys, column)
+        .agg(F.count("*").alias("n_rows"))
+        .selectExpr("*", f"count(*) {of_group} as n_values", f"max(n_rows) {of_group} as top_count")
+        .where("n_rows = top_count")
         .groupBy(*keys, "n_values", "top_count")
         .agg(F.sort_array(F.collect_list(column)).alias("modes"))
     )

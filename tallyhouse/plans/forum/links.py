@@ -42,7 +42,7 @@ def site_traits(sites: DataFrame) -> DataFrame:
 
 def news_shares(comments: DataFrame, sites: DataFrame, *fields: str) -> DataFrame:
     """One row per distinct comment and news domain it links to: `n_links`, site traits and the `fields`."""
-    shares = comment_urls(comments).groupBy("comment_id", "site_domain", *fields).agg(F.expr("count(*) n_links"))
+    shares = comment_urls(comments).groupBy("comment_id", "site_domain", *fields).agg(F.expr("count(*) as n_links"))
     return lookup(shares, site_traits(sites), ["site_domain"])
 
 

@@ -96,24 +96,8 @@ def reply_cascades(comments: DataFrame, sites: DataFrame) -> DataFrame:
     Replies are tied to their nearest sharing ancestor and summed by author there. Only those sums are
     passed further up, to sharing comments that stand above other sharing comments.
     """
-    shares = news_shares(comments, sites).groupBy("comment_id").agg(F.bool_or("is_low").alias("has_low_link"))
-    parent = F.when(F.col("parent_id").startswith(COMMENT_PREFIX), F.col("parent_id"))
-    parent = F.substr(parent, F.lit(len(COMMENT_PREFIX) + 1))
-    nodes = materialize(
-        comments.select("comment_id", parent.alias("parent"), named_author().alias("author"))
-        .dropDuplicates(["comment_id"])
-        .join(shares, "comment_id", "left")
-        .selectExpr("comment_id as node", "parent", "author", "has_low_link", "has_low_link is not null is_marked"),
-        "comment-tree",
-    )
-    # Sharing comments keep rows of their own, so that in a loop none is counted below itself.
-    branches = materialize(
-        nearest_marked_ancestors(nodes)
-        .join(nodes, "node")
-        .groupBy(F.col("ancestor").alias("node"), "author", F.expr("if(is_marked, node, null) as sharer"))
-        .agg(F.expr("count(*) n_replies"), F.expr("count_if(steps = 1) n_direct"), F.expr("max(steps) depth")),
-        "branches",
-    )
+    nodes = materialize(_comment_tree(comments, sites), "comment-tree")
+    branches = materialize(_replies_by_nearest_sharer(nodes), "branches")
     sharers = nodes.where("is_marked")
     links = branches.where("sharer is not null").selectExpr("sharer as node", "node as ancestor", "depth as steps")
     above = union_all([sharers.selectExpr("node", "node as ancestor", "0 as steps"), all_ancestors(links)])
@@ -129,3 +113,35 @@ def reply_cascades(comments: DataFrame, sites: DataFrame) -> DataFrame:
             F.expr("count(distinct author) as n_repliers"),
         )
     )
+
+
+def _comment_tree(comments: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each comment once as a `node` with its `parent`; those that share a news link are marked."""
+    shares = news_shares(comments, sites).groupBy("comment_id").agg(F.bool_or("is_low").alias("has_low_link"))
+    is_reply = F.col("parent_id").startswith(COMMENT_PREFIX)
+    parent = F.when(is_reply, F.substr("parent_id", F.lit(len(COMMENT_PREFIX) + 1)))
+    return (
+        comments.select("comment_id", parent.alias("parent"), named_author().alias("author"))
+        .dropDuplicates(["comment_id"])
+        .join(shares, "comment_id", "left")
+        .withColumn("is_marked", F.isnotnull("has_low_link"))
+        .withColumnRenamed("comment_id", "node")
+    )
+
+
+def _replies_by_nearest_sharer(nodes: DataFrame) -> DataFrame:
+    """Per sharing `node` and author, the replies that have no other sharing comment in between.
+
+    Replies that share news themselves keep rows of their own, named in `sharer`, so that in a loop of
+    parents none is counted below itself.
+    """
+    return (
+        nearest_marked_ancestors(nodes)
+        .join(nodes, "node")
+        .groupBy(F.col("ancestor").alias("node"), "author", F.expr("if(is_marked, node, null) as sharer"))
+        .agg(
+            F.expr("count(*) as n_replies"),
+            F.expr("count_if(steps = 1) as n_direct"),
+            F.expr("max(steps) as depth"),
+        )
+    )

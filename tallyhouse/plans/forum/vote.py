@@ -19,41 +19,61 @@ RESOLVED = ("sole", "tie-broken")
 TIED = ("intra-state", "out-of-state")
 NO_VOTE = "no-vote"
 
+_OF_AUTHOR = "over (partition by author)"
+_IN_STATE = "over (partition by author, state_name)"
+
 
 def standings(activity: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """One row per author and place posted in; `status` is set on winners and on candidates still tied.
 
-    State-level posts ride along as rows without a place, so the vote and its tie-break share one pass.
-    After summing, even a bot has no more rows than the gazetteer, which bounds every window.
+    After summing, even a bot has no more rows than the gazetteer, which bounds every window. They all
+    share one shuffle by author.
+    """
+    return _break_ties(_classify_ties(_count_votes(activity, gazetteer)))
+
+
+def _count_votes(activity: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per author and place: `n_posts` there, and `state_posts` in the community of the place's state.
+
+    State-level posts ride along as rows without a place, so the vote and its evidence take one pass.
     """
     ballots = union_all([voting_communities(gazetteer), state_communities(gazetteer)])
-    of_author, in_state = "over (partition by author)", "over (partition by author, state_name)"
-    claim = "struct(-state_posts as rank, place_name, state_name)"
-    has_evidence = "is_candidate and state_posts > 0"
-    status = """case when not is_candidate then null
-                     when moves is null then 'sole'
-                     when chosen then 'tie-broken'
-                     when moves = 'intra-state' or best_claim is null then moves end"""
     return (
         lookup(activity.select("community", "author", "n_posts"), ballots, ["community"])
         .groupBy("author", *PLACE)
-        .agg(F.sum("n_posts").alias("posts"))
-        .selectExpr("*", "nvl2(place_name, posts, null) as n_posts")
-        .selectExpr("*", f"n_posts = max(n_posts) {of_author} is_candidate", f"sum(n_posts) {of_author} local_posts")
-        .selectExpr(
-            "*",
-            f"max(nvl2(place_name, 0, posts)) {in_state} as state_posts",
-            f"count_if(is_candidate) {in_state} as n_in_state",
-        )
+        .agg(F.sum("n_posts").alias("n_posts"))
+        .repartition("author")
+        .selectExpr("*", f"max(if(place_name is null, n_posts, 0)) {_IN_STATE} as state_posts")
         .where("place_name is not null")
+    )
+
+
+def _classify_ties(votes: DataFrame) -> DataFrame:
+    """Mark each author's candidates and label a tie among them in `moves`."""
+    moves = f"case when max(n_in_state) {_OF_AUTHOR} > 1 then 'intra-state' when n_tied > 1 then 'out-of-state' end"
+    return (
+        votes.selectExpr("*", f"n_posts = max(n_posts) {_OF_AUTHOR} as is_candidate")
         .selectExpr(
             "*",
-            f"count_if(is_candidate) {of_author} as n_tied",
-            f"max(n_in_state) {of_author} > 1 as shares_state",
-            f"min(if({has_evidence}, {claim}, null)) {of_author} as best_claim",
+            f"sum(n_posts) {_OF_AUTHOR} as local_posts",
+            f"count_if(is_candidate) {_OF_AUTHOR} as n_tied",
+            f"count_if(is_candidate) {_IN_STATE} as n_in_state",
         )
-        .selectExpr("*", "case when shares_state then 'intra-state' when n_tied > 1 then 'out-of-state' end moves")
-        .selectExpr("*", f"moves <=> 'out-of-state' and best_claim <=> {claim} as chosen")
+        .selectExpr("*", f"{moves} as moves")
+    )
+
+
+def _break_ties(votes: DataFrame) -> DataFrame:
+    """Mark as `chosen` the candidate with most state-level posts in a tie between states, and set `status`."""
+    claim = "struct(-state_posts as rank, place_name, state_name)"
+    has_claim = "is_candidate and moves = 'out-of-state' and state_posts > 0"
+    status = """case when not is_candidate then null
+                     when moves is null then 'sole'
+                     when chosen then 'tie-broken'
+                     when best_claim is null then moves end"""
+    return (
+        votes.selectExpr("*", f"min(if({has_claim}, {claim}, null)) {_OF_AUTHOR} as best_claim")
+        .selectExpr("*", f"best_claim <=> {claim} as chosen")
         .selectExpr("*", f"{status} as status")
     )
 
@@ -153,7 +173,9 @@ class _Tally:
             union_all(rows)
             .groupBy(self.key, "state_name")
             .agg(F.sum("votes").alias("votes"))
-            .selectExpr("*", f"2 * votes > sum(votes) {of_key} wins", f"any(state_name is null) {of_key} is_closed")
+            .selectExpr(
+                "*", f"2 * votes > sum(votes) {of_key} as wins", f"any(state_name is null) {of_key} as is_closed"
+            )
             .where("not is_closed"),
             "tally",
         )

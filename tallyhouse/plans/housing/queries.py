@@ -105,6 +105,11 @@ def price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_price_predictions(spark, table_path(data_dir, _TRANSFERS), folder).read()
 
 
+def price_accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model's held-out errors per town and property type."""
+    return valuation.accuracy_by_segment(_model_rows(spark, data_dir))
+
+
 def price_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models' errors on the latest year after training on the earlier ones."""
     return evaluation.forecast_backtest(_model_rows(spark, data_dir))

@@ -55,15 +55,12 @@ class StoredRegister:
     def _apply(self, month: date, lines: DataFrame) -> None:
         register = self.read()
         changes = materialize(keep_last(lines, ["transaction_id"], ["line_id"]), "release")
-        known = register.select("transaction_id").join(changes, "transaction_id")
-        counts = (
-            changes.selectExpr("record_status", "false as is_known")
-            .unionByName(known.selectExpr("record_status", "true as is_known"))
-            .selectExpr(
-                f"coalesce(sum(if({_IS_DELETION}, 0, if(is_known, -1, 1))), 0) as n_inserted",
-                f"count_if(is_known and not {_IS_DELETION}) as n_updated",
-                f"count_if(is_known and {_IS_DELETION}) as n_deleted",
-            )
+        known = register.join(changes.select("transaction_id"), "transaction_id", "left_semi")
+        marked = changes.join(known.selectExpr("transaction_id", "true as is_known"), "transaction_id", "left")
+        counts = marked.selectExpr(
+            f"count_if(is_known is null and not {_IS_DELETION}) as n_inserted",
+            f"count_if(is_known and not {_IS_DELETION}) as n_updated",
+            f"count_if(is_known and {_IS_DELETION}) as n_deleted",
         )
         write_table(counts, self.folder, f"release_counts/release_month={month}")
         untouched = register.join(changes.select("transaction_id"), "transaction_id", "left_anti")

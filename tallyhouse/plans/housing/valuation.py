@@ -8,9 +8,19 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sampling import train_or_test
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.housing.features import Encodings
-from tallyhouse.plans.housing.training import LASSO, SEED, ModelSpec, fit_model, pool_sales, predict, run_together
+from tallyhouse.plans.housing.training import (
+    BOOSTED,
+    LASSO,
+    SEED,
+    ModelSpec,
+    fit_model,
+    pool_sales,
+    predict,
+    run_together,
+)
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import local_frame
 
@@ -63,6 +73,29 @@ class Valuer:
         return union_all([*valued, others]).select(*others.columns)
 
 
+def accuracy_by_segment(
+    rows: DataFrame, spec: ModelSpec = BOOSTED, tolerance: float = 0.2, seed: int = SEED
+) -> DataFrame:
+    """Where a model can be trusted: its held-out errors per town and property type.
+
+    One region-wide error is dominated by the dearest homes. `bias` is the mean overvaluation, and
+    `close_pct` the percentage of sales valued within `tolerance` of their price.
+    """
+    is_train = train_or_test("line_id", seed, spec.test_share) == "train"
+    valuer = Valuer.fit(rows.where(is_train), spec, scratch_folder(rows.sparkSession, "encodings"), seed)
+    return (
+        valuer.value(rows.where(~is_train))
+        .withColumn("miss", F.expr("predicted_price - price"))
+        .groupBy("town_city", "property_type")
+        .agg(
+            F.expr("count(*) as n_test"),
+            F.expr("avg(miss) as bias"),
+            F.expr("sqrt(avg(miss * miss)) as rmse"),
+            F.expr(f"count_if(abs(miss) <= {tolerance}D * price) / count(*) * 100 as close_pct"),
+        )
+    )
+
+
 def lasso_coefficients(rows: DataFrame) -> DataFrame:
     """What each feature adds to the price in each region, on its own scale. Slot 0 is the intercept."""
     spark = rows.sparkSession

@@ -67,9 +67,9 @@ def share_report_history(lines: DataFrame) -> DataFrame:
     views = ("known", "final")
     return (
         union_all([sales, probes])
-        .selectExpr("*", f"{running('export_date')} known_dollars", f"{running('week_end')} final_dollars")
+        .selectExpr("*", f"{running('export_date')} as known_dollars", f"{running('week_end')} as final_dollars")
         .where("dollars is null")
-        .selectExpr("*", *(f"sum({view}_dollars) over (partition by export_date) {view}_all" for view in views))
+        .selectExpr("*", *(f"sum({view}_dollars) over (partition by export_date) as {view}_all" for view in views))
         .where("known_dollars is not null")
         .select(
             F.col("export_date").alias("run_date"),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rows import gather, union_all
+from tallyhouse.operators.rows import gather
 from tallyhouse.plans.market import history, sales, workbooks
 from tallyhouse.plans.market.brief import weekly_brief
 from tallyhouse.plans.market.outlets import consolidate
@@ -66,10 +66,9 @@ def load_sales_facts(
     by_week = gather(sales.sales_facts(lines), "week_end")
     facts = write_partitioned(by_week, output, "sales_facts", "week_end", keep_others=False)
     quarantine = write_table(sales.rejected_lines(lines), output, "sales_quarantine")
-    signed = [lines.selectExpr("1 as n"), *(part.read().selectExpr("-1 as n") for part in (facts, quarantine))]
-    unaccounted = union_all(signed).agg(F.sum("n")).first()[0]
-    if unaccounted:
-        raise RuntimeError(f"loaded and quarantined lines differ from the export's by {-unaccounted}")
+    n_lines, n_loaded, n_quarantined = (rows.count() for rows in (lines, facts.read(), quarantine.read()))
+    if n_loaded + n_quarantined != n_lines:
+        raise RuntimeError(f"{n_loaded} loaded and {n_quarantined} quarantined lines differ from the {n_lines} read")
     return facts
 
 

@@ -74,6 +74,11 @@ def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.sales_growth(_brand_totals(spark, data_dir))
 
 
+def growth_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every brand's change in dollars on last year, split into volume, size mix and price."""
+    return trends.growth_breakdown(_brand_totals(spark, data_dir, "size_cluster"))
+
+
 def share_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly brand shares and their changes in points."""
     return trends.share_movement(_brand_totals(spark, data_dir))

@@ -72,7 +72,7 @@ def weekly_totals(lines: DataFrame, *keys: str) -> DataFrame:
     by_label = (
         keep_computed(priced, "dollars is not null and units is not null")
         .groupBy("time_period", *keys)
-        .agg(*map(_total_of_hundredths, amounts), F.expr("count(*) n_lines"), F.expr("min(line_id) first_line"))
+        .agg(*map(_total_of_hundredths, amounts), F.count("*").alias("n_lines"), F.min("line_id").alias("first_line"))
         .withColumn("week_end", parse_week_end("time_period"))
     )
     return keep_computed(by_label, "week_end is not null").drop("time_period")
@@ -86,13 +86,14 @@ def _total_of_hundredths(name: str) -> Column:
 
 def export_audit(lines: DataFrame) -> DataFrame:
     """Per export: how many lines were lost and why, how many came late or twice, and their dollars."""
-    copies = classify_lines(lines.groupBy(*_CONTENT).agg(F.expr("min(line_id) line_id"), F.expr("count(*) copies")))
+    copies = lines.groupBy(*_CONTENT).agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
+    by_export = classify_lines(copies).groupBy("export_date")
     loaded = "reject_reason is null"
 
     def count(condition: str, name: str, each: str = "copies") -> Column:
         return F.expr(f"sum(if({condition}, {each}, 0)) as {name}")
 
-    return copies.groupBy("export_date").agg(
+    return by_export.agg(
         count("true", "n_lines"),
         *(count(f"reject_reason = '{why}'", f"n_{why}") for why in ("incomplete", "bad_period", "bad_amount")),
         count(loaded, "n_loaded"),

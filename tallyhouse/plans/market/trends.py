@@ -40,6 +40,33 @@ def sales_growth(totals: DataFrame) -> DataFrame:
     )
 
 
+def growth_breakdown(totals: DataFrame) -> DataFrame:
+    """Why each brand's weekly dollars differ from last year's, as three effects that add up to the change.
+
+    Volume is the change in units at last year's average price. Price is the change in price within the
+    sizes sold in both weeks. Mix, the rest, is the shift between sizes. Both weeks must have sold units.
+    """
+    by_size = totals.select("week_end", "brand", "size_cluster", *_MEASURES)
+    at_old_price = "double(units) * dollars_ly / units_ly"
+    return (
+        with_earlier(by_size, "week_end", _MEASURES, {"ly": WEEK_LAGS["ly"]})
+        .groupBy("week_end", "brand")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("dollars", "units", "dollars_ly", "units_ly")),
+            F.expr(f"sum(if(units > 0 and units_ly > 0, dollars - {at_old_price}, 0)) as price_effect"),
+        )
+        .where("units > 0 and units_ly > 0")
+        .selectExpr(
+            "week_end",
+            "brand",
+            f"cast(dollars - dollars_ly as {TOTAL_TYPE}) as dollars_change",
+            f"{at_old_price} - dollars_ly as volume_effect",
+            "dollars_change - volume_effect - price_effect as mix_effect",
+            "price_effect",
+        )
+    )
+
+
 def share_movement(totals: DataFrame) -> DataFrame:
     """Each brand's weekly dollar and unit share, with changes in points."""
     return _against_market(totals).select(

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import display
@@ -32,6 +32,8 @@ REPORTS = (
     "average_price",
 )
 
+_AMOUNTS = ("dollars", "units")
+
 
 @dataclass(frozen=True)
 class Axis:
@@ -166,44 +168,39 @@ def _year_to_date(lines: DataFrame, scope: Scope, *keys: str, **derived_keys: Co
 
 
 def _cells(year: _Year, axis: Axis, scope: Scope, within: Sequence[str] = ()) -> DataFrame:
-    """Every measure of every cell.
+    """Every measure of every cell. The price index comes from the shares as published, in hundredths."""
+    sums = _with_bases(_cell_sums(year, axis, scope, within), axis, within)
+    hundredths = {f"{name}_part": steps(percent(f"all_{name}", f"base_{name}"), 2) for name in _AMOUNTS}
+    not_negative = {name: F.expr(f"if({name} < 0, 0, {name})") for name in hundredths}
+    measures = {
+        "dollar_share": F.expr("dollars_part / 100"),
+        "unit_share": F.expr("units_part / 100"),
+        "price_index": F.zeroifnull(rounded_whole(percent("dollars_part", "units_part", places=0))),
+        "average_price": F.zeroifnull(rounded_whole(quotient("dollars", "units"))),
+    }
+    return sums.withColumns(hundredths).withColumns(not_negative).withColumns(measures)
+
+
+def _with_bases(sums: DataFrame, axis: Axis, within: Sequence[str]) -> DataFrame:
+    """Add `base_dollars` and `base_units`, the wholes of which a cell is a share.
 
     A brand is measured against the industry's cell for the same segment. The industry is measured against
     its own total, which for a subtotal row covers the listed segments only.
     """
-    table = ", ".join([*within, "period"])
+    table, segment = Window.partitionBy(*within, "period"), Window.partitionBy(*within, "period", "segment")
     is_industry = F.col("entity") == INDUSTRY
-    sums = _cell_sums(year, axis, scope, within).withColumns(
-        {
-            "is_industry": is_industry,
-            "is_market": is_industry & (F.col("segment") == TOTAL),
-            "is_subtotal": F.col("segment").isin(list(axis.subtotals)),
-        }
-    )
-
-    def base(measure: str) -> str:
-        return f"""case when not is_industry
-                        then max(if(is_industry, all_{measure}, null)) over (partition by {table}, segment)
-                        when is_subtotal then max(if(is_market, {measure}, null)) over (partition by {table})
-                        else max(if(is_market, all_{measure}, null)) over (partition by {table})
-                   end as base_{measure}"""
-
-    measures = ("dollars", "units")
-    hundredths = {f"{name}_part": steps(percent(f"all_{name}", f"base_{name}"), 2) for name in measures}
-    return (
-        sums.repartition(*within, "period")
-        .selectExpr("*", *map(base, measures))
-        .withColumns(hundredths)
-        .withColumns({name: F.expr(f"if({name} < 0, 0, {name})") for name in hundredths})
-        .withColumns(
-            {
-                "dollar_share": F.expr("double(dollars_part) / 100"),
-                "unit_share": F.expr("double(units_part) / 100"),
-                "price_index": F.zeroifnull(rounded_whole(percent("dollars_part", "units_part", places=0))),
-                "average_price": F.zeroifnull(rounded_whole(quotient("dollars", "units"))),
-            }
+    is_market = is_industry & (F.col("segment") == TOTAL)
+    is_subtotal = F.col("segment").isin(list(axis.subtotals))
+
+    def base(amount: str) -> Column:
+        listed, everything = F.col(amount), F.col(f"all_{amount}")
+        return (
+            F.when(~is_industry, F.max(F.when(is_industry, everything)).over(segment))
+            .when(is_subtotal, F.max(F.when(is_market, listed)).over(table))
+            .otherwise(F.max(F.when(is_market, everything)).over(table))
         )
-    )
+
+    return sums.repartition(*within, "period").withColumns({f"base_{amount}": base(amount) for amount in _AMOUNTS})
 
 
 def _cell_sums(year: _Year, axis: Axis, scope: Scope, within: Sequence[str]) -> DataFrame:

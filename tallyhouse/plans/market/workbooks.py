@@ -32,6 +32,7 @@ BLOCKS = {
     BY_SIZE: {"dollar_share": 2, "unit_share": 8},
 }
 PERIOD_OFFSETS = {"ly": 1, "lw": 2, "cw": 3, "ytd": 5}
+CHANGES = {"wow": "lw", "yoy": "ly"}
 
 # The column headings of a tier sheet, as the panel provider spells them.
 TIER_HEADINGS = {"brand": "Brands", "cw": "Dollar Share", "lw": "Dollar Share LW", "ly": "Dollars Share LY"}
@@ -82,21 +83,18 @@ def workbook_problems(sheets: DataFrame) -> DataFrame:
 
 def summary_movement(sheets: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
     """Per workbook and entity: percent growth of sales, and shares with their change in points."""
-    columns = {}
-    for measure in BLOCKS[SUMMARY]:
-        now = f"{measure}_cw"
-        if measure.endswith("_share"):
-            columns[measure] = quotient(now, places=FIGURE_PLACES)
-        for name, base in (("wow", f"{measure}_lw"), ("yoy", f"{measure}_ly")):
-            columns[f"{measure}_{name}"] = (
-                quotient(f"{now} - {base}", places=FIGURE_PLACES)
-                if measure.endswith("_share")
-                else percent_change(now, base, FIGURE_PLACES)
-            )
+    figures = {}
+    for measure in ("dollars", "units"):
+        for change, base in CHANGES.items():
+            figures[f"{measure}_{change}"] = percent_change(f"{measure}_cw", f"{measure}_{base}", FIGURE_PLACES)
+    for share in ("dollar_share", "unit_share"):
+        figures[share] = quotient(f"{share}_cw", places=FIGURE_PLACES)
+        for change, base in CHANGES.items():
+            figures[f"{share}_{change}"] = quotient(f"{share}_cw - {share}_{base}", places=FIGURE_PLACES)
     return _first_rows(sheets, SUMMARY, [GRAND_TOTAL, *brands]).select(
         "workbook_id",
         recode("entity", {GRAND_TOTAL: INDUSTRY}).alias("entity"),
-        *(rounded(value, 1).alias(name) for name, value in columns.items()),
+        *(rounded(value, 1).alias(name) for name, value in figures.items()),
     )
 
 

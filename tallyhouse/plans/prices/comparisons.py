@@ -85,4 +85,5 @@ def shelf_vs_market_price(priced: DataFrame, lines: DataFrame) -> DataFrame:
     )
     paid = F.expr("try_divide(double(sum(dollars)), double(sum(units))) as market_price")
     market = weekly_totals(lines, "brand", "size_cluster").groupBy(*keys).agg(paid)
-    return shelf.join(market, keys, "left").selectExpr("*", "try_divide(shelf_price, market_price) * 100 shelf_index")
+    index = F.try_divide("shelf_price", "market_price") * 100
+    return shelf.join(market, keys, "left").withColumn("shelf_index", index)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import MONEY
 from tallyhouse.plans.prices.listings import TERMS, offers, sightings
 from tallyhouse.plans.prices.watchlist import MODEL
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable, bucket_of
+from tallyhouse.sources.stored_table import BUCKETS, StoredTable
 
 _SCHEMA = (
     "area_id bigint, channel string, brand string, model string, first_seen date, last_seen date, "
@@ -24,9 +24,9 @@ def merge_crawls(table: StoredTable, pages: DataFrame, dates_per_batch: int = 2,
     for dates in table.pending_batches(pages.select("crawl_date"), dates_per_batch):
         batch = (
             offers(sightings(pages.where(F.col("crawl_date").isin(dates))))
-            .selectExpr("*", "crawl_date first_seen", "crawl_date last_seen", "1L n_crawls", "price lowest_price")
-            .withColumn("bucket", bucket_of("area_id", buckets))
-            .drop("crawl_date")
+            .withColumnRenamed("crawl_date", "last_seen")
+            .selectExpr("*", "last_seen as first_seen", "1L as n_crawls", "price as lowest_price")
+            .withColumn("bucket", table.bucket_of("area_id", buckets))
         )
         table.merge(dates, batch, _combine)
 

@@ -1,12 +1,13 @@
 """From stored search pages to product tiles, and whether a crawl stored all of its pages.
 
-A sighting is a tile that names a model. An offer is a crawl's first sighting of a model.
+A listing is one crawl's search for a brand at a retailer. A sighting is a tile that names a model.
+An offer is a crawl's first sighting of a model.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import MONEY, mapped, matching
@@ -58,7 +59,10 @@ def _read_title_tile() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Retailer:
-    """How one channel's pages are laid out, and how its tiles' texts become a model and its terms."""
+    """How one channel's pages are laid out, and how its tiles' texts become a model and its terms.
+
+    The result count is word `count_word` of its element, from 1, or from the end if negative.
+    """
 
     channel: str
     tiles: Layout
@@ -134,30 +138,35 @@ def page_coverage(pages: DataFrame, retailers: Sequence[Retailer] = RETAILERS) -
 
     A page counts as stored only if it shows a result count, which refusal pages do not.
     """
-    layouts = {shop.channel: Layout(shop.result_count, {"text": None}) for shop in retailers}
-    word = F.try_element_at(
-        F.split("text", r"(?U)\s+"), mapped("channel", {shop.channel: shop.count_word for shop in retailers})
-    )
-    counted = (
-        extract_blocks(spread(pages), layouts, by="channel")
-        .where("block_pos = 1")
-        .select(*LISTING, "page_no", "page_id", matching(word, "[0-9]{1,9}").cast("int").alias("shown"))
-    )
-    stored = pages.where(F.col("channel").isin(*layouts)).selectExpr(*LISTING, "page_no", "1 as n_stored")
+    page_sizes = {shop.channel: shop.page_size for shop in retailers}
+    stored = pages.where(F.col("channel").isin(*page_sizes)).selectExpr(*LISTING, "page_no", "1 as n_stored")
     by_page_no = (
-        union_all([counted, stored])
+        union_all([_result_counts(pages, retailers), stored])
         .groupBy(*LISTING, "page_no")
-        .agg(F.expr("sum(n_stored) n_stored"), F.expr("min_by(shown, nvl2(shown, page_id, null)) shown"))
+        .agg(F.sum("n_stored").alias("n_stored"), _first_shown("page_id").alias("shown"))
     )
-    first_shown = f"min_by(shown, nvl2(shown, page_no, null)) over (partition by {', '.join(LISTING)})"
-    page_size = mapped("channel", {shop.channel: shop.page_size for shop in retailers})
     n_present = "count_if(shown is not null and page_no between 1 and expected_pages)"
     return (
-        by_page_no.withColumn("result_count", F.expr(first_shown))
-        .withColumn("expected_pages", F.ceil(F.col("result_count") / page_size).cast("int"))
+        by_page_no.withColumn("result_count", _first_shown("page_no").over(Window.partitionBy(*LISTING)))
+        .withColumn("expected_pages", F.ceil(F.col("result_count") / mapped("channel", page_sizes)).cast("int"))
         .groupBy(*LISTING, "result_count", "expected_pages")
-        .agg(F.expr("sum(n_stored) as n_stored"), F.expr(f"int(expected_pages - {n_present}) as n_missing"))
-        .selectExpr(
-            *LISTING, "n_stored", "result_count", "expected_pages", "n_missing", "n_missing <=> 0 as is_complete"
-        )
+        .agg(F.sum("n_stored").alias("n_stored"), F.expr(f"int(expected_pages - {n_present}) as n_missing"))
+        .select(*LISTING, "n_stored", "result_count", "expected_pages", "n_missing")
+        .withColumn("is_complete", F.col("n_missing").eqNullSafe(0))
+    )
+
+
+def _result_counts(pages: DataFrame, retailers: Sequence[Retailer]) -> DataFrame:
+    """The count `shown` by each page that has an element for it; null if that holds no number."""
+    layouts = {shop.channel: Layout(shop.result_count, {"text": None}) for shop in retailers}
+    position = mapped("channel", {shop.channel: shop.count_word for shop in retailers})
+    word = F.try_element_at(F.split("text", r"(?U)\s+"), position)
+    return (
+        extract_blocks(spread(pages), layouts, by="channel")
+        .where("block_pos = 1")
+        .select(*LISTING, "page_no", "page_id", matching(word, "[0-9]{1,9}").cast("int").alias("shown"))
     )
+
+
+def _first_shown(order: str) -> Column:
+    return F.min_by("shown", F.when(F.isnotnull("shown"), F.col(order)))

@@ -94,7 +94,9 @@ def stale_entries(seen: DataFrame, watchlist: DataFrame) -> DataFrame:
     alike = "over (partition by loose)"
     return (
         spellings.selectExpr(
-            "*", f"min(nvl2(n_exact, model, null)) {alike} seen_as", f"coalesce(sum(n_exact) {alike}, 0) n_sightings"
+            "*",
+            f"min(if(n_exact > 0, model, null)) {alike} as seen_as",
+            f"coalesce(sum(n_exact) {alike}, 0) as n_sightings",
         )
         .where("n_exact is null")
         .select(*MODEL, "row_order", "seen_as", "n_sightings")

@@ -41,11 +41,12 @@ def read_csv(
     header: bool = True,
     encoding: str = UTF_8,
     multiline: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read a file or folder by column position. A value that does not fit its type becomes null."""
     is_windows = encoding.lower() == WINDOWS_1252
     reader = csv_reader(spark, header=header, encoding=LATIN_1 if is_windows else encoding, multiline=multiline)
-    rows = reader.schema(schema).load(path)
+    rows = reader.csv(path, schema, lineSep=line_end)
     if not is_windows:
         return rows
     texts = [field.name for field in rows.schema if field.dataType == StringType()]
@@ -79,7 +80,9 @@ def read_ordered_csv(
     """
     position, *fields = declared = StructType.fromDDL(schema)
     if numbered:
-        rows = read_csv(spark, path, declared, header=skip_lines > 0, encoding=encoding, multiline=multiline)
+        # Spark takes a file's first line break for its line end. With no header, that may be a quoted one.
+        layout = {"header": True} if skip_lines else {"header": False, "line_end": "\n" if multiline else None}
+        rows = read_csv(spark, path, declared, encoding=encoding, multiline=multiline, **layout)
         return rows.where(F.isnotnull(position.name)) if skip_lines > 1 else rows
     constants = {name: F.lit(value).cast(declared[name].dataType) for name, value in (constants or {}).items()}
     in_file = StructType([field for field in fields if field.name not in constants])

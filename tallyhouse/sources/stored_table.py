@@ -2,8 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.rows import gather
 from tallyhouse.sources import folders
-from tallyhouse.sources.outputs import write_partitioned
+from tallyhouse.sources.outputs import write_partitioned, write_table
 from tallyhouse.sources.tables import local_frame
 
 BUCKETS = 8
@@ -25,7 +24,7 @@ class StoredTable:
     A batch is named by the ids of what it delivers, such as export dates or a micro-batch number. It
     rewrites only the partitions it touches, in three steps that can each be repeated after a stop:
 
-    1. the new content of those partitions is written to `pending`, followed by a note of the ids;
+    1. the changes are written to `incoming` and the partitions' new content to `pending`, with a note of the ids;
     2. that content overwrites the partitions;
     3. the note moves to `applied`.
 
@@ -49,6 +48,12 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._read([self._rows] if folders.exists(self.spark, self._rows) else [])
 
+    def bucket_of(self, key: str, buckets: int) -> Column:
+        """A hash of the key, for tables with no natural partition. Only a new table heeds `buckets`."""
+        if not folders.exists(self.spark, f"{self.folder}/buckets"):
+            folders.write_note(self.spark, self.folder, "buckets", str(buckets))
+        return F.pmod(F.hash(key), F.lit(int(folders.read_note(self.spark, self.folder, "buckets"))))
+
     def pending_batches(self, deliveries: DataFrame, per_batch: int) -> list[list]:
         """The distinct values of a one-column frame that are not applied yet, rising, cut into batches."""
         values = [value for value in distinct_values(deliveries) if str(value) not in self.applied]
@@ -70,10 +75,9 @@ class StoredTable:
         ids = self._unapplied(batch)
         if not ids:
             return
-        with cached(changes):
-            touched = distinct_values(changes.select(self.partition_by))
-            merged = combine(self._partitions(touched), changes)
-            merged.to(self.schema).write.parquet(self._pending, "overwrite")
+        changes = write_table(changes, self.folder, "incoming").read()
+        touched = distinct_values(changes.select(self.partition_by))
+        combine(self._partitions(touched), changes).to(self.schema).write.parquet(self._pending, "overwrite")
         filled = distinct_values(self._read_pending().select(self.partition_by)) if deletes else touched
         note = {"ids": ids, "emptied": [str(value) for value in set(touched) - set(filled)]}
         folders.write_note(self.spark, self._pending, _NOTE, json.dumps(note))
@@ -130,28 +134,10 @@ class StoredTable:
         self.applied.update(note["ids"])
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition number for tables with no natural one. A table must keep its number of buckets."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 def distinct_values(column: DataFrame) -> list:
     """The sorted distinct values of a one-column frame; meant for partition values and delivery ids."""
     return sorted(row[0] for row in column.distinct().collect())
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[None]:
-    """Keep a frame cached for the length of a block, unless an outer one already does."""
-    if df.is_cached:
-        yield
-        return
-    df.persist()
-    try:
-        yield
-    finally:
-        df.unpersist()
-
-
 def _new_note_name() -> str:
     return f"{uuid.uuid4().hex}.json"

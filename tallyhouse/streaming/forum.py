@@ -14,7 +14,8 @@ from tallyhouse.plans.forum.activity import CUTOFF, clean_posts
 from tallyhouse.plans.forum.gazetteer import PLACE, voting_communities
 from tallyhouse.plans.forum.links import news_shares
 from tallyhouse.sources.csv_files import read_lookup
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable, bucket_of, cached
+from tallyhouse.sources.outputs import write_table
+from tallyhouse.sources.stored_table import BUCKETS, StoredTable
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import run_stream
 
@@ -46,10 +47,10 @@ def stream_location_vote(
     standings = StoredTable(spark, table, _STANDING_SCHEMA, "bucket")
     posts = clean_posts(stream_table(spark, inbox, "community_posts", files_per_batch), cutoff)
     votes = lookup(posts, voting_communities(read_lookup(spark, gazetteer, "gazetteer")), ["community"])
+    votes = votes.withColumn("bucket", standings.bucket_of("author", buckets))
 
     def add_votes(batch_votes: DataFrame, batch: int) -> None:
-        bucketed = batch_votes.withColumn("bucket", bucket_of("author", buckets))
-        standings.merge([batch], _sum_votes(bucketed), _restand)
+        standings.merge([batch], _sum_votes(batch_votes), _update_standings)
 
     run_stream(votes.writeStream.foreachBatch(add_votes), table, every)
     return standings
@@ -59,7 +60,7 @@ def _sum_votes(votes: DataFrame) -> DataFrame:
     return votes.groupBy("bucket", "author", *PLACE).agg(F.sum("n_posts").alias("n_posts"))
 
 
-def _restand(stored: DataFrame, votes: DataFrame) -> DataFrame:
+def _update_standings(stored: DataFrame, votes: DataFrame) -> DataFrame:
     all_votes = stored.selectExpr("bucket", "author", "inline(places)").unionByName(votes)
     return (
         _sum_votes(all_votes.repartition("author"))
@@ -94,20 +95,21 @@ def stream_news_link_counts(
     listed = read_lookup(spark, sites, "news_sites")
     keys = ["comment_id", "site_domain"]
 
-    def add_unseen(stored: DataFrame, shares: DataFrame) -> DataFrame:
-        new = seen.unseen(shares, keys).selectExpr("*", "1L as n_comments", "coalesce(score, 0) as total_score")
-        sums = (F.sum(name).alias(name) for name in ("n_links", "n_comments", "total_score"))
-        rows = stored.unionByName(new.select(*stored.columns))
-        return rows.groupBy("link_month", "link_date", "site_domain").agg(*sums)
-
     def count_links(comments: DataFrame, batch: int) -> None:
         dated = comments.selectExpr("*", "date(created_utc) as link_date")
-        shares = news_shares(dated, listed, "link_date", "score").withColumn("link_month", F.trunc("link_date", "mm"))
-        with cached(shares):
-            counts.merge([batch], shares, add_unseen)
-            seen.insert_unseen([batch], shares, keys)
+        shares = write_table(news_shares(dated, listed, "link_date", "score"), seen.folder, "incoming").read()
+        new = seen.unseen(shares, keys).selectExpr(
+            "*", "1L as n_comments", "coalesce(score, 0) as total_score", "trunc(link_date, 'month') as link_month"
+        )
+        counts.merge([batch], _sum_links(new), lambda stored, added: _sum_links(stored.unionByName(added)))
+        seen.insert_unseen([batch], shares, keys)
 
     comments = stream_table(spark, inbox, "forum_comments", files_per_batch)
     writer = comments.select("comment_id", "body", "score", "created_utc").writeStream
     run_stream(writer.foreachBatch(count_links), table, every)
     return counts
+
+
+def _sum_links(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_links", "n_comments", "total_score"))
+    return rows.groupBy("link_month", "link_date", "site_domain").agg(*sums)

@@ -7,7 +7,7 @@ from tallyhouse.functions.parsing import MONEY
 from tallyhouse.plans.prices.listings import SIGHTING_ORDER, TERMS, sightings
 from tallyhouse.plans.prices.watchlist import MODEL, watched_sightings
 from tallyhouse.sources.csv_files import read_lookup
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable, bucket_of
+from tallyhouse.sources.stored_table import BUCKETS, StoredTable
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import run_upserts
 
@@ -39,7 +39,7 @@ def stream_price_board(
         watched_sightings(priced, read_lookup(spark, watchlist, "watchlist"))
         .groupBy(*_KEYS)
         .agg(F.min(newest_first).alias("latest"), F.count("*").alias("n_sightings"))
-        .select(*_KEYS, "latest.*", "n_sightings", bucket_of("area_id", buckets).alias("bucket"))
+        .select(*_KEYS, "latest.*", "n_sightings", board.bucket_of("area_id", buckets).alias("bucket"))
         .select(*board.schema.names)
     )
     run_upserts(latest, _KEYS, board, every)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.proportions import ALPHA, two_proportion_ztest
 from tallyhouse.plans.returns.rates import cohort_counts, counted
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable, bucket_of
+from tallyhouse.sources.stored_table import BUCKETS, StoredTable
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import run_upserts
 
@@ -36,7 +36,7 @@ def stream_return_monitor(
         .dropna(subset=[*_KEYS, "install_support"])
         .groupBy(*_KEYS)
         .agg(*cohort_counts("install_support"), F.max("week_end").alias("last_week"))
-        .withColumn("bucket", bucket_of("product", buckets))
+        .withColumn("bucket", monitor.bucket_of("product", buckets))
     )
     run_upserts(two_proportion_ztest(counts, alpha).select(*monitor.schema.names), _KEYS, monitor, every)
     return monitor

@@ -3,23 +3,17 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.stored_table import StoredTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 8
 
-def run_stream(writer: DataStreamWriter, table: str, every: str | None) -> None:
-    """Process the files that have arrived and return or, given an interval like '5 minutes', keep going.
 
-    The checkpoint lives in the table's folder: batch numbers mean something only together with the rows
-    they produced, so the two must be kept or dropped as one.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{table}/checkpoint").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def run_stream(writer: DataStreamWriter, table: str, every: str | None) -> None:
+    """Process the files that have arrived and return or, given an interval like '5 minutes', keep going."""
+    _await(_start(writer, table, every))
 
 
 def run_upserts(
@@ -29,7 +23,11 @@ def run_upserts(
     every: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Upsert the changed rows of a streaming aggregate; `finish` then adds any columns that span keys."""
+    """Upsert the changed rows of a streaming aggregate; `finish` then adds any columns that span keys.
+
+    Every state partition writes files in every batch and none is ever coalesced, so a new stream gets no
+    more of them than there are cores.
+    """
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         others = stored.select(*changed.columns).join(changed, list(keys), "left_anti")
@@ -41,4 +39,24 @@ def run_upserts(
             changed.write.format("noop").mode("append").save()
         table.merge([batch], changed, upsert)
 
-    run_stream(aggregate.writeStream.outputMode("update").foreachBatch(apply), table.folder, every)
+    spark = aggregate.sparkSession
+    usual = int(spark.conf.get(_PARTITIONS))
+    spark.conf.set(_PARTITIONS, min(usual, max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)))
+    try:
+        query = _start(aggregate.writeStream.outputMode("update").foreachBatch(apply), table.folder, every)
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+    _await(query)
+
+
+def _start(writer: DataStreamWriter, table: str, every: str | None) -> StreamingQuery:
+    """The checkpoint lives in the table's folder: batch numbers mean nothing without the rows they made."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{table}/checkpoint").trigger(**trigger).start()
+
+
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

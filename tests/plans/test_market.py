@@ -1,15 +1,16 @@
 import csv
+from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans.market import brief, history, jobs, outlets, sales, sql, trends, value_map, workbooks
+from tallyhouse.plans.market import brief, history, jobs, outlets, queries, sales, sql, trends, value_map, workbooks
 from tallyhouse.plans.market.value_map import Scope
 from tallyhouse.sources import folders
 from tallyhouse.sources.tables import read_table, table_path
 from tests.awkward_tables import week_label
-from tests.helpers import assert_matches_sql, assert_same_rows, by_key, csv_records, stopping_at, table
+from tests.helpers import assert_matches_sql, assert_same_rows, by_key, csv_records, run_sql, stopping_at, table
 
 WEEK = date(2023, 7, 22)
 RUN_DATE = date(2023, 7, 25)
@@ -138,6 +139,32 @@ def test_a_missing_week_is_not_replaced_by_an_earlier_one(spark):
     assert moves[WEEK - timedelta(7), "Brelio"].dollar_share_wow is None
 
 
+def test_growth_is_split_into_volume_mix_and_price(spark):
+    last_year = WEEK - timedelta(364)
+    sold = [("50", "800", "8", last_year), ("75", "1200", "2", last_year), ("50", "900", "10", WEEK)]
+    sold += [("75", "5400", "9", WEEK), (">75", "1000", "1", WEEK)]
+    lines = [line(size, "Aurvex", "Club", "<200$", *sale) for size, *sale in sold]
+    totals = sales.weekly_totals(export(spark, lines), "brand", "size_cluster")
+    assert trends.growth_breakdown(totals).collect() == [(WEEK, "Aurvex", 5300, 2000, 3400, -100)]
+
+
+def test_the_growth_breakdown_equals_plain_loops(spark, data_dir):
+    statement = f"""SELECT week_end, brand, size_cluster, sum(dollars)::DOUBLE, sum(units)::DOUBLE
+                    FROM ({sql.MARKET_TOTALS}) GROUP BY ROLLUP ((week_end, brand), size_cluster)
+                    HAVING sum(units) > 0 AND brand IS NOT NULL"""
+    sums, expected = defaultdict(dict), {}
+    for week, brand, size, *amounts in run_sql(statement, data_dir)[1]:
+        sums[week, brand][size or "all"] = amounts
+    for (week, brand), now in sums.items():
+        then = sums.get((week - timedelta(364), brand), {})
+        repriced = {size: now[size][0] - now[size][1] * then[size][0] / then[size][1] for size in now if size in then}
+        if "all" in repriced:
+            change, beyond_volume, price = now["all"][0] - then["all"][0], repriced.pop("all"), sum(repriced.values())
+            expected[week, brand] = pytest.approx((change - beyond_volume, beyond_volume - price, price), abs=1e-6)
+    effects = by_key(queries.growth_breakdown(spark, data_dir), "week_end", "brand")
+    assert {key: row[3:] for key, row in effects.items()} == expected
+
+
 def test_totals_stay_exact_beyond_the_range_of_a_bigint(spark):
     largest = export(spark, [line("50", "Aurvex", "Club", "<200$", "$999,999,999,999.99", "(0.01)")])
     lines = largest.selectExpr("*", "explode(sequence(1, 200000)) as copy")

@@ -40,6 +40,12 @@ def sales(spark, sample_dir):
     return rows_of(spark, sample_dir).join(draws, ["line_id", "region"]).toPandas()
 
 
+@pytest.fixture(scope="module")
+def valued(spark, sample_dir):
+    """The sample's model rows with their predicted prices, as pandas."""
+    return queries.price_predictions(spark, sample_dir).toPandas()
+
+
 def rms(errors):
     return math.sqrt(np.mean(np.square(errors)))
 
@@ -142,8 +148,16 @@ def test_a_region_without_training_rows_gets_no_price_even_from_an_older_model(s
     assert prices == {"London": pytest.approx(1), "Non_London": None}
 
 
-def test_predictions_beat_the_mean_and_ignore_test_prices(spark, sample_dir, sales, tmp_path):
-    valued = queries.price_predictions(spark, sample_dir).toPandas()
+def test_accuracy_by_segment_sums_up_the_held_out_predictions(spark, sample_dir, sales, valued):
+    test = valued[valued.split == "test"].merge(sales)
+    expected = []
+    for segment, own in test.groupby(["town_city", "property_type"]):
+        miss = own.predicted_price - own.price
+        expected.append((*segment, len(own), miss.mean(), rms(miss), 100 * (miss.abs() <= own.price / 5).mean()))
+    assert_same_rows(queries.price_accuracy_by_segment(spark, sample_dir).collect(), expected)
+
+
+def test_predictions_beat_the_mean_and_ignore_test_prices(spark, sample_dir, sales, valued, tmp_path):
     assert sorted(valued.line_id) == sorted(sales.line_id)
     for _, own in valued.groupby("region"):
         train, test = own[own.split == "train"], own[own.split == "test"]

@@ -24,10 +24,19 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path
 
 def test_numbered_files_keep_their_own_positions(spark, tmp_path):
     (tmp_path / "a.csv").write_text("A title\nposition,value\n7,x\n3,y\n")
-    rows = read_ordered_csv(spark, str(tmp_path), "position bigint, value string", numbered=True)
+    rows = read_ordered_csv(spark, str(tmp_path), "position bigint, value string", numbered=True, skip_lines=2)
     assert rows.collect() == [(7, "x"), (3, "y")]
 
 
+def test_a_line_with_an_unreadable_position_is_not_taken_for_a_title(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("position,value
+7,x
+oops,y
+")
+    rows = read_ordered_csv(spark, str(tmp_path), "position bigint, value string", numbered=True)
+    assert rows.collect() == [(7, "x"), (None, "y")]
+
+
 def test_a_lookup_keeps_blank_entries_in_their_place(spark, tmp_path):
     (tmp_path / "list.csv").write_text('a,b\n"two\nlines",""\n,\nlast,x\n')
     rows = read_lookup(spark, str(tmp_path / "list.csv"), "gazetteer").select("ordinal", "subreddit", "place_name")

@@ -69,6 +69,11 @@ def test_an_interrupted_insert_is_completed_without_repeats(open_table, rows):
     assert content(open_table()) == [("a", 1), ("b", 2)]
 
 
+def test_a_table_keeps_its_first_number_of_buckets(spark, open_table):
+    first, later = (open_table().bucket_of("id", buckets) for buckets in (4, 7))
+    assert spark.range(50).where(first != later).isEmpty()
+
+
 def test_a_partly_applied_batch_is_refused(open_table, rows):
     open_table().merge([1], rows(a=1), add)
     with pytest.raises(ValueError, match="mixes"):

@@ -25,9 +25,9 @@ from tests.helpers import assert_matches_sql, assert_same_rows, stopping_at
 
 @pytest.fixture
 def run_with_a_stop(spark, awkward_dir, tmp_path):
-    """Every note that a table writes ends in a move, so the nth move picks the point of the stop."""
+    """Every note that a table writes ends in a move, so the nth move picks the point where a batch stops."""
 
-    def run(stream, name, *lookups, stop_at_move=4):
+    def run(stream, name, *lookups, stop_at_move=2):
         def deliver(*parts):
             for part in parts:
                 write_parquet(tmp_path / f"inbox/{part}.parquet", name, read_records(awkward_dir, name)[part::4])
@@ -36,7 +36,9 @@ def run_with_a_stop(spark, awkward_dir, tmp_path):
             static = (table_path(awkward_dir, lookup) for lookup in lookups)
             return stream(spark, f"{tmp_path}/inbox", *static, f"{tmp_path}/table", files_per_batch=1)
 
-        deliver(0, 1, 2)
+        deliver(0)
+        drain()
+        deliver(1, 2)
         with stopping_at(folders, "move", stop_at_move):
             drain()
         drain()
@@ -52,7 +54,7 @@ def test_brand_share(run_with_a_stop, awkward_dir):
 
 
 def test_price_board(run_with_a_stop, awkward_dir):
-    board = run_with_a_stop(stream_price_board, "listing_pages", "watchlist", stop_at_move=3)
+    board = run_with_a_stop(stream_price_board, "listing_pages", "watchlist", stop_at_move=1)
     assert_same_rows(board.drop("bucket").collect(), price_rules.board(awkward_dir))
 
 
@@ -66,7 +68,7 @@ def test_location_vote(run_with_a_stop, awkward_dir):
     assert_matches_sql(standings.drop("places", "bucket"), forum_sql.LEADING_PLACES, awkward_dir)
 
 
-@pytest.mark.parametrize("stop_at_move", [4, 5, 6])
+@pytest.mark.parametrize("stop_at_move", [1, 2, 3])
 def test_news_link_counts(run_with_a_stop, awkward_dir, stop_at_move):
     counts = run_with_a_stop(stream_news_link_counts, "forum_comments", "news_sites", stop_at_move=stop_at_move)
     assert_matches_sql(counts.drop("link_month"), forum_sql.DAILY_NEWS_LINKS, awkward_dir)
