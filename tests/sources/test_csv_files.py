@@ -29,10 +29,7 @@ def test_numbered_files_keep_their_own_positions(spark, tmp_path):
 
 
 def test_a_line_with_an_unreadable_position_is_not_taken_for_a_title(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("position,value
-7,x
-oops,y
-")
+    (tmp_path / "a.csv").write_text("position,value\n7,x\noops,y\n")
     rows = read_ordered_csv(spark, str(tmp_path), "position bigint, value string", numbered=True)
     assert rows.collect() == [(7, "x"), (None, "y")]
 
