@@ -10,8 +10,9 @@ from tallyhouse.plans.forum import activity, links, vote
 from tallyhouse.plans.forum.activity import CUTOFF
 from tallyhouse.plans.forum.gazetteer import skipped_communities
 from tallyhouse.sources import folders
-from tallyhouse.sources.csv_files import LATIN_1, read_csv, read_lookup
+from tallyhouse.sources.csv_files import LATIN_1, read_lookup
 from tallyhouse.sources.dumps import list_dumps, read_dumps
+from tallyhouse.sources.free_text_csv import read_free_text_csv
 from tallyhouse.sources.outputs import Output, write_keyed, write_table
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, read_parquet
@@ -69,7 +70,7 @@ def publish_news_links(
     spark: SparkSession, comments: str, sites: str, output: str, *, normalize: bool = False
 ) -> Output:
     """Publish every link to a listed news site, from CSV comment files and a site list."""
-    rows = read_csv(spark, comments, SCHEMAS["forum_comments"], multiline=True)
+    rows = read_free_text_csv(spark, comments, SCHEMAS["forum_comments"])
     found = links.locate_links(rows, read_lookup(spark, sites, "news_sites"), normalize)
     return write_table(found, output, "news_links")
 

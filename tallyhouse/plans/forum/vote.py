@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import lookup, skew_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.forum.gazetteer import PLACE, listed_communities, state_communities, voting_communities
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import local_frame
 
 RESOLVED = ("sole", "tie-broken")
 TIED = ("intra-state", "out-of-state")
@@ -146,40 +147,35 @@ def spread_states(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """
     listed = listed_communities(gazetteer).select("community")
     edges = lookup(counts.select("community", "author", "n_posts"), listed, ["community"], "left_anti")
-    placed = [materialize(residents(counts, gazetteer), "residents")]
-    open_edges = materialize(skew_join(edges, placed[0], "author", "left_anti"), "unplaced-posts")
-    communities, authors = _Tally("community"), _Tally("author")
-    while not placed[-1].isEmpty():
-        decided = communities.add(skew_join(edges, placed[-1], "author").withColumn("votes", F.lit(1)))
-        placed.append(authors.add(lookup(open_edges, decided, ["community"]).withColumnRenamed("n_posts", "votes")))
-    numbered = union_all(batch.withColumn("round_no", F.lit(number)) for number, batch in enumerate(placed))
-    return counts.select("author").distinct().join(numbered, "author", "left")
-
-
-class _Tally:
-    """Running votes by state for each key that no state has won yet. A key has at most one row per state."""
-
-    def __init__(self, key: str):
-        self.key = key
-        self.undecided: list[DataFrame] = []
-        self.decided: list[DataFrame] = []
-
-    def add(self, votes: DataFrame) -> DataFrame:
-        """Count further `votes`, and return the keys that now have a majority, with their `state_name`."""
-        rows = [votes.select(self.key, "state_name", "votes"), *self.undecided, *self.decided]
-        of_key = f"over (partition by {self.key})"
-        # A decided key takes part as a row without a state, which rules out all of that key's votes.
-        tally = materialize(
-            union_all(rows)
-            .groupBy(self.key, "state_name")
-            .agg(F.sum("votes").alias("votes"))
-            .selectExpr(
-                "*", f"2 * votes > sum(votes) {of_key} as wins", f"any(state_name is null) {of_key} as is_closed"
-            )
-            .where("not is_closed"),
-            "tally",
-        )
-        winners = tally.where("wins").select(self.key, "state_name")
-        self.undecided = [tally.where("not wins").select(self.key, "state_name", "votes")]
-        self.decided.append(winners.select(self.key))
-        return winners
+    located = materialize(residents(counts, gazetteer), "residents")
+    open_edges = materialize(skew_join(edges, located, "author", "left_anti"), "unplaced-posts")
+    communities, authors = (
+        local_frame(counts.sparkSession, [], f"{key} string, state_name string, votes bigint, round_no int")
+        for key in ("community", "author")
+    )
+    placed, round_no = located, 0
+    while not placed.isEmpty():
+        round_no += 1
+        members = skew_join(edges, placed, "author").withColumn("votes", F.lit(1))
+        communities, decided = _add_votes(communities, members, "community", round_no)
+        posts = lookup(open_edges, decided, ["community"]).withColumnRenamed("n_posts", "votes")
+        authors, placed = _add_votes(authors, posts, "author", round_no)
+    states = union_all([located.withColumn("round_no", F.lit(0)), authors.where("round_no > 0").drop("votes")])
+    return counts.select("author").distinct().join(states, "author", "left")
+
+
+def _add_votes(tally: DataFrame, votes: DataFrame, key: str, round_no: int) -> tuple[DataFrame, DataFrame]:
+    """The tally after further votes, and the keys that a state has just won, with that `state_name`.
+
+    A tally has one row per key and state. The row that won its key carries the `round_no` of that.
+    """
+    of_key = f"over (partition by {key})"
+    wins = f"count(round_no) {of_key} = 0 and 2 * votes > sum(votes) {of_key}"
+    tally = materialize(
+        union_all([tally, votes])
+        .groupBy(key, "state_name")
+        .agg(F.sum("votes").alias("votes"), F.max("round_no").alias("round_no"))
+        .withColumn("round_no", F.expr(f"if({wins}, {round_no}, round_no)")),
+        "tally",
+    )
+    return tally, tally.where(F.col("round_no") == round_no).select(key, "state_name")

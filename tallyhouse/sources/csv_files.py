@@ -15,6 +15,9 @@ LATIN_1 = "iso-8859-1"
 WINDOWS_1252 = "windows-1252"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Any null marker other than the default keeps Spark from reading `""` as null as well.
+DIALECT = {"escape": '"', "nullValue": "\0null\0"}
+
 # Spark does not read Windows-1252. It differs from Latin-1 only in these bytes, five of them unassigned.
 _HIGH_BYTES = bytes(code for code in range(0x80, 0xA0) if bytes([code]).decode(WINDOWS_1252, "ignore"))
 
@@ -27,10 +30,7 @@ def csv_reader(
     With `multiline`, quoted values may hold line breaks, but each file is read by a single task, so large
     inputs should then come as many files.
     """
-    # Any null marker other than the default keeps Spark from reading `""` as null as well.
-    return spark.read.format("csv").options(
-        header=header, encoding=encoding, multiLine=multiline, escape='"', nullValue="\0null\0"
-    )
+    return spark.read.format("csv").options(header=header, encoding=encoding, multiLine=multiline, **DIALECT)
 
 
 def read_csv(
@@ -87,9 +87,13 @@ def read_ordered_csv(
     constants = {name: F.lit(value).cast(declared[name].dataType) for name, value in (constants or {}).items()}
     in_file = StructType([field for field in fields if field.name not in constants])
     rows = read_csv(spark, path, in_file, header=False, encoding=encoding, multiline=multiline)
+    return number_lines(rows, position.name, skip_lines).withColumns(constants).select(*declared.names)
+
+
+def number_lines(scan: DataFrame, name: str, skip_lines: int) -> DataFrame:
+    """Number the rows of a file scan from 1, file after file by name, without each file's first lines."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    preamble = F.when(split.file_block_start == 0, skip_lines).otherwise(0)
-    return number_runs(rows, split, position.name, preamble).withColumns(constants).select(*declared.names)
+    return number_runs(scan, split, name, skip=F.when(split.file_block_start == 0, skip_lines).otherwise(0))
 
 
 def read_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ KINDS = ("comments", "submissions")
 TIME_COLUMN = "utc_datetime_str"
 COLUMNS = ("author", "subreddit", "subreddit_id", TIME_COLUMN)
 
-_DISCOVERY = {"pathGlobFilter": f"*_{{{','.join(KINDS)}}}.csv", "recursiveFileLookup": True}
+_DISCOVERY = {"pathGlobFilter": "*{_,%5F}{" + ",".join(KINDS) + "}.csv", "recursiveFileLookup": True}
 
 
 def read_dumps(spark: SparkSession, folder: str, *, encoding: str = LATIN_1, multiline: bool = False) -> DataFrame:

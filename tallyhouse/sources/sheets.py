@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.csv_files import file_name
+from tallyhouse.sources.tables import read_parquet
 
 _NAME = r"(?s)\A(-?[0-9]+)_(.*)\.csv\z"
 _ROW = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?)*+)(?:\r\n?|\n|\z)'
@@ -14,8 +15,11 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sheet row below `folder`: `workbook_id`, `sheet`, `row_no` from 1, and `cells`.
 
     Cells are addressed by position, so blank rows must keep their place and rows may have any length.
-    Spark's CSV source allows neither; each sheet, being small, is read whole and cut up instead.
+    Spark's CSV source allows neither; each sheet, being small, is read whole and cut up instead. An archive
+    of very many or very long sheets is better kept as a table of these rows, at a path ending in `.parquet`.
     """
+    if folder.endswith(".parquet"):
+        return read_parquet(spark, folder, "report_sheets")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     name = file_name("_metadata.file_name")
     sheets = files.select(

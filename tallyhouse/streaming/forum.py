@@ -61,9 +61,11 @@ def _sum_votes(votes: DataFrame) -> DataFrame:
 
 
 def _update_standings(stored: DataFrame, votes: DataFrame) -> DataFrame:
-    all_votes = stored.selectExpr("bucket", "author", "inline(places)").unionByName(votes)
-    return (
-        _sum_votes(all_votes.repartition("author"))
+    """Recount the authors who have new votes, and pass the others through."""
+    voters = votes.select("author")
+    earlier = stored.join(voters, "author", "left_semi").selectExpr("bucket", "author", "inline(places)")
+    recounted = (
+        _sum_votes(earlier.unionByName(votes).repartition("author"))
         .groupBy("bucket", "author")
         .agg(
             F.sum("n_posts").alias("local_posts"),
@@ -74,6 +76,7 @@ def _update_standings(stored: DataFrame, votes: DataFrame) -> DataFrame:
         .selectExpr("*", "size(filter(places, place -> place.n_posts = top_posts)) as n_tied")
         .selectExpr("*", *(f"if(n_tied = 1, places[0].{name}, null) as {name}" for name in PLACE))
     )
+    return stored.join(voters, "author", "left_anti").unionByName(recounted)
 
 
 def stream_news_link_counts(

@@ -1,8 +1,13 @@
 from datetime import date
+from itertools import product
 
+import pytest
+
+from tallyhouse.sources import free_text_csv
 from tallyhouse.sources.csv_files import WINDOWS_1252, read_csv, read_lookup, read_ordered_csv
 from tallyhouse.sources.dumps import list_dumps, read_dumps
 from tallyhouse.sources.sheets import read_sheets
+from tests.awkward_tables import STRANGE
 from tests.helpers import assert_same_rows
 
 
@@ -40,6 +45,32 @@ def test_a_lookup_keeps_blank_entries_in_their_place(spark, tmp_path):
     assert sorted(rows.collect()) == [(1, "two\nlines", ""), (2, None, None), (3, "last", "x")]
 
 
+@pytest.fixture
+def every_file_is_huge(set_conf, monkeypatch):
+    set_conf("spark.sql.files.maxPartitionBytes", "3000")
+    monkeypatch.setattr(free_text_csv, "LARGEST_WHOLE_FILE", 0)
+    monkeypatch.setattr(free_text_csv, "_BLOCK_LINES", 50)
+
+
+def test_records_are_rejoined_across_splits(spark, tmp_path, every_file_is_huge):
+    def field(text):
+        return "" if text is None else '"' + text.replace('"', '""') + '"'
+
+    texts = [*STRANGE, None, "\n\n", '"\n"', "行业", "a long value\n" * 300]
+    records = [(number, *pair) for number, pair in enumerate(product(texts, texts))]
+    for name, line_end, part in (("a.csv", "\n", records[:100]), ("b.csv", "\r\n", records[100:])):
+        lines = ["n,a,b", *(f"{number},{field(a)},{field(b)}" for number, a, b in part), "", ""]
+        (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    rows = free_text_csv.read_free_text_csv(spark, str(tmp_path), "n int, a string, b string")
+    assert sorted(rows.collect()) == records
+
+
+def test_an_unbalanced_quote_is_refused_instead_of_swallowing_records(spark, tmp_path, every_file_is_huge):
+    (tmp_path / "a.csv").write_text('n,a\n1,a 65" screen\n2,next\n')
+    with pytest.raises(Exception, match="unbalanced quote"):
+        free_text_csv.read_free_text_csv(spark, str(tmp_path), "n int, a string").collect()
+
+
 def test_sheets_keep_blank_rows_and_uneven_lengths(spark, tmp_path):
     (tmp_path / "12_500+.csv").write_bytes('Title\r\n\r\n,"$1,200","say ""hi""\nagain","",\r\n行业'.encode("utf-8-sig"))
     (tmp_path / "12_by size_2.csv").write_text("," * 5000 + "end\n")
