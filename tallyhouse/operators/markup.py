@@ -72,7 +72,7 @@ def extract_blocks(pages: DataFrame, layouts: Mapping[str, Layout], by: str) ->
         for batch in batches:
             sources, positions, blocks = [], [], []
             for row, (key, html) in enumerate(zip(batch[by].to_pylist(), batch["html"])):
-                found = readers[key].read(html.as_py())
+                found = readers[key].read(str(html.as_buffer(), "utf-8", "replace"))
                 sources += [row] * len(found)
                 positions += range(1, len(found) + 1)
                 blocks += found
@@ -106,7 +106,7 @@ class BlockReader:
             for name, candidates in fields:
                 start = block if candidates is None else _first_between(candidates, block, ends[block])
                 if start is not None:
-                    found[name] = "".join(map(unescape, texts[start + 1 : ends[start] + 1])).strip()
+                    found[name] = "".join(map(_decode_entities, texts[start + 1 : ends[start] + 1])).strip()
             blocks.append(found)
         return blocks
 
@@ -145,11 +145,19 @@ class BlockReader:
         for attribute in _ATTRIBUTE.finditer(tag, end):
             end = attribute.end()
             if attribute[1].lower() == "class":
-                classes = unescape(attribute[2] or attribute[3] or attribute[4] or "").split()
+                classes = _decode_entities(attribute[2] or attribute[3] or attribute[4] or "").split()
         is_empty = name in _VOID_TAGS or tag[end:].endswith("/>")
         return name, True, is_empty, [selector for selector in self._selectors if selector.accepts(name, classes)]
 
 
+def _decode_entities(text: str) -> str:
+    """Text whose numeric entity is too long for Python to read stays as it is."""
+    try:
+        return unescape(text) if "&" in text else text
+    except ValueError:
+        return text
+
+
 def _first_between(positions: list[int], after: int, before: int) -> int | None:
     index = bisect_right(positions, after)
     return positions[index] if index < len(positions) and positions[index] < before else None

@@ -26,7 +26,7 @@ SEED = 2023
 
 # A forest resamples whole cells. Dealing equal sales into several keeps a common kind in every tree.
 _CELLS_PER_KIND = 8
-_CELLS_PER_TASK = 2_000
+_CELLS_PER_TASK = 4_000
 _CONCURRENT_FITS = 8
 
 

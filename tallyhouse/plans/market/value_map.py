@@ -6,7 +6,7 @@ each segment, entity and period, sold or not.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -108,7 +108,7 @@ def volume_price_map(lines: DataFrame, scope: Scope = Scope()) -> DataFrame:
 def value_map(lines: DataFrame, scope: Scope = Scope(), channel: str = CHANNEL_OUTLET) -> DataFrame:
     """All seven tables in long form: one `cell_value` per report, segment, entity and period."""
     year = _year_to_date(lines, scope, "size_cluster", "price_cluster", in_channel=F.col("outlet") == channel)
-    channel_year = _Year(year.totals.where("in_channel"), year.label, year.recent)
+    channel_year = replace(year, totals=year.totals.where("in_channel"))
     by_size = ("dollar_share", "unit_share", "price_index", "units", "average_price")
     return union_all(
         [
@@ -145,7 +145,10 @@ def to_wide(report: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
 
 
 def _year_to_date(lines: DataFrame, scope: Scope, *keys: str, **derived_keys: Column) -> _Year:
-    """Sum the lines by week, reported brand and the keys; other brands are pooled under null."""
+    """Sum the lines by week, reported brand and the keys; other brands are pooled under null.
+
+    Only the calendar, one row per week, is collected.
+    """
     reported = F.when(F.col("brand").isin(*scope.brands), F.col("brand"))
     keyed = lines.withColumns({"reported_brand": reported, **derived_keys})
     totals = materialize(weekly_totals(keyed, "reported_brand", *keys, *derived_keys), "weekly-totals")

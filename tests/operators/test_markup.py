@@ -40,6 +40,13 @@ def test_long_runs_of_broken_markup_take_linear_time(junk):
     assert time.perf_counter() - started < 10
 
 
+def test_undecodable_pages_do_not_stop_the_job(spark):
+    # Deliberately corrupted pages, made up for the test.
+    pages = [{"site": "x", "raw": b'<li class="tile">' + junk} for junk in (b"\xff\xfe", b"&#" + b"9" * 5000)]
+    stored = local_frame(spark, pages, "site string, raw binary").selectExpr("site", "string(raw) as html")
+    assert extract_blocks(stored, {"x": LAYOUT}, by="site").count() == 2
+
+
 def test_each_page_is_read_with_its_own_layout(spark):
     html = '<li class="tile"><span class="name">A</span></li><li class="tile"></li><p class="a b">B</p>'
     pages = [{"site": site, "html": html} for site in ("x", "y", "unknown")] + [{"site": "x"}]
