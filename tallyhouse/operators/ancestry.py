@@ -4,6 +4,8 @@ Each pass doubles the distance covered, so a chain of depth d takes about log2(d
 lineage stays short. Parents may be absent, may form loops, and may have a large part of all nodes below them.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.sources.scratch import materialize
 
+# Up to this mean number of ancestors per node, listing them all is cheaper than finding long paths.
+SHALLOW_DEPTH = 16
+
+_LINK = ("node", "ancestor", "steps")
+
 
 def nearest_marked_ancestors(nodes: DataFrame) -> DataFrame:
     """For each node below a marked one: the nearest such `ancestor` and the number of `steps` up to it.
@@ -25,24 +32,88 @@ def nearest_marked_ancestors(nodes: DataFrame) -> DataFrame:
         arrived.append(pointers.where("has_arrived"))
         # Distances to a marked node have no gaps, so a pass that ends no climb leaves none to end later.
         if arrived[-1].isEmpty():
-            return union_all(arrived).select("node", "ancestor", "steps")
+            return union_all(arrived).select(*_LINK)
         pointers = _jump(pointers.where("not has_arrived"), union_all([*arrived[:-1], pointers]))
 
 
-def all_ancestors(links: DataFrame) -> DataFrame:
-    """Each `node` with every `ancestor` it leads to, other than itself, and the fewest `steps` there.
+def ancestor_paths(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who stands above whom, in a few rows per node however deep the forest is.
 
-    `links` gives each node at most one direct `ancestor`, some positive number of `steps` away.
+    `links` has every `node` with its direct `ancestor`, null for a root, and the `steps` there. The forest
+    is cut into upward paths, which in a shallow one are single nodes. The first result gives each node's
+    `path` and `height` on it. The second gives, for each path on a node's climb, the `ancestor` at which it
+    is entered, the `steps` to that, and its `path` and `height`; the rest of the path is above the node too.
     """
-    reach = materialize(links.where("node != ancestor"), "reach")
-    n_pairs = reach.count()
+    paths = materialize(links.selectExpr("*", "node as path", "0 as height"), "paths")
+    above = _all_ancestors(paths, max_pairs=SHALLOW_DEPTH * paths.count())
+    if above is None:
+        paths = materialize(_split_into_paths(paths.select(*_LINK)), "paths")
+        above = _all_ancestors(paths)
+    entries = union_all([paths.selectExpr("node", "node as ancestor", "0 as steps"), above])
+    entries = skew_join(entries, paths.selectExpr("node as ancestor", "path", "height"), "ancestor")
+    return paths.select("node", "path", "height"), materialize(entries, "path-entries")
+
+
+def _split_into_paths(links: DataFrame) -> DataFrame:
+    """Paths of which a climb crosses about log(n), with each link moved on to the first node beyond its path.
+
+    A path that runs into a loop has nothing beyond it and is cut into single nodes.
+    """
+    places = _lowest_drawn_descendants(links)
+    nodes = links.join(places, "node")
+    ancestors = places.selectExpr("node as ancestor", "path as next_path", "height as next_height")
+    exits = (
+        skew_join(nodes, ancestors, "ancestor")
+        .where("next_path != path or next_height <= height")
+        .selectExpr("path", "ancestor as beyond", "height + steps as beyond_height", "next_path = path as is_loop")
+    )
+    return skew_join(nodes, materialize(exits, "path-exits"), "path", "left").selectExpr(
+        "node",
+        "if(is_loop, node, path) as path",
+        "if(is_loop, 0, height) as height",
+        "if(is_loop, ancestor, beyond) as ancestor",
+        "if(is_loop, steps, beyond_height - height) as steps",
+    )
+
+
+def _lowest_drawn_descendants(links: DataFrame) -> DataFrame:
+    """Per node, as `path`, the node at or below it with the lowest hash, and its `height` above that.
+
+    Nodes with the same answer lie one above the other, and on the way up the answer changes as rarely as
+    a random sequence sets a new record.
+    """
+    state = links.selectExpr("*", "node as path", "0 as height")
     while True:
+        pointers = state.where("ancestor is not null")
+        known = state.selectExpr("node", "path", "height", "false as is_new")
+        offers = pointers.selectExpr("ancestor as node", "path", "height + steps as height", "true as is_new")
+        state = materialize(
+            union_all([known, offers, _jump(pointers, pointers.select(*_LINK))])
+            .groupBy("node")
+            .agg(
+                F.expr("min(struct(xxhash64(path), path, height, is_new)) filter (where path is not null) as best"),
+                F.max("ancestor").alias("ancestor"),
+                F.max("steps").alias("steps"),
+            )
+            .select(*_LINK, "best.path", "best.height", "best.is_new"),
+            "draws",
+        )
+        if state.where("is_new").isEmpty():
+            return state.select("node", "path", "height")
+
+
+def _all_ancestors(links: DataFrame, max_pairs: float = math.inf) -> DataFrame | None:
+    """Each node with every other that its links lead to and the fewest steps there; None if that is too many."""
+    reach = links.select(*_LINK).where("node != ancestor")
+    n_pairs = reach.count()
+    while n_pairs <= max_pairs:
         farthest = reach.groupBy("node").agg(F.max(F.struct("steps", "ancestor")).alias("end"))
         longer = union_all([reach, _jump(farthest.select("node", "end.*"), reach)]).where("node != ancestor")
         reach = materialize(longer.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")), "reach")
         n_before, n_pairs = n_pairs, reach.count()
         if n_pairs == n_before:
             return reach
+    return None
 
 
 def _jump(pointers: DataFrame, targets: DataFrame) -> DataFrame:

@@ -1,20 +1,14 @@
-"""Who shares which news, in what words, and how far the discussion below it spreads."""
+"""Who shares which news, where, and in what words."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.urls import distinct_terms
-from tallyhouse.operators.ancestry import all_ancestors, nearest_marked_ancestors
-from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.proportions import two_proportion_ztest
-from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.forum.activity import named_author
 from tallyhouse.plans.forum.links import LEANINGS, locate_links, news_shares, site_traits
 from tallyhouse.sources.scratch import materialize
 
-# A `parent_id` with this prefix names a comment; others name a submission.
-COMMENT_PREFIX = "t1_"
-
 
 def top_domains(comments: DataFrame, sites: DataFrame) -> DataFrame:
     """The news domains of each community, ranked by links. The windows hold at most the listed domains."""
@@ -88,60 +82,3 @@ def key_terms(comments: DataFrame, sites: DataFrame) -> DataFrame:
     n1, n2 = terms.where("term = ''").select("x1", "x2").first() or (0, 0)
     counts = terms.where("term != ''").selectExpr("term", "x1", f"{n1}L as n1", "x2", f"{n2}L as n2")
     return two_proportion_ztest(counts).select(*counts.columns, "z")
-
-
-def reply_cascades(comments: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per comment with a news link: its replies at any depth, how deep they go and how many people wrote.
-
-    Replies are tied to their nearest sharing ancestor and summed by author there. Only those sums are
-    passed further up, to sharing comments that stand above other sharing comments.
-    """
-    nodes = materialize(_comment_tree(comments, sites), "comment-tree")
-    branches = materialize(_replies_by_nearest_sharer(nodes), "branches")
-    sharers = nodes.where("is_marked")
-    links = branches.where("sharer is not null").selectExpr("sharer as node", "node as ancestor", "depth as steps")
-    above = union_all([sharers.selectExpr("node", "node as ancestor", "0 as steps"), all_ancestors(links)])
-    below = skew_join(branches, above, "node").where("not sharer <=> ancestor")
-    return (
-        union_all([below, sharers.selectExpr("node as ancestor", "has_low_link")])
-        .groupBy(F.col("ancestor").alias("comment_id"))
-        .agg(
-            F.expr("any(has_low_link) as has_low_link"),
-            F.expr("sum(if(steps = 0, n_direct, 0)) as n_direct"),
-            F.expr("coalesce(sum(n_replies), 0) as n_descendants"),
-            F.expr("coalesce(max(steps + depth), 0) as max_depth"),
-            F.expr("count(distinct author) as n_repliers"),
-        )
-    )
-
-
-def _comment_tree(comments: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each comment once as a `node` with its `parent`; those that share a news link are marked."""
-    shares = news_shares(comments, sites).groupBy("comment_id").agg(F.bool_or("is_low").alias("has_low_link"))
-    is_reply = F.col("parent_id").startswith(COMMENT_PREFIX)
-    parent = F.when(is_reply, F.substr("parent_id", F.lit(len(COMMENT_PREFIX) + 1)))
-    return (
-        comments.select("comment_id", parent.alias("parent"), named_author().alias("author"))
-        .dropDuplicates(["comment_id"])
-        .join(shares, "comment_id", "left")
-        .withColumn("is_marked", F.isnotnull("has_low_link"))
-        .withColumnRenamed("comment_id", "node")
-    )
-
-
-def _replies_by_nearest_sharer(nodes: DataFrame) -> DataFrame:
-    """Per sharing `node` and author, the replies that have no other sharing comment in between.
-
-    Replies that share news themselves keep rows of their own, named in `sharer`, so that in a loop of
-    parents none is counted below itself.
-    """
-    return (
-        nearest_marked_ancestors(nodes)
-        .join(nodes, "node")
-        .groupBy(F.col("ancestor").alias("node"), "author", F.expr("if(is_marked, node, null) as sharer"))
-        .agg(
-            F.expr("count(*) as n_replies"),
-            F.expr("count_if(steps = 1) as n_direct"),
-            F.expr("max(steps) as depth"),
-        )
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.forum import activity, gazetteer, links, news, vote
+from tallyhouse.plans.forum import activity, cascades, gazetteer, links, news, vote
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
@@ -122,4 +122,4 @@ def low_credibility_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_reply_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far discussion spreads below each comment that shares a news link."""
-    return news.reply_cascades(*_comments_and_sites(spark, data_dir))
+    return cascades.reply_cascades(*_comments_and_sites(spark, data_dir))

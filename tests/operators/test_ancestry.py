@@ -1,6 +1,8 @@
 import random
 
-from tallyhouse.operators.ancestry import all_ancestors, nearest_marked_ancestors
+import pytest
+
+from tallyhouse.operators import ancestry
 from tallyhouse.sources.tables import local_frame
 from tests.helpers import assert_same_rows
 
@@ -24,14 +26,24 @@ def test_nearest_marked_ancestors(spark):
     parents = tangled_parents() | {400: 401, 401: 400, 402: 401}
     marked = {0, 140, 300, *range(200, 280, 9)}
     nodes = [{"node": node, "parent": parent, "is_marked": node in marked} for node, parent in parents.items()]
-    found = nearest_marked_ancestors(local_frame(spark, nodes, "node int, parent int, is_marked boolean"))
+    found = ancestry.nearest_marked_ancestors(local_frame(spark, nodes, "node int, parent int, is_marked boolean"))
     above = {node: [pair for pair in climb(parents, node) if pair[0] in marked] for node in parents}
     assert_same_rows(found.collect(), [(node, *pairs[0]) for node, pairs in above.items() if pairs])
 
 
-def test_all_ancestors(spark):
+@pytest.mark.parametrize(("shallow_depth", "most_paths"), [(ancestry.SHALLOW_DEPTH, 15), (1000, 150)])
+def test_paths_lead_to_every_ancestor_at_its_distance(spark, monkeypatch, shallow_depth, most_paths):
+    monkeypatch.setattr(ancestry, "SHALLOW_DEPTH", shallow_depth)
     parents = tangled_parents() | {400: 401, 401: 402, 402: 400, 403: 401}
-    links = [{"node": node, "ancestor": parent, "steps": 2} for node, parent in parents.items() if parent in parents]
-    found = all_ancestors(local_frame(spark, links, "node int, ancestor int, steps int"))
-    pairs = [(node, above, 2 * hops) for node in parents for above, hops in climb(parents, node) if above != node]
-    assert_same_rows(found.collect(), pairs)
+    links = [{"node": n, "ancestor": p, "steps": 2} if p in parents else {"node": n} for n, p in parents.items()]
+    paths, entries = ancestry.ancestor_paths(local_frame(spark, links, "node int, ancestor int, steps int"))
+    places = paths.collect()
+    found = [
+        (entry.node, place.node, entry.steps + place.height - entry.height)
+        for entry in entries.collect()
+        for place in places
+        if place.path == entry.path and place.height >= entry.height
+    ]
+    above = {node: dict(climb(parents, node)) | {node: 0} for node in parents}
+    assert_same_rows(found, [(node, other, 2 * hops) for node in parents for other, hops in above[node].items()])
+    assert len({place.path for place in places if place.node < 150}) <= most_paths

@@ -44,3 +44,8 @@ def test_results_hold_under_other_session_settings(spark, awkward_dir, set_conf,
     set_conf("spark.sql.ansi.enabled", "false")
     set_conf("spark.sql.adaptive.enabled", "false")
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+
+
+def test_cascades_hold_when_every_thread_counts_as_deep(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.ancestry.SHALLOW_DEPTH", 0)
+    assert_matches_sql(QUERIES["news_reply_cascades"](spark, awkward_dir), forum_sql.NEWS_REPLY_CASCADES, awkward_dir)

@@ -6,7 +6,8 @@ from itertools import count
 
 import pytest
 
-from tallyhouse.plans.forum import activity, jobs, links, news, queries, sql, vote
+from tallyhouse.plans.forum import activity, jobs, links, queries, sql, vote
+from tallyhouse.plans.forum.cascades import reply_cascades
 from tallyhouse.sources import folders
 from tallyhouse.sources.tables import local_frame
 from tests.awkward_tables import read_records, write_parquet
@@ -146,10 +147,20 @@ def test_a_cascade_is_followed_down_a_deep_chain_and_across_a_hot_parent(spark):
         "string(id % 7) author",
         "if(id in (0, 1500), 'http://a.example', 'a reply') body",
     )
-    cascades = news.reply_cascades(comments, table(spark, "news_sites", [{"site_domain": "a.example"}]))
+    cascades = reply_cascades(comments, table(spark, "news_sites", [{"site_domain": "a.example"}]))
     assert sorted(cascades.collect()) == [("0", False, 1001, 2999, 1999, 7), ("1500", False, 1, 499, 499, 7)]
 
 
+def test_a_long_chain_of_sharing_comments_is_not_paired_up(spark):
+    length = 100_000
+    comments = spark.range(length).selectExpr(
+        "string(id) comment_id", "'t1_' || (id - 1) parent_id", "string(id % 60000) author", "'http://a.example' body"
+    )
+    cascades = reply_cascades(comments, table(spark, "news_sites", [{"site_domain": "a.example"}]))
+    expected = {(str(length - 1 - n), False, min(n, 1), n, n, min(n, 60_000)) for n in range(length)}
+    assert set(cascades.collect()) == expected
+
+
 @pytest.fixture
 def dumps(tmp_path):
     timed = "author,subreddit,subreddit_id,utc_datetime_str\n"
