@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 10 * 2**20
+from tallyhouse.functions.names import spare_name
+
 SALTS = 32
 HOT_SHARE = 0.01
 
@@ -15,26 +16,42 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table measures at most the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
+def lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join facts, which may be a stream, to a much smaller table; `how` is inner or any kind of left.
 
-    The table is broadcast if it measures at most `BROADCAST_BYTES`. Otherwise every key is salted.
+    The table is broadcast if it fits. Otherwise every key is salted by the columns `spread_by`, by default
+    all. Equal facts share a salt, so count them first where there can be many.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    return _salted_join(facts, table, on, how, F.lit(SALTS))
+    return _salted_join(facts, table, on, how, F.lit(SALTS), spread_by or facts.columns)
 
 
-def skew_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like `lookup`, for a table too large to copy. `facts` should be cheap to read twice.
+def skew_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+) -> DataFrame:
+    """Like `lookup`, for a table too large to copy: only the `hot` keys are salted.
 
-    A pass over the facts finds their hot keys, at most 1 / `HOT_SHARE` of them, and only those are salted.
+    Unless they are given, a pass over the facts finds them, so `facts` should be cheap to read twice.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    [hot_keys] = facts.dropna(subset=[key]).freqItems([key], HOT_SHARE).first()
+    is_hot = F.col(key).isin(hot_keys(facts, key) if hot is None else hot)
     salts = max(SALTS, facts.sparkSession.sparkContext.defaultParallelism)
-    return _salted_join(facts, table, [key], how, F.when(F.col(key).isin(hot_keys), salts).otherwise(1))
+    return _salted_join(facts, table, [key], how, F.when(is_hot, salts).otherwise(1), facts.columns)
+
+
+def hot_keys(facts: DataFrame, key: str) -> list:
+    """At most 1 / `HOT_SHARE` values of the key, among them all that hold that share of the facts."""
+    return facts.dropna(subset=[key]).freqItems([key], HOT_SHARE).first()[0]
 
 
 def add_missing(found: DataFrame, groups: DataFrame, expected: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -48,13 +65,16 @@ def add_missing(found: DataFrame, groups: DataFrame, expected: DataFrame, on: Se
     return slots.join(found, [*groups.columns, *on], "left")
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: Column) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: Column, spread_by: Sequence[str]
+) -> DataFrame:
     """Deal each key's facts over `salts` tasks, each of which gets a copy of the key's table rows.
 
-    The salt hashes the whole fact row, so it is the same when a task is retried.
+    The salt hashes values of the fact row, so it is the same when a task is retried.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    return salted.join(table.withColumn("_salt", _each_below(salts)), [*on, "_salt"], how).drop("_salt")
+    salt = spare_name(facts, "_salt")
+    salted = facts.withColumn(salt, F.pmod(F.hash(*spread_by), salts))
+    return salted.join(table.withColumn(salt, _each_below(salts)), [*on, salt], how).drop(salt)
 
 
 def _each_below(count: Column) -> Column:

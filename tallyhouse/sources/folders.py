@@ -2,12 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+_TEMPORARY: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system that Spark would read it from."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)
@@ -68,3 +76,14 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(located)
     system.deleteOnExit(located)
+    _TEMPORARY.add(folder)
+
+
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early. Any folder that `make_temporary` did not create in this run is refused."""
+    if folder not in _TEMPORARY:
+        raise ValueError(f"{folder} is not a temporary folder of this run")
+    _TEMPORARY.remove(folder)
+    system, located = _locate(spark, folder)
+    system.delete(located, True)
+    system.cancelDeleteOnExit(located)

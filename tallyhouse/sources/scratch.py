@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import setting
 from tallyhouse.sources import folders
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir`, kept until the application ends."""
@@ -19,12 +24,21 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once into a scratch table and read that back.
 
     This cuts the lineage, and unlike `checkpoint()` it leaves the optimizer a true size and columns it
-    can prune.
+    can prune. The shuffle files that led to the table are dropped once it is written.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(spark, purpose)
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        df.write.parquet(f"{folder}/table")
+    table = spark.read.schema(df.schema).parquet(f"{folder}/table")
+    _FOLDER_OF[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of frames that `materialize` returned, once nothing reads them any more."""
+    for table in tables:
+        folders.remove_temporary(table.sparkSession, _FOLDER_OF.pop(table))
 
 
 def _shared_root(spark: SparkSession) -> str:

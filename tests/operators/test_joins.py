@@ -20,15 +20,17 @@ def names(spark):
 
 
 @pytest.fixture
-def nothing_is_small(set_conf, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+def nothing_is_small(set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.enabled", "false")
 
 
-def test_a_small_table_is_broadcast(facts, names, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert "BroadcastHashJoin" in physical_plan(joins.lookup(facts, names, ["key"]))
+def test_a_table_is_broadcast_up_to_the_sessions_limit(facts, names, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", joins.estimated_bytes(names))
+    plan = physical_plan(joins.lookup(facts, names, ["key"]))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+    set_conf("spark.sql.autoBroadcastJoinThreshold", joins.estimated_bytes(names) - 1)
+    assert "_salt" in physical_plan(joins.lookup(facts, names, ["key"]))
 
 
 @pytest.mark.parametrize(("join", "on"), SALTING_JOINS)

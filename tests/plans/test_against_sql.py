@@ -30,8 +30,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize(
     "name", ["author_location_vote", "news_link_locator", "near_miss_domains", "feature_vectors", "news_reply_cascades"]
 )
-def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, set_conf, monkeypatch, name):
-    monkeypatch.setattr("tallyhouse.operators.joins.BROADCAST_BYTES", -1)
+def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, set_conf, name):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
