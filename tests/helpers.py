@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.sources.tables import SCHEMAS, local_frame, table_path
+from tallyhouse.sources.tables import SCHEMAS, local_frame
 
 
 def table(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFrame:
@@ -31,11 +31,10 @@ def assert_maps(spark: SparkSession, column: Column, cases: Mapping, kind: str =
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
