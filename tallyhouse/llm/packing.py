@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.names import spare_name
 from tallyhouse.llm.batches import binary_array, byte_slices, count_within
 from tallyhouse.llm.tokens import Encoder, shared_encoder
 from tallyhouse.sources.scratch import materialize
@@ -73,18 +72,19 @@ def pack_pieces(
     n_pieces = stored.count()
     n_lanes = max(1, ceil(n_pieces / lane_pieces))
     n_waves = max(1, ceil(n_pieces / n_lanes / open_bins))
-    draw, lane, wave = (spare_name(stored, name) for name in ("draw", "lane", "wave"))
-    repeat = F.row_number().over(Window.partitionBy(lane, draw).orderBy("length"))
+    repeat = F.row_number().over(Window.partitionBy("lane", "draw").orderBy("length"))
     arrivals = (
-        stored.withColumn(draw, F.xxhash64(F.struct("*")))
-        .withColumn(lane, F.pmod(draw, F.lit(n_lanes)).cast("int"))
-        .repartitionById(n_lanes, lane)
-        .withColumn(wave, F.pmod(F.shiftright(draw, 32) + repeat, F.lit(n_waves)))
-        .sortWithinPartitions(wave, F.desc("length"), draw)
-        .drop(draw, lane, wave)
+        stored.select("length", F.struct("*").alias("row"))
+        .withColumn("draw", F.xxhash64("row"))
+        .withColumn("lane", F.pmod("draw", F.lit(n_lanes)).cast("int"))
+        .repartitionById(n_lanes, "lane")
+        .withColumn("wave", F.pmod(F.shiftright("draw", 32) + repeat, F.lit(n_waves)))
+        .sortWithinPartitions("wave", F.desc("length"), "draw")
+        .select("length", "row")
     )
-    added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    return arrivals.mapInArrow(partial(_pack_lane, capacity, open_bins), StructType([*stored.schema, *added]))
+    schema = StructType([*arrivals.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    placed = arrivals.mapInArrow(partial(_pack_lane, capacity, open_bins), schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
