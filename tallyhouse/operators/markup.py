@@ -1,8 +1,8 @@
 """Turning stored HTML pages into rows: one per repeated block, such as a product tile.
 
 Retail pages nest tiles, leave tags open and hide look-alike markup in scripts, so an element's extent
-needs a stack of open tags, which neither `xpath` nor a regular expression has. This is the library's only
-Python in tasks, and it does no more than cut out raw text; all interpretation is left to Spark.
+needs a stack of open tags, which neither `xpath` nor a regular expression has. The Python in the tasks does
+no more than cut out raw text; all interpretation is left to Spark.
 """
 
 import re

@@ -69,6 +69,7 @@ def read_ordered_csv(
     numbered: bool = False,
     constants: Mapping[str, object] | None = None,
     skip_lines: int = 1,
+    needs_order: bool = True,
     encoding: str = UTF_8,
     multiline: bool = False,
 ) -> DataFrame:
@@ -77,6 +78,8 @@ def read_ordered_csv(
     Files as their source delivers them lack that column and any `constants`. Their rows are counted from
     1, file after file by name, past the first `skip_lines` non-empty lines of each. `numbered` files hold
     all columns; where they have titles above the header, all lines without a position are dropped.
+
+    Counting writes the rows down once. If nothing `needs_order`, that is spared and every position is 0.
     """
     position, *fields = declared = StructType.fromDDL(schema)
     if numbered:
@@ -86,6 +89,9 @@ def read_ordered_csv(
         return rows.where(F.isnotnull(position.name)) if skip_lines > 1 else rows
     constants = {name: F.lit(value).cast(declared[name].dataType) for name, value in (constants or {}).items()}
     in_file = StructType([field for field in fields if field.name not in constants])
+    if not needs_order and skip_lines <= 1:
+        rows = read_csv(spark, path, in_file, header=bool(skip_lines), encoding=encoding, multiline=multiline)
+        return rows.withColumns({**constants, position.name: F.lit(0).cast(position.dataType)}).select(*declared.names)
     rows = read_csv(spark, path, in_file, header=False, encoding=encoding, multiline=multiline)
     return number_lines(rows, position.name, skip_lines).withColumns(constants).select(*declared.names)
 

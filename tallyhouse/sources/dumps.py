@@ -1,13 +1,23 @@
 """Per-community forum dumps: headed CSV files named `<Community>_comments.csv` or `_submissions.csv`."""
 
+import io
+import sys
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import LATIN_1, csv_reader, file_name
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import local_frame
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KINDS = ("comments", "submissions")
 TIME_COLUMN = "utc_datetime_str"
 COLUMNS = ("author", "subreddit", "subreddit_id", TIME_COLUMN)
@@ -19,10 +29,10 @@ def read_dumps(spark: SparkSession, folder: str, *, encoding: str = LATIN_1, mul
     """The posts of all dumps below `folder`, with their `file_name` and whether the file `has_time`.
 
     Dumps differ in which columns they have and in what order, while Spark maps CSV columns by position. So
-    a light text scan first finds each file's header, and one CSV scan then picks the fields by it. Empty
+    tasks first read each file's header line, and one CSV scan then picks the fields by it. Empty
     and stray files give no rows. A large dump may come in several sub-folders under the same name.
     """
-    headers = materialize(_headers(spark, folder), "dump-headers")
+    headers = materialize(_headers(spark, folder), "dump-headers").where(f"{COLUMNS[0]}_at > 0")
     width = headers.agg(F.max(F.greatest(*(f"{name}_at" for name in COLUMNS)))).first()[0] or 1
     fields = [f"field_{number}" for number in range(width)]
     reader = csv_reader(spark, encoding=encoding, multiline=multiline)
@@ -42,16 +52,47 @@ def list_dumps(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(file_name(F.substring_index("path", "/", -1)).alias("file_name"))
 
 
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """A text that changes when a dump below `folder` is added, removed, moved or rewritten. No dump is opened."""
+    digest = "count(*) || ' files ' || hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return spark.read.load(folder, "binaryFile", **_DISCOVERY).selectExpr(digest).first()[0]
+
+
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, the position from 1 of each wanted column in its header, or 0."""
-    lines = spark.read.text(folder, **_DISCOVERY).where("_metadata.file_block_start = 0")
-    candidates = lines.where(F.contains("value", F.lit(COLUMNS[0]))).selectExpr(
-        "_metadata.file_path as path", "_metadata.file_name", "value", "monotonically_increasing_id() as place"
-    )
     # Dropping quotes and anything outside ASCII also drops a byte order mark.
-    names = F.split(F.regexp_replace(F.min_by("value", "place"), r'"|[^ -~]', ""), ",")
-    return (
-        candidates.groupBy("path", "file_name")
-        .agg(*(F.array_position(names, name).alias(f"{name}_at") for name in COLUMNS))
-        .withColumn("file_name", file_name("file_name"))
+    names = F.split(F.regexp_replace("header", r'"|[^ -~]', ""), ",")
+    return _header_lines(spark, folder).select(
+        "path",
+        file_name("file_name").alias("file_name"),
+        *(F.array_position(names, name).alias(f"{name}_at") for name in COLUMNS),
     )
+
+
+def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's readers cannot stop after one line, so Arrow opens the files. A store it cannot reach is scanned."""
+    file = ("_metadata.file_path as path", "_metadata.file_name")
+    if _arrow_reaches(folders.qualified(spark, folder)):
+        files = spark.read.load(folder, "binaryFile", **_DISCOVERY).selectExpr(*file)
+        files = files.coalesce(spark.sparkContext.defaultParallelism)
+        return files.withColumn("header", F.arrow_udf(_first_lines, "string")("path"))
+    lines = spark.read.text(folder, **_DISCOVERY).where("_metadata.file_block_start = 0 and trim(value) != ''")
+    placed = lines.selectExpr(*file, "value", "monotonically_increasing_id() as place")
+    return placed.groupBy("path", "file_name").agg(F.min_by("value", "place").alias("header"))
+
+
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        system, path = fs.FileSystem.from_uri(uri)
+        return system.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, ValueError, ImportError):
+        return False
+
+
+def _first_lines(uris: pa.Array) -> pa.Array:
+    def first_line(uri: str) -> str:
+        system, path = fs.FileSystem.from_uri(uri)
+        with io.TextIOWrapper(system.open_input_stream(path), LATIN_1) as lines:
+            return next((line for line in lines if line.strip()), "")
+
+    return pa.array(map(first_line, uris.to_pylist()), pa.string())

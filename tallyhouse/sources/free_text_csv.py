@@ -1,44 +1,80 @@
-"""Headed UTF-8 CSV whose quoted values hold line breaks, in files of any size."""
+"""Headed UTF-8 CSV whose quoted values hold line breaks, in files of any size.
 
+Spark cannot split such a file, because a split may begin inside a value. Here every split is read as plain
+lines, and follows both possibilities until they agree that a record has ended; the first line with a quoted
+value usually settles that. From there on it joins its own lines. The few loose lines at the splits' edges
+are, in file order, a CSV text themselves, and are joined by the same rule after a small shuffle.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tallyhouse.sources.csv_files import DIALECT, number_lines, read_csv
+from tallyhouse.sources.csv_files import DIALECT
+from tallyhouse.sources.csv_grammar import ends_inside_quotes, split_records
+from tallyhouse.sources.scratch import materialize
 
-LARGEST_WHOLE_FILE = 2**30
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK_LINES = 100_000
+_BATCH_ROWS = 4096
 
 
-def read_free_text_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file or folder, without leaving a huge file to one task.
+def read_free_text_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+    """Read a file or folder in one scan, with one grammar at every size.
 
-    Spark cannot split such a file, because a split may begin inside a value. If any file is larger than
-    `LARGEST_WHOLE_FILE`, all are read as plain lines instead, and the records are put together again.
+    Records may end in LF, CRLF or CR. Files are split at `line_end`, so name CR for large files that use it alone.
     """
-    largest = spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0] or 0
-    if largest <= LARGEST_WHOLE_FILE:
-        return read_csv(spark, path, schema, multiline=True)
-    lines = number_lines(spark.read.text(path, lineSep="\n"), "line_no", skip_lines=1)
-    records = _join_records(lines).where("record != ''")
-    return records.select(F.inline(F.array(F.from_csv("record", schema, DIALECT))))
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep=line_end).select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.lit(0).cast("long").alias("place"),
+        F.expr("_metadata.file_block_start = 0 as may_be_header"),
+        line.cast("binary").alias("text"),
+        ends_inside_quotes(line).alias("opens"),
+        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
+    )
+    joined = materialize(_join_lines(lines, line_end), "csv-records")
+    edges = joined.where("opens is not null").repartition("file").sortWithinPartitions("file", "split", "place")
+    texts = joined.where("opens is null").union(_join_lines(edges.withColumn("split", F.expr("0L")), line_end))
+    records = F.array_remove(split_records(F.col("text").cast("string")), "")
+    return (
+        texts.select("may_be_header", F.posexplode(records).alias("number", "record"))
+        .where("not (may_be_header and number = 0)")
+        .select(F.inline(F.array(F.from_csv("record", schema, DIALECT))))
+    )
 
 
-def _join_records(lines: DataFrame) -> DataFrame:
-    """A line with an odd number of quotes flips between outside and inside a value.
+def _join_lines(lines: DataFrame, line_end: str) -> DataFrame:
+    kind = to_arrow_type(lines.schema.toNullable())
 
-    So the flips before a line tell whether it continues a record, and which. They are counted within
-    blocks of lines, and only the blocks' totals go through a single window.
-    """
-    flips = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
-    lines = lines.selectExpr("*", f"{flips} as flips", f"line_no div {_BLOCK_LINES} as block")
-    before_block = """if(sum(flips) over () % 2 = 0, sum(flips) over (order by block) - flips,
-                         raise_error('the CSV files have an unbalanced quote'))"""
-    blocks = lines.groupBy("block").agg(F.sum("flips").alias("flips")).selectExpr("block", f"{before_block} as start")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value"))).value, "\n")
-    return (
-        lines.join(blocks, "block")
-        .selectExpr("*", "start + sum(flips) over (partition by block order by line_no) - flips as before")
-        .groupBy(F.expr("if(before % 2 = 0 and flips = 0, -line_no, before div 2)"))
-        .agg(F.rtrim(text, F.lit("\r")).alias("record"))
-    )
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
+        splits = groupby((row for batch in columns for row in zip(*batch)), itemgetter(0, 1))
+        rows = ((*key, *row) for key, own in splits for row in _join_split(own, key[1] == 0, line_end.encode()))
+        for some in batched(rows, _BATCH_ROWS):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, kind))
+
+    return lines.mapInArrow(join, lines.schema.toNullable())
+
+
+def _join_split(lines: Iterable[tuple], is_aligned: bool, line_end: bytes) -> Iterator[tuple]:
+    """Whole records, whose last two fields are null, and unchanged the lines that reach beyond the split."""
+    is_inside = {False} if is_aligned else {False, True}
+    held, has_content = [], False
+    for place, (_, _, _, may_be_header, text, opens, stays_open) in enumerate(lines):
+        held.append((place, may_be_header and not has_content, text, opens, stays_open))
+        has_content = has_content or bool(text.strip(b"\r\n"))
+        is_inside = {stays_open if inside else opens for inside in is_inside}
+        if True not in is_inside:
+            yield from [(*held[0][:2], line_end.join(line[2] for line in held), None, None)] if is_aligned else held
+            held, is_aligned = [], True
+    yield from held

@@ -1,14 +1,13 @@
 """Workbooks exported as one CSV file per sheet, named `<workbook_id>_<sheet>.csv`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.csv_files import file_name
+from tallyhouse.sources.csv_grammar import split_fields, split_records
 from tallyhouse.sources.tables import read_parquet
 
 _NAME = r"(?s)\A(-?[0-9]+)_(.*)\.csv\z"
-_ROW = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?)*+)(?:\r\n?|\n|\z)'
-_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,13 +26,6 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract(name, _NAME, 2).alias("sheet"),
         F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")).alias("text"),
     ).dropna(subset=["workbook_id"])
-    rows = sheets.select("workbook_id", "sheet", F.posexplode(F.regexp_extract_all("text", F.lit(_ROW), 1)))
-    cells = F.regexp_extract_all(F.concat(F.lit(","), "col"), F.lit(_CELL), 1)
-    return rows.select(
-        "workbook_id", "sheet", (F.col("pos") + 1).alias("row_no"), F.transform(cells, _value).alias("cells")
-    )
-
-
-def _value(cell: Column) -> Column:
-    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), unquoted).when(cell != "", cell)
+    rows = sheets.select("workbook_id", "sheet", F.posexplode(split_records(F.col("text"))).alias("place", "record"))
+    cells = split_fields(F.col("record"))
+    return rows.select("workbook_id", "sheet", (F.col("place") + 1).alias("row_no"), cells.alias("cells"))

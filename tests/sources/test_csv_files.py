@@ -3,12 +3,13 @@ from itertools import product
 
 import pytest
 
-from tallyhouse.sources import free_text_csv
+from tallyhouse.sources import dumps
 from tallyhouse.sources.csv_files import WINDOWS_1252, read_csv, read_lookup, read_ordered_csv
 from tallyhouse.sources.dumps import list_dumps, read_dumps
+from tallyhouse.sources.free_text_csv import read_free_text_csv
 from tallyhouse.sources.sheets import read_sheets
 from tests.awkward_tables import STRANGE
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 
 
 def test_every_windows_1252_character_is_decoded(spark, tmp_path):
@@ -45,14 +46,10 @@ def test_a_lookup_keeps_blank_entries_in_their_place(spark, tmp_path):
     assert sorted(rows.collect()) == [(1, "two\nlines", ""), (2, None, None), (3, "last", "x")]
 
 
-@pytest.fixture
-def every_file_is_huge(set_conf, monkeypatch):
-    set_conf("spark.sql.files.maxPartitionBytes", "3000")
-    monkeypatch.setattr(free_text_csv, "LARGEST_WHOLE_FILE", 0)
-    monkeypatch.setattr(free_text_csv, "_BLOCK_LINES", 50)
+@pytest.mark.parametrize("split_bytes", ["3000", "1g"])
+def test_records_are_rejoined_across_splits(spark, tmp_path, set_conf, split_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
 
-
-def test_records_are_rejoined_across_splits(spark, tmp_path, every_file_is_huge):
     def field(text):
         return "" if text is None else '"' + text.replace('"', '""') + '"'
 
@@ -61,14 +58,31 @@ def test_records_are_rejoined_across_splits(spark, tmp_path, every_file_is_huge)
     for name, line_end, part in (("a.csv", "\n", records[:100]), ("b.csv", "\r\n", records[100:])):
         lines = ["n,a,b", *(f"{number},{field(a)},{field(b)}" for number, a, b in part), "", ""]
         (tmp_path / name).write_bytes(line_end.join(lines).encode())
-    rows = free_text_csv.read_free_text_csv(spark, str(tmp_path), "n int, a string, b string")
+    rows = read_free_text_csv(spark, str(tmp_path), "n int, a string, b string")
     assert sorted(rows.collect()) == records
 
 
-def test_an_unbalanced_quote_is_refused_instead_of_swallowing_records(spark, tmp_path, every_file_is_huge):
-    (tmp_path / "a.csv").write_text('n,a\n1,a 65" screen\n2,next\n')
-    with pytest.raises(Exception, match="unbalanced quote"):
-        free_text_csv.read_free_text_csv(spark, str(tmp_path), "n int, a string").collect()
+@pytest.mark.parametrize(("line_end", "split_at"), [("\n", "\n"), ("\r\n", "\n"), ("\r", "\n"), ("\r", "\r")])
+def test_bare_quotes_give_the_rows_of_sparks_own_reader(spark, tmp_path, set_conf, line_end, split_at):
+    set_conf("spark.sql.files.maxPartitionBytes", "300")
+    fields = ["plain", 'a 65" screen', '55" or 65"', '"one, ""two"""', '"' + "a line, and\n" * 30 + '"', '""', ""]
+    records = ["n,a,b", *(f"{number},{a},{b}" for number, (a, b) in enumerate(product(fields, fields)))]
+    (tmp_path / "a.csv").write_bytes(line_end.join(records).encode())
+    arguments = spark, str(tmp_path), "n int, a string, b string"
+    rows = sorted(read_free_text_csv(*arguments, split_at).collect())
+    assert len(rows) == 49 and rows == read_csv(*arguments, multiline=True).collect()
+
+
+def test_an_unclosed_quote_is_refused_instead_of_swallowing_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,a\n1,"never closed\n2,next\n')
+    with pytest.raises(Exception, match="unclosed quote"):
+        read_free_text_csv(spark, str(tmp_path), "n int, a string").collect()
+
+
+def test_an_inch_mark_in_a_sheet_swallows_no_row(spark, tmp_path):
+    (tmp_path / "1_summary.csv").write_bytes(b'TVs 55" and up\n\nBrand,65"\rA,1\r\n"B" sets,2\nC,3\n')
+    cells = [row.cells for row in sorted(read_sheets(spark, str(tmp_path)).collect())]
+    assert cells == [['TVs 55" and up'], [None], ["Brand", '65"'], ["A", "1"], ['"B" sets', "2"], ["C", "3"]]
 
 
 def test_sheets_keep_blank_rows_and_uneven_lengths(spark, tmp_path):
@@ -85,7 +99,10 @@ def test_sheets_keep_blank_rows_and_uneven_lengths(spark, tmp_path):
     assert_same_rows(read_sheets(spark, str(tmp_path)).collect(), expected)
 
 
-def test_dumps_are_read_by_column_name(spark, tmp_path, set_conf):
+@pytest.mark.parametrize("needs_scan", [False, True])
+def test_dumps_are_read_by_column_name(spark, tmp_path, set_conf, monkeypatch, needs_scan):
+    if needs_scan:
+        monkeypatch.setattr(dumps, "_arrow_reaches", lambda uri: False)
     set_conf("spark.sql.files.maxPartitionBytes", "500")
     # The accounts are made up for the test.
     files = {
@@ -101,3 +118,4 @@ def test_dumps_are_read_by_column_name(spark, tmp_path, set_conf):
     expected += [("New_Town_submissions.csv", False, "zoé", "b", None, None)]
     assert_same_rows(read_dumps(spark, str(tmp_path)).collect(), expected)
     assert {row.file_name for row in list_dumps(spark, str(tmp_path)).collect()} == set(list(files)[:-1])
+    assert ("FileScan text" in physical_plan(dumps._headers(spark, str(tmp_path)))) == needs_scan
