@@ -26,8 +26,8 @@ from tallyhouse.plans.housing.training import (
     MODELS,
     SEED,
     ModelSpec,
+    as_cells,
     fit_model,
-    pool_sales,
     predict,
     rmse,
     run_together,
@@ -109,7 +109,7 @@ def learning_curve(
 ) -> DataFrame:
     """Test error and fitting time by region and sample size. Fits take turns, so none slows another's clock."""
     is_train = train_or_test("line_id", seed, spec.test_share) == "train"
-    cells = pool_sales(rows, seed, sample=smallest_sample("line_id", seed, percents), is_train=is_train)
+    cells = as_cells(rows, [spec], sample=smallest_sample("line_id", seed, percents), is_train=is_train)
     region_rows = dict(cells.groupBy("region").agg(F.sum("n_rows")).collect())
     samples = cells.withColumn("label", F.explode(F.lit(list(percents)))).where("sample <= label")
     trials = {(trial.region, trial.label): trial for trial in _prepare_trials(samples)}
@@ -123,7 +123,7 @@ def learning_curve(
 
 def forecast_backtest(rows: DataFrame, models: Mapping[str, ModelSpec] = MODELS, seed: int = SEED) -> DataFrame:
     """Each model's error on a region's latest year after training on all years before it."""
-    cells = pool_sales(rows, seed).withColumn("transfer_year", F.year("transfer_month"))
+    cells = as_cells(rows, models.values()).withColumn("transfer_year", F.year("transfer_month"))
     latest = dict(cells.groupBy("region").agg(F.max("transfer_year")).collect())
     cells = cells.withColumn("label", mapped("region", latest).cast("int"))
     trials = _prepare_trials(cells.withColumn("is_train", F.expr("transfer_year < label")))
@@ -139,7 +139,7 @@ def tune_models(
     rows: DataFrame, candidates: Sequence[tuple[str, ModelSpec]] = CANDIDATES, n_folds: int = 3, seed: int = SEED
 ) -> DataFrame:
     """Each named candidate's cross-validated error per region, on folds that all candidates share."""
-    cells = pool_sales(rows, seed, fold=random_group("line_id", seed, "fold", n_folds))
+    cells = as_cells(rows, (spec for _, spec in candidates), fold=random_group("line_id", seed, "fold", n_folds))
     folds = cells.withColumn("label", F.explode(F.lit(list(range(n_folds)))))
     trials = _prepare_trials(folds.withColumn("is_train", F.expr("fold != label")))
 

@@ -4,6 +4,8 @@ Every feature is discrete, so sales with equal traits are pooled into a cell tha
 price and variance. Squared error splits exactly into a part between cells and a constant part within
 them. A fit on cells weighted by their number therefore minimises the same loss as a fit on the sales, and
 errors are exact, while the register is scanned once however many models follow.
+
+A random forest draws single sales for each tree, which no pooling preserves. For it every sale is a cell.
 """
 
 import math
@@ -18,15 +20,12 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sampling import random_group
 from tallyhouse.plans.housing.features import TRAITS
 from tallyhouse.sources.scratch import materialize
 
 SEED = 2023
 
-# A forest resamples whole cells. Dealing equal sales into several keeps a common kind in every tree.
-_CELLS_PER_KIND = 8
-_CELLS_PER_TASK = 4_000
+_CELLS_OF_ONE_TASK = 1_000
 _CONCURRENT_FITS = 8
 
 
@@ -49,24 +48,31 @@ BOOSTED = ModelSpec("boosted", GBTRegressor, {"maxIter": 10, "maxDepth": 5, "ste
 MODELS = {spec.name: spec for spec in (LASSO, FOREST, BOOSTED)}
 
 
-def pool_sales(rows: DataFrame, seed: int, **strata: Column) -> DataFrame:
-    """A stored table of cells: `n_rows` sales with mean `price` and `variance`, apart by region and strata."""
-    hand = random_group("line_id", seed, "cell", _CELLS_PER_KIND)
-    cells = (
-        rows.withColumns({"hand": hand, **strata})
-        .groupBy("region", *TRAITS, "hand", *strata)
-        .agg(F.count("*").alias("n_rows"), F.avg("price").alias("price"), F.var_pop("price").alias("variance"))
-        .withColumn("cell_id", F.xxhash64(*TRAITS, "hand", *strata))
-    )
-    return materialize(cells.drop("hand"), "cells")
+def as_cells(rows: DataFrame, specs: Iterable[ModelSpec], **strata: Column) -> DataFrame:
+    """A stored table of the cells that suit all the models: `n_rows` sales with mean `price` and `variance`.
+
+    Sales of different regions or strata are never pooled.
+    """
+    sales = rows.withColumns(strata).select("line_id", "region", *TRAITS, *strata, F.col("price").cast("double"))
+    if any(spec.regressor is RandomForestRegressor for spec in specs):
+        cells = sales.selectExpr("*", "1L as n_rows", "0D as variance").withColumnRenamed("line_id", "cell_id")
+    else:
+        cells = (
+            sales.groupBy("region", *TRAITS, *strata)
+            .agg(F.count("*").alias("n_rows"), F.avg("price").alias("price"), F.var_pop("price").alias("variance"))
+            .withColumn("cell_id", F.xxhash64(*TRAITS, *strata))
+        )
+    return materialize(cells, "cells")
 
 
 def fit_model(spec: ModelSpec, cells: DataFrame, n_cells: int, seed: int) -> Model:
     """Fit one distributed model on encoded cells.
 
-    Cells are laid out by their id, so the trees' sampling is the same on every run and after a lost task.
+    Their layout follows from their ids and their number alone, so the trees' sampling is the same on any
+    cluster and after a lost task. Every task adds its own histograms to each pass, so tasks grow in number
+    and in size alike, with the square root of the cells.
     """
-    tasks = min(math.ceil(n_cells / _CELLS_PER_TASK), cells.sparkSession.sparkContext.defaultParallelism)
+    tasks = math.ceil(math.sqrt(n_cells / _CELLS_OF_ONE_TASK))
     laid_out = cells.repartition(tasks, "cell_id").sortWithinPartitions("cell_id")
     regressor = spec.regressor(
         featuresCol="vector", labelCol="price", weightCol="n_rows", predictionCol="predicted_price", **spec.params

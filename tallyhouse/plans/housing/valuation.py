@@ -16,8 +16,8 @@ from tallyhouse.plans.housing.training import (
     LASSO,
     SEED,
     ModelSpec,
+    as_cells,
     fit_model,
-    pool_sales,
     predict,
     run_together,
 )
@@ -38,7 +38,7 @@ class Valuer:
     @classmethod
     def fit(cls, rows: DataFrame, spec: ModelSpec, folder: str, seed: int = SEED, min_rows: int = 1) -> "Valuer":
         """Train on all of `rows`. The encodings are stored in `folder`; `save_models` adds the models."""
-        cells = pool_sales(rows, seed)
+        cells = as_cells(rows, [spec])
         sizes = cells.groupBy("region").agg(F.count("*").alias("n_cells"), F.sum("n_rows").alias("n_rows"))
         n_cells = {size.region: size.n_cells for size in sizes.collect() if size.n_rows >= min_rows}
         cells = cells.where(F.col("region").isin(list(n_cells)))

@@ -7,12 +7,12 @@ from datetime import datetime
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.housing import evaluation, jobs, queries, sql, valuation
 from tallyhouse.plans.housing.register import model_rows
-from tallyhouse.plans.housing.training import BOOSTED, FOREST, LASSO
+from tallyhouse.plans.housing.training import BOOSTED, FOREST, LASSO, SEED
 from tallyhouse.plans.housing.valuation import Valuer
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import read_records, write_parquet
@@ -128,6 +128,27 @@ def test_trees_on_pooled_sales_equal_trees_on_single_sales(spark, tmp_path):
     assert_same_rows(pooled.collect(), expected.select("line_id", "prediction").collect())
 
 
+def test_the_forest_equals_a_plain_one_on_hundreds_of_equal_sales(spark, tmp_path):
+    records = ({**SALE, "line_id": n, "price": n % 3 * 999 + n * n % 701, "property_type": "FTD"[n % 3]} for n in range(900))
+    rows, spec = model_rows(table(spark, "property_transfers", records)), FOREST.with_params(numTrees=5)
+    valuer = Valuer.fit(rows, spec, str(tmp_path))
+    single = valuer.encodings.apply(rows).withColumn("features", array_to_vector("features"))
+    plain = RandomForestRegressor(labelCol="price", seed=SEED, **spec.params)
+    expected = plain.fit(single.coalesce(1).sortWithinPartitions("line_id")).transform(single)
+    valued = valuer.value(rows).select("line_id", "predicted_price")
+    assert_same_rows(valued.collect(), expected.select("line_id", "prediction").collect())
+
+
+def test_the_forests_error_does_not_depend_on_the_cores(spark, sample_dir, set_conf, monkeypatch):
+    def errors(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        set_conf("spark.sql.shuffle.partitions", cores)
+        rows = rows_of(spark, sample_dir).repartition(cores)
+        return evaluation.learning_curve(rows, FOREST.with_params(numTrees=5), percents=[100]).drop("duration_s").collect()
+
+    assert_same_rows(errors(1), errors(4))
+
+
 @pytest.mark.parametrize("spec", [LASSO, FOREST.with_params(numTrees=3), BOOSTED.with_params(maxIter=2)])
 def test_equal_sales_still_train_a_model_that_values_unseen_ones(spark, tmp_path, spec):
     training = [{**SALE, "line_id": n, "price": 100 + n} for n in range(3)]
