@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # Up to this mean number of ancestors per node, listing them all is cheaper than finding long paths.
 SHALLOW_DEPTH = 16
@@ -36,13 +36,37 @@ def nearest_marked_ancestors(nodes: DataFrame) -> DataFrame:
         pointers = _jump(pointers.where("not has_arrived"), union_all([*arrived[:-1], pointers]))
 
 
+def find_loops(links: DataFrame) -> DataFrame:
+    """Each `node` that is its own ancestor, with its `loop`, named by the smallest member, and the `steps` up to that.
+
+    `links` has a `node`, its direct `ancestor` and the `steps` there. For the smallest member itself the steps
+    are one whole lap. Pointers that reach a root drop out, and those that remain end up inside a loop.
+    """
+    first = ("node", "ancestor", "bigint(steps) as steps", "struct(ancestor as node, bigint(steps) as steps) as lowest")
+    pointers = materialize(links.selectExpr(*first), "pointers")
+    n_before, n_left, reach = None, pointers.count(), 1
+    while n_left and (n_left != n_before or reach < n_left):
+        onward = pointers.selectExpr("node as ancestor", "struct(ancestor, steps, lowest) as next")
+        jumped = skew_join(pointers, onward, "ancestor").selectExpr(
+            "node",
+            "next.ancestor",
+            "steps + next.steps as steps",
+            "least(lowest, struct(next.lowest.node as node, steps + next.lowest.steps as steps)) as lowest",
+        )
+        previous, pointers = pointers, materialize(jumped, "pointers")
+        release(previous)
+        n_before, n_left, reach = n_left, pointers.count(), 2 * reach
+    members = pointers.join(pointers.selectExpr("ancestor as node").distinct(), "node")
+    return materialize(members.selectExpr("node", "lowest.node as loop", "lowest.steps"), "loops")
+
+
 def ancestor_paths(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Who stands above whom, in a few rows per node however deep the forest is.
 
-    `links` has every `node` with its direct `ancestor`, null for a root, and the `steps` there. The forest
-    is cut into upward paths, which in a shallow one are single nodes. The first result gives each node's
-    `path` and `height` on it. The second gives, for each path on a node's climb, the `ancestor` at which it
-    is entered, the `steps` to that, and its `path` and `height`; the rest of the path is above the node too.
+    `links` has every `node` with its direct `ancestor`, null for a root, and the `steps` there; it has no
+    loops. The forest is cut into upward paths, which in a shallow one are single nodes. The first result gives
+    each node's `path` and `height` on it. The second gives, for each path on a node's climb, the `ancestor` at
+    which it is entered, the `steps` to that, and its `path` and `height`; the rest of the path is above the node too.
     """
     paths = materialize(links.selectExpr("*", "node as path", "0 as height"), "paths")
     above = _all_ancestors(paths, max_pairs=SHALLOW_DEPTH * paths.count())
@@ -55,24 +79,16 @@ def ancestor_paths(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _split_into_paths(links: DataFrame) -> DataFrame:
-    """Paths of which a climb crosses about log(n), with each link moved on to the first node beyond its path.
-
-    A path that runs into a loop has nothing beyond it and is cut into single nodes.
-    """
+    """Paths of which a climb crosses about log(n), with each link moved on to the first node beyond its path."""
     places = _lowest_drawn_descendants(links)
     nodes = links.join(places, "node")
-    ancestors = places.selectExpr("node as ancestor", "path as next_path", "height as next_height")
     exits = (
-        skew_join(nodes, ancestors, "ancestor")
-        .where("next_path != path or next_height <= height")
-        .selectExpr("path", "ancestor as beyond", "height + steps as beyond_height", "next_path = path as is_loop")
+        skew_join(nodes, places.selectExpr("node as ancestor", "path as next_path"), "ancestor")
+        .where("next_path != path")
+        .selectExpr("path", "ancestor as beyond", "height + steps as beyond_height")
     )
     return skew_join(nodes, materialize(exits, "path-exits"), "path", "left").selectExpr(
-        "node",
-        "if(is_loop, node, path) as path",
-        "if(is_loop, 0, height) as height",
-        "if(is_loop, ancestor, beyond) as ancestor",
-        "if(is_loop, steps, beyond_height - height) as steps",
+        "node", "path", "height", "beyond as ancestor", "beyond_height - height as steps"
     )
 
 
@@ -82,7 +98,7 @@ def _lowest_drawn_descendants(links: DataFrame) -> DataFrame:
     Nodes with the same answer lie one above the other, and on the way up the answer changes as rarely as
     a random sequence sets a new record.
     """
-    state = links.selectExpr("*", "node as path", "0 as height")
+    state, stored = links.selectExpr("*", "node as path", "0 as height"), []
     while True:
         pointers = state.where("ancestor is not null")
         known = state.selectExpr("node", "path", "height", "false as is_new")
@@ -98,6 +114,8 @@ def _lowest_drawn_descendants(links: DataFrame) -> DataFrame:
             .select(*_LINK, "best.path", "best.height", "best.is_new"),
             "draws",
         )
+        release(*stored)
+        stored = [state]
         if state.where("is_new").isEmpty():
             return state.select("node", "path", "height")
 
@@ -105,14 +123,16 @@ def _lowest_drawn_descendants(links: DataFrame) -> DataFrame:
 def _all_ancestors(links: DataFrame, max_pairs: float = math.inf) -> DataFrame | None:
     """Each node with every other that its links lead to and the fewest steps there; None if that is too many."""
     reach = links.select(*_LINK).where("node != ancestor")
-    n_pairs = reach.count()
+    n_pairs, stored = reach.count(), []
     while n_pairs <= max_pairs:
         farthest = reach.groupBy("node").agg(F.max(F.struct("steps", "ancestor")).alias("end"))
         longer = union_all([reach, _jump(farthest.select("node", "end.*"), reach)]).where("node != ancestor")
         reach = materialize(longer.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")), "reach")
-        n_before, n_pairs = n_pairs, reach.count()
+        release(*stored)
+        n_before, n_pairs, stored = n_pairs, reach.count(), [reach]
         if n_pairs == n_before:
             return reach
+    release(*stored)
     return None
 
 

@@ -3,12 +3,15 @@
 Pairing every sharer with all its replies would be quadratic in a deep thread. Instead replies are summed by
 author at their nearest sharer, and the tree of sharers is cut into upward paths. A sum is handed once to
 each of the few paths above it, and running totals along a path do the rest.
+
+Should parents form a loop, its sharers are cut apart, so that each is the root of a tree. They all have the
+loop's trees below them, and get their totals from those of the trees.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ancestry import ancestor_paths, nearest_marked_ancestors
+from tallyhouse.operators.ancestry import ancestor_paths, find_loops, nearest_marked_ancestors
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.forum.activity import named_author
@@ -24,15 +27,59 @@ def reply_cascades(comments: DataFrame, sites: DataFrame) -> DataFrame:
     nodes = materialize(_comment_tree(comments, sites), "comment-tree")
     branches = materialize(_replies_by_nearest_sharer(nodes), "branches")
     sharers = nodes.where("is_marked").select("node", "has_low_link")
-    links = branches.where("sharer != node").selectExpr("sharer as node", "node as ancestor", "depth as steps")
-    paths, entries = ancestor_paths(sharers.select("node").join(links, "node", "left"))
+    links = branches.where("sharer is not null")
+    loops = find_loops(_as_links(links))
+    in_loop = loops.selectExpr("node as sharer", "loop")
+    tree_links = links.join(in_loop, "sharer", "left_anti")
+    paths, entries = ancestor_paths(sharers.select("node").join(_as_links(tree_links), "node", "left"))
     arrivals = (
-        skew_join(branches, entries, "node")
-        .where("not sharer <=> ancestor")
+        skew_join(branches.where("sharer is null").unionByName(tree_links), entries, "node")
         .withColumns({"n_direct": F.expr("if(steps = 0, n_direct, 0)"), "depth": F.expr("steps + depth")})
         .select("path", "height", "author", "n_direct", "n_replies", "depth")
     )
-    return _total_along_paths(sharers.join(paths, "node"), arrivals)
+    totals = _total_along_paths(sharers.join(paths, "node"), arrivals)
+    if loops.isEmpty():
+        return totals
+    totals, members = materialize(totals, "tree-totals"), loops.withColumnRenamed("node", "comment_id")
+    replies = skew_join(arrivals, paths.join(loops, "node").select("path", "loop"), "path")
+    around = _total_around_loops(totals.join(members, "comment_id"), links.join(in_loop, "sharer"), replies)
+    return totals.join(members, "comment_id", "left_anti").unionByName(around)
+
+
+def _as_links(replies: DataFrame) -> DataFrame:
+    return replies.selectExpr("sharer as node", "node as ancestor", "depth as steps")
+
+
+def _total_around_loops(members: DataFrame, links: DataFrame, replies: DataFrame) -> DataFrame:
+    """From the totals of each member's own tree to those of its whole loop, less the member itself.
+
+    `links` are the members as replies to one another, and `replies` all that lies in their trees.
+    """
+    authors = (
+        union_all([links, replies])
+        .dropna(subset=["author"])
+        .groupBy("loop", "author")
+        .agg(F.expr("if(sum(n_replies) = 1, max(sharer), null) as only_comment"))
+    )
+    sole_comments = authors.selectExpr("only_comment as comment_id", "1 as n_own_authors").dropna()
+    next_members = links.where("sharer != node").selectExpr("node as comment_id", "n_direct as n_direct_members")
+    of_loop, in_order = "over (partition by loop)", "partition by loop order by steps"
+    below = f"max(steps + max_depth) over ({in_order} desc)"
+    a_lap_on = f"max(steps + max_depth) over ({in_order} rows between unbounded preceding and 1 preceding)"
+    return (
+        members.join(next_members, "comment_id", "left")
+        .join(sole_comments, "comment_id", "left")
+        .join(authors.groupBy("loop").agg(F.count("*").alias("n_authors")), "loop", "left")
+        .fillna(0)
+        .selectExpr(
+            "comment_id",
+            "has_low_link",
+            "n_direct + n_direct_members as n_direct",
+            f"sum(n_descendants + 1) {of_loop} - 1 as n_descendants",
+            f"int(greatest({below}, max(steps) {of_loop} + {a_lap_on}) - steps) as max_depth",
+            "n_authors - n_own_authors as n_repliers",
+        )
+    )
 
 
 def _total_along_paths(sharers: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -75,8 +122,7 @@ def _comment_tree(comments: DataFrame, sites: DataFrame) -> DataFrame:
 def _replies_by_nearest_sharer(nodes: DataFrame) -> DataFrame:
     """Per sharing `node` and author, the replies that have no other sharing comment in between.
 
-    Replies that share news themselves keep rows of their own, named in `sharer`, so that in a loop of
-    parents none is counted below itself.
+    Replies that share news themselves keep rows of their own, named in `sharer`: they link the sharers.
     """
     return (
         nearest_marked_ancestors(nodes)

@@ -31,10 +31,19 @@ def test_nearest_marked_ancestors(spark):
     assert_same_rows(found.collect(), [(node, *pairs[0]) for node, pairs in above.items() if pairs])
 
 
+def test_loops_are_found_with_each_members_distance_to_the_smallest(spark):
+    parents = tangled_parents() | {400: 401, 401: 402, 402: 400, 399: 401}
+    links = [{"node": node, "ancestor": parent, "steps": 2} for node, parent in parents.items()]
+    found = ancestry.find_loops(local_frame(spark, links, "node int, ancestor int, steps int"))
+    laps = {node: lap for node in parents if node in (lap := dict(climb(parents, node)))}
+    assert_same_rows(found.collect(), [(node, min(lap), 2 * lap[min(lap)]) for node, lap in laps.items()])
+
+
 @pytest.mark.parametrize(("shallow_depth", "most_paths"), [(ancestry.SHALLOW_DEPTH, 15), (1000, 150)])
 def test_paths_lead_to_every_ancestor_at_its_distance(spark, monkeypatch, shallow_depth, most_paths):
     monkeypatch.setattr(ancestry, "SHALLOW_DEPTH", shallow_depth)
-    parents = tangled_parents() | {400: 401, 401: 402, 402: 400, 403: 401}
+    tangled = tangled_parents() | {400: 401, 401: 402, 402: 400, 403: 401}
+    parents = {node: None if node in dict(climb(tangled, node)) else parent for node, parent in tangled.items()}
     links = [{"node": n, "ancestor": p, "steps": 2} if p in parents else {"node": n} for n, p in parents.items()]
     paths, entries = ancestry.ancestor_paths(local_frame(spark, links, "node int, ancestor int, steps int"))
     places = paths.collect()
