@@ -1,12 +1,14 @@
 """The command line: `tallyhouse job <name> ...` and `tallyhouse query <name> <data_dir>`.
 
-A job's arguments are those of its function: required ones are positional, the others are options.
+A job's arguments are those of its function: required ones are positional, the others are options. A list is
+written `Aurvex,Brelio`, and a mapping `Overall=67,55=75`.
 """
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from types import UnionType
 from typing import get_args
 
 from tallyhouse.plans.forum import jobs as forum_jobs
@@ -29,6 +31,7 @@ from tallyhouse.streaming.returns import stream_return_monitor
 
 JOBS = (
     market_jobs.publish_value_map,
+    market_jobs.publish_brand_dashboard,
     market_jobs.load_sales_facts,
     market_jobs.merge_market_totals,
     market_jobs.backfill_share_reports,
@@ -44,12 +47,15 @@ JOBS = (
     stream_return_monitor,
     forum_jobs.publish_author_activity,
     forum_jobs.publish_author_locations,
+    forum_jobs.publish_vote_validation,
     forum_jobs.publish_news_links,
+    forum_jobs.publish_story_spread,
     forum_jobs.merge_comment_extracts,
     stream_location_vote,
     stream_news_link_counts,
     housing_jobs.publish_screening_shards,
     housing_jobs.merge_register_releases,
+    housing_jobs.publish_price_index,
     housing_jobs.publish_model_input,
     housing_jobs.publish_learning_curve,
     housing_jobs.publish_price_predictions,
@@ -64,7 +70,21 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
+def _numbers_by_name(text: str) -> dict[str, int]:
+    return {name: int(number) for name, number in (entry.split("=") for entry in text.split(","))}
+
+
+_FROM_TEXT = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[str]: _names,
+    Mapping[str, int]: _numbers_by_name,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -107,7 +127,7 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    kind = get_args(parameter.annotation)[0] if isinstance(parameter.annotation, UnionType) else parameter.annotation
     option = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=_FROM_TEXT.get(kind, kind))

@@ -1,6 +1,7 @@
 """Numbering the rows of a whole table without sending them through one task."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +34,39 @@ def number_runs(df: DataFrame, run: Column, name: str, skip: Column | int = 0) -
     return kept.select(*df.columns, F.expr("_place + _shift").alias(name))
 
 
-def cut_shards(df: DataFrame, order: Sequence[str], n_shards: int) -> DataFrame:
-    """Add `shard` and `shard_row`: consecutive shards of equal size, the last taking the remainder."""
-    numbered = number_rows(df, order, "_position")
-    size = numbered.count() // n_shards
-    shard = f"least((_position - 1) div {size} + 1, {n_shards})" if size else n_shards
-    return numbered.selectExpr(
-        *df.columns, f"int({shard}) as shard", f"_position - ({shard} - 1) * {size}L as shard_row"
+def cut_shards(df: DataFrame, position: str, n_shards: int) -> DataFrame:
+    """Add `shard` and `shard_row`: consecutive shards of equal size, the last taking the remainder.
+
+    `position` is a unique whole number. That column alone is ranked, to find where runs of equal length begin,
+    one per shuffle partition. The rows themselves are then shuffled once, into partitions that lie in order.
+    """
+    ranks = number_rows(df.select(position), [position], "_rank")
+    n_rows = ranks.count()
+    run_length = max(1, ceil(n_rows / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    lasts = sorted(row[0] for row in ranks.where(f"_rank % {run_length} = 0 and _rank < {n_rows}").collect())
+    size = n_rows // n_shards
+    shard = f"least((_rank - 1) div {size} + 1, {n_shards})" if size else n_shards
+    return (
+        df.withColumn("_run", count_below(lasts, F.col(position)))
+        .repartitionById(len(lasts) + 1, "_run")
+        .selectExpr("*", f"_run * {run_length}L + row_number() over (partition by _run order by {position}) as _rank")
+        .selectExpr(*df.columns, f"int({shard}) as shard", f"_rank - ({shard} - 1) * {size}L as shard_row")
     )
 
 
+def count_below(ascending: Sequence[int], value: Column) -> Column:
+    """How many of some sorted whole numbers lie below the value, by bisection."""
+    bounds = whole_numbers(ascending)
+    steps = F.lit([2**power for power in range(len(ascending).bit_length(), -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) < value, n + step).otherwise(n))
+
+
+def whole_numbers(values: Sequence[int]) -> Column:
+    """An array literal, sent as one text: `lit` would make a call to the JVM for every element."""
+    texts = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
+    return texts.cast("array<long>")
+
+
 def mean_sort_key(total: str, count: str) -> Column:
     """A value that sorts exactly as the mean `total / count` of whole numbers does.
 

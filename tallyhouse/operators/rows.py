@@ -51,6 +51,24 @@ def modes_by(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
+def drop_empty(rows: DataFrame, grid: Sequence[str], order: str) -> DataFrame:
+    """Take the rows and columns without any value out of grids whose rows hold an array of `cells`.
+
+    The columns `grid` name a row's grid, which is small enough for one task. Rows come back equally long, with
+    `row_pos`, counting them from 1 by `order`, and the original positions of their cells as `source_columns`.
+    """
+    of_grid = f"partition by {', '.join(grid)}"
+    filled = "array_compact(transform(cells, (cell, place) -> if(cell is null, null, place)))"
+    return (
+        keep_computed(rows.withColumn("_filled", F.expr(filled)), "size(_filled) > 0")
+        .withColumn("_patterns", F.expr(f"collect_set(_filled) over ({of_grid})"))
+        .withColumn("row_pos", F.expr(f"row_number() over ({of_grid} order by {order})"))
+        .withColumn("source_columns", F.sort_array(F.array_distinct(F.flatten("_patterns"))))
+        .withColumn("cells", F.transform("source_columns", lambda place: F.get("cells", place)))
+        .select(*rows.drop("cells").columns, "row_pos", "source_columns", "cells")
+    )
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -23,33 +23,38 @@ def named_author() -> Column:
     return F.nullif("author", F.lit(DELETED))
 
 
-def with_community(files: DataFrame) -> DataFrame:
-    """Add the `kind` and the lower-cased `community` that `file_name` gives; both are null for stray files."""
+def with_community(files: DataFrame, fold_case: bool = True) -> DataFrame:
+    """Add the `kind` and, lower-cased by default, the `community` that `file_name` gives; null for stray files."""
     kind = " ".join(f"when endswith(file_name, '_{kind}.csv') then '{kind}'" for kind in KINDS)
-    community = "lower(left(file_name, length(file_name) - length(kind) - length('_.csv')))"
-    return files.selectExpr("*", f"case {kind} end as kind", f"{community} as community")
+    community = F.expr("left(file_name, length(file_name) - length(kind) - length('_.csv'))")
+    return files.selectExpr("*", f"case {kind} end as kind").withColumn("community", _folded(community, fold_case))
 
 
-def classify_posts(posts: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
+def _folded(name: Column, fold_case: bool) -> Column:
+    return F.lower(name) if fold_case else name
+
+
+def classify_posts(posts: DataFrame, cutoff: datetime = CUTOFF, fold_case: bool = True) -> DataFrame:
     """Add `kind`, `community` and `outcome`: 'kept', the first drop reason that applies, or 'stray'."""
     is_in_time = parse_timestamp("utc_datetime_str") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     by_time = F.get(F.lit(["after_cutoff", "kept"]), is_in_time.cast("int"))
     outcome = (
         F.when(F.isnull("kind"), "stray")
         .when(named_author().isNull(), "no_author")
-        .when(F.expr("not lower(subreddit) <=> community"), "other_community")
+        .when(~_folded(F.col("subreddit"), fold_case).eqNullSafe(F.col("community")), "other_community")
         .when(F.col("has_time"), F.coalesce(by_time, F.lit("bad_time")))
         .otherwise("kept")
     )
-    return with_community(posts).withColumn("outcome", outcome)
+    return with_community(posts, fold_case).withColumn("outcome", outcome)
 
 
-def clean_posts(posts: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
+def clean_posts(posts: DataFrame, cutoff: datetime = CUTOFF, fold_case: bool = True) -> DataFrame:
     """The posts that count: by a named author, in the dump's own community, and before the cutoff.
 
     Dumps without a time column are taken whole. `n_posts` is 1, so the rows can stand in for counts.
+    Without `fold_case`, a post must spell its community exactly as the file's name does.
     """
-    kept = keep_computed(classify_posts(posts, cutoff), "outcome = 'kept'")
+    kept = keep_computed(classify_posts(posts, cutoff, fold_case), "outcome = 'kept'")
     return kept.selectExpr("community", "author", "1L as n_posts", "subreddit_id")
 
 
@@ -58,6 +63,12 @@ def post_counts(kept: DataFrame) -> DataFrame:
     return kept.groupBy("community", "author").agg(F.sum("n_posts").alias("n_posts"))
 
 
+def counts_around_cutoff(posts: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
+    """`n_posts` per community and author, apart for the posts that count and, with `is_later`, those too late to."""
+    usable = keep_computed(classify_posts(posts, cutoff), "outcome in ('kept', 'after_cutoff')")
+    return usable.groupBy("community", "author", F.expr("outcome != 'kept' as is_later")).agg(F.expr("count(*) n_posts"))
+
+
 def author_activity(kept: DataFrame) -> DataFrame:
     """`n_posts` per community and author, with their most frequent `subreddit_id`, the lowest on a tie."""
     best_id = "min(nvl2(subreddit_id, struct(-n_posts as rank, subreddit_id), null)).subreddit_id"

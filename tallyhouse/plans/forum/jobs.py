@@ -1,22 +1,26 @@
 """File-to-file entry points of the forum research."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import gather
-from tallyhouse.plans.forum import activity, links, vote
+from tallyhouse.plans.forum import activity, links, stories, vote
 from tallyhouse.plans.forum.activity import CUTOFF
 from tallyhouse.plans.forum.gazetteer import skipped_communities
 from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import LATIN_1, read_lookup
-from tallyhouse.sources.dumps import list_dumps, read_dumps
+from tallyhouse.sources.dumps import list_dumps, listing_digest, read_dumps
 from tallyhouse.sources.free_text_csv import read_free_text_csv
 from tallyhouse.sources.outputs import Output, write_keyed, write_table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, read_parquet
 
+_COUNTED_NOTE = "_counted.json"
+
 
 def publish_author_activity(
     spark: SparkSession,
@@ -24,6 +28,7 @@ def publish_author_activity(
     output: str,
     *,
     cutoff: datetime = CUTOFF,
+    fold_case: bool = True,
     encoding: str = LATIN_1,
     multiline: bool = False,
 ) -> Output:
@@ -32,7 +37,7 @@ def publish_author_activity(
     The output is replaced as a whole, so running again after a stop counts nothing twice.
     """
     posts = read_dumps(spark, dumps, encoding=encoding, multiline=multiline)
-    counts = activity.author_activity(activity.clean_posts(posts, cutoff))
+    counts = activity.author_activity(activity.clean_posts(posts, cutoff, fold_case))
     return write_keyed(gather(counts, "community"), output, "author_activity", ["community"])
 
 
@@ -43,20 +48,25 @@ def publish_author_locations(
     output: str,
     *,
     cutoff: datetime = CUTOFF,
+    fold_case: bool = True,
     recount: bool = False,
     encoding: str = LATIN_1,
     multiline: bool = False,
 ) -> Output:
     """Locate authors by majority vote and publish the resolved and the still tied ones as two CSV outputs.
 
-    Post counts are stored per cutoff, and a later run votes on them again unless told to `recount`; that
-    makes a restart, or a corrected gazetteer, cheap. Communities that cast no vote are listed as well.
+    Post counts are stored with a note of the dumps' paths, sizes and times and of the settings. A later run votes
+    on them again only if all that is unchanged and it is not told to `recount`; that makes a restart, or a
+    corrected gazetteer, cheap. Communities that cast no vote are listed as well.
     """
-    counts_name = f"post_counts/cutoff={cutoff:%Y%m%dT%H%M%S}"
-    if recount or not folders.is_finished(spark, f"{output}/{counts_name}"):
+    stored = f"{output}/post_counts"
+    counted = json.dumps([listing_digest(spark, dumps), cutoff.isoformat(), fold_case, encoding, multiline])
+    is_stored = folders.exists(spark, f"{stored}/{_COUNTED_NOTE}")
+    if recount or not is_stored or folders.read_note(spark, stored, _COUNTED_NOTE) != counted:
         posts = read_dumps(spark, dumps, encoding=encoding, multiline=multiline)
-        write_table(activity.post_counts(activity.clean_posts(posts, cutoff)), output, counts_name)
-    counts = spark.read.parquet(f"{output}/{counts_name}")
+        write_table(activity.post_counts(activity.clean_posts(posts, cutoff, fold_case)), output, "post_counts")
+        folders.write_note(spark, stored, _COUNTED_NOTE, counted)
+    counts = spark.read.parquet(stored)
     places = read_lookup(spark, gazetteer, "gazetteer")
 
     dumped = activity.with_community(list_dumps(spark, dumps))
@@ -66,6 +76,23 @@ def publish_author_locations(
     return write_keyed(located, output, "author_locations", ["outcome"])
 
 
+def publish_vote_validation(
+    spark: SparkSession,
+    dumps: str,
+    gazetteer: str,
+    output: str,
+    *,
+    cutoff: datetime = CUTOFF,
+    encoding: str = LATIN_1,
+    multiline: bool = False,
+) -> Output:
+    """Publish how often the posts after the cutoff confirm the homes that the posts before it voted for."""
+    posts = read_dumps(spark, dumps, encoding=encoding, multiline=multiline)
+    counts = materialize(activity.counts_around_cutoff(posts, cutoff), "post-counts")
+    summary = vote.validate_vote(counts, read_lookup(spark, gazetteer, "gazetteer"))
+    return write_table(summary, output, "vote_validation", "csv")
+
+
 def publish_news_links(
     spark: SparkSession, comments: str, sites: str, output: str, *, normalize: bool = False
 ) -> Output:
@@ -75,6 +102,12 @@ def publish_news_links(
     return write_table(found, output, "news_links")
 
 
+def publish_story_spread(spark: SparkSession, comments: str, sites: str, output: str) -> Output:
+    """Publish the origin and spread of every shared news story, from a Parquet table of comments and a site list."""
+    rows = read_parquet(spark, comments, "forum_comments")
+    return write_table(stories.story_spread(rows, read_lookup(spark, sites, "news_sites")), output, "news_stories")
+
+
 def merge_comment_extracts(spark: SparkSession, extracts: str, table: str) -> StoredTable:
     """Add overlapping comment extracts to a table, partitioned by day, that holds each comment once.
 

@@ -40,10 +40,20 @@ def site_traits(sites: DataFrame) -> DataFrame:
     return sites.groupBy("site_domain").agg(F.expr("any(credibility <=> 'low') as is_low"), *leanings)
 
 
+def news_links(comments: DataFrame, sites: DataFrame, *fields: str) -> DataFrame:
+    """One row per comment row and news link, with the site's traits and the `fields`. Copies are still there."""
+    urls = _each_url(_with_urls(comments).select("comment_id", *fields, "urls"))
+    return lookup(urls, site_traits(sites), ["site_domain"])
+
+
 def news_shares(comments: DataFrame, sites: DataFrame, *fields: str) -> DataFrame:
-    """One row per distinct comment and news domain it links to: `n_links`, site traits and the `fields`."""
-    shares = comment_urls(comments).groupBy("comment_id", "site_domain", *fields).agg(F.expr("count(*) as n_links"))
-    return lookup(shares, site_traits(sites), ["site_domain"])
+    """One row per distinct comment and news domain it links to: `n_links`, site traits and the `fields`.
+
+    Other links are dropped before the one shuffle, in which copies of a comment fall together.
+    """
+    links = news_links(comments, sites, *fields).drop("url")
+    n_links = F.size(F.collect_set("url_pos")).cast("long")
+    return links.groupBy(*links.drop("url_pos").columns).agg(n_links.alias("n_links"))
 
 
 def near_miss_domains(comments: DataFrame, sites: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def key_terms(comments: DataFrame, sites: DataFrame) -> DataFrame:
     """
     linking = locate_links(comments.select("comment_id", "body"), site_traits(sites))
     terms = materialize(
-        linking.groupBy("comment_id", "body")
-        .agg(F.bool_or("is_low").alias("is_low"))
+        linking.groupBy("comment_id")
+        .agg(F.bool_or("is_low").alias("is_low"), F.first("body").alias("body"))
         .select("is_low", F.explode(F.array_append(distinct_terms("body"), "")).alias("term"))
         .groupBy("term")
         .agg(F.expr("count_if(is_low) as x1"), F.expr("count_if(not is_low) as x2")),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.forum import activity, cascades, gazetteer, links, news, vote
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_table
+from tallyhouse.plans.forum import activity, cascades, gazetteer, jobs, links, news, vote
+from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.tables import read_table, table_path
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,12 @@ def location_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return vote.resolution_summary(_stored_counts(spark, data_dir), _gazetteer(spark, data_dir))
 
 
+def location_vote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often posts after the cutoff confirm an author's home, by the strength of the vote."""
+    counts = activity.counts_around_cutoff(read_table(spark, data_dir, "community_posts"))
+    return vote.validate_vote(materialize(counts, "post-counts"), _gazetteer(spark, data_dir))
+
+
 def place_residents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's residents and their share of its posts."""
     return vote.place_residents(_posts(spark, data_dir), _gazetteer(spark, data_dir))
@@ -123,3 +129,9 @@ def low_credibility_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_reply_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far discussion spreads below each comment that shares a news link."""
     return cascades.reply_cascades(*_comments_and_sites(spark, data_dir))
+
+
+def news_story_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each shared news story began and how it spread, published to a new folder and read back."""
+    comments, sites = (table_path(data_dir, name) for name in ("forum_comments", "news_sites"))
+    return jobs.publish_story_spread(spark, comments, sites, scratch_folder(spark, "stories")).read()

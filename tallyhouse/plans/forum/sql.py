@@ -211,3 +211,33 @@ SELECT root AS comment_id, has_low_link, count(*) FILTER (depth = 1) AS n_direct
 FROM cascade GROUP BY ALL"""
 
 DISTINCT_COMMENTS = f"SELECT *, created_utc::DATE AS created_date FROM {_COMMENTS}"
+
+
+_LATER_VOTE = AUTHOR_LOCATION_VOTE.replace("WHERE outcome = 'kept'", "WHERE outcome = 'after_cutoff'")
+LOCATION_VOTE_VALIDATION = f"""
+WITH later AS (
+    SELECT author, bool_or(status LIKE '%state') AS is_tied, min(place_name) AS place, min(state_name) AS state
+    FROM ({_LATER_VOTE}) GROUP BY author)
+SELECT status, n_posts, count(*) AS n_authors, count(*) FILTER (is_tied IS NULL) AS n_absent,
+       count(*) FILTER (is_tied) AS n_tied,
+       count(*) FILTER (NOT is_tied AND state = state_name AND place = place_name) AS n_same_place,
+       count(*) FILTER (NOT is_tied AND state = state_name AND place != place_name) AS n_same_state,
+       count(*) FILTER (NOT is_tied AND state != state_name) AS n_other_state,
+       n_same_place / nullif(n_same_place + n_same_state + n_other_state, 0) * 100 AS confirmed_pct
+FROM ({AUTHOR_LOCATION_VOTE}) LEFT JOIN later USING (author)
+WHERE status IN ('sole', 'tie-broken') GROUP BY status, n_posts"""
+
+NEWS_STORY_SPREAD = f"""
+WITH shares AS (
+    SELECT *, row_number() OVER story AS place, count(*) OVER (PARTITION BY url) AS n,
+           (epoch_us(created_utc) - epoch_us(first(created_utc) OVER story)) // 1000000 AS elapsed,
+           first(community IGNORE NULLS) OVER story AS first_community
+    FROM (SELECT DISTINCT url, site_domain, is_low, comment_id, author, lower(subreddit) AS community, created_utc
+          FROM {_NEWS_LINKS})
+    WINDOW story AS (PARTITION BY url ORDER BY created_utc, comment_id))
+SELECT url, site_domain, is_low, min(comment_id) FILTER (place = 1) AS origin_comment_id,
+       min(author) FILTER (place = 1) AS origin_author, min(community) FILTER (place = 1) AS origin_community,
+       min(created_utc) AS origin_time, count(*) AS n_shares, count(DISTINCT nullif(author, '[deleted]')) AS n_authors,
+       count(DISTINCT community) AS n_communities, min(elapsed) FILTER (community != first_community) AS crossover_s,
+       min(elapsed) FILTER (place = (n + 1) // 2) AS half_s
+FROM shares GROUP BY url, site_domain, is_low"""

@@ -10,11 +10,11 @@ share a state. Otherwise the author's posts in the candidate states' own communi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, skew_join
+from tallyhouse.operators.joins import fits_broadcast, hot_keys, lookup, skew_join
 from tallyhouse.operators.rows import union_all
+from tallyhouse.plans.forum.activity import post_counts
 from tallyhouse.plans.forum.gazetteer import PLACE, listed_communities, state_communities, voting_communities
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import local_frame
+from tallyhouse.sources.scratch import materialize, release
 
 RESOLVED = ("sole", "tie-broken")
 TIED = ("intra-state", "out-of-state")
@@ -39,8 +39,10 @@ def _count_votes(activity: DataFrame, gazetteer: DataFrame) -> DataFrame:
     State-level posts ride along as rows without a place, so the vote and its evidence take one pass.
     """
     ballots = union_all([voting_communities(gazetteer), state_communities(gazetteer)])
+    # A salted join would send all of a bot's equal rows to one task, so they are summed before it.
+    counts = activity if fits_broadcast(ballots) else post_counts(activity)
     return (
-        lookup(activity.select("community", "author", "n_posts"), ballots, ["community"])
+        lookup(counts.select("community", "author", "n_posts"), ballots, ["community"])
         .groupBy("author", *PLACE)
         .agg(F.sum("n_posts").alias("n_posts"))
         .repartition("author")
@@ -135,6 +137,30 @@ def place_residents(activity: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def validate_vote(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """How often a vote on later posts alone confirms the residents' homes, by their `status` and `n_posts`.
+
+    `counts` marks the later activity by `is_later` and is read twice. `confirmed_pct` leaves out the residents
+    who are absent from the later vote or still tied in it.
+    """
+    homes = locate_authors(counts.where("not is_later"), gazetteer).where(F.col("status").isin(*RESOLVED))
+    later_home = F.max(F.when(F.col("status").isin(*RESOLVED), F.struct(*PLACE))).alias("later")
+    later = locate_authors(counts.where("is_later"), gazetteer).groupBy("author").agg(later_home, F.expr("true voted"))
+    outcome = """case when voted is null then 'absent'
+                      when later is null then 'tied'
+                      when later.state_name != state_name then 'other_state'
+                      when later.place_name != place_name then 'same_state'
+                      else 'same_place' end"""
+    outcomes = ("absent", "tied", "same_place", "same_state", "other_state")
+    return (
+        homes.join(later, "author", "left")
+        .withColumn("outcome", F.expr(outcome))
+        .groupBy("status", "n_posts")
+        .agg(F.expr("count(*) as n_authors"), *(F.expr(f"count_if(outcome = '{kind}') as n_{kind}") for kind in outcomes))
+        .selectExpr("*", "try_divide(n_same_place, n_authors - n_absent - n_tied) * 100 as confirmed_pct")
+    )
+
+
 def spread_states(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Give more authors a state through the communities that the gazetteer lacks.
 
@@ -142,40 +168,46 @@ def spread_states(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     most of its placed authors, and an unplaced author the state of most of their posts in such
     communities, until nobody is placed. "Most" means more than half, and a state is never taken back.
 
-    `counts` has one row per community and author and should be cheap to read again. Each pass joins only
-    the newly placed authors and communities to it, and adds their votes to running tallies.
+    `counts` has one row per community and author and should be cheap to read again. Such a row votes once,
+    when the first of its two ends gets a state, and is then dropped, so every pass works on less.
     """
     listed = listed_communities(gazetteer).select("community")
-    edges = lookup(counts.select("community", "author", "n_posts"), listed, ["community"], "left_anti")
-    located = materialize(residents(counts, gazetteer), "residents")
-    open_edges = materialize(skew_join(edges, located, "author", "left_anti"), "unplaced-posts")
-    communities, authors = (
-        local_frame(counts.sparkSession, [], f"{key} string, state_name string, votes bigint, round_no int")
-        for key in ("community", "author")
-    )
-    placed, round_no = located, 0
-    while not placed.isEmpty():
-        round_no += 1
-        members = skew_join(edges, placed, "author").withColumn("votes", F.lit(1))
-        communities, decided = _add_votes(communities, members, "community", round_no)
-        posts = lookup(open_edges, decided, ["community"]).withColumnRenamed("n_posts", "votes")
-        authors, placed = _add_votes(authors, posts, "author", round_no)
-    states = union_all([located.withColumn("round_no", F.lit(0)), authors.where("round_no > 0").drop("votes")])
+    spread = _Spread(lookup(counts.select("community", "author", "n_posts"), listed, ["community"], "left_anti"))
+    placed = [materialize(residents(counts, gazetteer), "residents")]
+    while not placed[-1].isEmpty():
+        communities = spread.cast_votes(placed[-1], "author", "community", "1L")
+        placed.append(materialize(spread.cast_votes(communities, "community", "author", "n_posts"), "placed"))
+    states = union_all(authors.withColumn("round_no", F.lit(number)) for number, authors in enumerate(placed))
     return counts.select("author").distinct().join(states, "author", "left")
 
 
-def _add_votes(tally: DataFrame, votes: DataFrame, key: str, round_no: int) -> tuple[DataFrame, DataFrame]:
-    """The tally after further votes, and the keys that a state has just won, with that `state_name`.
-
-    A tally has one row per key and state. The row that won its key carries the `round_no` of that.
-    """
-    of_key = f"over (partition by {key})"
-    wins = f"count(round_no) {of_key} = 0 and 2 * votes > sum(votes) {of_key}"
-    tally = materialize(
-        union_all([tally, votes])
-        .groupBy(key, "state_name")
-        .agg(F.sum("votes").alias("votes"), F.max("round_no").alias("round_no"))
-        .withColumn("round_no", F.expr(f"if({wins}, {round_no}, round_no)")),
-        "tally",
-    )
-    return tally, tally.where(F.col("round_no") == round_no).select(key, "state_name")
+class _Spread:
+    """The `edges` between authors and communities without a state, and for both the `tallies` of votes so far."""
+
+    def __init__(self, edges: DataFrame):
+        self.edges = edges
+        self.tallies = {"author": [], "community": []}
+        self._hot = {key: hot_keys(edges, key) for key in self.tallies}
+        self._stored = {}
+
+    def cast_votes(self, voters: DataFrame, side: str, key: str, weight: str) -> DataFrame:
+        """Let the keys of one side that just got a state vote on the other's; return the keys that a state wins."""
+        edges = self._replace("edges", skew_join(self.edges, voters, side, "left", self._hot[side]))
+        self.edges = edges.where("state_name is null").drop("state_name")
+        votes = edges.where("state_name is not null").selectExpr(key, "state_name", f"{weight} as votes")
+        of_key = f"over (partition by {key})"
+        tally = self._replace(
+            key,
+            union_all([*self.tallies[key], votes])
+            .groupBy(key, "state_name")
+            .agg(F.sum("votes").alias("votes"))
+            .selectExpr("*", f"max(votes) {of_key} as most", f"sum(votes) {of_key} as total"),
+        )
+        self.tallies[key] = [tally.where("2 * most <= total").select(*votes.columns)]
+        return tally.where("2 * votes > total").select(key, "state_name")
+
+    def _replace(self, name: str, rows: DataFrame) -> DataFrame:
+        previous, self._stored[name] = self._stored.get(name), materialize(rows, name)
+        if previous is not None:
+            release(previous)
+        return self._stored[name]

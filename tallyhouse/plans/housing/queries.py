@@ -51,6 +51,11 @@ def property_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("transaction_id", *current.drop("transaction_id").columns)
 
 
+def property_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every town's yearly like-for-like price index, published to a new folder and read back."""
+    return jobs.publish_price_index(spark, table_path(data_dir, _TRANSFERS), scratch_folder(spark, "index")).read()
+
+
 def property_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price models' regional input files, written to a new folder and read back."""
     folder = scratch_folder(spark, "model-input")

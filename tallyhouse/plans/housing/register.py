@@ -29,7 +29,7 @@ def urban(transfers: DataFrame, cities: Sequence[str] = CITIES) -> DataFrame:
 
 def screening_shards(transfers: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     """The urban lines, cut in file order into consecutive shards."""
-    return cut_shards(urban(transfers), ["line_id"], n_shards)
+    return cut_shards(urban(transfers), "line_id", n_shards)
 
 
 def model_rows(transfers: DataFrame) -> DataFrame:

@@ -6,37 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import keep_last
-from tallyhouse.sources import folders
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.outputs import write_table
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.stored_table import distinct_values
-from tallyhouse.sources.tables import SCHEMAS, local_frame, read_parquet
+from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.tables import SCHEMAS
 
 _IS_DELETION = "record_status = 'D'"
 _COUNTS_SCHEMA = "release_month date, n_inserted bigint, n_updated bigint, n_deleted bigint"
 
 
-class StoredRegister:
-    """The register as it stood after each release, under `<folder>/register/as_of=<release month>`.
+def current_register(transfers: DataFrame) -> DataFrame:
+    """The register after all releases, in one pass: each transaction's last line, unless that deleted it."""
+    return keep_last(transfers, ["transaction_id"], ["release_month", "line_id"]).where(f"not {_IS_DELETION}")
+
 
-    A release touches transactions all over the register, so partitioning would spare no rewriting.
-    Instead each release writes a new snapshot, and counts as applied once that write has finished.
-    """
+class StoredRegister:
+    """The register as a keyed table, to which each release adds only the transactions it touches."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._table = KeyedTable(spark, folder, SCHEMAS["property_transfers"], ["transaction_id"])
 
     def applied(self) -> list[date]:
-        months = map(date.fromisoformat, folders.partition_values(self.spark, f"{self.folder}/register", "as_of"))
-        return [month for month in months if folders.is_finished(self.spark, self._path(month))]
+        return [date.fromisoformat(month) for month in self._table.applied.names]
 
     def read(self) -> DataFrame:
-        """The current register: each transaction's last line, unless that deleted it."""
-        applied = self.applied()
-        if not applied:
-            return local_frame(self.spark, [], SCHEMAS["property_transfers"])
-        return read_parquet(self.spark, self._path(applied[-1]), "property_transfers")
+        return self._table.read()
 
     def release_counts(self) -> DataFrame:
         """How many transactions each applied release inserted, updated and deleted."""
@@ -45,26 +41,19 @@ class StoredRegister:
 
     def merge(self, transfers: DataFrame) -> None:
         """Apply each release in `transfers` that is not applied yet, oldest first."""
-        applied = self.applied()
-        pending = [month for month in distinct_values(transfers.select("release_month")) if month not in applied]
-        if applied and pending and pending[0] < applied[-1]:
-            raise ValueError(f"release {pending[0]} is older than the stored register of {applied[-1]}")
-        for month in pending:
+        for [month] in self._table.applied.pending_batches(transfers.select("release_month"), 1):
+            if month < max(self.applied(), default=month):
+                raise ValueError(f"release {month} is older than the stored register of {self.applied()[-1]}")
             self._apply(month, transfers.where(F.col("release_month") == month))
 
     def _apply(self, month: date, lines: DataFrame) -> None:
-        register = self.read()
         changes = materialize(keep_last(lines, ["transaction_id"], ["line_id"]), "release")
-        known = register.join(changes.select("transaction_id"), "transaction_id", "left_semi")
-        marked = changes.join(known.selectExpr("transaction_id", "true as is_known"), "transaction_id", "left")
-        counts = marked.selectExpr(
+        known = self._table.read(only=changes).selectExpr("transaction_id", "true as is_known")
+        counts = changes.join(known, "transaction_id", "left").selectExpr(
             f"count_if(is_known is null and not {_IS_DELETION}) as n_inserted",
             f"count_if(is_known and not {_IS_DELETION}) as n_updated",
             f"count_if(is_known and {_IS_DELETION}) as n_deleted",
         )
         write_table(counts, self.folder, f"release_counts/release_month={month}")
-        untouched = register.join(changes.select("transaction_id"), "transaction_id", "left_anti")
-        untouched.unionByName(changes.where(f"not {_IS_DELETION}")).write.parquet(self._path(month), "overwrite")
-
-    def _path(self, month: date) -> str:
-        return f"{self.folder}/register/as_of={month}"
+        self._table.upsert([month], changes.where(f"not {_IS_DELETION}"), removed=changes.where(_IS_DELETION))
+        release(changes)

@@ -38,6 +38,24 @@ SELECT transaction_id, * EXCLUDE (transaction_id) FROM property_transfers
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY release_month DESC, line_id DESC) = 1
         AND record_status != 'D'"""
 
+PROPERTY_PRICE_INDEX = f"""
+WITH RECURSIVE segments AS (
+    SELECT town_city, property_type, split_part(postcode, ' ', 1) AS location, year(transfer_date)::INTEGER AS y,
+           count(*) AS n, avg(price) AS mean
+    FROM ({CURRENT_REGISTER})
+    WHERE price > 0 AND town_city || postcode || property_type IS NOT NULL AND transfer_date IS NOT NULL GROUP BY ALL),
+years AS (
+    SELECT town_city, y, sum(now.n)::BIGINT AS n_sales, count(old.n) AS n_segments,
+           sum(old.n * now.mean) / sum(old.n * old.mean) AS price_ratio
+    FROM segments now
+    LEFT JOIN (SELECT * REPLACE (y + 1 AS y) FROM segments) old USING (town_city, property_type, location, y)
+    GROUP BY ALL),
+chained AS (
+    SELECT *, y AS base_year, 100::DOUBLE AS price_index FROM years WHERE n_segments = 0
+    UNION ALL SELECT years.*, base_year, price_index * years.price_ratio FROM years
+    JOIN chained ON years.town_city = chained.town_city AND years.y = chained.y + 1 AND years.n_segments > 0)
+SELECT * RENAME (y AS transfer_year) FROM chained"""
+
 CATEGORY_INDEX = f"""
 SELECT *, (row_number() OVER (own ORDER BY n_rows DESC, category) - 1)::INTEGER AS category_index,
        row_number() OVER (own ORDER BY n_rows DESC, category) = count(*) OVER own AS is_dropped

@@ -24,7 +24,7 @@ def market_totals_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def merge_exports(table: StoredTable, lines: DataFrame, exports_per_batch: int = 30) -> None:
     """Add every export that the table has not seen, oldest first. Late lines add to their own week."""
-    for exports in table.pending_batches(lines.select("export_date"), exports_per_batch):
+    for exports in table.applied.pending_batches(lines.select("export_date"), exports_per_batch):
         batch = usable_lines(lines.where(F.col("export_date").isin(exports))).selectExpr(
             "*", "1L as n_lines", "export_date as first_export", "export_date as last_export"
         )

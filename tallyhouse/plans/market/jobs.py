@@ -1,5 +1,7 @@
 """File-to-file entry points of the market reports."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,24 +10,41 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.rows import gather
 from tallyhouse.plans.market import history, sales, workbooks
 from tallyhouse.plans.market.brief import weekly_brief
+from tallyhouse.plans.market.dashboard import brand_dashboard
 from tallyhouse.plans.market.outlets import consolidate
+from tallyhouse.plans.market.settings import BRANDS, OVERALL, OWN_BRAND, RIVAL_BRAND, TARGETS
 from tallyhouse.plans.market.value_map import Scope, to_wide, value_map
 from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import WINDOWS_1252, read_ordered_csv
-from tallyhouse.sources.outputs import Output, dated, write_dated, write_partitioned, write_table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.outputs import Output, dated, replace_where, write_dated, write_partitioned, write_table
+from tallyhouse.sources.scratch import materialize, release
 from tallyhouse.sources.sheets import read_sheets
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, read_parquet
 
-WORKBOOKS_PER_PARTITION = 100_000
+# A delivered line's id is its export date as yyyymmdd, followed by its position in this many digits.
+LINE_DIGITS = 10
 
 _GRID_SCHEMA = (
     "workbook_id bigint, sheet string, row_no int, measure string, entity string, segment string, "
-    "ly double, lw double, cw double, ytd double, shelf bigint"
+    "ly double, lw double, cw double, ytd double"
 )
 
 
+@dataclass(frozen=True)
+class ShareReports:
+    """The reports as they stood on their run dates, and their latest revisions."""
+
+    known: Output
+    revisions: Output
+
+    def read(self) -> DataFrame:
+        reports = self.known.read().join(self.revisions.read(), ["run_date", "brand"], "left")
+        figures = (f"{view}_{name}" for name in ("dollars", "share") for view in ("known", "final"))
+        return reports.select("run_date", "brand", "as_of_week", *figures)
+
+
 def publish_value_map(
     spark: SparkSession,
     export: str,
@@ -33,6 +52,7 @@ def publish_value_map(
     run_date: date,
     *,
     as_of: date | None = None,
+    brands: Sequence[str] = BRANDS,
     year_size: int | None = None,
     wide: bool = False,
     export_date: date | None = None,
@@ -43,15 +63,33 @@ def publish_value_map(
 
     With `wide`, they are also laid out for readers in one CSV file.
     """
-    lines = read_export(spark, export, export_date, encoding, multiline)
-    report = value_map(lines, Scope(as_of=as_of, year_size=year_size))
+    lines = read_export(spark, export, export_date, encoding, multiline, needs_order=year_size is not None)
+    report = value_map(lines, Scope(brands, as_of, year_size))
     tables = write_partitioned(report, output, dated("value_map", run_date), "report", keep_others=False)
     if wide:
-        layout = to_wide(tables.read()).coalesce(1).sortWithinPartitions("report_no", "row_order")
+        layout = to_wide(tables.read(), brands).coalesce(1).sortWithinPartitions("report_no", "row_order")
         write_dated(layout, output, "value_map_wide", run_date, "csv")
     return tables
 
 
+def publish_brand_dashboard(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    *,
+    as_of: date | None = None,
+    brands: Sequence[str] = BRANDS,
+    own_brand: str = OWN_BRAND,
+    targets: Mapping[str, int] = TARGETS,
+) -> DataFrame:
+    """Publish one week's dashboard under that week, by default the latest, from a Parquet table of raw lines.
+
+    Returns what was published. If no week ends by `as_of`, that is nothing.
+    """
+    week, dashboard = brand_dashboard(read_parquet(spark, lines, "pos_weekly"), as_of, brands, own_brand, targets)
+    return write_table(dashboard, output, f"brand_dashboard/week={week}").read() if week else dashboard
+
+
 def load_sales_facts(
     spark: SparkSession,
     export: str,
@@ -61,12 +99,19 @@ def load_sales_facts(
     encoding: str = WINDOWS_1252,
     multiline: bool = False,
 ) -> Output:
-    """Load a whole point-of-sale CSV export into a fact table by week, quarantining the bad lines."""
-    lines = read_export(spark, export, export_date, encoding, multiline)
+    """Add a point-of-sale CSV export to a fact table by week and export date, quarantining the bad lines.
+
+    The files are parsed once. They replace what was loaded under their own export dates, and nothing else.
+    """
+    lines = materialize(sales.classify_lines(read_export(spark, export, export_date, encoding, multiline)), "lines")
+    days = {row[0] for row in lines.select("export_date").distinct().collect()} if export_date is None else {export_date}
+    is_replaced = F.coalesce(F.col("export_date").isin(list(days)), F.isnull("export_date") & F.lit(None in days))
     by_week = gather(sales.sales_facts(lines), "week_end")
-    facts = write_partitioned(by_week, output, "sales_facts", "week_end", keep_others=False)
-    quarantine = write_table(sales.rejected_lines(lines), output, "sales_quarantine")
-    n_lines, n_loaded, n_quarantined = (rows.count() for rows in (lines, facts.read(), quarantine.read()))
+    facts = replace_where(by_week, output, "sales_facts", ["week_end", "export_date"], is_replaced)
+    quarantine = replace_where(sales.rejected_lines(lines), output, "sales_quarantine", ["export_date"], is_replaced)
+    n_lines = lines.count()
+    n_loaded, n_quarantined = (table.read().where(is_replaced).count() for table in (facts, quarantine))
+    release(lines)
     if n_loaded + n_quarantined != n_lines:
         raise RuntimeError(f"{n_loaded} loaded and {n_quarantined} quarantined lines differ from the {n_lines} read")
     return facts
@@ -79,44 +124,57 @@ def merge_market_totals(spark: SparkSession, lines: str, table: str, *, exports_
     return totals
 
 
-def backfill_share_reports(spark: SparkSession, lines: str, output: str, *, rebuild: date | None = None) -> Output:
-    """Write the share report of every export day that has none yet, and of the day to `rebuild`."""
-    name = "share_reports"
+def backfill_share_reports(
+    spark: SparkSession, lines: str, output: str, *, rebuild: date | None = None
+) -> ShareReports:
+    """Write the share report of every export day that has none yet, and of the day to `rebuild`.
+
+    What a report knew never changes. Late lines do revise its period, so the revisions are a small dataset of
+    their own, which every run refreshes.
+    """
+    name, revised = "share_reports", ("final_dollars", "final_share")
     written = {date.fromisoformat(day) for day in folders.partition_values(spark, f"{output}/{name}", "run_date")}
-    reports = history.share_report_history(read_parquet(spark, lines, "pos_weekly"))
-    missing = reports.where(~F.col("run_date").isin(sorted(written - {rebuild})))
-    return write_partitioned(gather(missing, "run_date"), output, name, "run_date", keep_others=True)
+    reports = materialize(history.share_report_history(read_parquet(spark, lines, "pos_weekly")), "share-reports")
+    missing = reports.where(~F.col("run_date").isin(sorted(written - {rebuild}))).drop(*revised)
+    known = write_partitioned(gather(missing, "run_date"), output, name, "run_date", keep_others=True)
+    return ShareReports(known, write_table(reports.select("run_date", "brand", *revised), output, "share_revisions"))
 
 
-def publish_weekly_brief(spark: SparkSession, sheets: str, output: str, run_date: date) -> Output:
+def publish_weekly_brief(
+    spark: SparkSession, sheets: str, output: str, run_date: date, *, brands: Sequence[str] = BRANDS
+) -> Output:
     """Publish the brief's sentences as UTF-8 CSV, and a list of incomplete workbooks, under the run date."""
     rows = materialize(read_sheets(spark, sheets), "sheets")
     problems = workbooks.workbook_problems(rows).withColumn("missing_sheets", F.concat_ws(" ", "missing_sheets"))
     write_dated(problems, output, "workbook_problems", run_date, "csv")
-    return write_dated(weekly_brief(rows), output, "weekly_brief", run_date, "csv")
+    return write_dated(weekly_brief(rows, brands), output, "weekly_brief", run_date, "csv")
 
 
-def publish_price_index_chart(spark: SparkSession, sheets: str, output: str, run_date: date) -> Output:
+def publish_price_index_chart(
+    spark: SparkSession,
+    sheets: str,
+    output: str,
+    run_date: date,
+    *,
+    own_brand: str = OWN_BRAND,
+    rival_brand: str = RIVAL_BRAND,
+    targets: Mapping[str, int] = TARGETS,
+) -> Output:
     """Publish the own and the rival brand's price indices from exported sheets, under the run date."""
-    chart = workbooks.price_index_chart(materialize(read_sheets(spark, sheets), "sheets"))
+    rows = materialize(read_sheets(spark, sheets), "sheets")
+    by_size = {size: target for size, target in targets.items() if size != OVERALL}
+    chart = workbooks.price_index_chart(rows, own_brand, rival_brand, targets.get(OVERALL), by_size)
     ordered = chart.repartition("workbook_id").sortWithinPartitions("workbook_id", "row_order")
     return write_dated(ordered, output, "price_index_chart", run_date, "csv")
 
 
-def load_report_grid(spark: SparkSession, sheets: str, table: str) -> StoredTable:
-    """Load exported sheets into the long table of measures, replacing the rows of workbooks seen before.
-
-    The table is partitioned into shelves of consecutive workbook ids, so new workbooks touch only the last.
-    """
-    grid = StoredTable(spark, table, _GRID_SCHEMA, "shelf")
-    shelf = F.expr(f"workbook_id div {WORKBOOKS_PER_PARTITION}")
-
-    def replace_workbooks(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        others = stored.join(rows.select("workbook_id").distinct(), "workbook_id", "left_anti")
-        return others.unionByName(workbooks.unpivot_period_blocks(rows).withColumn("shelf", shelf))
-
-    load = f"load-{len(grid.applied) + 1}"
-    grid.merge([load], read_sheets(spark, sheets).withColumn("shelf", shelf), replace_workbooks, deletes=True)
+def load_report_grid(spark: SparkSession, sheets: str, table: str) -> KeyedTable:
+    """Load exported sheets into the long table of measures, replacing the rows of workbooks seen before."""
+    grid = KeyedTable(spark, table, _GRID_SCHEMA, ["workbook_id"])
+    rows = materialize(read_sheets(spark, sheets), "sheets")
+    loaded = rows.select("workbook_id").distinct()
+    grid.upsert([grid.applied.next_number], workbooks.unpivot_period_blocks(rows), removed=loaded)
+    release(rows)
     return grid
 
 
@@ -130,19 +188,22 @@ def publish_outlet_summary(
 
 
 def read_export(
-    spark: SparkSession, path: str, export_date: date | None, encoding: str, multiline: bool
+    spark: SparkSession, path: str, export_date: date | None, encoding: str, multiline: bool, needs_order: bool = True
 ) -> DataFrame:
     """The lines of a headed export.
 
     Given an `export_date`, the files are as the panel delivers them, with ten columns. Without one they are
     an archive, whose lines start with their `line_id` and `export_date`.
     """
-    return read_ordered_csv(
+    lines = read_ordered_csv(
         spark,
         path,
         SCHEMAS["pos_weekly"],
         numbered=export_date is None,
         constants={"export_date": export_date},
+        needs_order=needs_order,
         encoding=encoding,
         multiline=multiline,
     )
+    first_id = int(f"{export_date:%Y%m%d}") * 10**LINE_DIGITS if export_date else 0
+    return lines.withColumn("line_id", F.col("line_id") + first_id)

@@ -1,11 +1,15 @@
 """The market reports over a folder of Parquet tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.market import brief, jobs, outlets, sales, trends, value_map, workbooks
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, table_path
 
+DASHBOARD_DAY = date(2023, 7, 18)
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pos_weekly")
@@ -21,7 +25,7 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pos_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable sales lines, typed and recoded."""
-    return sales.sales_facts(_lines(spark, data_dir))
+    return sales.sales_facts(sales.classify_lines(_lines(spark, data_dir)))
 
 
 def pos_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +108,12 @@ def monthly_share_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_share_growth(_brand_totals(spark, data_dir, "outlet"))
 
 
+def weekly_brand_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual brands' dashboard as of `DASHBOARD_DAY`, published to a new folder and read back."""
+    folder = scratch_folder(spark, "dashboard")
+    return jobs.publish_brand_dashboard(spark, table_path(data_dir, "pos_weekly"), folder, as_of=DASHBOARD_DAY)
+
+
 def weekly_sales_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week's movements as English and Chinese sentences, straight from the sales lines."""
     return brief.sales_brief(_lines(spark, data_dir))
@@ -114,6 +124,11 @@ def workbook_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbook_problems(_sheets(spark, data_dir))
 
 
+def report_sheet_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report sheet as a rectangle, without its title, blank rows and blank columns."""
+    return workbooks.clean_sheets(_sheets(spark, data_dir))
+
+
 def report_grid_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positional report sheets as one long table of measures."""
     return workbooks.unpivot_period_blocks(_sheets(spark, data_dir))

@@ -39,20 +39,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The usable lines, typed, with their clusters as exported."""
-    return keep_computed(classify_lines(lines), "reject_reason is null").selectExpr(
-        "line_id", "export_date", "week_end", *TRAITS, "dollar_amount as dollars", "unit_amount as units"
-    )
+    return _typed(classify_lines(lines))
+
 
+def sales_facts(classified: DataFrame) -> DataFrame:
+    """The usable ones of classified lines, typed, with sizes and price bands merged as the reports show them."""
+    return merge_clusters(_typed(classified))
 
-def sales_facts(lines: DataFrame) -> DataFrame:
-    """The usable lines, typed, with sizes and price bands merged as the reports show them."""
-    return merge_clusters(usable_lines(lines))
 
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The other classified lines, unchanged, each with its `reject_reason`."""
+    return classified.where("reject_reason is not null").select("line_id", *_CONTENT, "reject_reason")
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not usable, unchanged, each with its `reject_reason`."""
-    rejected = keep_computed(classify_lines(lines), "reject_reason is not null")
-    return rejected.select(*lines.columns, "reject_reason")
+
+def _typed(classified: DataFrame) -> DataFrame:
+    return keep_computed(classified, "reject_reason is null").selectExpr(
+        "line_id", "export_date", "week_end", *TRAITS, "dollar_amount as dollars", "unit_amount as units"
+    )
 
 
 def merge_clusters(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The brands, segments and targets that the market reports cover."""
 
 INDUSTRY = "Industry"
+OVERALL = "Overall"
 OWN_BRAND = "Aurvex"
 RIVAL_BRAND = "Brelio"
 BRANDS = ("Aurvex", "Brelio", "Cyndor", "Dovrin", "Elquor", "Fenzia")
@@ -29,3 +30,4 @@ OUTLET_ALIASES = {"martovia.example": "Martovia"}
 # The own brand's annual price index targets: overall, and by screen size in inches.
 OVERALL_TARGET = 67
 SIZE_TARGETS = {"50": 90, "55": 75, "65": 64, "75": 69}
+TARGETS = {OVERALL: OVERALL_TARGET, **SIZE_TARGETS}

@@ -428,3 +428,36 @@ FROM (SELECT workbook_id, unnest(['Overall', '50 inches', '55 inches', '65 inche
       FROM (SELECT DISTINCT workbook_id FROM report_sheets))
 LEFT JOIN {_chart_side("own", "Aurvex")} USING (workbook_id, segment)
 LEFT JOIN {_chart_side("rival", "Brelio")} USING (workbook_id, segment)"""
+
+REPORT_SHEET_CLEANUP = """
+WITH used AS (SELECT * FROM report_sheets WHERE row_no > 1 AND list_count(cells) > 0),
+kept AS (
+    SELECT workbook_id, sheet, list_sort(list(DISTINCT place)) AS source_columns
+    FROM (SELECT *, unnest(cells) AS cell, (generate_subscripts(cells, 1) - 1)::INTEGER AS place FROM used)
+    WHERE cell IS NOT NULL GROUP BY ALL)
+SELECT workbook_id, sheet, row_no,
+       (row_number() OVER (PARTITION BY workbook_id, sheet ORDER BY row_no))::INTEGER AS row_pos,
+       source_columns, [used.cells[place + 1] FOR place IN source_columns] AS cells
+FROM used JOIN kept USING (workbook_id, sheet)"""
+
+WEEKLY_BRAND_DASHBOARD = f"""
+WITH growth AS (SELECT * FROM ({SALES_GROWTH}) WHERE is_industry OR entity != 'Industry'),
+shares AS ({SHARE_MOVEMENT}),
+figures(week_end, entity, segment, metric, figure, wow, yoy, ytd) AS (
+    SELECT week_end, entity, 'Overall', 'dollars', dollars::DOUBLE, dollars_wow, dollars_yoy, NULL::DOUBLE FROM growth
+    UNION ALL SELECT week_end, entity, 'Overall', 'units', units, units_wow, units_yoy, NULL FROM growth
+    UNION ALL SELECT week_end, brand, 'Overall', 'dollar_share', COLUMNS('dollar_share'), NULL FROM shares
+    UNION ALL SELECT week_end, brand, 'Overall', 'unit_share', COLUMNS('unit_share'), NULL FROM shares
+    UNION ALL SELECT week_end, brand, tier, 'dollar_share', COLUMNS('share'), NULL FROM ({PREMIUM_SHARE})
+    UNION ALL SELECT week_end, brand, 'Overall', 'bpi', COLUMNS('bpi') FROM ({BRAND_PRICE_INDEX})
+    UNION ALL SELECT week_end, brand, size_cluster, 'bpi', COLUMNS('bpi') FROM ({SIZE_PRICE_INDEX})),
+cells(segment, metric, target) AS (VALUES
+    ('Overall', 'dollars', NULL), ('Overall', 'units', NULL), ('Overall', 'dollar_share', NULL),
+    ('Overall', 'unit_share', NULL), ('500$+', 'dollar_share', NULL), ('1000$+', 'dollar_share', NULL),
+    ('Overall', 'bpi', 67), ('50', 'bpi', 90), ('55', 'bpi', 75), ('65', 'bpi', 64), ('75', 'bpi', 69)),
+layout AS (
+    SELECT (SELECT max(week_end) FROM growth WHERE week_end <= '2023-07-18') AS week_end,
+           unnest([{_BRANDS}, 'Industry']) AS entity, * FROM cells)
+SELECT week_end, entity, segment, metric, figure, wow, yoy, ytd, if(entity = 'Aurvex', target, NULL) AS annual_target
+FROM layout LEFT JOIN figures USING (week_end, entity, segment, metric)
+WHERE week_end IS NOT NULL AND (entity != 'Industry' OR metric IN ('dollars', 'units'))"""

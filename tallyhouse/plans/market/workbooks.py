@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.exact import Ratio, percent, percent_change, quotient, rounded, rounded_whole, steps
 from tallyhouse.functions.parsing import FIGURE_PLACES, mapped, parse_figure, parse_week_end, recode
 from tallyhouse.functions.weeks import report_week
-from tallyhouse.operators.rows import keep_computed, keep_first, union_all
+from tallyhouse.operators.rows import drop_empty, keep_computed, keep_first, union_all
 from tallyhouse.plans.market.settings import (
     BRANDS,
     INDUSTRY,
+    OVERALL,
     OVERALL_TARGET,
     OWN_BRAND,
     RIVAL_BRAND,
@@ -23,7 +24,6 @@ BY_SIZE = "by_size"
 TIER_SHEETS = {"500+": "500$+", "1000+": "1000$+"}
 LABEL_ROW = 4
 GRAND_TOTAL = "Grand Total"
-OVERALL = "Overall"
 
 # Each measure is a block of six cells. These are the blocks' first cells, and the places in a block of
 # last year, last week, this week and the year to date.
@@ -135,7 +135,7 @@ def price_index_chart(
     sheets: DataFrame,
     own_brand: str = OWN_BRAND,
     rival_brand: str = RIVAL_BRAND,
-    overall_target: int = OVERALL_TARGET,
+    overall_target: int | None = OVERALL_TARGET,
     size_targets: Mapping[str, int] = SIZE_TARGETS,
 ) -> DataFrame:
     """Per workbook, an overall row and one per target size, with the two brands' price indices side by side.
@@ -177,6 +177,11 @@ def price_index_chart(
     )
 
 
+def clean_sheets(sheets: DataFrame) -> DataFrame:
+    """Every sheet as a rectangle, without its title row and without the rows and columns that are blank below it."""
+    return drop_empty(sheets.where("row_no > 1"), ["workbook_id", "sheet"], "row_no")
+
+
 def _data_rows(sheets: DataFrame, sheet: str) -> DataFrame:
     segment = F.lit(OVERALL) if sheet == SUMMARY else F.get("cells", 1)
     rows = sheets.where(f"sheet = '{sheet}' and row_no > {LABEL_ROW}")

@@ -6,35 +6,37 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import MONEY
 from tallyhouse.plans.prices.listings import TERMS, offers, sightings
 from tallyhouse.plans.prices.watchlist import MODEL
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable
+from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.scratch import materialize, release
 
+_KEYS = ("area_id", *MODEL)
 _SCHEMA = (
     "area_id bigint, channel string, brand string, model string, first_seen date, last_seen date, "
-    f"n_crawls bigint, price {MONEY}, lowest_price {MONEY}, status string, clearance string, bucket int"
+    f"n_crawls bigint, price {MONEY}, lowest_price {MONEY}, status string, clearance string"
 )
 
 
-def price_history_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The history, partitioned into buckets of areas."""
-    return StoredTable(spark, folder, _SCHEMA, "bucket")
+def price_history_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, _SCHEMA, _KEYS)
 
 
-def merge_crawls(table: StoredTable, pages: DataFrame, dates_per_batch: int = 2, buckets: int = BUCKETS) -> None:
+def merge_crawls(table: KeyedTable, pages: DataFrame, dates_per_batch: int = 2) -> None:
     """Add every crawl date that the table has not seen. A late crawl never overwrites a newer price."""
-    for dates in table.pending_batches(pages.select("crawl_date"), dates_per_batch):
-        batch = (
+    for dates in table.applied.pending_batches(pages.select("crawl_date"), dates_per_batch):
+        batch = materialize(
             offers(sightings(pages.where(F.col("crawl_date").isin(dates))))
             .withColumnRenamed("crawl_date", "last_seen")
-            .selectExpr("*", "last_seen as first_seen", "1L as n_crawls", "price as lowest_price")
-            .withColumn("bucket", table.bucket_of("area_id", buckets))
+            .selectExpr("*", "last_seen as first_seen", "1L as n_crawls", "price as lowest_price"),
+            "offers",
         )
-        table.merge(dates, batch, _combine)
+        table.upsert(dates, _combine(table.read(only=batch), batch))
+        release(batch)
 
 
 def _combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return (
         stored.unionByName(batch)
-        .groupBy("bucket", "area_id", *MODEL)
+        .groupBy(*_KEYS)
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.sum("n_crawls").alias("n_crawls"),

@@ -5,9 +5,9 @@ from pyspark.sql import SparkSession
 from tallyhouse.plans.prices import history, listings
 from tallyhouse.plans.prices.watchlist import price_monitor
 from tallyhouse.sources.csv_files import read_lookup
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.outputs import Output, write_partitioned
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable
 from tallyhouse.sources.tables import read_parquet
 
 
@@ -24,10 +24,8 @@ def publish_price_monitor(spark: SparkSession, pages: str, watchlist: str, outpu
     return write_partitioned(report, output, "price_monitor", "crawl_date", keep_others=True)
 
 
-def merge_price_history(
-    spark: SparkSession, pages: str, table: str, *, dates_per_batch: int = 2, buckets: int = BUCKETS
-) -> StoredTable:
+def merge_price_history(spark: SparkSession, pages: str, table: str, *, dates_per_batch: int = 2) -> KeyedTable:
     """Add the crawls in a Parquet table of pages to the stored price history, each date once."""
     prices = history.price_history_table(spark, table)
-    history.merge_crawls(prices, read_parquet(spark, pages, "listing_pages"), dates_per_batch, buckets)
+    history.merge_crawls(prices, read_parquet(spark, pages, "listing_pages"), dates_per_batch)
     return prices

@@ -79,4 +79,4 @@ def shelf_vs_market_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price history after merging all crawls, batch by batch, into a new table."""
     folder = scratch_folder(spark, "price-history")
-    return jobs.merge_price_history(spark, table_path(data_dir, "listing_pages"), folder).read().drop("bucket")
+    return jobs.merge_price_history(spark, table_path(data_dir, "listing_pages"), folder).read()

@@ -21,11 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     system, located = _locate(spark, folder)
@@ -42,14 +37,18 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
 
 def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a small new text file that appears whole or not at all."""
-    draft = f"{folder}/_{name}.draft"
-    system, located = _locate(spark, draft)
+    overwrite_note(spark, folder, f"_{name}.draft", text)
+    move(spark, f"{folder}/_{name}.draft", f"{folder}/{name}")
+
+
+def overwrite_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small text file in place. A stop may leave only a part of it."""
+    system, located = _locate(spark, f"{folder}/{name}")
     stream = system.create(located, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    move(spark, draft, f"{folder}/{name}")
 
 
 def read_note(spark: SparkSession, folder: str, name: str) -> str:

@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import csv_reader
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -56,13 +59,13 @@ def dated(name: str, run_date: date) -> str:
 def write_keyed(df: DataFrame, folder: str, name: str, keys: Sequence[str], order: Sequence[str] = ()) -> Output:
     """Replace `<folder>/<name>` with one folder of headed CSV per key, named `by_<key>=<value>`.
 
-    The files keep the key columns, so each can be handed on alone. Given an `order`, the rows are sorted
-    first, and a key's files follow that order when taken by name.
+    The files keep the key columns, so each can be handed on alone. If the frame's partitions follow one
+    another in an `order`, name it, and a key's files will do so too when taken by name.
     """
     path = f"{folder}/{name}"
     partitions = {f"by_{key}": F.col(key) for key in keys}
     rows = df.withColumns(partitions)
-    writer = csv_writer(rows.orderBy(*partitions, *order) if order else rows).partitionBy(*partitions)
+    writer = csv_writer(rows.sortWithinPartitions(*partitions, *order) if order else rows).partitionBy(*partitions)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     return Output(df.sparkSession, path, df.schema, "csv")
 
@@ -73,3 +76,16 @@ def write_partitioned(df: DataFrame, folder: str, name: str, column: str, *, kee
     writer = df.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.mode("overwrite").partitionBy(column).parquet(path)
     return Output(df.sparkSession, path, df.schema)
+
+
+def replace_where(df: DataFrame, folder: str, name: str, dates: Sequence[str], is_replaced: Column) -> Output:
+    """Make `df` all that a table partitioned by the columns `dates` holds where a condition on them is true."""
+    table = Output(df.sparkSession, f"{folder}/{name}", df.schema)
+    outdated = []
+    if folders.exists(df.sparkSession, table.path):
+        outdated = table.read().where(is_replaced).select(*dates).subtract(df.select(*dates)).collect()
+    df.write.option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite", list(dates))
+    for values in outdated:
+        partition = "/".join(f"{column}={value or _NULL_PARTITION}" for column, value in zip(dates, values))
+        write_table(df.drop(*dates).limit(0), table.path, partition)
+    return table

@@ -1,34 +1,31 @@
 """A partitioned Parquet table that takes each batch of changes exactly once."""
 
 import json
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.rows import gather
 from tallyhouse.sources import folders
+from tallyhouse.sources.ledger import Ledger, distinct_values
 from tallyhouse.sources.outputs import write_partitioned, write_table
 from tallyhouse.sources.tables import local_frame
 
-BUCKETS = 8
-
 _NOTE = "_batch.json"
 
 
 class StoredTable:
     """Plain Parquet under `<folder>/rows`, partitioned by a date or number, for one writer at a time.
 
-    A batch is named by the ids of what it delivers, such as export dates or a micro-batch number. It
+    It suits changes that fall into few partitions, such as recent weeks; for others see `KeyedTable`. A batch
     rewrites only the partitions it touches, in three steps that can each be repeated after a stop:
 
-    1. the changes are written to `incoming` and the partitions' new content to `pending`, with a note of the ids;
+    1. the changes are written to `incoming` and the partitions' new content to `pending`, with a note of the batch;
     2. that content overwrites the partitions;
-    3. the note moves to `applied`.
+    3. the ledger records the batch.
 
-    Opening a table that has a pending note finishes steps 2 and 3.
+    Opening a table whose pending batch is not in the ledger finishes steps 2 and 3.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str):
@@ -38,49 +35,23 @@ class StoredTable:
         self.partition_by = partition_by
         self._rows = f"{folder}/rows"
         self._pending = f"{folder}/pending"
-        self._ledger = f"{folder}/applied"
-        self.applied: set[str] = set()
-        if folders.exists(spark, self._ledger):
-            notes = spark.read.schema("ids array<string>").json(self._ledger)
-            self.applied.update(distinct_values(notes.select(F.explode("ids"))))
+        self.applied = Ledger(spark, f"{folder}/ledger")
         self._publish_pending()
 
     def read(self) -> DataFrame:
         return self._read([self._rows] if folders.exists(self.spark, self._rows) else [])
 
-    def bucket_of(self, key: str, buckets: int) -> Column:
-        """A hash of the key, for tables with no natural partition. Only a new table heeds `buckets`."""
-        if not folders.exists(self.spark, f"{self.folder}/buckets"):
-            folders.write_note(self.spark, self.folder, "buckets", str(buckets))
-        return F.pmod(F.hash(key), F.lit(int(folders.read_note(self.spark, self.folder, "buckets"))))
-
-    def pending_batches(self, deliveries: DataFrame, per_batch: int) -> list[list]:
-        """The distinct values of a one-column frame that are not applied yet, rising, cut into batches."""
-        values = [value for value in distinct_values(deliveries) if str(value) not in self.applied]
-        return [values[start : start + per_batch] for start in range(0, len(values), per_batch)]
-
     def merge(
-        self,
-        batch: Sequence[object],
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        *,
-        deletes: bool = False,
+        self, batch: Sequence[object], changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that `changes` touches by `combine(their stored rows, changes)`.
-
-        Pass `deletes` if that may leave a partition without any row.
-        """
+        """Replace the partitions that `changes` touches by `combine(their stored rows, changes)`."""
         self._publish_pending()
-        ids = self._unapplied(batch)
-        if not ids:
+        if not self.applied.is_new(batch):
             return
         changes = write_table(changes, self.folder, "incoming").read()
         touched = distinct_values(changes.select(self.partition_by))
         combine(self._partitions(touched), changes).to(self.schema).write.parquet(self._pending, "overwrite")
-        filled = distinct_values(self._read_pending().select(self.partition_by)) if deletes else touched
-        note = {"ids": ids, "emptied": [str(value) for value in set(touched) - set(filled)]}
-        folders.write_note(self.spark, self._pending, _NOTE, json.dumps(note))
+        folders.write_note(self.spark, self._pending, _NOTE, json.dumps(list(batch), default=str))
         self._publish_pending()
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,20 +61,11 @@ class StoredTable:
 
     def insert_unseen(self, batch: Sequence[object], rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key not stored yet. Repeating this is harmless, so nothing is staged."""
-        ids = self._unapplied(batch)
-        if not ids:
+        if not self.applied.is_new(batch):
             return
         unseen = self.unseen(rows, keys).to(self.schema)
         gather(unseen, self.partition_by).write.parquet(self._rows, "append", self.partition_by)
-        folders.write_note(self.spark, self._ledger, _new_note_name(), json.dumps({"ids": ids}))
-        self.applied.update(ids)
-
-    def _unapplied(self, batch: Sequence[object]) -> list[str]:
-        ids = [str(item) for item in batch]
-        done = self.applied.intersection(ids)
-        if done and not done.issuperset(ids):
-            raise ValueError(f"the batch mixes new deliveries with applied ones: {sorted(done)}")
-        return [] if done else ids
+        self.applied.record(batch)
 
     def _partitions(self, values: list) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
@@ -118,26 +80,11 @@ class StoredTable:
             return local_frame(self.spark, [], self.schema.toDDL())
         return self.spark.read.load(paths, "parquet", self.schema, basePath=self._rows).select(*self.schema.names)
 
-    def _read_pending(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._pending)
-
     def _publish_pending(self) -> None:
         if not folders.exists(self.spark, f"{self._pending}/{_NOTE}"):
             return
-        note = json.loads(folders.read_note(self.spark, self._pending, _NOTE))
-        pending = self._read_pending()
-        write_partitioned(gather(pending, self.partition_by), self.folder, "rows", self.partition_by, keep_others=True)
-        for value in note["emptied"]:
-            nothing = pending.drop(self.partition_by).where("false")
-            nothing.write.parquet(self._partition_path(value), "overwrite")
-        folders.move(self.spark, f"{self._pending}/{_NOTE}", f"{self._ledger}/{_new_note_name()}")
-        self.applied.update(note["ids"])
-
-
-def distinct_values(column: DataFrame) -> list:
-    """The sorted distinct values of a one-column frame; meant for partition values and delivery ids."""
-    return sorted(row[0] for row in column.distinct().collect())
-
-
-def _new_note_name() -> str:
-    return f"{uuid.uuid4().hex}.json"
+        batch = json.loads(folders.read_note(self.spark, self._pending, _NOTE))
+        if self.applied.is_new(batch):
+            pending = gather(self.spark.read.schema(self.schema).parquet(self._pending), self.partition_by)
+            write_partitioned(pending, self.folder, "rows", self.partition_by, keep_others=True)
+            self.applied.record(batch)

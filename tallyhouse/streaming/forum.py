@@ -14,14 +14,15 @@ from tallyhouse.plans.forum.activity import CUTOFF, clean_posts
 from tallyhouse.plans.forum.gazetteer import PLACE, voting_communities
 from tallyhouse.plans.forum.links import news_shares
 from tallyhouse.sources.csv_files import read_lookup
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.outputs import write_table
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable
+from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import run_stream
 
 _STANDING_SCHEMA = (
     "author string, local_posts bigint, n_places bigint, top_posts bigint, n_tied bigint, place_name string, "
-    "state_name string, places array<struct<n_posts bigint, place_name string, state_name string>>, bucket int"
+    "state_name string, places array<struct<n_posts bigint, place_name string, state_name string>>"
 )
 _SHARE_SCHEMA = "comment_id string, site_domain string, n_links bigint, score bigint, link_date date"
 _COUNT_SCHEMA = (
@@ -36,37 +37,34 @@ def stream_location_vote(
     table: str,
     *,
     cutoff: datetime = CUTOFF,
-    buckets: int = BUCKETS,
     files_per_batch: int | None = None,
     every: str | None = None,
-) -> StoredTable:
+) -> KeyedTable:
     """Keep each author's leading place current as dump files land in the inbox. Ties are not broken.
 
     An author's row carries their posts per place, a list that is never longer than the gazetteer.
     """
-    standings = StoredTable(spark, table, _STANDING_SCHEMA, "bucket")
+    standings = KeyedTable(spark, table, _STANDING_SCHEMA, ["author"])
     posts = clean_posts(stream_table(spark, inbox, "community_posts", files_per_batch), cutoff)
     votes = lookup(posts, voting_communities(read_lookup(spark, gazetteer, "gazetteer")), ["community"])
-    votes = votes.withColumn("bucket", standings.bucket_of("author", buckets))
 
     def add_votes(batch_votes: DataFrame, batch: int) -> None:
-        standings.merge([batch], _sum_votes(batch_votes), _update_standings)
+        new = write_table(_sum_votes(batch_votes), table, "incoming").read()
+        earlier = standings.read(only=new).selectExpr("author", "inline(places)")
+        standings.upsert([batch], _count_standings(earlier.unionByName(new)))
 
     run_stream(votes.writeStream.foreachBatch(add_votes), table, every)
     return standings
 
 
 def _sum_votes(votes: DataFrame) -> DataFrame:
-    return votes.groupBy("bucket", "author", *PLACE).agg(F.sum("n_posts").alias("n_posts"))
+    return votes.groupBy("author", *PLACE).agg(F.sum("n_posts").alias("n_posts"))
 
 
-def _update_standings(stored: DataFrame, votes: DataFrame) -> DataFrame:
-    """Recount the authors who have new votes, and pass the others through."""
-    voters = votes.select("author")
-    earlier = stored.join(voters, "author", "left_semi").selectExpr("bucket", "author", "inline(places)")
-    recounted = (
-        _sum_votes(earlier.unionByName(votes).repartition("author"))
-        .groupBy("bucket", "author")
+def _count_standings(votes: DataFrame) -> DataFrame:
+    return (
+        _sum_votes(votes.repartition("author"))
+        .groupBy("author")
         .agg(
             F.sum("n_posts").alias("local_posts"),
             F.count("*").alias("n_places"),
@@ -76,7 +74,6 @@ def _update_standings(stored: DataFrame, votes: DataFrame) -> DataFrame:
         .selectExpr("*", "size(filter(places, place -> place.n_posts = top_posts)) as n_tied")
         .selectExpr("*", *(f"if(n_tied = 1, places[0].{name}, null) as {name}" for name in PLACE))
     )
-    return stored.join(voters, "author", "left_anti").unionByName(recounted)
 
 
 def stream_news_link_counts(

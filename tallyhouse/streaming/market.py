@@ -1,5 +1,7 @@
 """Weekly brand totals and shares over a stream of point-of-sale lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tallyhouse.functions.exact import percent, rounded
 from tallyhouse.plans.market.sales import TOTAL_TYPE, total, usable_lines
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import run_upserts
+from tallyhouse.streaming.runner import run_updates
 
 _KEYS = ("week_end", "brand")
 _SCHEMA = (
@@ -30,11 +32,12 @@ def stream_brand_share(
         .agg(F.count("*").alias("n_lines"), total("dollars"), total("units"))
         .withColumn("sales_year", F.year("week_end"))
     )
-    run_upserts(totals, _KEYS, shares, every, finish=_with_shares)
+    run_updates(totals, shares, partial(shares.merge, combine=_with_shares), every)
     return shares
 
 
-def _with_shares(totals: DataFrame) -> DataFrame:
+def _with_shares(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """One brand's new total moves the share of every brand in its week."""
+    totals = stored.select(*changed.columns).join(changed, list(_KEYS), "left_anti").unionByName(changed)
     weeks = totals.selectExpr("*", "sum(dollars) over (partition by week_end) as market_dollars")
     return weeks.withColumn("dollar_share", rounded(percent("dollars", "market_dollars"), 1))

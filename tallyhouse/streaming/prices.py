@@ -7,14 +7,14 @@ from tallyhouse.functions.parsing import MONEY
 from tallyhouse.plans.prices.listings import SIGHTING_ORDER, TERMS, sightings
 from tallyhouse.plans.prices.watchlist import MODEL, watched_sightings
 from tallyhouse.sources.csv_files import read_lookup
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import run_upserts
+from tallyhouse.streaming.runner import run_updates
 
 _KEYS = ("area_id", *MODEL)
 _SCHEMA = (
     f"area_id bigint, channel string, brand string, model string, crawl_date date, price {MONEY}, "
-    "status string, clearance string, n_sightings bigint, bucket int"
+    "status string, clearance string, n_sightings bigint"
 )
 
 
@@ -24,23 +24,21 @@ def stream_price_board(
     watchlist: str,
     table: str,
     *,
-    buckets: int = BUCKETS,
     files_per_batch: int | None = None,
     every: str | None = None,
-) -> StoredTable:
+) -> KeyedTable:
     """Keep each watched model's latest price and stock status current as page files land in the inbox.
 
     The state holds each model's best sighting so far, newest date first, so arrival order does not matter.
     """
-    board = StoredTable(spark, table, _SCHEMA, "bucket")
+    board = KeyedTable(spark, table, _SCHEMA, _KEYS)
     priced = sightings(stream_table(spark, inbox, "listing_pages", files_per_batch)).where("price is not null")
     newest_first = F.struct(F.expr("-unix_date(crawl_date) as age"), *SIGHTING_ORDER, "crawl_date", *TERMS)
     latest = (
         watched_sightings(priced, read_lookup(spark, watchlist, "watchlist"))
         .groupBy(*_KEYS)
         .agg(F.min(newest_first).alias("latest"), F.count("*").alias("n_sightings"))
-        .select(*_KEYS, "latest.*", "n_sightings", board.bucket_of("area_id", buckets).alias("bucket"))
-        .select(*board.schema.names)
+        .select(*_KEYS, "latest.*", "n_sightings")
     )
-    run_upserts(latest, _KEYS, board, every)
+    run_updates(latest, board, board.upsert, every)
     return board

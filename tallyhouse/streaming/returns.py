@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.proportions import ALPHA, two_proportion_ztest
 from tallyhouse.plans.returns.rates import cohort_counts, counted
-from tallyhouse.sources.stored_table import BUCKETS, StoredTable
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import run_upserts
+from tallyhouse.streaming.runner import run_updates
 
 _KEYS = ("product", "outlet")
 _SCHEMA = (
     "product string, outlet string, x1 bigint, n1 bigint, x2 bigint, n2 bigint, last_week date, z double, "
-    "p_value double, reject boolean, bucket int"
+    "p_value double, reject boolean"
 )
 
 
@@ -22,21 +22,19 @@ def stream_return_monitor(
     table: str,
     *,
     alpha: float = ALPHA,
-    buckets: int = BUCKETS,
     files_per_batch: int | None = None,
     every: str | None = None,
-) -> StoredTable:
+) -> KeyedTable:
     """Keep the test of sales with and without support current for each product and outlet.
 
     There is no watermark, since no record is too late; the state is one row per product and outlet.
     """
-    monitor = StoredTable(spark, table, _SCHEMA, "bucket")
+    monitor = KeyedTable(spark, table, _SCHEMA, _KEYS)
     counts = (
         counted(stream_table(spark, inbox, "product_returns", files_per_batch))
         .dropna(subset=[*_KEYS, "install_support"])
         .groupBy(*_KEYS)
         .agg(*cohort_counts("install_support"), F.max("week_end").alias("last_week"))
-        .withColumn("bucket", monitor.bucket_of("product", buckets))
     )
-    run_upserts(two_proportion_ztest(counts, alpha).select(*monitor.schema.names), _KEYS, monitor, every)
+    run_updates(two_proportion_ztest(counts, alpha), monitor, monitor.upsert, every)
     return monitor

@@ -1,62 +1,40 @@
 """Running a stream into a table folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.stored_table import StoredTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_STATE_PARTITIONS = 8
-
 
 def run_stream(writer: DataStreamWriter, table: str, every: str | None) -> None:
-    """Process the files that have arrived and return or, given an interval like '5 minutes', keep going."""
-    _await(_start(writer, table, every))
+    """Process the files that have arrived and return or, given an interval like '5 minutes', keep going.
+
+    The checkpoint lives in the table's folder: batch numbers mean nothing without the rows they made.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.option("checkpointLocation", f"{table}/checkpoint").trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
-def run_upserts(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    table: StoredTable,
-    every: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+def run_updates(
+    aggregate: DataFrame, table: KeyedTable | StoredTable, store: Callable[[list, DataFrame], None], every: str | None
 ) -> None:
-    """Upsert the changed rows of a streaming aggregate; `finish` then adds any columns that span keys.
+    """Hand each batch's number and changed rows of a streaming aggregate to `store`, which updates the table.
 
-    Every state partition writes files in every batch and none is ever coalesced, so a new stream gets no
-    more of them than there are cores.
+    The state has `spark.sql.shuffle.partitions` partitions, as set when the stream first starts.
     """
 
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        others = stored.select(*changed.columns).join(changed, list(keys), "left_anti")
-        return finish(others.unionByName(changed))
-
     def apply(changed: DataFrame, batch: int) -> None:
-        if str(batch) in table.applied:
+        if batch in table.applied:
             # The table already has a batch that is replayed after a stop, but Spark's own state does not.
             changed.write.format("noop").mode("append").save()
-        table.merge([batch], changed, upsert)
-
-    spark = aggregate.sparkSession
-    usual = int(spark.conf.get(_PARTITIONS))
-    spark.conf.set(_PARTITIONS, min(usual, max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)))
-    try:
-        query = _start(aggregate.writeStream.outputMode("update").foreachBatch(apply), table.folder, every)
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
-    _await(query)
-
-
-def _start(writer: DataStreamWriter, table: str, every: str | None) -> StreamingQuery:
-    """The checkpoint lives in the table's folder: batch numbers mean nothing without the rows they made."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{table}/checkpoint").trigger(**trigger).start()
+        else:
+            store([batch], changed)
 
-
-def _await(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    run_stream(aggregate.writeStream.outputMode("update").foreachBatch(apply), table.folder, every)

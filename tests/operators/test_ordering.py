@@ -19,7 +19,7 @@ def test_rows_are_numbered_across_partitions(spark, set_conf):
     ("n_rows", "sizes"), [(103, {**dict.fromkeys(range(1, 25), 4), 25: 7}), (24, {25: 24}), (0, {})]
 )
 def test_the_last_shard_takes_the_remainder(spark, n_rows, sizes):
-    shards = sorted(cut_shards(spark.range(n_rows), ["id"], 25).collect())
+    shards = sorted(cut_shards(spark.range(n_rows), "id", 25).collect())
     assert Counter(row.shard for row in shards) == sizes
     assert [row[1:] for row in shards] == [(shard, n + 1) for shard, size in sizes.items() for n in range(size)]
 

@@ -1,16 +1,18 @@
 """All accounts, posts and comments here are made up for the tests."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.forum import activity, jobs, links, queries, sql, vote
 from tallyhouse.plans.forum.cascades import reply_cascades
 from tallyhouse.sources import folders
 from tallyhouse.sources.tables import local_frame
-from tests.awkward_tables import read_records, write_parquet
+from tests.awkward_tables import read_records, write_parquet, write_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, by_key, csv_records, run_sql, stopping_at, table
 
 # Towns a and b lie in state X and town c in Y; x and y are the states' own communities.
@@ -107,6 +109,14 @@ def test_states_spread_along_a_chain_and_settle_earlier_ties(spark, gazetteer):
     ]
 
 
+def test_the_spread_keeps_edges_and_tallies_of_undecided_keys_only(spark):
+    spread = vote._Spread(post_counts(spark, {"north": {"won": 1, "split": 1}, "south": {"split": 1}, "new": {"far": 1}}))
+    placed = spark.createDataFrame([("north", "X"), ("south", "Y")], "author string, state_name string")
+    assert spread.cast_votes(placed, "author", "community", "1L").collect() == [("won", "X")]
+    assert spread.edges.select("author", "community").collect() == [("new", "far")]
+    assert sorted(spread.tallies["community"][0].collect()) == [("split", "X", 1), ("split", "Y", 1)]
+
+
 def test_estimated_authors_are_close_to_the_exact_counts(spark, data_dir):
     estimates = by_key(queries.approx_community_authors(spark, data_dir), "grain", "community", "post_month", "n_posts")
     exact = {row[:4]: row[4] for row in run_sql(sql.EXACT_COMMUNITY_AUTHORS, data_dir)[1]}
@@ -151,16 +161,41 @@ def test_a_cascade_is_followed_down_a_deep_chain_and_across_a_hot_parent(spark):
     assert sorted(cascades.collect()) == [("0", False, 1001, 2999, 1999, 7), ("1500", False, 1, 499, 499, 7)]
 
 
-def test_a_long_chain_of_sharing_comments_is_not_paired_up(spark):
-    length = 100_000
-    comments = spark.range(length).selectExpr(
-        "string(id) comment_id", "'t1_' || (id - 1) parent_id", "string(id % 60000) author", "'http://a.example' body"
+def test_a_long_chain_of_sharing_comments_is_not_paired_up_alone_below_a_loop_or_as_a_ring(spark):
+    length, loops = 100_000, (0, 2, 100_000)
+    comments = spark.range(length).withColumn("loop", F.explode(F.lit(list(loops))))
+    comments = comments.selectExpr(
+        "loop || '/' || id comment_id",
+        "'t1_' || loop || '/' || (if(id = 0, loop, id) - 1) parent_id",
+        "string(id % 60000) author",
+        "'http://a.example' body",
     )
+    expected = set()
+    for loop in loops:
+        expected |= {(f"{loop}/{length - 1 - n}", False, min(n, 1), n, n, min(n, 60_000)) for n in range(length - loop)}
+        for n in range(loop):
+            n_direct, depth = (1, length - 1) if loop == length else (1 + n, length - 1 - n)
+            # Authors from 40,000 on wrote one comment only, and nobody is their own replier.
+            expected.add((f"{loop}/{n}", False, n_direct, length - 1, depth, 60_000 - (40_000 <= n < 60_000)))
     cascades = reply_cascades(comments, table(spark, "news_sites", [{"site_domain": "a.example"}]))
-    expected = {(str(length - 1 - n), False, min(n, 1), n, n, min(n, 60_000)) for n in range(length)}
     assert set(cascades.collect()) == expected
 
 
+def test_cascades_in_a_tangle_of_loops_match_their_sql(spark, tmp_path):
+    draw = random.Random(5)
+    comments = [
+        {
+            "comment_id": str(n),
+            "parent_id": f"t1_{n // 25 * 25 + draw.randrange(25)}",
+            "author": draw.choice([None, "[deleted]", *"abcdefghijklmno"]),
+            "body": draw.choice(["http://a.example", "a reply"]),
+        }
+        for n in range(500)
+    ]
+    folder = write_tables(tmp_path, {"forum_comments": comments, "news_sites": [{"site_domain": "a.example"}]})
+    assert_matches_sql(queries.news_reply_cascades(spark, folder), sql.NEWS_REPLY_CASCADES, folder)
+
+
 @pytest.fixture
 def dumps(tmp_path):
     timed = "author,subreddit,subreddit_id,utc_datetime_str\n"
@@ -186,9 +221,27 @@ def test_activity_is_written_per_community_and_the_dumps_stay(spark, dumps, tmp_
 
     assert published() == [("kim", "1"), ("zoé", "2")]
     assert published(cutoff=datetime(2021, 1, 1)) == [("kim", "1"), ("zoé", "3")]
+    assert published(fold_case=False) == [("kim", "1")]
     assert len(list(dumps.iterdir())) == 6
 
 
+def test_changed_dumps_are_counted_again(spark, dumps, tmp_path):
+    (tmp_path / "gazetteer.csv").write_text("header\nquiet,Quiet,X,1,,\n")
+    arguments = (spark, str(dumps), str(tmp_path / "gazetteer.csv"), str(tmp_path))
+    assert jobs.publish_author_locations(*arguments).read().isEmpty()
+    (dumps / "Quiet_comments.csv").write_text("author,subreddit\nana,quiet\n")
+    assert [row.author for row in jobs.publish_author_locations(*arguments).read().collect()] == ["ana"]
+
+
+def test_the_validation_job_follows_its_cutoff_and_replaces_its_summary(spark, dumps, tmp_path):
+    (tmp_path / "gazetteer.csv").write_text("header\nnew_town,New Town,X,1,,\n")
+    arguments = (spark, str(dumps), str(tmp_path / "gazetteer.csv"), str(tmp_path))
+    summary = jobs.publish_vote_validation(*arguments).read()
+    assert sorted(summary.collect()) == [("sole", 1, 1, 1, 0, 0, 0, 0, None), ("sole", 2, 1, 0, 0, 1, 0, 0, 100)]
+    summary = jobs.publish_vote_validation(*arguments, cutoff=datetime(2021, 1, 1)).read()
+    assert sorted(summary.select("n_posts", "n_absent").collect()) == [(1, 1), (3, 1)]
+
+
 def test_a_restarted_vote_reuses_its_counts(spark, dumps, tmp_path, monkeypatch):
     entries = ["header", "new_town,New Town,X,1,,", "new_town,Ignored,Y,1,,", "port,Port,Y,0,1,0", "lost,null,Y,1,,"]
     (tmp_path / "gazetteer.csv").write_text("\n".join(entries))
@@ -228,7 +281,7 @@ def test_overlapping_extracts_store_each_comment_once(spark, awkward_dir, tmp_pa
     comments, folder = read_records(awkward_dir, "forum_comments"), str(tmp_path / "archive")
     for name, part in {"c": comments[:80], "b": comments[50:140], "a": comments[120:]}.items():
         write_parquet(tmp_path / f"extracts/{name}.parquet", "forum_comments", part)
-    with stopping_at(folders, "write_note", call=2):
+    with stopping_at(folders, "overwrite_note", call=2):
         jobs.merge_comment_extracts(spark, f"{tmp_path}/extracts", folder)
     archive = jobs.merge_comment_extracts(spark, f"{tmp_path}/extracts", folder)
     assert_matches_sql(archive.read(), sql.DISTINCT_COMMENTS, awkward_dir)

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.plans.housing import jobs, queries, releases, sql
+from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.tables import table_path
 from tests.awkward_tables import write_parquet
 from tests.helpers import by_key, csv_records, run_sql, stopping_at
@@ -62,7 +63,8 @@ def test_releases_are_counted_and_applied_once_despite_a_stop(spark, tmp_path):
     folder = str(tmp_path / "stored")
     with stopping_at(releases, "write_table", call=2):
         jobs.merge_register_releases(spark, lines, folder)
-    (tmp_path / "stored/register/as_of=2023-05-01").mkdir()
+    with stopping_at(Ledger, "record"):
+        jobs.merge_register_releases(spark, lines, folder)
     for _ in range(2):
         stored = jobs.merge_register_releases(spark, lines, folder)
     assert sorted(stored.read().select("line_id", "transaction_id").collect()) == list(zip([6, 8, 10, 11], "aecb"))

@@ -218,11 +218,40 @@ def test_loading_twice_leaves_each_line_in_one_place(spark, tmp_path):
     for _ in range(2):
         jobs.load_sales_facts(spark, path, str(tmp_path), export_date=RUN_DATE)
     one_week = spark.read.parquet(f"{tmp_path}/sales_facts/week_end={WEEK}")
-    assert sorted(one_week.select("line_id", "tv_series").collect()) == [(number, "Série™") for number in range(2, 7)]
-    quarantine = spark.read.parquet(f"{tmp_path}/sales_quarantine").select("line_id", "reject_reason")
+    position = f"line_id % {10**jobs.LINE_DIGITS}"
+    assert sorted(one_week.selectExpr(position, "tv_series").collect()) == [(number, "Série™") for number in range(2, 7)]
+    quarantine = spark.read.parquet(f"{tmp_path}/sales_quarantine").selectExpr(position, "reject_reason")
     assert sorted(quarantine.collect()) == [(1, "incomplete"), (7, "bad_period"), (8, "bad_amount")]
 
 
+def test_a_weekly_load_keeps_other_exports_and_a_corrected_one_replaces_all_of_its_own(spark, tmp_path):
+    def load(export_date, *weeks_back):
+        lines = [line("50", "Aurvex", "Club", "<200$", "1", "1", WEEK - timedelta(weeks=back)) for back in weeks_back]
+        path = write_export(tmp_path / "export.csv", lines)
+        rows = by_key(jobs.load_sales_facts(spark, path, str(tmp_path), export_date=export_date).read(), "line_id")
+        return sorted((row.export_date, (WEEK - row.week_end).days // 7) for row in rows.values())
+
+    load(WEEK, 1)
+    assert load(RUN_DATE, 0, 1) == [(WEEK, 1), (RUN_DATE, 0), (RUN_DATE, 1)]
+    assert load(RUN_DATE, 0) == [(WEEK, 1), (RUN_DATE, 0)]
+
+
+def test_a_dashboard_replaces_only_its_own_week(spark, tmp_path):
+    lines, earlier = f"{tmp_path}/lines", line("50", "Aurvex", "Club", "<200$", "1", "1", WEEK - timedelta(7))
+    export(spark, [*ONE_WEEK, earlier]).write.parquet(lines)
+
+    def publish(**options):
+        return jobs.publish_brand_dashboard(spark, lines, str(tmp_path), **options)
+
+    assert publish(as_of=date(2020, 1, 1)).isEmpty()
+    publish(as_of=WEEK - timedelta(1))
+    publish()
+    latest = publish(brands=["Brelio"], own_brand="Brelio", targets={"58": 99})
+    assert latest.where("annual_target > 0").collect() == [(WEEK, "Brelio", "58", "bpi", 100, None, None, 100, 99)]
+    stored = spark.read.parquet(f"{tmp_path}/brand_dashboard").groupBy("week").count()
+    assert dict(stored.collect()) == {WEEK - timedelta(7): 68, WEEK: 14}
+
+
 def test_a_load_that_loses_lines_fails(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sales, "rejected_lines", lambda lines: lines.limit(0))
     with pytest.raises(RuntimeError, match="differ"):
@@ -241,9 +270,8 @@ def test_the_workbook_jobs_publish_under_the_run_date(spark, tmp_path):
 
 
 def test_loading_a_workbook_again_replaces_its_rows(spark, tmp_path):
-    far = 5 * jobs.WORKBOOKS_PER_PARTITION
-    first = write_workbooks(tmp_path / "first", dict.fromkeys([1, 2, far], WORKBOOK))
-    again = write_workbooks(tmp_path / "again", {2: {"by_size": WORKBOOK["by_size"]}, far: {"summary": [["Title"]]}})
+    first = write_workbooks(tmp_path / "first", dict.fromkeys([1, 2, 3], WORKBOOK))
+    again = write_workbooks(tmp_path / "again", {2: {"by_size": WORKBOOK["by_size"]}, 3: {"summary": [["Title"]]}})
     for sheets in (first, again):
         grid = jobs.load_report_grid(spark, sheets, str(tmp_path / "grid"))
     assert dict(grid.read().groupBy("workbook_id").count().collect()) == {1: 6, 2: 2}
@@ -253,7 +281,7 @@ def test_merging_exports_resumes_after_a_stop(spark, awkward_dir, tmp_path):
     lines = table_path(awkward_dir, "pos_weekly")
     with stopping_at(folders, "write_note", call=2):
         jobs.merge_market_totals(spark, lines, str(tmp_path), exports_per_batch=2)
-    assert len(history.market_totals_table(spark, str(tmp_path)).applied) == 2
+    assert len(history.market_totals_table(spark, str(tmp_path)).applied.names) == 2
     for _ in range(2):
         totals = jobs.merge_market_totals(spark, lines, str(tmp_path), exports_per_batch=1)
     assert_matches_sql(totals.read(), sql.MARKET_TOTALS, awkward_dir)
@@ -272,3 +300,4 @@ def test_a_backfill_writes_only_missing_dates_and_the_one_asked_for(spark, awkwa
     assert [day for day, content in files().items() if before.get(day) == content] == ["2022-02-01"]
     assert len(files()) == 5
     assert set(known) < set(reports.drop("final_dollars", "final_share").collect())
+    assert_matches_sql(reports, sql.SHARE_REPORT_HISTORY, awkward_dir)

@@ -1,12 +1,20 @@
 """Properties of the physical plans that decide whether they scale."""
 
 import re
+from datetime import date
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import QUERIES
+from tallyhouse.plans.housing.jobs import publish_screening_shards
+from tallyhouse.plans.market.jobs import load_sales_facts, publish_value_map
+from tallyhouse.sources import csv_files
 from tests.helpers import physical_plan
 
+DAY = date(2023, 7, 25)
+
 
 @pytest.mark.parametrize(
     ("name", "table"),
@@ -40,3 +48,24 @@ def test_the_city_filter_and_the_column_choice_reach_the_scan(spark, sample_dir,
     set_conf("spark.sql.maxMetadataStringLength", "1000")
     scan = physical_plan(QUERIES["category_index"](spark, sample_dir)).split("PushedFilters")[1]
     assert "In(town_city" in scan and "street" not in scan
+
+
+@pytest.mark.parametrize("job", [load_sales_facts, partial(publish_screening_shards, numbered=True)])
+def test_a_job_parses_its_csv_once(spark, tmp_path, monkeypatch, job):
+    (tmp_path / "in.csv").write_text("".join(f"{number},{DAY}\n" for number in range(10)))
+    parsed, read_csv = spark.sparkContext.accumulator(0), csv_files.read_csv
+    counting = F.udf(lambda: parsed.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(csv_files, "read_csv", lambda *args, **options: read_csv(*args, **options).where(counting()))
+    job(spark, f"{tmp_path}/in.csv", str(tmp_path))
+    assert 0 < parsed.value <= 10
+
+
+def test_the_value_map_does_not_number_a_raw_export(spark, tmp_path, monkeypatch):
+    (tmp_path / "in.csv").write_text("header\n")
+    monkeypatch.setattr(csv_files, "number_lines", None)
+    assert publish_value_map(spark, f"{tmp_path}/in.csv", str(tmp_path), DAY, export_date=DAY).read().isEmpty()
+
+
+def test_links_to_unlisted_sites_are_dropped_before_any_shuffle(spark, sample_dir):
+    below_the_site_join = physical_plan(QUERIES["author_news_profile"](spark, sample_dir)).split("BroadcastHashJoin")[1]
+    assert "Exchange" not in below_the_site_join.split("FileScan")[0]

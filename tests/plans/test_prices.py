@@ -184,10 +184,10 @@ def test_late_crawls_and_restarts_leave_the_same_history(spark, awkward_dir, tmp
     newest = write_parquet(tmp_path / "newest.parquet", "listing_pages", by_date[max(by_date)])
     everything, folder = table_path(awkward_dir, "listing_pages"), str(tmp_path / "history")
     jobs.merge_price_history(spark, newest, folder)
-    with stopping_at(folders, "move", call=2):
+    with stopping_at(folders, "overwrite_note", call=2):
         jobs.merge_price_history(spark, everything, folder, dates_per_batch=1)
     history = jobs.merge_price_history(spark, everything, folder)
-    assert_has_records(history.read().drop("bucket"), price_history(awkward_dir))
+    assert_has_records(history.read(), price_history(awkward_dir))
 
 
 def test_the_monitor_job_replaces_only_the_dates_it_covers(spark, tmp_path):

@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.sources import outputs
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources import folders, outputs
+from tallyhouse.sources.scratch import materialize, release, scratch_folder
 from tallyhouse.sources.tables import local_frame
 from tests.awkward_tables import STRANGE
 from tests.helpers import assert_same_rows, csv_records
@@ -18,7 +18,8 @@ def test_csv_round_trips_strange_text_in_values_and_keys(spark, tmp_path):
 
 def test_ordered_files_follow_one_another_by_name(spark, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    outputs.write_keyed(spark.range(900).selectExpr("id % 2 key", "-id n"), str(tmp_path), "out", ["key"], ["n"])
+    rows = spark.range(900).selectExpr("id % 2 key", "-id n").repartitionByRange("n")
+    outputs.write_keyed(rows, str(tmp_path), "out", ["key"], ["n"])
     assert len(list((tmp_path / "out/by_key=0").glob("*.csv"))) > 1
     assert [int(record["n"]) for record in csv_records(tmp_path / "out/by_key=0")] == list(range(-898, 1, 2))
 
@@ -37,6 +38,14 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_scratch_folders_of_this_run_can_be_removed(spark, tmp_path):
+    table = materialize(spark.range(3), "numbers")
+    release(table)
+    assert not any(folders.exists(spark, path) for path in table.inputFiles())
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        folders.remove_temporary(spark, str(tmp_path))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

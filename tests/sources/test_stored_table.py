@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import folders, stored_table
+from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import local_frame
 from tests.helpers import stopping_at
@@ -32,7 +33,7 @@ def test_a_batch_counts_once_even_after_reopening(open_table, rows):
     for batch in (1, 2, 1, 2):
         open_table().merge([batch], rows(a=batch), add)
     assert content(open_table()) == [("a", 3)]
-    assert open_table().applied == {"1", "2"}
+    assert [batch in open_table().applied for batch in (1, 2, 3)] == [True, True, False]
 
 
 def test_untouched_partitions_keep_their_files(open_table, rows, tmp_path):
@@ -44,7 +45,8 @@ def test_untouched_partitions_keep_their_files(open_table, rows, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(folders, "write_note"), (stored_table, "write_partitioned"), (folders, "move")]
+    ("owner", "step"),
+    [(folders, "write_note"), (folders, "move"), (stored_table, "write_partitioned"), (Ledger, "record")],
 )
 def test_a_stop_at_any_step_neither_loses_nor_doubles(open_table, rows, owner, step):
     open_table().merge([1], rows(a=1), add)
@@ -54,26 +56,14 @@ def test_a_stop_at_any_step_neither_loses_nor_doubles(open_table, rows, owner, s
     assert content(open_table()) == [("a", 11), ("bb", 10)]
 
 
-def test_a_partition_can_lose_its_last_row(open_table, rows):
-    table = open_table()
-    table.merge([1], rows(a=1, bb=1), add)
-    table.merge([2], rows(a=0), lambda stored, gone: stored.join(gone, "key", "left_anti"), deletes=True)
-    assert content(table) == [("bb", 1)]
-
-
 def test_an_interrupted_insert_is_completed_without_repeats(open_table, rows):
     open_table().insert_unseen(["x"], rows(a=1).union(rows(a=1)), ["key"])
-    with stopping_at(folders, "write_note"):
+    with stopping_at(Ledger, "record"):
         open_table().insert_unseen(["y"], rows(a=1, b=2), ["key"])
     open_table().insert_unseen(["y"], rows(a=1, b=2), ["key"])
     assert content(open_table()) == [("a", 1), ("b", 2)]
 
 
-def test_a_table_keeps_its_first_number_of_buckets(spark, open_table):
-    first, later = (open_table().bucket_of("id", buckets) for buckets in (4, 7))
-    assert spark.range(50).where(first != later).isEmpty()
-
-
 def test_a_partly_applied_batch_is_refused(open_table, rows):
     open_table().merge([1], rows(a=1), add)
     with pytest.raises(ValueError, match="mixes"):

@@ -25,9 +25,9 @@ from tests.helpers import assert_matches_sql, assert_same_rows, stopping_at
 
 @pytest.fixture
 def run_with_a_stop(spark, awkward_dir, tmp_path):
-    """Every note that a table writes ends in a move, so the nth move picks the point where a batch stops."""
+    """A table writes a note after each step, so the nth note picks the point where a batch stops."""
 
-    def run(stream, name, *lookups, stop_at_move=2):
+    def run(stream, name, *lookups, stop_at_note=2):
         def deliver(*parts):
             for part in parts:
                 write_parquet(tmp_path / f"inbox/{part}.parquet", name, read_records(awkward_dir, name)[part::4])
@@ -39,7 +39,7 @@ def run_with_a_stop(spark, awkward_dir, tmp_path):
         deliver(0)
         drain()
         deliver(1, 2)
-        with stopping_at(folders, "move", stop_at_move):
+        with stopping_at(folders, "overwrite_note", stop_at_note):
             drain()
         drain()
         deliver(3)
@@ -54,23 +54,26 @@ def test_brand_share(run_with_a_stop, awkward_dir):
 
 
 def test_price_board(run_with_a_stop, awkward_dir):
-    board = run_with_a_stop(stream_price_board, "listing_pages", "watchlist", stop_at_move=1)
-    assert_same_rows(board.drop("bucket").collect(), price_rules.board(awkward_dir))
+    board = run_with_a_stop(stream_price_board, "listing_pages", "watchlist", stop_at_note=1)
+    assert_same_rows(board.collect(), price_rules.board(awkward_dir))
 
 
-def test_return_monitor(run_with_a_stop, awkward_dir):
+def test_return_monitor(spark, run_with_a_stop, awkward_dir, set_conf, tmp_path):
+    more_than_cores = spark.sparkContext.defaultParallelism + 9
+    set_conf("spark.sql.shuffle.partitions", more_than_cores)
     tests = run_with_a_stop(stream_return_monitor, "product_returns")
-    assert_matches_sql(tests.drop("bucket"), SUPPORT_TEST_BY_OUTLET, awkward_dir)
+    assert_matches_sql(tests, SUPPORT_TEST_BY_OUTLET, awkward_dir)
+    assert len(list(tmp_path.glob("table/checkpoint/state/0/[0-9]*"))) == more_than_cores
 
 
 def test_location_vote(run_with_a_stop, awkward_dir):
     standings = run_with_a_stop(stream_location_vote, "community_posts", "gazetteer")
-    assert_matches_sql(standings.drop("places", "bucket"), forum_sql.LEADING_PLACES, awkward_dir)
+    assert_matches_sql(standings.drop("places"), forum_sql.LEADING_PLACES, awkward_dir)
 
 
-@pytest.mark.parametrize("stop_at_move", [1, 2, 3])
-def test_news_link_counts(run_with_a_stop, awkward_dir, stop_at_move):
-    counts = run_with_a_stop(stream_news_link_counts, "forum_comments", "news_sites", stop_at_move=stop_at_move)
+@pytest.mark.parametrize("stop_at_note", [1, 2, 3])
+def test_news_link_counts(run_with_a_stop, awkward_dir, stop_at_note):
+    counts = run_with_a_stop(stream_news_link_counts, "forum_comments", "news_sites", stop_at_note=stop_at_note)
     assert_matches_sql(counts.drop("link_month"), forum_sql.DAILY_NEWS_LINKS, awkward_dir)
 
 

@@ -13,6 +13,12 @@ def test_a_jobs_arguments_follow_its_signature():
     assert (arguments.year_size, arguments.multiline, arguments.export_date) == (52, True, None)
 
 
+def test_lists_and_mappings_are_read_from_text():
+    words = "job publish_brand_dashboard in out --brands A,B --targets Overall=70,55=80".split()
+    arguments = cli.build_parser().parse_args(words)
+    assert (arguments.brands, arguments.targets, arguments.as_of) == (["A", "B"], {"Overall": 70, "55": 80}, None)
+
+
 @pytest.mark.parametrize("kind", ["job", "query"])
 def test_help_lists_the_commands(kind, capsys):
     with pytest.raises(SystemExit, match="0"):
