@@ -35,7 +35,7 @@ ODD_TEXTS = [
     "x" * 20_000,
 ]
 # The working names of the operators, which a caller's table may use too.
-CLASHING = "id row key line draw lane wave found run start count copy cutoff dropped version place node _salt a.b".split()
+CLASHING = "id row key line draw lane wave found run start count copy cutoff dropped version place _salt a.b".split()
 
 
 def prose(n_words: int, seed: object, lang: str = "en") -> str:

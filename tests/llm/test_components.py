@@ -6,7 +6,8 @@ from tallyhouse.llm.components import connected_components
 
 def test_a_shuffled_chain_a_ring_and_a_star_whose_centre_is_largest(spark):
     chain = random.Random(0).sample(range(300), 300)
-    links = [*pairwise(chain), *pairwise([400, 402, 401, 403, 400]), *((5000, n) for n in range(1000, 3000)), (7000, 7000)]
+    star = [(5000, n) for n in range(1000, 3000)]
+    links = [*pairwise(chain), *pairwise([400, 402, 401, 403, 400]), *star, (7000, 7000)]
     found = connected_components(spark.createDataFrame(links * 2, "a long, b long"))
     members = {0: range(1, 300), 400: range(401, 404), 1000: [*range(1001, 3000), 5000]}
     assert sorted(found.collect()) == [(node, root) for root, nodes in members.items() for node in nodes]

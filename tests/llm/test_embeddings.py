@@ -26,5 +26,6 @@ def test_deep_trees_find_the_links_of_brute_force_and_count_each_once(spark, no_
 
 def test_a_cosine_at_the_threshold_links_and_odd_ids_have_one_row(spark):
     rows = [(1, [1, 0], 1), (1, [1, 0], 1), (2, [4, 3], 1), (3, [4, -3.001], 1), (3, [1, 0], 0), (None, [1, 0], 1)]
-    found = near_duplicate_vectors(with_clashes(frame(spark, rows, "embeddings"), "vector", "kept"), min_cosine=0.8)
+    vectors = with_clashes(frame(spark, rows, "embeddings"), "node", "vector", "kept")
+    found = near_duplicate_vectors(vectors, min_cosine=0.8)
     assert_same_rows(found.collect(), [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])

@@ -58,8 +58,9 @@ def test_small_blocks_and_buckets_find_the_links_of_brute_force(spark, no_broadc
 
 
 def test_exactly_the_threshold_links_and_rows_of_one_id_are_one_document(spark):
-    rows = [(1, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (3, "p q r"), (3, "r s"), (4, "s r q p"), (None, "a b c d")]
-    found = near_duplicate_texts(with_clashes(frame(spark, rows)), width=1)
+    rows = [(1, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (None, "a b c d")]
+    rows += [(3, "p q r"), (3, "r s"), (4, "s r q p")]
+    found = near_duplicate_texts(with_clashes(frame(spark, rows), "node"), width=1)
     assert sorted(found.collect()) == [(1, 4, 1, 1), (2, 5, 1, 1), (3, 4, 3, 1), (4, 4, 3, 1)]
 
 

@@ -32,7 +32,8 @@ def test_the_plan_equals_sorting_each_source_by_key_and_summing(spark, corpus):
     for source, own in sources.items():
         epochs, rest = divmod(targets[source], own[0].source_size)
         for row in own:
-            assert (row.target, row.taken) == (pytest.approx(targets[source]), row.size * (epochs + (row.size / 2 <= rest)))
+            assert row.target == pytest.approx(targets[source])
+            assert row.taken == row.size * (epochs + (row.size / 2 <= rest))
             rest -= row.size
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
 

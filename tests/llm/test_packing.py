@@ -68,7 +68,8 @@ def test_assembled_sequences_hold_the_ids_of_all_rows(spark):
 
 
 def test_lanes_give_one_layout_however_the_input_is_split_and_keep_repeats_apart(spark):
-    pieces = with_clashes(spark.range(6000).selectExpr("id % 3000 doc_id", "1 + pmod(hash(doc_id), 60) length"), "offset")
+    each_twice = spark.range(6000).selectExpr("id % 3000 doc_id", "1 + pmod(hash(doc_id), 60) length")
+    pieces = with_clashes(each_twice, "offset")
     first, second = (pack_pieces(pieces.repartition(n), 100, 200, 2000).collect() for n in (2, 5))
     assert_same_rows(first, second)
     assert_clashes_kept(first)

@@ -21,7 +21,8 @@ def spread_of_bytes(records, slot_map):
 
 
 def assert_gapless(places):
-    assert sorted(places) == sorted((shard, n) for shard, size in Counter(s for s, _ in places).items() for n in range(size))
+    sizes = Counter(shard for shard, _ in places)
+    assert sorted(places) == sorted((shard, n) for shard, size in sizes.items() for n in range(size))
 
 
 @pytest.fixture

@@ -25,7 +25,8 @@ def segments(name, total=len(MESSAGE)):
         record("continuation", f"{name}{n}", block, segment_origin_id=name, segment_number=n)
         for n, block in enumerate(blocks[1:], 2)
     ]
-    last = record("continuation", "z", MESSAGE[88:], segment_origin_id=name, segment_number=12, segment_total_length=total)
+    ending = {"segment_origin_id": name, "segment_number": 12, "segment_total_length": total}
+    last = record("continuation", "z", MESSAGE[88:], **ending)
     return [record("response", name, blocks[0], segment_number=1), *middle, last]
 
 
@@ -89,5 +90,6 @@ def test_foreign_archives_are_reassembled_across_files_and_damage_is_named(spark
         "cut": "truncated",
         None: "not a record",
     }
-    payloads = {"whole": b"hello\r\n\r\n world", "again": b"hello\r\n\r\n world", "plain": record("response", "inner", b"")}
-    assert_same_rows(rows.collect(), [(name, payloads.get(name), problems.get(name)) for name in [*problems, *payloads]])
+    payloads = dict.fromkeys(["whole", "again"], b"hello\r\n\r\n world") | {"plain": record("response", "inner", b"")}
+    expected = [(name, payloads.get(name), problems.get(name)) for name in [*problems, *payloads]]
+    assert_same_rows(rows.collect(), expected)
