@@ -58,7 +58,9 @@ def count_below(ascending: Sequence[int], value: Column) -> Column:
     """How many of some sorted whole numbers lie below the value, by bisection."""
     bounds = whole_numbers(ascending)
     steps = F.lit([2**power for power in range(len(ascending).bit_length(), -1, -1)])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) < value, n + step).otherwise(n))
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) < value, n + step).otherwise(n)
+    )
 
 
 def whole_numbers(values: Sequence[int]) -> Column:

@@ -66,7 +66,8 @@ def post_counts(kept: DataFrame) -> DataFrame:
 def counts_around_cutoff(posts: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """`n_posts` per community and author, apart for the posts that count and, with `is_later`, those too late to."""
     usable = keep_computed(classify_posts(posts, cutoff), "outcome in ('kept', 'after_cutoff')")
-    return usable.groupBy("community", "author", F.expr("outcome != 'kept' as is_later")).agg(F.expr("count(*) n_posts"))
+    is_later = F.expr("outcome = 'after_cutoff' as is_later")
+    return usable.groupBy("community", "author", is_later).agg(F.count("*").alias("n_posts"))
 
 
 def author_activity(kept: DataFrame) -> DataFrame:

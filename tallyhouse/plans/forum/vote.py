@@ -152,11 +152,12 @@ def validate_vote(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
                       when later.place_name != place_name then 'same_state'
                       else 'same_place' end"""
     outcomes = ("absent", "tied", "same_place", "same_state", "other_state")
+    tallies = (F.expr(f"count_if(outcome = '{kind}') as n_{kind}") for kind in outcomes)
     return (
         homes.join(later, "author", "left")
         .withColumn("outcome", F.expr(outcome))
         .groupBy("status", "n_posts")
-        .agg(F.expr("count(*) as n_authors"), *(F.expr(f"count_if(outcome = '{kind}') as n_{kind}") for kind in outcomes))
+        .agg(F.expr("count(*) as n_authors"), *tallies)
         .selectExpr("*", "try_divide(n_same_place, n_authors - n_absent - n_tied) * 100 as confirmed_pct")
     )
 

@@ -18,7 +18,8 @@ def price_index(transfers: DataFrame) -> DataFrame:
     sales = current_register(transfers.select(*_DECIDING, *_NEEDED)).dropna(subset=list(_NEEDED)).where("price > 0")
     location = F.substring_index("postcode", " ", 1).alias("location")
     years = Window.partitionBy("town_city").orderBy("transfer_year")
-    year_before = Window.partitionBy("town_city", "property_type", "location").orderBy("transfer_year").rangeBetween(-1, -1)
+    segment = Window.partitionBy("town_city", "property_type", "location")
+    year_before = segment.orderBy("transfer_year").rangeBetween(-1, -1)
     chain = Window.partitionBy("town_city", "base_year").orderBy("transfer_year")
     return (
         sales.groupBy("town_city", "property_type", location, F.year("transfer_date").alias("transfer_year"))

@@ -66,4 +66,5 @@ def _figures(totals: DataFrame) -> DataFrame:
 
 def _metric(name: str, changes: str, ytd: str = "null") -> Column:
     fields = {"figure": name, "wow": f"{changes}_wow", "yoy": f"{changes}_yoy", "ytd": ytd}
-    return F.struct(F.lit(name).alias("metric"), *(F.expr(f"double({value}) as {key}") for key, value in fields.items()))
+    figures = (F.expr(f"double({value}) as {key}") for key, value in fields.items())
+    return F.struct(F.lit(name).alias("metric"), *figures)

@@ -104,7 +104,7 @@ def load_sales_facts(
     The files are parsed once. They replace what was loaded under their own export dates, and nothing else.
     """
     lines = materialize(sales.classify_lines(read_export(spark, export, export_date, encoding, multiline)), "lines")
-    days = {row[0] for row in lines.select("export_date").distinct().collect()} if export_date is None else {export_date}
+    days = {export_date} if export_date else {row[0] for row in lines.select("export_date").distinct().collect()}
     is_replaced = F.coalesce(F.col("export_date").isin(list(days)), F.isnull("export_date") & F.lit(None in days))
     by_week = gather(sales.sales_facts(lines), "week_end")
     facts = replace_where(by_week, output, "sales_facts", ["week_end", "export_date"], is_replaced)

@@ -110,7 +110,8 @@ def test_states_spread_along_a_chain_and_settle_earlier_ties(spark, gazetteer):
 
 
 def test_the_spread_keeps_edges_and_tallies_of_undecided_keys_only(spark):
-    spread = vote._Spread(post_counts(spark, {"north": {"won": 1, "split": 1}, "south": {"split": 1}, "new": {"far": 1}}))
+    posts = {"north": {"won": 1, "split": 1}, "south": {"split": 1}, "new": {"far": 1}}
+    spread = vote._Spread(post_counts(spark, posts))
     placed = spark.createDataFrame([("north", "X"), ("south", "Y")], "author string, state_name string")
     assert spread.cast_votes(placed, "author", "community", "1L").collect() == [("won", "X")]
     assert spread.edges.select("author", "community").collect() == [("new", "far")]

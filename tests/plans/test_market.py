@@ -219,7 +219,7 @@ def test_loading_twice_leaves_each_line_in_one_place(spark, tmp_path):
         jobs.load_sales_facts(spark, path, str(tmp_path), export_date=RUN_DATE)
     one_week = spark.read.parquet(f"{tmp_path}/sales_facts/week_end={WEEK}")
     position = f"line_id % {10**jobs.LINE_DIGITS}"
-    assert sorted(one_week.selectExpr(position, "tv_series").collect()) == [(number, "Série™") for number in range(2, 7)]
+    assert sorted(one_week.selectExpr(position, "tv_series").collect()) == [(n, "Série™") for n in range(2, 7)]
     quarantine = spark.read.parquet(f"{tmp_path}/sales_quarantine").selectExpr(position, "reject_reason")
     assert sorted(quarantine.collect()) == [(1, "incomplete"), (7, "bad_period"), (8, "bad_amount")]
 

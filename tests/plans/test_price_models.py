@@ -129,7 +129,9 @@ def test_trees_on_pooled_sales_equal_trees_on_single_sales(spark, tmp_path):
 
 
 def test_the_forest_equals_a_plain_one_on_hundreds_of_equal_sales(spark, tmp_path):
-    records = ({**SALE, "line_id": n, "price": n % 3 * 999 + n * n % 701, "property_type": "FTD"[n % 3]} for n in range(900))
+    records = (
+        {**SALE, "line_id": n, "price": n % 3 * 999 + n * n % 701, "property_type": "FTD"[n % 3]} for n in range(900)
+    )
     rows, spec = model_rows(table(spark, "property_transfers", records)), FOREST.with_params(numTrees=5)
     valuer = Valuer.fit(rows, spec, str(tmp_path))
     single = valuer.encodings.apply(rows).withColumn("features", array_to_vector("features"))
@@ -144,7 +146,8 @@ def test_the_forests_error_does_not_depend_on_the_cores(spark, sample_dir, set_c
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         set_conf("spark.sql.shuffle.partitions", cores)
         rows = rows_of(spark, sample_dir).repartition(cores)
-        return evaluation.learning_curve(rows, FOREST.with_params(numTrees=5), percents=[100]).drop("duration_s").collect()
+        curve = evaluation.learning_curve(rows, FOREST.with_params(numTrees=5), percents=[100])
+        return curve.drop("duration_s").collect()
 
     assert_same_rows(errors(1), errors(4))
 
