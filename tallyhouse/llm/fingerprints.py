@@ -2,8 +2,9 @@
 
 A paragraph is what lies between two line feeds. A section ends after an empty paragraph, and after one in
 eight of the others, chosen by their hash. So texts without blank lines have sections too, and inserting a
-paragraph leaves all other sections as they were. Every node is a SHA-256 over a letter for its level and its
-content, so equal roots mean equal texts.
+paragraph leaves all other sections as they were. The leaves below a paragraph are its sentences, so that even a
+text of one paragraph resembles its edits. Every node is a SHA-256 over a letter for its level and its content,
+so equal roots mean equal texts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,23 +13,25 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.expressions import let, split_lines
 
 _HASH_CHARS = 64
+# Up to and including the next closing marks. A longer stretch without any is cut every 200 characters.
+_SENTENCE = "[^.!?。！？]{1,200}[.!?。！？]*|[.!?。！？]+"
 
 
 def fingerprint(docs: DataFrame, text_col: str = "text", tree_col: str = "tree") -> DataFrame:
     """Add the tree of each whole text, with no shuffle.
 
     A tree has a `root` and `sections`. A section has a `hash`, the number of its `first` paragraph, from 0,
-    and `paragraphs`, each with a `hash` and `n_chars`.
+    and `paragraphs`, each with a `hash`, `n_chars` and `sentences`, which have a `hash` and `n_chars` too.
 
     A null text has the tree of the empty text: one empty paragraph. Every row gets its own tree, in time
     linear in its length. Other columns pass through; one named `tree_col` is replaced.
     """
-    leaves = F.transform(split_lines(text_col), _leaf)
-    return docs.withColumn(tree_col, let(let(leaves, _sections), _root))
+    paragraphs = F.transform(split_lines(text_col), _paragraph)
+    return docs.withColumn(tree_col, let(let(paragraphs, _sections), _root))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two texts' characters that lie in paragraphs both have, counting a repeated one once.
+    """The share of two texts' characters that lie in sentences both have, counting a repeated one once.
 
     It is 1 only for equal roots: texts that differ in nothing but order or repeats fall just short of it.
     """
@@ -68,7 +71,7 @@ def locate_edits(before: DataFrame, after: DataFrame, id_col: str = "doc_id", tr
     paragraphs = (
         _unmatched(sections.select("id", "change", "section", "node.*"))
         .selectExpr("id", "change", "section", "first", "posexplode(paragraphs) as (place, node)")
-        .selectExpr("id", "change", "section", "first + place as paragraph", "node.*")
+        .selectExpr("id", "change", "section", "first + place as paragraph", "node.hash", "node.n_chars")
     )
     return _unmatched(paragraphs).select(F.col("id").alias(id_col), "change", "section", "paragraph", "n_chars")
 
@@ -82,18 +85,27 @@ def _node_hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws("", F.lit(level), content), 256)
 
 
-def _leaf(paragraph: Column) -> Column:
-    return F.struct(_node_hash("P", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"))
+def _leaf(sentence: Column) -> Column:
+    return F.struct(_node_hash("L", sentence).alias("hash"), F.length(sentence).alias("n_chars"))
 
 
-def _sections(leaves: Column) -> Column:
+def _paragraph(text: Column) -> Column:
+    return let(
+        F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), _leaf),
+        lambda own: F.struct(
+            _node_hash("P", own["hash"]).alias("hash"), F.length(text).alias("n_chars"), own.alias("sentences")
+        ),
+    )
+
+
+def _sections(paragraphs: Column) -> Column:
     def ends_section(number: Column) -> Column:
-        leaf = leaves[number]
-        return (number == F.size(leaves) - 1) | (leaf["n_chars"] == 0) | (leaf["hash"] < "2")
+        paragraph = paragraphs[number]
+        return (number == F.size(paragraphs) - 1) | (paragraph["n_chars"] == 0) | (paragraph["hash"] < "2")
 
     def section(first: Column, last: Column) -> Column:
         return let(
-            F.transform(F.sequence(first, last), lambda number: leaves[number]),
+            F.transform(F.sequence(first, last), lambda number: paragraphs[number]),
             lambda own: F.struct(
                 _node_hash("S", own["hash"]).alias("hash"), first.alias("first"), own.alias("paragraphs")
             ),
@@ -102,7 +114,7 @@ def _sections(leaves: Column) -> Column:
     def cut_after(lasts: Column) -> Column:
         return F.transform(lasts, lambda last, place: section(F.coalesce(F.get(lasts, place - 1) + 1, F.lit(0)), last))
 
-    return let(F.filter(F.sequence(F.lit(0), F.size(leaves) - 1), ends_section), cut_after)
+    return let(F.filter(F.sequence(F.lit(0), F.size(paragraphs) - 1), ends_section), cut_after)
 
 
 def _root(sections: Column) -> Column:
@@ -115,9 +127,9 @@ def _first_difference(nodes: Column, others: Column) -> Column:
 
 
 def _weighted_leaves(tree: Column) -> Column:
-    """Each leaf as text, its hash and then its length with the line feed: set functions on structs are quadratic."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
-    return F.transform(leaves, lambda leaf: F.concat(leaf["hash"], (leaf["n_chars"] + 1).cast("string")))
+    """Each leaf as text, its hash and then its length: set functions on structs are quadratic."""
+    leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
+    return F.transform(leaves, lambda leaf: F.concat(leaf["hash"], leaf["n_chars"].cast("string")))
 
 
 def _weight(leaves: Column) -> Column:

@@ -16,17 +16,28 @@ def digest(level, content):
     return sha256(f"{level}{content}".encode()).hexdigest()
 
 
+def sentences(paragraph):
+    marks, found = ".!?。！？", []
+    for char in paragraph:
+        if not found or char not in marks and (found[-1][-1] in marks or len(found[-1]) == 200):
+            found.append("")
+        found[-1] += char
+    return found
+
+
 def root_by_loops(text):
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += digest("P", paragraph)
-        if not paragraph or digest("P", paragraph)[0] in "01":
+        node = digest("P", "".join(digest("L", sentence) for sentence in sentences(paragraph)))
+        sections[-1] += node
+        if not paragraph or node[0] in "01":
             sections.append("")
     return digest("D", "".join(digest("S", section) for section in sections if section))
 
 
 def test_roots_equal_plain_loops_even_for_very_many_paragraphs(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a\n\nb\n", "\n".join(PARAGRAPHS)]
+    texts += [". ".join(PARAGRAPHS), "?!a😀" * 9, "a😀" * 999]
     trees = fingerprint(with_clashes(frame(spark, [(None, text) for text in texts]), "tree"))
     rows = trees.withColumn("tree", F.col("tree.root")).collect()
     assert [row.tree for row in rows] == list(map(root_by_loops, texts))
@@ -43,11 +54,19 @@ def test_likeness_and_first_edit_equal_comparing_the_paragraphs(spark):
     assert not re.search("Python|Arrow|Exchange", physical_plan(found))
     for pair, row in zip(pairs, found.collect()):
         own, other = (text.split("\n") for text in pair)
-        both, *each = (sum(len(part) + 1 for part in parts) for parts in ({*own} & {*other}, {*own}, {*other}))
+        leaves = [{leaf for paragraph in side for leaf in sentences(paragraph)} for side in (own, other)]
+        both, *each = (sum(map(len, parts)) for parts in (set.intersection(*leaves), *leaves))
         first = next((n for n, (a, b) in enumerate(zip_longest(own, other)) if a != b), None)
         assert row == (pytest.approx(1 if own == other else 2 * both / (sum(each) + 1)), first)
 
 
+@pytest.mark.parametrize("separator", [". ", " "])
+def test_a_text_of_one_paragraph_resembles_its_edit(spark, separator):
+    pair = [separator.join(parts) for parts in (PARAGRAPHS[100:400], PARAGRAPHS[100:300] + PARAGRAPHS[500:600])]
+    trees = fingerprint(fingerprint(spark.createDataFrame([pair], "a string, b string"), "a", "a"), "b", "b")
+    assert trees.select(likeness(F.col("a"), F.col("b"))).first()[0] == pytest.approx(2 / 3, abs=0.05)
+
+
 def test_edits_are_located_in_their_own_versions(spark):
     old = PARAGRAPHS[:100]
     new = [*old[:10], "inserted", *old[10:50], "rewritten", *old[51:]]
