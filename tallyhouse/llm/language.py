@@ -1,7 +1,8 @@
 """Language identification by unigram models over one fixed subword vocabulary.
 
 Each language has its own probability for every piece. A text's likelihood under a language is the sum over
-all ways to cut it into pieces, so no language is tied to a segmentation that suits another.
+all ways to cut it into pieces, so no language is tied to a segmentation that suits another. One more model,
+which finds all pieces equally likely, stands for every language that was not learned.
 """
 
 from base64 import b64decode
@@ -72,7 +73,8 @@ def fit_languages(
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add `lang_pred`, the likeliest language of each whole text, and `score`, its posterior from 0 to 1.
 
-    All languages are equally likely beforehand, and a tie goes to the first by name. There is no shuffle.
+    All languages are equally likely beforehand, and so is an unknown one: a text in another script, or noise,
+    gets the nearest language with a score near 0. A tie goes to the first by name. There is no shuffle.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no
     language. Every row is judged by its text alone. Other columns pass through; those named like the added
@@ -113,7 +115,9 @@ def _sample(texts: DataFrame, sample_bytes: int) -> DataFrame:
 
 def _fit_language(vocabulary: Vocabulary, texts: pa.Array, iterations: int, smoothing: float) -> np.ndarray:
     words, counts = pa.concat_arrays([words for _, words in word_batches(texts)]).value_counts().flatten()
-    parts = [(Lattice(vocabulary, words[part]), counts[part].to_numpy()) for part in byte_slices(words, _LATTICE_BYTES)]
+    owners, words = vocabulary.cut_apart(words, _LATTICE_BYTES)
+    counts = counts.to_numpy()[owners]
+    parts = [(Lattice(vocabulary, words[part]), counts[part]) for part in byte_slices(words, _LATTICE_BYTES)]
     uniform = np.full(len(vocabulary.pieces), 1 / len(vocabulary.pieces))
     log_probs = np.log(uniform)
     for _ in range(iterations):
@@ -125,15 +129,18 @@ def _fit_language(vocabulary: Vocabulary, texts: pa.Array, iterations: int, smoo
 def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    scorer = per_worker(spark, TextScorer, model.pieces, model.log_probs)
+    unknown = np.full_like(model.log_probs[:, :1], -np.log(len(model.log_probs)))
+    scorer = per_worker(spark, TextScorer, model.pieces, np.hstack([model.log_probs, unknown]))
     names = [*model.languages, UNDETERMINED]
 
     @F.arrow_udf("lang_pred string, score double")
     def likeliest_language(texts: pa.Array) -> pa.Array:
         sums = scorer().log_likelihoods(texts)
-        posterior = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
+        learned = sums[:, :-1]
+        odds = np.exp(sums - sums.max(axis=1, keepdims=True))
+        posterior = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         has_letter = texts.is_valid().to_numpy(zero_copy_only=False)
-        best = pa.array(names).take(np.where(has_letter, sums.argmax(axis=1), len(names) - 1))
+        best = pa.array(names).take(np.where(has_letter, learned.argmax(axis=1), len(names) - 1))
         return pa.StructArray.from_arrays([best, pa.array(posterior * has_letter)], ["lang_pred", "score"])
 
     return likeliest_language(F.when(text.rlike(_LETTER), text))
@@ -147,8 +154,8 @@ class TextScorer:
         self._n_languages = log_probs.shape[1]
         # Every word in memory has a value per language, so many languages call for fewer words at a time.
         width = max(4, self._n_languages)
-        self._batch_bytes = 4 * BATCH_BYTES // width
-        self._memo = WordMemo(4 * _LATTICE_BYTES // width, _MEMO_VALUES // width)
+        self._batch_bytes, self._lattice_bytes = 4 * BATCH_BYTES // width, 4 * _LATTICE_BYTES // width
+        self._memo = WordMemo(self._lattice_bytes, _MEMO_VALUES // width)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and a column for each language."""
@@ -160,5 +167,8 @@ class TextScorer:
         return sums
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        scores = Lattice(self._vocabulary, words).log_likelihoods(self._log_probs)
+        owners, parts = self._vocabulary.cut_apart(words, self._lattice_bytes)
+        lattices = (Lattice(self._vocabulary, parts[some]) for some in byte_slices(parts, self._lattice_bytes))
+        by_part = np.vstack([lattice.log_likelihoods(self._log_probs) for lattice in lattices])
+        scores = np.add.reduceat(by_part, run_starts(owners))
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), self._n_languages)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tallyhouse.llm.batches import byte_view, count_within, run_starts
+from tallyhouse.llm.batches import binary_array, byte_view, count_within, run_starts
 
 
 class Vocabulary:
@@ -22,6 +22,18 @@ class Vocabulary:
         self._steps = pd.Index([states[prefix[:-1]] * 256 + prefix[-1] for prefix in states if prefix])
         self._piece_at = np.full(len(states), -1)
         self._piece_at[[states[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self._is_bridged = np.zeros((256, 256), bool)
+        self._is_bridged.flat[[int.from_bytes(prefix[-2:], "big") for prefix in states if len(prefix) > 1]] = True
+
+    def cut_apart(self, words: pa.Array, max_bytes: int) -> tuple[np.ndarray, pa.Array]:
+        """The words in parts of about `max_bytes` at most: each part's word number, and the parts.
+
+        A cut lies between two bytes that are neighbours in no piece, so every segmentation cuts there too.
+        """
+        offsets, data = byte_view(words)
+        unbridged = 1 + np.flatnonzero(~self._is_bridged[data[:-1], data[1:]])
+        cuts = np.union1d(offsets, unbridged[run_starts(unbridged // max_bytes)])
+        return np.searchsorted(offsets, cuts[:-1], "right") - 1, binary_array(cuts, data)
 
     def occurrences(self, offsets: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
         """The start, end and piece number of every piece that lies within a word."""
