@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import spare_name
 from tallyhouse.llm.batches import byte_view
-from tallyhouse.llm.linking import collapse_copies, expand_copies, link_within_groups
+from tallyhouse.llm.linking import collapse_copies, connect_within_groups, expand_copies, link_within_groups
 from tallyhouse.llm.prefix_tree import PrefixTree
 from tallyhouse.llm.shingles import BUCKET_POSTINGS, ranked_sets
 from tallyhouse.operators.joins import skew_join
@@ -47,31 +47,45 @@ def near_duplicate_texts(
     A text that is null or has no word has an empty set and links with nothing. Rows that share an id are one
     document with the union of their sets, and rows without an id are left out. Other columns are ignored.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be from 1 to 100")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset=["id"])
-    sets = materialize(ranked_sets(texts, width, min_percent, bucket_postings), "sets")
-    nodes = collapse_copies(sets)
+    sets, nodes = _sets_and_nodes(docs, width, min_percent, id_col, text_col, bucket_postings)
     candidates = materialize(_candidates(nodes), "candidates")
-    members = _in_blocks(candidates, block_size).join(nodes.select("node", "copies", "ranks"), "node")
-    linked = link_within_groups(members, ["pivot"], partial(_compare, min_percent))
+    linked = link_within_groups(_members(candidates, nodes, block_size), ["pivot"], partial(_compare, min_percent))
     release(candidates)
+    return _per_document(sets, nodes, linked, min_percent).withColumnRenamed("id", id_col)
 
-    # The copies of a node have the same shared shingles, and each has its own unshared ones.
-    n_shared = (F.octet_length("ranks") / 8).cast("long")
-    copies_link = 100 * n_shared >= min_percent * (2 * F.col("n_shingles") - n_shared)
-    found = expand_copies(sets.select("id", "n_shingles", "key"), nodes, linked, copies_link)
-    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    width: int = 5,
+    min_percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_size: int = 512,
+    bucket_postings: int = BUCKET_POSTINGS,
+) -> DataFrame:
+    """Exactly the result of `near_duplicate_texts`, odd rows included, but without `n_links`.
+
+    Counting the links of a family of near copies takes a comparison for each pair. Joining the family takes a
+    fixed number for each member, so this is the one to use where a family may be a large part of the corpus.
+    """
+    sets, nodes = _sets_and_nodes(docs, width, min_percent, id_col, text_col, bucket_postings)
+    candidates = materialize(_candidates(nodes), "candidates")
+    members = _members(candidates, nodes, block_size)
+    block_share = F.greatest(F.lit(1 / block_size), F.least(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1.0)))
+    components = connect_within_groups(members, "pivot", partial(_compare, min_percent), block_share)
+    release(candidates)
+    found = _per_document(sets, nodes, components.withColumn("n_links", F.lit(None).cast("long")), min_percent)
+    return found.drop("n_links").withColumnRenamed("id", id_col)
 
 
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, min_percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, of the smallest id in each component of `near_duplicate_texts`.
+    """The rows, unchanged, of the smallest id in each component of `near_duplicate_groups`.
 
     Of rows with the same id and text one stays. Rows without an id are not compared with any other text.
     """
-    found = near_duplicate_texts(docs, width, min_percent, id_col, text_col)
+    found = near_duplicate_groups(docs, width, min_percent, id_col, text_col)
     copy_id, version, place = (spare_name(docs, name) for name in ("copy_id", "version", "place"))
     copies = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(copy_id))
     # Rows without an id are spread by their text. The one shuffle serves both the join and the search for repeats.
@@ -81,6 +95,24 @@ def drop_near_duplicates(
     return kept.dropDuplicates([place, id_col, version]).drop(place, version)
 
 
+def _sets_and_nodes(
+    docs: DataFrame, width: int, min_percent: int, id_col: str, text_col: str, bucket_postings: int
+) -> tuple[DataFrame, DataFrame]:
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be from 1 to 100")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset=["id"])
+    sets = materialize(ranked_sets(texts, width, min_percent, bucket_postings), "sets")
+    return sets, collapse_copies(sets)
+
+
+def _per_document(sets: DataFrame, nodes: DataFrame, linked: DataFrame, min_percent: int) -> DataFrame:
+    # The copies of a node have the same shared shingles, and each has its own unshared ones.
+    n_shared = (F.octet_length("ranks") / 8).cast("long")
+    copies_link = 100 * n_shared >= min_percent * (2 * F.col("n_shingles") - n_shared)
+    found = expand_copies(sets.select("id", "n_shingles", "key"), nodes, linked, copies_link)
+    return found.select("id", "n_shingles", "component_id", "n_links")
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
     """A row per `node` and `pivot`, with the ranks in the node's prefix that the pivot `owns`."""
     prefixes = nodes.select("node", "n_shingles", F.explode("prefix").alias("rank"))
@@ -89,11 +121,13 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return owned.groupBy("node", "n_shingles", "pivot").agg(F.collect_list("rank").alias("owns"))
 
 
-def _in_blocks(candidates: DataFrame, block_size: int) -> DataFrame:
+def _members(candidates: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
+    """The candidates with their whole sets, and the number of blocks that each pivot's group is cut into."""
     by_shingles = F.least(F.sum("n_shingles") / _BLOCK_SHINGLES, F.count("*"))
     n_blocks = F.ceil(F.greatest(F.count("*") / block_size, by_shingles))
     large = candidates.groupBy("pivot").agg(n_blocks.alias("n_blocks")).where("n_blocks > 1")
-    return skew_join(candidates, large, "pivot", "left").fillna({"n_blocks": 1})
+    sized = skew_join(candidates, large, "pivot", "left").fillna({"n_blocks": 1})
+    return sized.join(nodes.select("node", "copies", "ranks"), "node")
 
 
 def _compare(min_percent: int, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.rows import union_all
+from tallyhouse.sources.scratch import materialize, release
 
 # Given a tile's nodes and the row numbers of its two blocks: a matrix that is true for the linked pairs.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
@@ -27,39 +28,51 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return materialize(nodes.agg(F.min("id").alias("node"), F.count("*").alias("copies"), *alike), "nodes")
 
 
-def link_within_groups(members: DataFrame, group: Sequence[str], compare: Comparison) -> DataFrame:
+def link_within_groups(members: DataFrame, group: Sequence[str], compare: Comparison, n_waves: int = 1) -> DataFrame:
     """Per linked `node`: `n_links`, the copies of all its partners, and `component`, null for its smallest node.
 
     `members` has a row per group and node, with `node`, `copies`, the group's `n_blocks` and whatever `compare`
     needs. If a pair meets in several groups, `compare` must report it in only one.
-    """
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        blocks = tile["block"].to_numpy()
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        is_linked = compare(tile, left, right) if len(left) and len(right) else np.zeros((0, 0), bool)
-        in_left, in_right = np.nonzero(np.triu(is_linked, 1) if low == high else is_linked)
-        return _summarise(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[in_left], right[in_right])
-
-    tiles = (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "n_blocks")
-        .groupBy(*group, "low", "high")
-    )
-    found = materialize(tiles.applyInArrow(link_tile, "node long, n_links long, root long"), "links")
+    The tiles are compared in `n_waves` turns. Each reads `members` again and frees its shuffle before the next.
+    """
+    tiles = _in_tiles(members, _block_among("n_blocks"), _blocks_below(F.col("n_blocks")))
+    wave = F.pmod(F.xxhash64(*group, "low", "high"), F.lit(n_waves))
+    found = union_all([_link_tiles(tiles.where(wave == number), group, compare) for number in range(n_waves)])
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     return counts.join(connected_components(found.select("node", "root")), "node", "left")
 
 
+def connect_within_groups(members: DataFrame, group: str, compare: Comparison, block_share: Column) -> DataFrame:
+    """Each linked `node` and its `component`, as by `link_within_groups` but in linear work for a dense family.
+
+    First each block meets only its two neighbours, which already joins nearly all of such a family. Links
+    within a group's largest component can then change nothing, so only the nodes outside it, the strays, go on
+    to meet every block. `block_share` is the part of a block that a member fills.
+    """
+    ring = F.array_distinct(F.array(*(F.pmod(F.col("block") + step, "n_blocks") for step in (-1, 1))))
+    near = _link_tiles(_in_tiles(members, _block_among("n_blocks"), ring), [group], compare)
+    components = connected_components(near.select("node", "root"))
+    release(near)
+
+    large = members.where("n_blocks > 1").join(components, "node", "left")
+    large = large.withColumn("component", F.coalesce("component", "node"))
+    divided = materialize(_divided_groups(large, group, block_share), "groups")
+    if divided.isEmpty():
+        return _with_roots(components)
+    is_stray, n_stray_blocks = F.col("component") != F.col("largest"), F.col("n_stray_blocks")
+    block = F.when(is_stray, _block_among("n_stray_blocks")).otherwise(n_stray_blocks + _block_among("n_main_blocks"))
+    others = _blocks_below(n_stray_blocks + F.when(is_stray, F.col("n_main_blocks")).otherwise(0))
+    far = _link_tiles(_in_tiles(skew_join(large, divided, group), block, others), [group], compare)
+    return _with_roots(connected_components(components.union(far.select("node", "root"))))
+
+
 def expand_copies(rows: DataFrame, nodes: DataFrame, linked: DataFrame, copies_link: Column) -> DataFrame:
     """Add `n_links` and `component_id` to the rows. `copies_link` says of a node whether its copies link each other."""
     outcomes = (
         nodes.select("key", "node", "copies", copies_link.alias("copies_link"))
         .join(linked, "node", "left")
-        .where("n_links > 0 or copies_link and copies > 1")
+        .where("n_links > 0 or component is not null or copies_link and copies > 1")
         .selectExpr(
             "key",
             "coalesce(n_links, 0) + if(copies_link, copies - 1, 0) as n_links",
@@ -72,6 +85,59 @@ def expand_copies(rows: DataFrame, nodes: DataFrame, linked: DataFrame, copies_l
     return skew_join(keyed, outcomes, "key", "left").withColumns(filled)
 
 
+def _block_among(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), n_blocks)
+
+
+def _blocks_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _in_tiles(members: DataFrame, block: Column, others: Column) -> DataFrame:
+    """Each member once for every block in `others` that its own `block` meets. A tile is named by `low` and `high`."""
+    return (
+        members.withColumn("block", block)
+        .withColumn("other", F.explode(others))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "n_blocks")
+    )
+
+
+def _link_tiles(tiles: DataFrame, group: Sequence[str], compare: Comparison) -> DataFrame:
+    def link_tile(tile: pa.Table) -> pa.Table:
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        blocks = tile["block"].to_numpy()
+        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+        is_linked = compare(tile, left, right) if len(left) and len(right) else np.zeros((0, 0), bool)
+        in_left, in_right = np.nonzero(np.triu(is_linked, 1) if low == high else is_linked)
+        return _summarise(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[in_left], right[in_right])
+
+    found = tiles.groupBy(*group, "low", "high").applyInArrow(link_tile, "node long, n_links long, root long")
+    return materialize(found, "links")
+
+
+def _divided_groups(members: DataFrame, group: str, block_share: Column) -> DataFrame:
+    """The groups with several components: the `largest`, and how many blocks it and the strays fill."""
+    return (
+        members.groupBy(group, "component")
+        .agg(F.sum(block_share).alias("share"))
+        .groupBy(group)
+        .agg(F.max(F.struct("share", "component")).alias("main"), F.sum("share").alias("total"))
+        .where("total > main.share")
+        .selectExpr(
+            group,
+            "main.component as largest",
+            "ceil(main.share) as n_main_blocks",
+            "ceil(total - main.share) as n_stray_blocks",
+        )
+    )
+
+
+def _with_roots(components: DataFrame) -> DataFrame:
+    """Add each component's smallest node, whose copies belong there even if they do not link each other."""
+    return components.union(components.selectExpr("component as node", "component").distinct())
+
+
 def _summarise(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """For pairs of row numbers: each linked node, its partners' copies, and the smallest node that it reaches."""
     n_links = np.zeros(len(nodes), np.int64)

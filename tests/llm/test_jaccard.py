@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries, sql
-from tallyhouse.llm.jaccard import drop_near_duplicates, near_duplicate_texts
+from tallyhouse.llm.jaccard import drop_near_duplicates, near_duplicate_groups, near_duplicate_texts
 from tallyhouse.llm.prefix_tree import PrefixTree
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import assert_clashes_kept, edited, frame, prose, with_clashes
@@ -55,6 +55,8 @@ def test_small_blocks_and_buckets_find_the_links_of_brute_force(spark, no_broadc
     docs = frame(spark, enumerate(texts))
     found = near_duplicate_texts(docs, width, percent, block_size=40, bucket_postings=bucket_postings)
     assert sorted(found.collect()) == [(key, sizes[key], root, n_links) for key, n_links, root in expected]
+    groups = near_duplicate_groups(docs, width, percent, block_size=10, bucket_postings=bucket_postings)
+    assert sorted(groups.collect()) == [(key, sizes[key], root) for key, _, root in expected]
 
 
 def test_exactly_the_threshold_links_and_rows_of_one_id_are_one_document(spark):
