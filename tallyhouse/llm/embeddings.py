@@ -8,7 +8,7 @@ members of the cells, and the crowded ones are cut further. Vectors are compared
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import erf, sqrt
+from math import ceil, erf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import scramble
 from tallyhouse.llm.expressions import wide_hash
 from tallyhouse.llm.linking import collapse_copies, expand_copies, link_within_groups
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import estimated_bytes, skew_join
 from tallyhouse.operators.rows import union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 _DIRECTIONS = 1024
 _VALUES_AT_ONCE = 2**18
+_COPIES_PER_WAVE = 2
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,16 @@ class Forest:
     A vector spills if it lies within `spill` standard deviations of a plane. With the defaults, a cut copies
     8% of the vectors and parts 1.3% of the pairs at cosine 0.98. So such a pair is missed by all trees about
     once in ten million at depth 10, and once in ten thousand at depth 30.
+
+    The leaves are compared in waves. Each shuffles about two copies of the vectors, or `least_wave_bytes` if that
+    is more, so the disk needed does not follow the number of leaves that hold a vector. Waves change no result.
     """
 
     n_trees: int = 8
     leaf_size: int = 512
     spill: float = 0.1
     seed: int = 0
+    least_wave_bytes: int = 2**30
 
     def levels(self, n_members: Column) -> Column:
         """The cuts that bring a cell's descendants to half a leaf on average."""
@@ -73,13 +78,18 @@ def near_duplicate_vectors(
         .withColumn("key", F.when(_is_comparable(F.col("label"), F.col("vector")), wide_hash("label", "vector"))),
         "vectors",
     )
-    nodes = collapse_copies(rows)
-    homes = _grow(nodes, forest).groupBy("node").agg(F.collect_list(F.struct("cell", "n_blocks")).alias("homes"))
-    members = homes.join(nodes, "node").selectExpr(
+    keys, distinct = materialize(rows.select("id", "key"), "keys"), collapse_copies(rows)
+    release(rows)
+    homes = _grow(distinct, forest)
+    nodes = materialize(distinct.join(homes, "node"), "nodes")
+    release(distinct, homes)
+
+    members = nodes.selectExpr(
         "node", "copies", "label", "vector", "size(vector) as n_values", "homes.cell as leaves", "inline(homes)"
     )
-    linked = link_within_groups(members, ["label", "n_values", "cell"], partial(_compare, min_cosine))
-    found = expand_copies(rows.select("id", "key"), nodes, linked, F.lit(True))
+    n_waves = _count_waves(nodes, forest)
+    linked = link_within_groups(members, ["label", "n_values", "cell"], partial(_compare, min_cosine), n_waves)
+    found = expand_copies(keys, nodes, linked, F.lit(True))
     return found.select(F.col("id").alias(id_col), "n_links", "component_id", F.expr("id = component_id as kept"))
 
 
@@ -88,8 +98,14 @@ def _is_comparable(label: Column, vector: Column) -> Column:
     return label.isNotNull() & (largest > 0) & (largest < float("inf")) & ~F.exists(vector, F.isnull)
 
 
+def _count_waves(nodes: DataFrame, forest: Forest) -> int:
+    """A node is copied once for every block of each of its leaves."""
+    n_copies = nodes.selectExpr("avg(aggregate(homes.n_blocks, 0L, (total, n) -> total + n))").first()[0] or 0
+    return max(1, ceil(n_copies * min(1 / _COPIES_PER_WAVE, estimated_bytes(nodes) / forest.least_wave_bytes)))
+
+
 def _grow(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """A row for each `node` and leaf that holds it: the leaf's `cell` number and its `n_blocks`.
+    """Each `node` and its `homes`, the leaves that hold it, each with its `cell` number and its `n_blocks`.
 
     Each pass takes the crowded cells down several levels. One that still holds half of what it came from is a
     dense family that planes do not part. It becomes a leaf of several blocks, which are compared exactly.
@@ -97,7 +113,7 @@ def _grow(nodes: DataFrame, forest: Forest) -> DataFrame:
     trees = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees)))
     root = F.xxhash64(F.lit(forest.seed), "tree", "label", F.size("vector"))
     members = nodes.withColumn("tree", trees).select("node", root.alias("cell"), F.lit(2**62).alias("came_from"))
-    leaves = []
+    leaves, passes = [], []
     while True:
         crowded = materialize(
             members.groupBy("cell")
@@ -109,11 +125,16 @@ def _grow(nodes: DataFrame, forest: Forest) -> DataFrame:
         n_blocks = F.coalesce(F.ceil(F.col("n_members") / forest.leaf_size), F.lit(1))
         leaves.append(sized.where("is_cut is not true").select("node", "cell", n_blocks.alias("n_blocks")))
         if crowded.where("is_cut").isEmpty():
-            return union_all(leaves)
+            break
         to_cut = sized.where("is_cut").join(nodes.select("node", "vector"), "node")
         to_cut = to_cut.withColumn("levels", forest.levels(F.col("n_members")))
         descended = to_cut.mapInArrow(partial(_descend_batches, forest), "node long, cell long, came_from long")
         members = materialize(descended, "members")
+        passes += [crowded, members]
+    by_node = union_all(leaves).groupBy("node")
+    homes = materialize(by_node.agg(F.collect_list(F.struct("cell", "n_blocks")).alias("homes")), "homes")
+    release(crowded, *passes)
+    return homes
 
 
 def _descend_batches(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ def test_the_query_matches_its_sql(spark, corpus):
     assert_matches_sql(queries.embedding_duplicates(spark, corpus), sql.EMBEDDING_DUPLICATES, corpus)
 
 
-def test_deep_trees_find_the_links_of_brute_force_and_count_each_once(spark, no_broadcast):
+def test_deep_trees_in_several_waves_find_the_links_of_brute_force_and_count_each_once(spark, no_broadcast):
     draw = np.random.default_rng(1).standard_normal
     strangers = draw((1200, 32))
     borderline = strangers[:600] + 0.2 * draw((600, 32))
@@ -19,7 +19,7 @@ def test_deep_trees_find_the_links_of_brute_force_and_count_each_once(spark, no_
     vectors = np.vstack([strangers, borderline, family, family[[0] * 300]]).astype(np.float32)
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     rows = frame(spark, [(n, vector, 1) for n, vector in enumerate(vectors)], "embeddings")
-    found = near_duplicate_vectors(rows, forest=Forest(leaf_size=100)).drop("kept").collect()
+    found = near_duplicate_vectors(rows, forest=Forest(leaf_size=100, least_wave_bytes=2**21)).drop("kept").collect()
     assert sorted(found) == links_and_components(units @ units.T >= 0.98)
     assert 200 < sum(row.n_links for row in found if row.vec_id < 600) < 500
 
