@@ -14,7 +14,8 @@ from tallyhouse.llm.expressions import let, split_lines
 
 _HASH_CHARS = 64
 # Up to and including the next closing marks. A longer stretch without any is cut every 200 characters.
-_SENTENCE = "[^.!?。！？]{1,200}[.!?。！？]*|[.!?。！？]+"
+# Marks beyond ASCII would make the pattern ten times slower.
+_SENTENCE = "[^.!?]{1,200}[.!?]*|[.!?]+"
 
 
 def fingerprint(docs: DataFrame, text_col: str = "text", tree_col: str = "tree") -> DataFrame:

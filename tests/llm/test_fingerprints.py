@@ -17,7 +17,7 @@ def digest(level, content):
 
 
 def sentences(paragraph):
-    marks, found = ".!?。！？", []
+    marks, found = ".!?", []
     for char in paragraph:
         if not found or char not in marks and (found[-1][-1] in marks or len(found[-1]) == 200):
             found.append("")
