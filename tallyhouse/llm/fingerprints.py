@@ -2,9 +2,9 @@
 
 A paragraph is what lies between two line feeds. A section ends after an empty paragraph, and after one in
 eight of the others, chosen by their hash. So texts without blank lines have sections too, and inserting a
-paragraph leaves all other sections as they were. The leaves below a paragraph are its sentences, so that even a
-text of one paragraph resembles its edits. Every node is a SHA-256 over a letter for its level and its content,
-so equal roots mean equal texts.
+paragraph leaves all other sections as they were. Every node is a SHA-256 over a letter for its level and its
+content, so equal roots mean equal texts. A paragraph also carries a 64-bit code for each of its sentences, so
+that even a text of one paragraph resembles its edits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import let, split_lines
 
-_HASH_CHARS = 64
-# Up to and including the next closing marks. A longer stretch without any is cut every 200 characters.
+# Up to and including the next closing marks. Longer stretches are cut, so that a length fits in `_LENGTH_BITS`.
 # Marks beyond ASCII would make the pattern ten times slower.
-_SENTENCE = "[^.!?]{1,200}[.!?]*|[.!?]+"
+_SENTENCE = "[^.!?]{1,200}[.!?]{0,50}|[.!?]{1,50}"
+_LENGTH_BITS = 8
 
 
 def fingerprint(docs: DataFrame, text_col: str = "text", tree_col: str = "tree") -> DataFrame:
     """Add the tree of each whole text, with no shuffle.
 
     A tree has a `root` and `sections`. A section has a `hash`, the number of its `first` paragraph, from 0,
-    and `paragraphs`, each with a `hash`, `n_chars` and `sentences`, which have a `hash` and `n_chars` too.
+    and `paragraphs`, each with a `hash`, `n_chars` and the codes of its `sentences`.
 
     A null text has the tree of the empty text: one empty paragraph. Every row gets its own tree, in time
     linear in its length. Other columns pass through; one named `tree_col` is replaced.
@@ -36,9 +36,9 @@ def likeness(tree: Column, other: Column) -> Column:
 
     It is 1 only for equal roots: texts that differ in nothing but order or repeats fall just short of it.
     """
-    leaves, other_leaves = _weighted_leaves(tree), _weighted_leaves(other)
-    either = _weight(F.array_union(leaves, other_leaves))
-    share = let(_weight(F.array_intersect(leaves, other_leaves)), lambda both: 2 * both / (both + either + 1))
+    codes, other_codes = _sentence_codes(tree), _sentence_codes(other)
+    either = _total_length(F.array_union(codes, other_codes))
+    share = let(_total_length(F.array_intersect(codes, other_codes)), lambda both: 2 * both / (both + either + 1))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(share)
 
 
@@ -86,17 +86,14 @@ def _node_hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws("", F.lit(level), content), 256)
 
 
-def _leaf(sentence: Column) -> Column:
-    return F.struct(_node_hash("L", sentence).alias("hash"), F.length(sentence).alias("n_chars"))
+def _sentence_code(sentence: Column) -> Column:
+    """The hash above the length, in one number: set functions are fast on numbers and quadratic on structs."""
+    return F.shiftleft(F.xxhash64(sentence), _LENGTH_BITS).bitwiseOR(F.length(sentence).cast("long"))
 
 
 def _paragraph(text: Column) -> Column:
-    return let(
-        F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), _leaf),
-        lambda own: F.struct(
-            _node_hash("P", own["hash"]).alias("hash"), F.length(text).alias("n_chars"), own.alias("sentences")
-        ),
-    )
+    codes = F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), _sentence_code)
+    return F.struct(_node_hash("P", text).alias("hash"), F.length(text).alias("n_chars"), codes.alias("sentences"))
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -127,11 +124,9 @@ def _first_difference(nodes: Column, others: Column) -> Column:
     return (F.array_position(are_equal, False) - 1).cast("int")
 
 
-def _weighted_leaves(tree: Column) -> Column:
-    """Each leaf as text, its hash and then its length: set functions on structs are quadratic."""
-    leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
-    return F.transform(leaves, lambda leaf: F.concat(leaf["hash"], leaf["n_chars"].cast("string")))
+def _sentence_codes(tree: Column) -> Column:
+    return F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
 
 
-def _weight(leaves: Column) -> Column:
-    return F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + leaf.substr(_HASH_CHARS + 1, 10).cast("long"))
+def _total_length(codes: Column) -> Column:
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda total, code: total + code.bitwiseAND(2**_LENGTH_BITS - 1))

@@ -19,7 +19,9 @@ def digest(level, content):
 def sentences(paragraph):
     marks, found = ".!?", []
     for char in paragraph:
-        if not found or char not in marks and (found[-1][-1] in marks or len(found[-1]) == 200):
+        last = found[-1] if found else ""
+        n_marks = len(last) - len(last.rstrip(marks))
+        if not found or (n_marks == 50 if char in marks else n_marks or len(last) == 200):
             found.append("")
         found[-1] += char
     return found
@@ -28,7 +30,7 @@ def sentences(paragraph):
 def root_by_loops(text):
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        node = digest("P", "".join(digest("L", sentence) for sentence in sentences(paragraph)))
+        node = digest("P", paragraph)
         sections[-1] += node
         if not paragraph or node[0] in "01":
             sections.append("")
@@ -49,6 +51,7 @@ def test_likeness_and_first_edit_equal_comparing_the_paragraphs(spark):
     pairs = [(text, edited(text, n, n)) for n in range(12)] + [(text, text[:n]) for n in range(0, len(text), 500)]
     pairs += [("\n".join(PARAGRAPHS[:n]), "\n".join(PARAGRAPHS[: n + step])) for n in range(2, 30) for step in (1, -1)]
     pairs += [("", ""), ("a", "b"), ("a\nb", "b\na"), ("a", "a\na")]
+    pairs += [("a" * 200 + "." * 700, "a" * 200 + "." * 330 + "b"), ("a😀" * 999, "a😀" * 777 + "?!")]
     trees = fingerprint(fingerprint(spark.createDataFrame(pairs, "a string, b string"), "a", "a"), "b", "b")
     found = trees.select(likeness(F.col("a"), F.col("b")), first_edit(F.col("a"), F.col("b")))
     assert not re.search("Python|Arrow|Exchange", physical_plan(found))
