@@ -11,7 +11,7 @@ from functools import partial
 from itertools import product
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import mapped
@@ -28,6 +28,7 @@ from tallyhouse.plans.housing.training import (
     ModelSpec,
     as_cells,
     fit_model,
+    fit_models,
     predict,
     rmse,
     run_together,
@@ -72,6 +73,18 @@ class Trial:
         model = fit_model(spec, self.cells.where("is_train"), self.n_train_cells, seed)
         return Fit(self, spec.name, model, time.perf_counter() - started)
 
+    def score(self, models: Sequence[Model | None]) -> list[dict]:
+        """A record per model, from one pass: its test error, and the error of predicting the training mean."""
+        record = {"region": self.region, "n_train": self.n_train, "n_test": self.n_test}
+        if not (self.n_train and self.n_test):
+            return [record] * len(models)
+        test = self.cells.where("not is_train").withColumn("train_mean", F.lit(self.train_mean))
+        predictions = [f"prediction_{position}" for position in range(len(models))]
+        for prediction, model in zip(predictions, models):
+            test = predict(model, test).withColumnRenamed("predicted_price", prediction)
+        baseline, *errors = test.agg(rmse("train_mean"), *map(rmse, predictions)).first()
+        return [{**record, "rmse": error, "baseline_rmse": baseline} for error in errors]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -84,12 +97,7 @@ class Fit:
 
     def score(self, **labels: object) -> dict:
         """A result record: the labels, the test error, and the error of predicting the training mean."""
-        trial = self.trial
-        record = {"region": trial.region, "n_train": trial.n_train, "n_test": trial.n_test}
-        if self.model is not None:
-            test = trial.cells.where("not is_train").withColumn("train_mean", F.lit(trial.train_mean))
-            errors = rmse("predicted_price").alias("rmse"), rmse("train_mean").alias("baseline_rmse")
-            record |= predict(self.model, test).agg(*errors).first().asDict()
+        [record] = self.trial.score([self.model])
         return {**record, "model": self.name, "duration_s": self.seconds, **labels}
 
 
@@ -127,12 +135,13 @@ def forecast_backtest(rows: DataFrame, models: Mapping[str, ModelSpec] = MODELS,
     latest = dict(cells.groupBy("region").agg(F.max("transfer_year")).collect())
     cells = cells.withColumn("label", mapped("region", latest).cast("int"))
     trials = _prepare_trials(cells.withColumn("is_train", F.expr("transfer_year < label")))
-
-    def run(trial: Trial, spec: ModelSpec) -> dict:
-        return trial.fit(spec, seed).score(test_year=trial.label)
-
-    runs = [partial(run, trial, spec) for trial in trials if trial.n_train for spec in models.values()]
-    return local_frame(rows.sparkSession, run_together(rows.sparkSession, runs), _BACKTEST_SCHEMA)
+    trials = [trial for trial in trials if trial.n_train]
+    records = [
+        {**score, "model": spec.name, "test_year": trial.label}
+        for trial, scores in zip(trials, _compare(rows.sparkSession, trials, list(models.values()), seed))
+        for spec, score in zip(models.values(), scores)
+    ]
+    return local_frame(rows.sparkSession, records, _BACKTEST_SCHEMA)
 
 
 def tune_models(
@@ -142,15 +151,15 @@ def tune_models(
     cells = as_cells(rows, (spec for _, spec in candidates), fold=random_group("line_id", seed, "fold", n_folds))
     folds = cells.withColumn("label", F.explode(F.lit(list(range(n_folds)))))
     trials = _prepare_trials(folds.withColumn("is_train", F.expr("fold != label")))
-
-    def run(trial: Trial, setting: str, spec: ModelSpec) -> dict:
-        return trial.fit(spec, seed).score(setting=setting)
-
     large_enough = [trial for trial in trials if trial.n_train + trial.n_test >= MIN_TUNING_ROWS]
-    runs = [partial(run, trial, *candidate) for trial in large_enough for candidate in candidates]
+    records = [
+        {**score, "model": spec.name, "setting": setting}
+        for scores in _compare(rows.sparkSession, large_enough, [spec for _, spec in candidates], seed)
+        for (setting, spec), score in zip(candidates, scores)
+    ]
     rank = "row_number() over (partition by region order by cv_rmse nulls last, model, setting)"
     return (
-        local_frame(rows.sparkSession, run_together(rows.sparkSession, runs), _FOLD_SCHEMA)
+        local_frame(rows.sparkSession, records, _FOLD_SCHEMA)
         .groupBy("region", "model", "setting")
         .agg(F.expr("max(n_train + n_test) as n_rows"), F.expr("avg(rmse) as cv_rmse"))
         .selectExpr("*", f"{rank} = 1 as is_best")
@@ -175,13 +184,21 @@ def baseline_errors(rows: DataFrame) -> DataFrame:
     )
 
 
+def _compare(spark: SparkSession, trials: Sequence[Trial], specs: Sequence[ModelSpec], seed: int) -> list[list[dict]]:
+    """Each trial's score of each spec; there are no errors where there is nothing to train or nothing to test."""
+    usable = [trial for trial in trials if trial.n_train and trial.n_test]
+    cell_sets = [(trial.cells.where("is_train"), trial.n_train_cells) for trial in usable]
+    models = dict(zip(usable, fit_models(specs, cell_sets, seed)))
+    return run_together(spark, [partial(trial.score, models.get(trial, [None] * len(specs))) for trial in trials])
+
+
 def _prepare_trials(cells: DataFrame) -> list[Trial]:
     """Encode all trials together; `cells` has a row for each trial, named by `label`, that a cell is in."""
     keys = ["region", "label"]
     folder = scratch_folder(cells.sparkSession, "encodings")
     encodings = Encodings.fit(cells.where("is_train"), keys, folder, weight="n_rows")
     encoded = encodings.apply(cells).select(*keys, "is_train", "cell_id", "features", "n_rows", "price", "variance")
-    encoded = materialize(encoded.sortWithinPartitions(*keys), "trials")
+    encoded = materialize(encoded, "trials", partition_by=[*keys, "is_train"])
     sizes = encoded.groupBy(*keys).agg(
         F.expr("sum(if(is_train, n_rows, 0)) as n_train"),
         F.expr("sum(if(is_train, 0, n_rows)) as n_test"),

@@ -9,11 +9,15 @@ A random forest draws single sales for each tree, which no pooling preserves. Fo
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -21,12 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.housing.features import TRAITS
+from tallyhouse.plans.housing.forests import cut_forest
 from tallyhouse.sources.scratch import materialize
 
 SEED = 2023
 
 _CELLS_OF_ONE_TASK = 1_000
 _CONCURRENT_FITS = 8
+# A running fit keeps its cells in memory, a forest with a count for each tree: roughly 550 bytes a cell.
+_CELLS_HELD_PER_CORE = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -66,20 +73,39 @@ def as_cells(rows: DataFrame, specs: Iterable[ModelSpec], **strata: Column) -> D
 
 
 def fit_model(spec: ModelSpec, cells: DataFrame, n_cells: int, seed: int) -> Model:
-    """Fit one distributed model on encoded cells.
+    """Fit one distributed model on encoded cells."""
+    with _laid_out(cells, n_cells) as training:
+        return _fit(spec, training, seed)
 
-    Their layout follows from their ids and their number alone, so the trees' sampling is the same on any
-    cluster and after a lost task. Every task adds its own histograms to each pass, so tasks grow in number
-    and in size alike, with the square root of the cells.
+
+def fit_models(
+    specs: Sequence[ModelSpec], cell_sets: Sequence[tuple[DataFrame, int]], seed: int
+) -> list[tuple[Model, ...]]:
+    """For each set of encoded cells, given with their number, the model that `fit_model` gives for each spec.
+
+    A set is laid out once for all its models, and forests that differ only in depth are grown once. Fits
+    run side by side as far as their cells fit in memory; a large one fills the cores by itself.
     """
-    tasks = math.ceil(math.sqrt(n_cells / _CELLS_OF_ONE_TASK))
-    laid_out = cells.repartition(tasks, "cell_id").sortWithinPartitions("cell_id")
-    regressor = spec.regressor(
-        featuresCol="vector", labelCol="price", weightCol="n_rows", predictionCol="predicted_price", **spec.params
-    )
-    if regressor.hasParam("seed"):
-        regressor.setSeed(seed)
-    return regressor.fit(_with_vector(laid_out))
+    if not (specs and cell_sets):
+        return [()] * len(cell_sets)
+    spark = cell_sets[0][0].sparkSession
+    grown = [spec for spec in specs if _deepest_like(spec, specs) == spec]
+    room = spark.sparkContext.defaultParallelism * _CELLS_HELD_PER_CORE // max(n_cells for _, n_cells in cell_sets)
+
+    def fit_alike(deepest: ModelSpec, training: DataFrame) -> dict[int, Model]:
+        model = _fit(deepest, training, seed)
+        return {
+            position: model if spec == deepest else cut_forest(spark, model, spec.params["maxDepth"])
+            for position, spec in enumerate(specs)
+            if _deepest_like(spec, specs) == deepest
+        }
+
+    with ExitStack() as stack:
+        trainings = [stack.enter_context(_laid_out(*cell_set)) for cell_set in cell_sets]
+        fits = [partial(fit_alike, spec, training) for training in trainings for spec in grown]
+        fitted = run_together(spark, fits, at_once=max(1, min(room, _CONCURRENT_FITS)))
+    by_position = (ChainMap(*own) for own in batched(fitted, len(grown)))
+    return [tuple(models[position] for position in range(len(specs))) for models in by_position]
 
 
 def predict(model: Model, encoded: DataFrame) -> DataFrame:
@@ -92,12 +118,48 @@ def rmse(prediction: str) -> Column:
     return F.expr(f"sqrt(sum(n_rows * (variance + pow(price - {prediction}, 2))) / sum(n_rows))")
 
 
-def run_together[Result](spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together[Result](
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = _CONCURRENT_FITS
+) -> list[Result]:
     """Run independent steps side by side. A fit is a chain of short jobs that alone leaves cores idle."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in started]
 
 
+@contextmanager
+def _laid_out(cells: DataFrame, n_cells: int) -> Iterator[DataFrame]:
+    """The cells as regressors read them, kept on disk for the block: each fit reads its input several times.
+
+    Their layout follows from their ids and their number alone, so the trees' sampling is the same on any
+    cluster and after a lost task. Every task adds its own histograms to each pass, so tasks grow in number
+    and in size alike, with the square root of the cells.
+    """
+    tasks = math.ceil(math.sqrt(n_cells / _CELLS_OF_ONE_TASK))
+    ordered = cells.repartition(tasks, "cell_id").sortWithinPartitions("cell_id")
+    training = _with_vector(ordered).select("vector", "price", "n_rows").persist(StorageLevel.DISK_ONLY)
+    try:
+        yield training
+    finally:
+        training.unpersist()
+
+
+def _fit(spec: ModelSpec, training: DataFrame, seed: int) -> Model:
+    regressor = spec.regressor(
+        featuresCol="vector", labelCol="price", weightCol="n_rows", predictionCol="predicted_price", **spec.params
+    )
+    if regressor.hasParam("seed"):
+        regressor.setSeed(seed)
+    return regressor.fit(training)
+
+
+def _deepest_like(spec: ModelSpec, specs: Sequence[ModelSpec]) -> ModelSpec:
+    """The deepest of the forests that differ from `spec` only in depth; any other model stands for itself."""
+    if spec.regressor is not RandomForestRegressor or "maxDepth" not in spec.params:
+        return spec
+    alike = (other for other in specs if other.with_params(maxDepth=spec.params["maxDepth"]) == spec)
+    return max(alike, key=lambda other: other.params.get("maxDepth", -1))
+
+
 def _with_vector(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("vector", array_to_vector("features"))

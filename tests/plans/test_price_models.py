@@ -1,18 +1,19 @@
 """The price models: held-out accuracy, no leaks from test rows, and agreement with row-by-row arithmetic."""
 
 import math
+import threading
 from collections import Counter
 from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.housing import evaluation, jobs, queries, sql, valuation
 from tallyhouse.plans.housing.register import model_rows
-from tallyhouse.plans.housing.training import BOOSTED, FOREST, LASSO, SEED
+from tallyhouse.plans.housing.training import BOOSTED, FOREST, LASSO, SEED, fit_models
 from tallyhouse.plans.housing.valuation import Valuer
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import read_records, write_parquet
@@ -217,6 +218,37 @@ def test_tuning_marks_the_best_of_six_candidates(spark, sample_dir, sales):
         assert own[0].cv_rmse < prices.std() and {row.n_rows for row in own} == {len(prices)}
 
 
+def test_tuning_grows_one_forest_for_all_depths_with_the_errors_of_separate_ones(spark, monkeypatch):
+    records = (
+        {**SALE, "line_id": n, "price": n % 3 * 999 + n * n % 701, "property_type": "FTD"[n % 3]}
+        | {"transfer_date": datetime(2000 + n % 17, 1 + n % 11, 1)}
+        for n in range(300)
+    )
+    rows = model_rows(table(spark, "property_transfers", records))
+    shapes = [(10, 2), (10, 4), (5, 1)]
+    candidates = [(f"{trees}x{depth}", FOREST.with_params(numTrees=trees, maxDepth=depth)) for trees, depth in shapes]
+    separate = [evaluation.tune_models(rows, [candidate], n_folds=2).first()[:-1] for candidate in candidates]
+    grown, inputs, fit = [], {}, RandomForestRegressor.fit
+
+    def watched(regressor, cells):
+        grown.append((regressor.getNumTrees(), regressor.getMaxDepth()))
+        inputs[cells] = cells.storageLevel.useDisk
+        return fit(regressor, cells)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    assert_same_rows(evaluation.tune_models(rows, candidates, n_folds=2).drop("is_best").collect(), separate)
+    assert Counter(grown) == {(10, 4): 2, (5, 1): 2}
+    assert list(inputs.values()) == [True, True] and not any(cells.storageLevel.useDisk for cells in inputs)
+
+
+def test_fits_too_large_to_share_the_memory_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(LinearRegression, "fit", lambda regressor, cells: threading.get_ident())
+    cells = spark.range(3).selectExpr("id as cell_id", "array(1D) as features", "1D as price", "1L as n_rows")
+    specs = [LASSO.with_params(regParam=penalty) for penalty in range(4)]
+    [threads] = fit_models(specs, [(cells, 10**10)], SEED)
+    assert len(threads) == 4 and len(set(threads)) == 1
+
+
 def test_regions_with_too_little_data_are_left_out(spark):
     rows = model_rows(table(spark, "property_transfers", ({**SALE, "line_id": n, "price": n} for n in range(29))))
     assert evaluation.tune_models(rows).isEmpty()
