@@ -95,6 +95,15 @@ def word_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[tupl
             yield np.repeat(np.arange(len(texts)), n_words), binary_array(cuts, data)
 
 
+def join_words(words: pa.Array, max_words: int) -> pa.Array:
+    """The words, none of them empty, joined into stretches of at most `max_words` that meet at safe boundaries."""
+    offsets, data = byte_view(words)
+    starts = offsets[:-1]
+    is_joined = (data[starts] == ord(" ")) & _follows_visible(data, starts) & (np.diff(offsets) > 1)
+    is_joined[::max_words] = False
+    return binary_array(np.append(starts[~is_joined], offsets[-1]), data)
+
+
 def _follows_visible(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """In UTF-8, all whitespace beyond ASCII and the word marker U+2581 begin with byte C2 or E1 to E3."""
     last, second_last, third_last = (data.take(positions - back, mode="clip") for back in (1, 2, 3))

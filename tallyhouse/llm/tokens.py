@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.batches import BATCH_BYTES, WordMemo, byte_slices, per_worker, word_batches
+from tallyhouse.llm.batches import BATCH_BYTES, WordMemo, byte_slices, byte_view, join_words, per_worker, word_batches
 
 # The libraries hold some hundred bytes of bookkeeping per byte that they encode.
 _ENCODE_BYTES = 2**14
+# Taking in a string costs tokenizers more than encoding a word does, so this many words share one.
+_JOINED_WORDS = 128
 # Whitespace, marks and scripts in the places where cutting a text could change its tokens.
 _PROBE = " It's  one of the 1,024 tests:\n\n\tdéjà vu   and　 漢字 ▁ <s> <|endoftext|> of the end . "
 
@@ -72,6 +76,7 @@ class Encoder:
             self._library = Tokenizer.from_buffer(model)
             self._library.no_truncation()
             self._library.no_padding()
+        self._token_bytes = None if is_sentencepiece else _token_bytes(self._library)
         self._memo = WordMemo(_ENCODE_BYTES)
         probe = self._prepare(pa.array([_PROBE, _PROBE.strip()]))
         [(_, words)] = word_batches(probe)
@@ -82,7 +87,7 @@ class Encoder:
         texts = self._prepare(texts)
         if self.cuts_safely:
             for rows, words in word_batches(texts, max_bytes):
-                yield rows, self._memo.apply(self._encode, words)
+                yield rows, self._memo.apply(self._encode_words, words)
         else:
             for part in byte_slices(texts, _ENCODE_BYTES):
                 yield np.arange(part.start, part.stop), self._encode(texts[part])
@@ -92,6 +97,20 @@ class Encoder:
         texts = texts.cast(pa.binary()).fill_null(b"")
         return pc.binary_join_element_wise(b"", texts, b" ") if self._is_sentencepiece else texts
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Where the size of each token is known, words are encoded joined and their ids parted by counting bytes.
+
+        If the tokens do not end where the words do, as with malformed UTF-8, each word is encoded by itself.
+        """
+        if self._token_bytes is not None:
+            ids = self._encode(join_words(words, _JOINED_WORDS)).flatten()
+            token_offsets = np.append(0, np.cumsum(self._token_bytes[ids.to_numpy()]))
+            word_offsets, _ = byte_view(words)
+            firsts = np.searchsorted(token_offsets, word_offsets)
+            if firsts[-1] == len(ids) and np.array_equal(token_offsets[firsts], word_offsets):
+                return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+        return self._encode(words)
+
     def _encode(self, stretches: pa.Array) -> pa.ListArray:
         strings = [raw.decode("utf-8", "replace") for raw in stretches.to_numpy(zero_copy_only=False)]
         if self._is_sentencepiece:
@@ -99,3 +118,22 @@ class Encoder:
         else:
             ids = [encoding.ids for encoding in self._library.encode_batch_fast(strings, add_special_tokens=False)]
         return pa.array(ids, pa.list_(pa.uint32()))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text behind each id of a byte-level BPE. None for a tokenizer that may add, drop or change any."""
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    keeps_bytes = (
+        tokenizer.normalizer is None
+        and (isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space)
+        and (isinstance(model, BPE) and not model.continuing_subword_prefix and not model.end_of_word_suffix)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        and all(letter in vocabulary for letter in ByteLevel.alphabet())
+    )
+    if not keeps_bytes:
+        return None
+    sizes = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
+    sizes[list(vocabulary.values())] = [len(spelling) for spelling in vocabulary]
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes

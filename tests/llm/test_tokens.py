@@ -1,13 +1,16 @@
 from functools import cache
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
+from tokenizers.normalizers import NFKC
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.batches import WordMemo, word_batches
@@ -55,6 +58,42 @@ def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts():
     assert encode_in_batches(encoder, ["f f", None], 1) == [[2, 0], []]
 
 
+def test_new_words_reach_a_byte_level_tokenizer_in_few_strings():
+    encoder = Encoder(Path(tokenizer_file(queries.TRAINING_TOKENIZER)).read_bytes(), is_sentencepiece=False)
+    encoder._library = library = Mock(wraps=encoder._library)
+    text = " ".join(f"déjà{number}, 漢{number}'s<|endoftext|>" for number in range(2500))
+    assert encode_in_batches(encoder, [text], 2**20) == [whole_text_encoder(queries.TRAINING_TOKENIZER)(text)]
+    assert 0 < sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list) < 100
+
+
+def test_malformed_bytes_do_not_shift_ids_between_words():
+    # The broken UTF-8 is made up for this test.
+    texts = [b"one \xff two", b" thr\xe2\x82 four \xf0\x9f\x98", b" four two one"]
+    encoder = Encoder(Path(tokenizer_file(queries.TRAINING_TOKENIZER)).read_bytes(), is_sentencepiece=False)
+    [(rows, ids)] = encoder.batches(pa.array(texts))
+    expected = [whole_text_encoder(queries.TRAINING_TOKENIZER)(text.decode("utf-8", "replace")) for text in texts]
+    assert [ids.filter(rows == row).flatten().to_pylist() for row in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", NFKC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", ByteLevel(add_prefix_space=True)),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("<mask>", lstrip=True)]),
+        lambda tokenizer: tokenizer.add_tokens(["déjà", "é"]),
+    ],
+    ids=["normalizer", "prefix space", "stripping token", "added tokens"],
+)
+def test_variants_of_a_byte_level_tokenizer_keep_their_ids(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TRAINING_TOKENIZER))
+    change(tokenizer)
+    texts = ["ﬁne ½ <mask> déjà vu 雨 café", " vu <mask> ½ ﬁne", "café"]
+    encoder = Encoder(tokenizer.to_str().encode(), is_sentencepiece=False)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encode_in_batches(encoder, texts, 100) == expected
+
+
 def test_batches_are_balanced_by_bytes_whatever_the_lengths_of_the_texts():
     texts = ["short"] * 500 + [prose(20_000, 1)] + ["short"] * 500
     sizes = [sum(map(len, words.to_pylist())) for _, words in word_batches(pa.array(texts), 2000)]
