@@ -1,14 +1,33 @@
 """Working through Arrow columns of text inside a task, in batches of bounded bytes."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import setting
+
 BATCH_BYTES = 2**22
 
+# A memo fills a chunk to this many words before it begins the next, so that small batches leave few chunks.
+_CHUNK_WORDS = 2**15
+
+
+def bounded_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run in this block hand their rows to Python about `BATCH_BYTES` at a time.
+
+    Otherwise Spark sends many batches' worth of text at once, and holds copies of it outside the executor's heap.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def return_free_memory() -> None:
+    """Arrow keeps freed pages for itself: numpy cannot use them, and a worker carries them into later stages."""
+    pa.default_memory_pool().release_unused()
+
 
 def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
     """A function that gives tasks `build(*arguments)`. The arguments, of bounded size, are broadcast.
@@ -111,22 +130,52 @@ def _follows_visible(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 class WordMemo:
-    """The values of a costly function for about `capacity` recent words. Running text is mostly repeats."""
+    """The values of a costly function for about `capacity` recent words. Running text is mostly repeats.
 
-    def __init__(self, compute_bytes: int, capacity: int = 750_000):
-        self._compute_bytes, self._capacity = compute_bytes, capacity
-        self._places: dict[bytes, int] = {}
-        self._values: list[pa.Array] = []
+    Words and values stay in chunks of Arrow arrays, which are never copied as a whole. As Python objects in a
+    dict, the words would take several times the memory. Text without spaces makes long words, so the memo is
+    also full at about `max_bytes`.
+    """
+
+    def __init__(self, compute_bytes: int, capacity: int = 750_000, max_bytes: int = 40 * 2**20):
+        self._compute_bytes, self._capacity, self._max_bytes = compute_bytes, capacity, max_bytes
+        self._chunks: list[pa.Table] = []
 
     def apply(self, compute: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
         """`compute(words)`, calling it only on the new words, at most `compute_bytes` of them at a time."""
-        if len(self._places) > self._capacity:
-            self._places, self._values = {}, []
-        known, n_known = self._places, len(self._places)
+        values, places = self.look_up(compute, words)
+        return values.take(places)
+
+    def look_up(self, compute: Callable[[pa.Array], pa.Array], words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The result of `apply` without repeats: a value per distinct word, and each word's place among them."""
+        if self._is_full():
+            self._chunks = []
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        places = np.array([known.setdefault(word, len(known)) for word in distinct], np.int64)
-        new = encoded.dictionary.filter(places >= n_known)
-        computed = [compute(new[part]) for part in byte_slices(new, self._compute_bytes)]
-        self._values = [pa.concat_arrays(self._values + computed)]
-        return self._values[0].take(places).take(encoded.indices)
+        distinct = encoded.dictionary
+        known, values = self._recall(distinct)
+        unknown = np.delete(np.arange(len(distinct)), known)
+        return_free_memory()
+        if len(unknown):
+            new = distinct.take(unknown)
+            values.append(pa.concat_arrays([compute(new[part]) for part in byte_slices(new, self._compute_bytes)]))
+            self._remember(pa.table({"word": new, "value": values[-1]}))
+        places = np.empty(len(distinct), np.int32)
+        places[np.append(known, unknown)] = np.arange(len(distinct))
+        return pa.concat_arrays(values), places[encoded.indices.to_numpy()]
+
+    def _is_full(self) -> bool:
+        n_words, n_bytes = sum(map(len, self._chunks)), sum(chunk.nbytes for chunk in self._chunks)
+        return n_words > self._capacity or n_bytes > self._max_bytes
+
+    def _recall(self, distinct: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """The positions in `distinct` of the remembered words, and their values in the same order."""
+        if not self._chunks:
+            return np.empty(0, np.int32), []
+        remembered = pa.concat_tables(self._chunks)
+        positions = pc.index_in(remembered["word"], distinct)
+        return positions.drop_null().to_numpy(), remembered["value"].filter(positions.is_valid()).chunks
+
+    def _remember(self, chunk: pa.Table) -> None:
+        if self._chunks and len(self._chunks[-1]) < _CHUNK_WORDS:
+            chunk = pa.concat_tables([self._chunks.pop(), chunk]).combine_chunks()
+        self._chunks.append(chunk)

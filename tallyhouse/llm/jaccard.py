@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import spare_name
-from tallyhouse.llm.batches import byte_view
+from tallyhouse.llm.batches import bounded_transfers, byte_view
 from tallyhouse.llm.linking import collapse_copies, connect_within_groups, expand_copies, link_within_groups
 from tallyhouse.llm.prefix_tree import PrefixTree
 from tallyhouse.llm.shingles import BUCKET_POSTINGS, ranked_sets
@@ -101,7 +101,8 @@ def _sets_and_nodes(
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset=["id"])
-    sets = materialize(ranked_sets(texts, width, min_percent, bucket_postings), "sets")
+    with bounded_transfers(docs.sparkSession):
+        sets = materialize(ranked_sets(texts, width, min_percent, bucket_postings), "sets")
     return sets, collapse_copies(sets)
 
 

@@ -161,9 +161,10 @@ class TextScorer:
         """A row for each text and a column for each language."""
         sums = np.zeros((len(texts), self._n_languages))
         for rows, words in word_batches(texts, self._batch_bytes):
-            scores = self._memo.apply(self._score_words, words).flatten().to_numpy().reshape(len(words), -1)
+            scores, places = self._memo.look_up(self._score_words, words)
+            by_language = scores.flatten().to_numpy().reshape(len(scores), -1).T
             firsts = run_starts(rows)
-            sums[rows[firsts]] += np.add.reduceat(scores, firsts)
+            sums[rows[firsts]] += np.column_stack([np.add.reduceat(own[places], firsts) for own in by_language])
         return sums
 
     def _score_words(self, words: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import binary_array, byte_slices, count_within
+from tallyhouse.llm.batches import binary_array, bounded_transfers, byte_slices, count_within
 from tallyhouse.llm.tokens import Encoder, shared_encoder
 from tallyhouse.sources.scratch import materialize
 
@@ -68,7 +68,8 @@ def pack_pieces(
     All columns travel with their piece, so drop `ids` first if only the layout is wanted. Columns named
     like the added ones are replaced. No pieces give no rows.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    with bounded_transfers(pieces.sparkSession):
+        stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     n_pieces = stored.count()
     n_lanes = max(1, ceil(n_pieces / lane_pieces))
     n_waves = max(1, ceil(n_pieces / n_lanes / open_bins))

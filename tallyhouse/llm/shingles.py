@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import byte_slices, count_within, run_starts, scramble
+from tallyhouse.llm.batches import byte_slices, count_within, return_free_memory, run_starts, scramble
 from tallyhouse.sources.scratch import materialize, release
 
 BUCKET_POSTINGS = 2**21
@@ -191,5 +191,6 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         for n_postings, parcel in zip(batch["n_postings"].to_pylist(), batch["postings"]):
             content = np.frombuffer(codec.decompress(parcel.as_buffer(), 16 * n_postings), np.int64)
             owners.append(np.cumsum(content[:n_postings]))
-            values.append(content[n_postings:])
+            values.append(content[n_postings:].copy())
+    return_free_memory()
     return np.concatenate(owners), np.concatenate(values)

@@ -4,10 +4,12 @@ from itertools import accumulate
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.batches import BATCH_BYTES
 from tallyhouse.llm.packing import OpenBins, assemble_sequences, cut_pieces, pack_pieces
 from tallyhouse.llm.tokens import tokenizer_file
 from tests.helpers import assert_same_rows
@@ -67,6 +69,19 @@ def test_assembled_sequences_hold_the_ids_of_all_rows(spark):
     assert_same_rows(found, [(key, ids) for key, text in rows for _, ids in expected_pieces(text, 32)])
 
 
+def test_texts_are_handed_to_python_in_small_batches_and_the_session_is_left_as_it_was(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"length": [1], "n_texts": [len(batch)], "n_bytes": [batch.nbytes]})
+
+    texts = spark.range(2000, numPartitions=1).selectExpr("lpad(id, 10000, 'a') as text")
+    before = spark.conf.getAll
+    rows = pack_pieces(texts.mapInArrow(measure, "length long, n_texts long, n_bytes long")).collect()
+    assert sum(row.n_texts for row in rows) == 2000
+    assert max(row.n_bytes for row in rows) < 1.1 * BATCH_BYTES
+    assert spark.conf.getAll == before
+
+
 def test_lanes_give_one_layout_however_the_input_is_split_and_keep_repeats_apart(spark):
     each_twice = spark.range(6000).selectExpr("id % 3000 doc_id", "1 + pmod(hash(doc_id), 60) length")
     pieces = with_clashes(each_twice, "offset")

@@ -1,8 +1,10 @@
+import tracemalloc
 from functools import cache
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,6 +40,19 @@ def encode_in_batches(encoder, texts, max_bytes):
     return ids
 
 
+def bytes_held_by_a_memo(batches):
+    """What a memo of the words' lengths holds in Python and in Arrow after the last batch."""
+    WordMemo(100).apply(pc.binary_length, pa.array(["load lazy imports"]))
+    memo, in_arrow = WordMemo(2**20), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for words in batches:
+            assert memo.apply(pc.binary_length, words).equals(pc.binary_length(words))
+        return tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_cutting_at_safe_boundaries_changes_no_token(name):
     encoder = Encoder(Path(tokenizer_file(name)).read_bytes(), name.endswith(".model"))
@@ -113,6 +128,28 @@ def test_the_memo_computes_only_new_words_and_forgets_when_full():
     assert asked == list("abca")
 
 
+def test_the_memo_recalls_the_words_of_all_earlier_batches_in_any_order():
+    asked, memo = [], WordMemo(compute_bytes=2**16)
+
+    def as_number(words):
+        asked.extend(words.to_pylist())
+        return words.cast(pa.int64())
+
+    for numbers in (range(3), range(5, 40_000), range(90_000, 0, -2), [7, 3, 7], range(90_000, -1, -1), [1]):
+        assert memo.apply(as_number, pa.array(map(str, numbers))).to_pylist() == list(numbers)
+    assert len(asked) == len(set(asked)) == 90_001
+
+
+def test_the_memo_holds_a_word_in_little_more_than_its_bytes():
+    batches = [pa.array([f" {batch}{number:06}" for number in range(50_000)]) for batch in range(4)]
+    assert bytes_held_by_a_memo(batches) < 200_000 * 30
+
+
+def test_the_memo_stays_small_on_text_without_spaces():
+    batches = [pa.array([f"{batch}-{number}" + "漢" * 13_000 for number in range(100)]) for batch in range(30)]
+    assert bytes_held_by_a_memo(batches) < 50 * 2**20
+
+
 def test_counts_equal_the_librarys(spark, corpus):
     encode = whole_text_encoder(queries.COUNTING_TOKENIZER)
     counts = [(key, len(text.encode()), len(encode(text))) for key, text in read_texts(corpus).items()]
