Send embedding_duplicates' vectors to branches, not to every leaf

Symptom: embedding_duplicates shuffled 6.7 times as much and took 5.7 times the CPU for five times the vectors.
Evidence: Each pass of the trees shuffled all vectors again, and each vector then went to all of its leaves, 10 to 12 and rising, with the list of them: 166 of 260 MB for 51,282 vectors.
Fix: One task now grows a branch of up to 8,192 vectors down to the same leaves, and only vectors with a partner travel on to have their links counted. Waves are sized by row bytes, so that the smaller shuffle makes no larger tasks. Results are unchanged.
Effect: at 0.6 GB of input CPU 283 -> 257 s, shuffle 0.44 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.16 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 859 -> 688 s, shuffle 7.70 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.98 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 105 -> 72 MB; with hot keys, at 0.6 GB of input CPU 314 -> 271 s, shuffle 0.51 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 71 -> 72 MB.

@@ -3,16 +3,20 @@
 Every cell of a tree is cut by its own random hyperplane through the origin, and vectors close to the plane go
 to both sides. A plane follows from its cell's number, so no tree is stored or broadcast: Spark counts the
 members of the cells, and the crowded ones are cut further. Vectors are compared exactly within the leaves.
+
+The deeper the trees, the more leaves hold a vector. So it is sent to branches, not to leaves: a task grows a
+branch down to its leaves and finds the families of similar vectors in each. Only those travel on to have their
+links counted, and a family that some leaf holds whole goes to that leaf alone.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, erf, sqrt
+from math import ceil, erf, log, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import scramble
@@ -25,6 +29,12 @@ from tallyhouse.sources.scratch import materialize, release
 _DIRECTIONS = 1024
 _VALUES_AT_ONCE = 2**18
 _COPIES_PER_WAVE = 2
+# In the sort of the task that receives them, rows take about twice their bytes in Parquet.
+_ROW_GROWTH = 2
+# The cuts from a branch to its leaves. By default it then has fewer rows than a batch that Spark hands to Python.
+_BRANCH_LEVELS = 4
+# Families are found just below the threshold, so that rounding hides no link from the count.
+_COSINE_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -35,8 +45,8 @@ class Forest:
     8% of the vectors and parts 1.3% of the pairs at cosine 0.98. So such a pair is missed by all trees about
     once in ten million at depth 10, and once in ten thousand at depth 30.
 
-    The leaves are compared in waves. Each shuffles about two copies of the vectors, or `least_wave_bytes` if that
-    is more, so the disk needed does not follow the number of leaves that hold a vector. Waves change no result.
+    Branches and leaves are filled in waves. Each shuffles about two copies of the vectors, or `least_wave_bytes` if
+    that is more, so the disk needed does not follow the number of cells that hold a vector. Waves change no result.
     """
 
     n_trees: int = 8
@@ -45,10 +55,16 @@ class Forest:
     seed: int = 0
     least_wave_bytes: int = 2**30
 
-    def levels(self, n_members: Column) -> Column:
+    @property
+    def branch_size(self) -> int:
+        """The most vectors in a cell that one task grows down to its leaves."""
+        return self.leaf_size * 2**_BRANCH_LEVELS
+
+    def levels(self, n_members: Column | int) -> Column | int:
         """The cuts that bring a cell's descendants to half a leaf on average."""
         child_share = (1 + erf(self.spill / sqrt(2))) / 2
-        return F.ceil(F.log(1 / child_share, 2 * n_members / self.leaf_size))
+        base, n_halves = 1 / child_share, 2 * n_members / self.leaf_size
+        return F.ceil(F.log(base, n_halves)) if isinstance(n_members, Column) else ceil(log(n_halves, base))
 
 
 def near_duplicate_vectors(
@@ -80,16 +96,19 @@ def near_duplicate_vectors(
     )
     keys, distinct = materialize(rows.select("id", "key"), "keys"), collapse_copies(rows)
     release(rows)
-    homes = _grow(distinct, forest)
-    nodes = materialize(distinct.join(homes, "node"), "nodes")
-    release(distinct, homes)
+    branches, dense_leaves = _grow(distinct, forest)
+    homes = _find_homes(branches, dense_leaves, forest, min_cosine)
+    release(branches, dense_leaves)
+    nodes = materialize(distinct.drop("key").join(homes, "node"), "nodes")
+    release(homes)
 
     members = nodes.selectExpr(
         "node", "copies", "label", "vector", "size(vector) as n_values", "homes.cell as leaves", "inline(homes)"
     )
-    n_waves = _count_waves(nodes, forest)
+    n_waves = _count_waves(nodes, F.expr("aggregate(homes.n_blocks, 0L, (total, n) -> total + n)"), forest)
     linked = link_within_groups(members, ["label", "n_values", "cell"], partial(_compare, min_cosine), n_waves)
-    found = expand_copies(keys, nodes, linked, F.lit(True))
+    release(nodes)
+    found = expand_copies(keys, distinct, linked, F.lit(True))
     return found.select(F.col("id").alias(id_col), "n_links", "component_id", F.expr("id = component_id as kept"))
 
 
@@ -98,45 +117,150 @@ def _is_comparable(label: Column, vector: Column) -> Column:
     return label.isNotNull() & (largest > 0) & (largest < float("inf")) & ~F.exists(vector, F.isnull)
 
 
-def _count_waves(nodes: DataFrame, forest: Forest) -> int:
-    """A node is copied once for every block of each of its leaves."""
-    n_copies = nodes.selectExpr("avg(aggregate(homes.n_blocks, 0L, (total, n) -> total + n))").first()[0] or 0
-    return max(1, ceil(n_copies * min(1 / _COPIES_PER_WAVE, estimated_bytes(nodes) / forest.least_wave_bytes)))
+def _count_waves(nodes: DataFrame, copies: Column, forest: Forest) -> int:
+    """A node has `copies` in the shuffle: one for each of its branches, or for every block of each of its leaves."""
+    n_copies = nodes.select(F.avg(copies)).first()[0] or 0
+    copy_bytes = _ROW_GROWTH * estimated_bytes(nodes)
+    return max(1, ceil(n_copies * min(1 / _COPIES_PER_WAVE, copy_bytes / forest.least_wave_bytes)))
 
 
-def _grow(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Each `node` and its `homes`, the leaves that hold it, each with its `cell` number and its `n_blocks`.
+def _grow(nodes: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their `homes`, the branches that hold them; and the members of leaves larger than a branch.
 
     Each pass takes the crowded cells down several levels. One that still holds half of what it came from is a
     dense family that planes do not part. It becomes a leaf of several blocks, which are compared exactly.
     """
     trees = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees)))
     root = F.xxhash64(F.lit(forest.seed), "tree", "label", F.size("vector"))
-    members = nodes.withColumn("tree", trees).select("node", root.alias("cell"), F.lit(2**62).alias("came_from"))
-    leaves, passes = [], []
-    while True:
-        crowded = materialize(
-            members.groupBy("cell")
-            .agg(F.count("*").alias("n_members"), (2 * F.count("*") <= F.max("came_from")).alias("is_cut"))
-            .where(F.col("n_members") > forest.leaf_size),
-            "cells",
-        )
-        sized = skew_join(members.drop("came_from"), crowded, "cell", "left")
-        n_blocks = F.coalesce(F.ceil(F.col("n_members") / forest.leaf_size), F.lit(1))
-        leaves.append(sized.where("is_cut is not true").select("node", "cell", n_blocks.alias("n_blocks")))
-        if crowded.where("is_cut").isEmpty():
-            break
-        to_cut = sized.where("is_cut").join(nodes.select("node", "vector"), "node")
-        to_cut = to_cut.withColumn("levels", forest.levels(F.col("n_members")))
-        descended = to_cut.mapInArrow(partial(_descend_batches, forest), "node long, cell long, came_from long")
-        members = materialize(descended, "members")
+    # The roots of all trees have the same members, so they are counted as one cell.
+    start = {"cell": F.xxhash64("label", F.size("vector")), "came_from": F.lit(2**62), "levels_left": F.lit(0)}
+    members = nodes.select("node", "label", "vector").withColumns(start)
+    crowded = _crowded_cells(members, forest)
+    sized = skew_join(members, crowded, "cell", "left").withColumn("tree", trees).withColumn("cell", root)
+    vectors, to_cut = nodes.select("node", "vector"), sized.where("is_cut")
+    reached, passes = [sized], [crowded]
+    while not crowded.where("is_cut").isEmpty():
+        members = _cut(to_cut, forest)
+        crowded = _crowded_cells(members, forest)
+        sized = skew_join(members, crowded, "cell", "left")
+        to_cut = sized.where("is_cut").join(vectors, "node")
+        reached.append(sized)
         passes += [crowded, members]
-    by_node = union_all(leaves).groupBy("node")
+
+    placed = union_all(reached).withColumn("n_blocks", F.ceil(F.col("n_members") / forest.leaf_size))
+    dense_leaves = materialize(placed.where("not is_cut").select("node", "cell", "n_blocks"), "leaves")
+    by_node = placed.where("is_cut is null").groupBy("node")
+    homes = by_node.agg(F.collect_list(F.struct("cell", "came_from", "levels_left")).alias("homes"))
+    branches = materialize(vectors.join(homes, "node"), "branches")
+    release(*passes)
+    return branches, dense_leaves
+
+
+def _crowded_cells(members: DataFrame, forest: Forest) -> DataFrame:
+    """Each `cell` too large for a branch, its `n_members`, and whether it `is_cut`."""
+    is_cut = (F.max("levels_left") > 0) | (2 * F.count("*") <= F.max("came_from"))
+    cells = members.groupBy("cell").agg(F.count("*").alias("n_members"), is_cut.alias("is_cut"))
+    return materialize(cells.where(F.col("n_members") > forest.branch_size), "cells")
+
+
+def _cut(members: DataFrame, forest: Forest) -> DataFrame:
+    """Take crowded cells down to their branches, with `levels_left` to go. A crowded branch goes the rest."""
+    is_branch, to_branches = F.col("levels_left") > 0, forest.levels(F.col("n_members")) - _BRANCH_LEVELS
+    steps = members.select(
+        "node",
+        "vector",
+        "cell",
+        F.when(is_branch, F.col("levels_left")).otherwise(to_branches).alias("levels"),
+        F.when(is_branch, F.col("came_from")).otherwise(F.col("n_members")).alias("came_from"),
+        F.when(is_branch, 0).otherwise(_BRANCH_LEVELS).alias("levels_left"),
+    )
+    schema = "cell long, node long, came_from long, levels_left int"
+    return materialize(steps.mapInArrow(partial(_descend_batches, forest), schema), "members")
+
+
+def _find_homes(branches: DataFrame, dense_leaves: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
+    """Each `node` that may link, and as its `homes` the `cell` and `n_blocks` of leaves that hold all its partners."""
+
+    def search(branch: pa.Table) -> pa.Table:
+        return pa.concat_tables(_branch_families(forest, min_cosine - _COSINE_SLACK, branch))
+
+    members = branches.selectExpr("node", "vector", "size(vector) as n_values", "inline(homes)")
+    schema = "node long, cell long, n_blocks long, family long, family_size long"
+    n_waves, found = _count_waves(branches, F.size("homes"), forest), []
+    for number in range(n_waves):
+        wave = members.where(F.pmod("cell", F.lit(n_waves)) == number)
+        found.append(materialize(wave.groupBy("cell", "n_values").applyInArrow(search, schema), "families"))
+    by_node = _drop_repeated_families(union_all(found)).unionByName(dense_leaves).groupBy("node")
     homes = materialize(by_node.agg(F.collect_list(F.struct("cell", "n_blocks")).alias("homes")), "homes")
-    release(crowded, *passes)
+    release(*found)
     return homes
 
 
+def _drop_repeated_families(members: DataFrame) -> DataFrame:
+    """Each node stays in the leaf of its largest family. A family whose nodes all stay in one other leaf is dropped."""
+    largest = F.max(F.struct("family_size", "cell")).over(Window.partitionBy("node"))
+    members, family = members.withColumn("main_leaf", largest["cell"]), ["cell", "n_blocks", "family"]
+    parted = members.groupBy(family).agg(F.expr("min(main_leaf) != max(main_leaf) as is_parted")).where("is_parted")
+    kept = members.join(parted, family, "left").where("cell = main_leaf or is_parted")
+    return kept.select("node", "cell", "n_blocks")
+
+
+def _branch_families(forest: Forest, min_cosine: float, branch: pa.Table) -> Iterator[pa.Table]:
+    """For each leaf of a branch: the nodes with a partner there, the blocks that they fill, and their families."""
+    cell, came_from, levels = (branch[name][0].as_py() for name in ("cell", "came_from", "levels_left"))
+    for leaf, members in _leaves(forest, branch.select(["node", "vector"]), cell, came_from, levels):
+        family = _families(members["vector"].combine_chunks(), min_cosine, forest.leaf_size)
+        family_size = np.bincount(family)[family]
+        rows = np.flatnonzero(family_size > 1)
+        yield pa.table(
+            {
+                "node": members["node"].take(rows),
+                "cell": np.full(len(rows), leaf),
+                "n_blocks": np.full(len(rows), ceil(len(rows) / forest.leaf_size)),
+                "family": family[rows],
+                "family_size": family_size[rows],
+            }
+        )
+
+
+def _leaves(
+    forest: Forest, members: pa.Table, cell: int, came_from: int, levels: int
+) -> Iterator[tuple[int, pa.Table]]:
+    """The number and the members of each leaf below a cell that has `levels` to go, by the rule of `_grow`."""
+    n_members = len(members)
+    if not levels and forest.leaf_size < n_members <= came_from // 2:
+        came_from, levels = n_members, forest.levels(n_members)
+    if not levels:
+        yield cell, members
+        return
+    steps = {"row": np.arange(n_members), "cell": np.full(n_members, cell), "levels": np.full(n_members, levels)}
+    to_cut = pa.table(steps).append_column("vector", members["vector"])
+    descended = pa.Table.from_batches(_descend_batches(forest, to_cut.to_batches()))
+    rows, cells = descended["row"].to_numpy(), descended["cell"].to_numpy()
+    for child in np.unique(cells):
+        yield from _leaves(forest, members.take(rows[cells == child]), child, came_from, 0)
+
+
+def _families(vectors: pa.ListArray, min_cosine: float, block_size: int) -> np.ndarray:
+    """For each vector the number of the first one that it reaches by links. Two blocks are compared at a time."""
+    first = np.arange(len(vectors))
+    for low in range(0, len(vectors), block_size):
+        block = _units(vectors.slice(low, block_size))
+        for high in range(low, len(vectors), block_size):
+            other = block if high == low else _units(vectors.slice(high, block_size))
+            left, right = np.divmod(np.flatnonzero(block @ other.T >= min_cosine), len(other))
+            first = _join_families(first, low + left, high + right)
+    return first
+
+
+def _join_families(first: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    while (first[left] != first[right]).any():
+        np.minimum.at(first, np.maximum(first[left], first[right]), np.minimum(first[left], first[right]))
+        while (first[first] != first).any():
+            first = first[first]
+    return first
+
+
 def _descend_batches(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
@@ -148,7 +272,7 @@ def _descend_batches(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _descend(members: pa.RecordBatch, directions: np.ndarray, spill: float) -> pa.RecordBatch:
-    """The cells that each member reaches `levels` below its own."""
+    """The cells that each member reaches `levels` below its own. Further columns but the `vector` are kept."""
     vectors, norms = _matrix(members["vector"])
     levels = members["levels"].to_numpy()
     rows, cells = np.arange(len(members)), members["cell"].to_numpy()
@@ -158,9 +282,8 @@ def _descend(members: pa.RecordBatch, directions: np.ndarray, spill: float) -> p
         below, above = ~stays & (side < spill), ~stays & (side >= -spill)
         rows = np.concatenate([rows[stays], rows[below], rows[above]])
         cells = np.concatenate([cells[stays], scramble(cells[below] + 1), scramble(cells[above] + 2)])
-    return pa.record_batch(
-        {"node": members["node"].take(rows), "cell": cells, "came_from": members["n_members"].take(rows)}
-    )
+    further = [name for name in members.schema.names if name not in ("vector", "cell", "levels")]
+    return pa.record_batch({"cell": cells} | {name: members[name].take(rows) for name in further})
 
 
 def _compare(min_cosine: float, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -185,3 +308,8 @@ def _matrix(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
     return values, np.linalg.norm(values, axis=1)
+
+
+def _units(vectors: pa.ListArray) -> np.ndarray:
+    values, norms = _matrix(vectors)
+    return values / norms[:, None]

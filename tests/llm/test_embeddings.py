@@ -1,7 +1,12 @@
+from math import ceil, erf, log, sqrt
+
 import numpy as np
+import pytest
 
-from tallyhouse.llm import queries, sql
+from tallyhouse.llm import embeddings, queries, sql
+from tallyhouse.llm.batches import scramble
 from tallyhouse.llm.embeddings import Forest, near_duplicate_vectors
+from tallyhouse.llm.linking import link_within_groups
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import frame, with_clashes
 from tests.llm.graphs import links_and_components
@@ -29,3 +34,55 @@ def test_a_cosine_at_the_threshold_links_and_odd_ids_have_one_row(spark):
     vectors = with_clashes(frame(spark, rows, "embeddings"), "node", "vector", "kept")
     found = near_duplicate_vectors(vectors, min_cosine=0.8)
     assert_same_rows(found.collect(), [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
+def test_only_vectors_with_a_partner_have_their_links_counted_each_in_one_leaf(spark, monkeypatch):
+    draw = np.random.default_rng(2).standard_normal
+    strangers = draw((2000, 32))
+    vectors = np.vstack([strangers, np.repeat(strangers[:20], 9, axis=0) + 0.05 * draw((180, 32))]).astype(np.float32)
+    counted = []
+
+    def link_and_record(members, *arguments):
+        counted.extend(row.node for row in members.select("node").collect())
+        return link_within_groups(members, *arguments)
+
+    monkeypatch.setattr(embeddings, "link_within_groups", link_and_record)
+    rows = frame(spark, [(n, vector, 1) for n, vector in enumerate(vectors)], "embeddings")
+    found = near_duplicate_vectors(rows, forest=Forest(leaf_size=100))
+    assert found.where("n_links = 9").count() == 200
+    assert sorted(counted) == [*range(20), *range(2000, 2180)]
+
+
+@pytest.mark.parametrize("leaf_size", [12, 100])
+def test_vectors_link_just_where_a_plainly_grown_tree_puts_them_in_one_leaf(spark, leaf_size):
+    draw = np.random.default_rng(3).standard_normal
+    dense = [draw(4) + 0.001 * draw((size, 4)) for size in (40, 250)]
+    vectors = np.vstack([draw((600, 4)), 2 + draw((600, 4)), *dense]).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    forest = Forest(n_trees=1, leaf_size=leaf_size)
+    directions = np.random.default_rng(forest.seed).standard_normal((1024, 4))
+    share_a_leaf = np.zeros((len(units), len(units)), bool)
+
+    def grow(cell, rows, came_from, levels):
+        if not levels and leaf_size < len(rows) <= came_from / 2:
+            came_from, levels = len(rows), ceil(log(2 * len(rows) / leaf_size, 2 / (1 + erf(forest.spill / sqrt(2)))))
+        if not levels:
+            share_a_leaf[np.ix_(rows, rows)] = True
+            return
+        side, (below, above) = units[rows] @ directions[cell % len(directions)], scramble(cell + np.array([1, 2]))
+        grow(below, rows[side < forest.spill], came_from, levels - 1)
+        grow(above, rows[side >= -forest.spill], came_from, levels - 1)
+
+    grow(spark.sql(f"select xxhash64({forest.seed}, 1, 7, 4)").first()[0], np.arange(len(units)), np.inf, 0)
+    rows = frame(spark, [(n, vector, 7) for n, vector in enumerate(vectors)], "embeddings")
+    found, is_similar = near_duplicate_vectors(rows, forest=forest).drop("kept").collect(), units @ units.T >= 0.98
+    assert sorted(found) == links_and_components(is_similar & share_a_leaf)
+    assert (is_similar & ~share_a_leaf).any()
+
+
+def test_odd_vectors_link_with_nothing_and_copies_link_without_any_other_partner(spark):
+    odd = [(None, 1), ([], 1), ([0, 0], 1), ([1, None], 1), ([1, float("nan")], 1), ([1, 0], None)]
+    contents = [([1, 0], 1), ([1, 0], 1), ([1, 0, 0], 1), ([1, 0], 2), *odd, *odd]
+    found = near_duplicate_vectors(frame(spark, [(n, *content) for n, content in enumerate(contents)], "embeddings"))
+    alone = [(n, 0, n, True) for n in range(2, len(contents))]
+    assert_same_rows(found.collect(), [(0, 1, 0, True), (1, 1, 0, False), *alone])
