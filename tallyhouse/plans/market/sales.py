Shuffle each line of pos_export_audit as one text

Symptom: pos_export_audit wrote and read 91 MB of shuffle for 16 MB of input.
Evidence: Counting repeats groups by the whole line, and 1,499,955 of 1,507,503 lines reach the shuffle, each as ten padded text columns plus a line id whose value is never used.
Fix: Group by the export date and one escaped, tab-separated text that is split again afterwards, and keep only whether an id is present. Lines are still compared exactly, in one scan and without a broadcast, so results are unchanged.
Effect: at 1 GB of input CPU 317 -> 282 s, shuffle 1.03 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 1466 -> 1100 s, shuffle 5.59 -> 3.28 GB, spill 2.64 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 54 -> 29 s, peak JVM execution memory of a task 1192 -> 839 MB; with hot keys, at 1 GB of input CPU 291 -> 299 s, shuffle 1.03 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -15,7 +15,8 @@ TOTAL_TYPE = "decimal(28,2)"
 TRAITS = ("size_cluster", "quantum_dot", "tv_series", "brand", "outlet", "price_cluster", "software_service")
 LATE_AFTER_DAYS = 7
 
-_CONTENT = ("export_date", "time_period", *TRAITS, "dollars", "units")
+_TEXTS = ("time_period", *TRAITS, "dollars", "units")
+_CONTENT = ("export_date", *_TEXTS)
 _IS_COMPLETE = " and ".join(f"{name} is not null" for name in ("line_id", *_CONTENT))
 
 
@@ -89,8 +90,7 @@ def _total_of_hundredths(name: str) -> Column:
 
 def export_audit(lines: DataFrame) -> DataFrame:
     """Per export: how many lines were lost and why, how many came late or twice, and their dollars."""
-    copies = lines.groupBy(*_CONTENT).agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
-    by_export = classify_lines(copies).groupBy("export_date")
+    by_export = classify_lines(_count_copies(lines)).groupBy("export_date")
     loaded = "reject_reason is null"
 
     def count(condition: str, name: str, each: str = "copies") -> Column:
@@ -107,6 +107,33 @@ def export_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def _count_copies(lines: DataFrame) -> DataFrame:
+    """Each distinct content with its number of `copies`. Its `line_id` is 0, or null if none of them has one.
+
+    Nearly all lines are distinct and so are shuffled. As a column, each short text would take an offset, a length
+    and padding along, so a line travels as one tab-separated text and is split again afterwards.
+    """
+    joined = F.concat_ws("\t", *map(_escape, _TEXTS))
+    return (
+        lines.groupBy("export_date", joined.alias("texts"))
+        .agg(F.min(F.when(F.isnotnull("line_id"), 0)).alias("line_id"), F.count("*").alias("copies"))
+        .withColumn("texts", F.split("texts", "\t"))
+        .withColumns({name: _unescape(F.col("texts")[place]) for place, name in enumerate(_TEXTS)})
+        .drop("texts")
+    )
+
+
+def _escape(name: str) -> Column:
+    """A text column with its tabs and percent signs percent-encoded. A lone percent sign stands for null."""
+    text = F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit("\t"), F.lit("%09"))
+    return F.coalesce(text, F.lit("%"))
+
+
+def _unescape(escaped: Column) -> Column:
+    text = F.nullif(escaped, F.lit("%"))
+    return F.replace(F.replace(text, F.lit("%09"), F.lit("\t")), F.lit("%25"), F.lit("%"))
+
+
 def period_calendar(lines: DataFrame, year_size: int = 52, recent: int = 4) -> DataFrame:
     """The export's weeks in order of first appearance, cut into years of `year_size` weeks.
 

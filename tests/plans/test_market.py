@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.market import brief, history, jobs, outlets, queries, sales, sql, trends, value_map, workbooks
 from tallyhouse.plans.market.value_map import Scope
@@ -301,3 +302,29 @@ def test_a_backfill_writes_only_missing_dates_and_the_one_asked_for(spark, awkwa
     assert len(files()) == 5
     assert set(known) < set(reports.drop("final_dollars", "final_share").collect())
     assert_matches_sql(reports, sql.SHARE_REPORT_HISTORY, awkward_dir)
+
+
+def test_the_audit_takes_only_exactly_equal_lines_for_repeats(spark):
+    # These garbled names are made up for the test.
+    names = [None, "", " ", "a", "A", "\t", "a\t", "\ta", "%", "%09", "%25", "%2509", "\n", "\0"]
+    lines = [line("55", brand, outlet, "<200$", "$1", "1") for brand in names for outlet in names]
+    complete, incomplete = (len(names) - 1) ** 2, 2 * len(names) - 1
+    counts = (2 * len(lines), 2 * incomplete, 0, 0, 2 * complete, 0, complete)
+    audit = sales.export_audit(export(spark, 2 * lines))
+    assert_same_rows(audit.collect(), [(RUN_DATE, *counts, 2 * complete, 2 * incomplete)])
+
+
+def test_the_audit_tells_malformed_texts_apart_and_rejects_empty_ones(spark):
+    # The series are bytes that are not UTF-8, made up for the test.
+    lines = [{**ONE_WEEK[0], "tv_series": series} for series in ("E8", "E9", "E9", "F0")]
+    lines += [{**lines[0], **odd} for odd in ({"units": ""}, {"units": "1\t"}, {"time_period": ""})]
+    audit = sales.export_audit(export(spark, lines).withColumn("tv_series", F.unhex("tv_series").cast("string")))
+    assert_same_rows(audit.collect(), [(RUN_DATE, 7, 0, 1, 2, 4, 0, 1, 16000, 12000)])
+
+
+def test_the_audit_counts_lines_with_null_or_repeated_keys(spark):
+    keys = [(1, RUN_DATE), (1, RUN_DATE), (None, RUN_DATE), (2, None), (3, None)]
+    lines = [{**ONE_WEEK[0], "line_id": line_id, "export_date": day} for line_id, day in keys]
+    audit = sales.export_audit(table(spark, "pos_weekly", [*lines, {**ONE_WEEK[1], "export_date": RUN_DATE}]))
+    expected = [(RUN_DATE, 4, 1, 0, 0, 3, 0, 2, 12000, 6000), (None, 2, 2, 0, 0, 0, 0, 0, 0, 8000)]
+    assert_same_rows(audit.collect(), expected)

@@ -37,6 +37,12 @@ def test_the_large_table_is_scanned_once_and_stays_in_the_jvm(spark, sample_dir,
     assert not re.search("Python|MapInArrow|Cartesian|NestedLoop", plan)
 
 
+def test_the_export_audit_shuffles_a_line_as_its_date_and_one_text(spark, sample_dir):
+    plan = physical_plan(QUERIES["pos_export_audit"](spark, sample_dir))
+    assert [keys.count("#") for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)] == [1, 2]
+    assert "min(line_id" not in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("name", ["watchlist_gaps", "competitor_price_match", "channel_price_gap", "page_coverage"])
 def test_pages_are_parsed_once_and_never_paired_up(spark, sample_dir, name):
     plan = physical_plan(QUERIES[name](spark, sample_dir))
